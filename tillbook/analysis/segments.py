@@ -73,7 +73,7 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     if distinct.count() <= segments:
         return profiles.withColumn("cluster", F.col("profile"))
     fits = [partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(_STARTS)]
-    models = run_together(profiles.sparkSession, fits)
+    models = run_together(profiles.sparkSession, *fits)
     full = [model for model in models if min(model.summary.clusterSizes) > 0]
     if full:
         best = min(full, key=lambda model: model.summary.trainingCost)

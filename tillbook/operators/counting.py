@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DATE_FORMS, DateForm, parse_dates
 from tillbook.functions.measures import total_count
-from tillbook.operators.frames import union_all, with_totals
+from tillbook.operators.frames import named, union_all, with_totals
 
 
 class CountMismatch(RuntimeError):
@@ -30,9 +30,14 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each combination of values with its ``row_count``."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
+def count_tables(**tables: DataFrame) -> dict[str, int]:
+    """Fetch the row counts of several tables in one job."""
+    return dict(table_row_counts(tables).collect())
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str], alias: str = "row_count") -> DataFrame:
+    """Each combination of values with its number of rows."""
+    return rows.groupBy(*columns).agg(F.count("*").alias(alias))
 
 
 def count_outcomes(rows: DataFrame, column: str) -> Counter[str]:
@@ -40,6 +45,16 @@ def count_outcomes(rows: DataFrame, column: str) -> Counter[str]:
     return Counter(dict(value_counts(rows, [column]).collect()))
 
 
+def measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned frame compute ``measures`` on the side.
+
+    No shuffle may lie between this call and the action: only in a job's last stage does Spark
+    count each task once however often it is retried.
+    """
+    figures = Observation()
+    return rows.observe(figures, *named(measures)), figures
+
+
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``column_name, missing_rows`` row per column."""
     counts = rows.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns))

@@ -21,7 +21,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """One row per value, for results that must list every label even without data."""
-    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+    return one_row(spark, **{column: F.explode(F.lit(list(values)))})
+
+
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A single row of literals, to store figures that a job has measured."""
+    return spark.range(0, 1, numPartitions=1).select(*named(columns))
 
 
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:

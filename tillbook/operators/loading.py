@@ -9,8 +9,7 @@ from tillbook.functions.dates import ISO, parse_dates
 from tillbook.functions.missing import blank_to_null
 from tillbook.functions.numbers import coerce_numeric, parse_flag
 from tillbook.operators.frames import evaluate_once
-from tillbook.operators.screening import REASON
-from tillbook.schema import Entity, Field
+from tillbook.schema import REASON, Entity, Field
 
 
 def type_records(records: DataFrame, entity: Entity) -> DataFrame:

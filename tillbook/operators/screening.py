@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.constraints import is_too_wide, lacks_required
 from tillbook.operators.joins import keep_referenced, mark_references
 from tillbook.operators.keys import collapse_by_key, distinct_dimension, mark_repeated
-from tillbook.schema import PRODUCTS, SALES, STORES, Entity
+from tillbook.schema import PRODUCTS, REASON, SALES, STORES, Entity
 
-REASON = "reason"
 UNREFERENCED = ("no_store", "no_product")
 
 
@@ -36,7 +35,7 @@ def sale_parents(stores: DataFrame, products: DataFrame) -> dict[str, DataFrame]
 def screen_stores(staged: DataFrame) -> DataFrame:
     """Screen the distinct store rows. Rows in conflict over an id all fail; none is picked."""
     stores = distinct_dimension(staged, STORES.columns)
-    return _fail_repeats(stores.withColumn(REASON, _row_fault(STORES)), STORES, among=stores)
+    return _fail_repeats(stores.withColumn(REASON, row_fault(STORES)), STORES, among=stores)
 
 
 def screen_products(staged: DataFrame) -> DataFrame:
@@ -47,7 +46,12 @@ def screen_products(staged: DataFrame) -> DataFrame:
     rows = staged.select(*PRODUCTS.columns)
     has_id = F.isnotnull(PRODUCTS.key)
     products = collapse_by_key(rows.where(has_id), [PRODUCTS.key])
-    return products.unionByName(rows.where(~has_id)).withColumn(REASON, _row_fault(PRODUCTS))
+    return products.unionByName(rows.where(~has_id)).withColumn(REASON, row_fault(PRODUCTS))
+
+
+def screen_dimension(staged: DataFrame, entity: Entity) -> DataFrame:
+    """Screen staged stores or products, each in its own way."""
+    return {STORES: screen_stores, PRODUCTS: screen_products}[entity](staged)
 
 
 def screen_each_sale(sales: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def screen_each_sale(sales: DataFrame, dim_store: DataFrame, dim_product: DataFr
     reason = (
         F.when(~F.col("store_id_listed"), "no_store")
         .when(~F.col("product_id_listed"), "no_product")
-        .otherwise(_row_fault(SALES))
+        .otherwise(row_fault(SALES))
     )
     marked = mark_references(sales, sale_parents(dim_store, dim_product))
     return marked.select(*sales.columns, reason.alias(REASON))
@@ -73,7 +77,8 @@ def screen_sales(staged: DataFrame, dim_store: DataFrame, dim_product: DataFrame
     return _fail_repeats(screen_each_sale(staged, dim_store, dim_product), SALES, among=candidates)
 
 
-def _row_fault(entity: Entity) -> Column:
+def row_fault(entity: Entity) -> Column:
+    """``missing_required`` or ``too_wide``: what a row can get wrong all by itself."""
     return F.when(lacks_required(entity), "missing_required").when(is_too_wide(entity), "too_wide")
 
 

@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_dates
+from tillbook.functions.measures import is_incomplete
 from tillbook.functions.missing import all_null
+from tillbook.operators.cleaning import standardize_sales
 from tillbook.operators.frames import union_all
-from tillbook.operators.screening import REASON
-from tillbook.schema import PRODUCTS, SALES
+from tillbook.schema import FLAG, PRODUCTS, REASON, SALES
 from tillbook.sources.lines import is_record, loadable_rows, parse_export_lines
 
+QUALITY_COUNTS = (
+    "records",
+    "rejected_records",
+    "blank_records",
+    "undated_records",
+    "incomplete_records",
+    "flagged_records",
+    "late_records",
+)
+
 
 def export_file_audit(export_lines: DataFrame) -> DataFrame:
     """One row per raw sales file: its header, its broken and blank records, and its date span."""
@@ -31,6 +42,32 @@ def export_file_audit(export_lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_export_quality(export_lines: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Count the records that arrived on each day, and what was wrong with them.
+
+    Rejected and blank records count as nothing else. The other faults may overlap.
+    """
+    records = parse_export_lines(export_lines).where(is_record())
+    records = records.withColumns(
+        {"received_date": F.to_date("received_at"), "is_filled": ~all_null(SALES.raw_columns)}
+    )
+    filled = F.col("is_filled")
+    faults = (
+        F.lit(True),
+        F.isnotnull(REASON),
+        F.isnull(REASON) & ~filled,
+        filled & F.isnull("txn_date"),
+        filled & is_incomplete(),
+        F.col(FLAG) == 1,
+        F.datediff("received_date", "txn_date") > late_after_days,
+    )
+    return (
+        standardize_sales(records)
+        .groupBy("received_date")
+        .agg(*(F.count_if(fault).alias(name) for name, fault in zip(QUALITY_COUNTS, faults)))
+    )
+
+
 def reconcile_product_load(
     load_lines: DataFrame, stg_product: DataFrame, stg_sales: DataFrame
 ) -> DataFrame:

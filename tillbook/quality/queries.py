@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import cleaning, joins, keys
+from tillbook.operators import joins, keys
 from tillbook.operators.screening import sale_parents
 from tillbook.quality import duplicates, files, profiles, staging
 from tillbook.schema import PRODUCTS, SALES
 from tillbook.sources import lines
-from tillbook.sources.tables import read_table, read_tables
-
-_EXPORTS = ("raw_stores", "raw_inventory", "raw_sales")
+from tillbook.sources.tables import read_exports, read_staging, read_table, read_tables
 
 
 def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +34,7 @@ def repeated_sale_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each column of the three exports, raw and cleaned."""
-    return profiles.missing_value_profile(*read_tables(spark, data_dir, *_EXPORTS))
+    return profiles.missing_value_profile(*read_exports(spark, data_dir))
 
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +58,7 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the sales export that the store list or inventory lacks even after cleaning."""
-    stores, inventory, sales = read_tables(spark, data_dir, *_EXPORTS)
-    ids = cleaning.null_missing(sales.select("store_id", "product_id"))
-    return profiles.orphan_keys(
-        cleaning.standardize(ids, SALES),
-        cleaning.clean_stores(stores),
-        cleaning.clean_inventory(inventory),
-    )
+    return profiles.orphan_keys(read_exports(spark, data_dir))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +106,7 @@ def orphan_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of the model's rules in the three staging tables as they stand."""
-    tables = read_tables(spark, data_dir, "stg_store", "stg_product", "stg_sales")
-    return staging.staging_violations(*tables)
+    return staging.staging_violations(*read_staging(spark, data_dir))
 
 
 def negative_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

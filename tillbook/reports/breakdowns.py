@@ -94,3 +94,13 @@ def reconcile_report_totals(
         "null_key_sales",
         balanced.alias("balanced"),
     )
+
+
+def _group(breakdown: str, applies: str, name: str, city: Column | None = None) -> Column:
+    """The group of one breakdown that a total belongs to; null unless ``applies`` is true."""
+    group = F.struct(
+        F.lit(breakdown).alias("breakdown"),
+        F.col(name).alias("group_name"),
+        F.lit(city).cast("string").alias("city"),
+    )
+    return F.when(F.col(applies), group)

@@ -18,6 +18,7 @@ from tillbook.functions.measures import (
     share,
     total_count,
     total_money,
+    usable_revenue,
 )
 from tillbook.operators.joins import join_dimension
 from tillbook.operators.ordering import order_report
@@ -51,6 +52,11 @@ def revenue_by(fact: DataFrame, *keys: Column | str) -> DataFrame:
     return usable_sales(fact).groupBy(*keys).agg(*sale_totals())
 
 
+def sales_and_revenue_by(fact: DataFrame, key: str, sales: str, revenue: str) -> DataFrame:
+    """For each key, the count of all its ``sales`` and the ``revenue`` of the usable ones."""
+    return fact.groupBy(key).agg(F.count("*").alias(sales), usable_revenue().alias(revenue))
+
+
 def revenue_share(*within: str) -> Column:
     """A report row's share of the revenue of all rows with the same ``within`` values."""
     return share(F.col("gross_revenue"), F.sum("gross_revenue").over(Window.partitionBy(*within)))

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 PRICE = "decimal(10,2)"
 LINE_VALUE = "decimal(21,2)"
 MONEY_TOTAL = "decimal(31,2)"
 FLAG = "flag_negative_quantity"
+# The column that says why a row was turned away; null for a row that passed.
+REASON = "reason"
 
 
 @dataclass(frozen=True)
@@ -40,6 +45,7 @@ class Entity:
     raw_table: str
     staging_table: str
     model_table: str
+    quarantine_table: str
     fields: tuple[Field, ...]
 
     @property
@@ -67,6 +73,14 @@ class Entity:
         return ", ".join(f"{name} string" for name in self.raw_columns)
 
 
+class Layer(NamedTuple):
+    """The three tables of one layer: the exports, staging or the model."""
+
+    stores: DataFrame
+    products: DataFrame
+    sales: DataFrame
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of calendar days, both ends included."""
@@ -84,6 +98,7 @@ STORES = Entity(
     raw_table="raw_stores",
     staging_table="stg_store",
     model_table="dim_store",
+    quarantine_table="rejected_stores",
     fields=(
         Field("store_id", width=10, required=True),
         Field("store_name", width=100, required=True),
@@ -97,6 +112,7 @@ PRODUCTS = Entity(
     raw_table="raw_inventory",
     staging_table="stg_product",
     model_table="dim_product",
+    quarantine_table="rejected_products",
     fields=(
         Field("product_id", width=10, required=True),
         Field("product_name", width=150),
@@ -113,6 +129,7 @@ SALES = Entity(
     raw_table="raw_sales",
     staging_table="stg_sales",
     model_table="fact_sales",
+    quarantine_table="rejected_sales",
     fields=(
         Field("transaction_id", width=15, required=True),
         Field("txn_date", "date", required=True, csv_name="date"),

@@ -26,8 +26,8 @@ _BROKEN_RECORD = "broken_record"
 
 
 def raw_path(raw_dir: str, entity: Entity) -> str:
-    """The glob of one export: a folder of CSV files such as ``sales``, or a file ``sales.csv``."""
-    return f"{raw_dir}/{{{entity.dataset},{entity.dataset}.csv}}"
+    """The glob of one export: a folder such as ``stores``, or files such as ``store_list.csv``."""
+    return f"{raw_dir}/{{{entity.dataset},{entity.dataset.removesuffix('s')}*.csv}}"
 
 
 def clean_path(clean_dir: str, entity: Entity) -> str:
@@ -67,9 +67,8 @@ def read_clean_csv(spark: SparkSession, clean_dir: str, entity: Entity) -> DataF
     """Read back what :func:`write_clean_csv` wrote, typed as cleaning returns it."""
     reader = _text_reader(spark, [field.header for field in entity.fields], multiline=True)
     rows = reader.csv(clean_path(clean_dir, entity), enforceSchema=False, mode="FAILFAST")
-    return rows.select(
-        F.col(field.header).cast(_clean_type(field)).alias(field.name) for field in entity.fields
-    )
+    typed = [F.col(field.header).cast(_clean_type(field)) for field in entity.fields]
+    return rows.select(*typed).toDF(*entity.columns)
 
 
 def load_staging(spark: SparkSession, path: str, entity: Entity) -> DataFrame:

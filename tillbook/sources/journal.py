@@ -27,6 +27,10 @@ class Journal:
         note = json.loads(folders.read_text(self.spark, f"{self.path}/{name}"))
         return int(name.removesuffix(".json")), note
 
+    def add(self, note: dict[str, Any]) -> None:
+        """Make ``note`` the newest."""
+        self.write(self.latest()[0] + 1, note)
+
     def write(self, number: int, note: dict[str, Any]) -> None:
         """Add a note. Raises ``FileExistsError`` if another writer took the number first."""
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"

@@ -14,8 +14,8 @@ from tillbook.operators.frames import evaluate_once, union_all
 from tillbook.operators.joins import lookup
 from tillbook.operators.loading import type_records
 from tillbook.operators.ordering import number_rows
-from tillbook.operators.screening import REASON, accepted, rejected
-from tillbook.schema import ENTITIES, SALES, Entity
+from tillbook.operators.screening import accepted, rejected
+from tillbook.schema import ENTITIES, REASON, SALES, Entity
 from tillbook.sources.scratch import materialize
 
 
@@ -82,9 +82,9 @@ def parse_export_lines(lines: DataFrame, entity: Entity = SALES) -> DataFrame:
     return null_missing(texts.drop("fields", "positions"), columns=entity.raw_columns)
 
 
-def parse_export_records(lines: DataFrame, entity: Entity = SALES) -> DataFrame:
-    """:func:`parse_export_lines` without the headers and empty lines."""
-    return parse_export_lines(lines, entity).where(is_record())
+def screen_export_lines(lines: DataFrame, entity: Entity = SALES) -> DataFrame:
+    """The parsed records, and also the other lines of each file that is rejected whole."""
+    return parse_export_lines(lines, entity).where(is_record() | (F.col(REASON) == "invalid_header"))
 
 
 def parse_load_records(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -102,18 +102,27 @@ def loadable_rows(lines: DataFrame, entity: Entity) -> DataFrame:
     return accepted(parse_load_records(lines, entity)).select(*entity.columns)
 
 
+def unloadable_lines(lines: DataFrame, entity: Entity) -> DataFrame:
+    """The records meant for one entity that can't load, with ``reason`` and ``column_name``."""
+    return _with_origin(rejected(parse_load_records(lines, entity)), lines)
+
+
 def rejected_load_lines(lines: DataFrame) -> DataFrame:
     """Each record that can't load, with the reason and, for a bad value, its column.
 
     The reason is ``unknown_target``, ``malformed`` or ``bad_value``, the first that applies.
     """
-    origin = [name for name in lines.columns if name != "line_text"]
     known = F.col("target_table").isin(*(entity.staging_table for entity in ENTITIES))
     astray = lines.where(is_record() & ~known).withColumns(
         {REASON: F.lit("unknown_target"), "column_name": F.lit(None).cast("string")}
     )
-    parts = [astray, *(rejected(parse_load_records(lines, entity)) for entity in ENTITIES)]
-    return union_all(part.select(*origin, REASON, "column_name", "line_text") for part in parts)
+    by_entity = [unloadable_lines(lines, entity) for entity in ENTITIES]
+    return union_all([_with_origin(astray, lines), *by_entity])
+
+
+def _with_origin(failed: DataFrame, lines: DataFrame) -> DataFrame:
+    origin = [name for name in lines.columns if name != "line_text"]
+    return failed.select(*origin, REASON, "column_name", "line_text")
 
 
 def _valid_headers(lines: DataFrame, entity: Entity) -> DataFrame:

@@ -1,21 +1,24 @@
-"""Parquet tables that change in one step: write to a new folder, then publish it."""
+"""Parquet tables that change in one step: write to a new folder, check it, then publish it."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tillbook.functions.dates import format_iso_date, month_start
 from tillbook.operators.joins import lookup
+from tillbook.schema import REASON
 from tillbook.sources import folders
 from tillbook.sources.journal import Journal
 
 _PART = "part"
+_WHOLE, _REJECTED = "all", "rejected"
 
 
 class Batch(NamedTuple):
@@ -25,6 +28,14 @@ class Batch(NamedTuple):
     number: int
 
 
+class Draft(NamedTuple):
+    """Screened rows that are stored, but that no reader of the table sees yet."""
+
+    folders: list[str]
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 @dataclass(frozen=True)
 class Version:
     """The folders that make up a table at one time, and the last batch taken from each stream."""
@@ -34,6 +45,7 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
 
     def has_taken(self, batch: Batch | None) -> bool:
+        """Whether the table already holds the effect of ``batch``."""
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
 
 
@@ -44,16 +56,18 @@ class PublishedTable:
     which folders are live, so a stop at any point leaves the old table readable. A table has
     one writer at a time. Superseded folders are left for the owner's retention policy.
 
-    ``partition`` is a SQL expression with few, plain, non-null values, such as a month. An update
-    rewrites only the partitions that hold a changed row.
+    With ``dated_by``, rows are filed under the month of that column, and an update rewrites only
+    the months that hold a changed row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str = "0") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.journal = Journal(spark, f"{path}/versions")
-        self._partition = F.expr(partition).cast("string")
+        self._dated_by = dated_by
 
     def current(self) -> Version:
         """The published version; number 0 if the table was never created."""
@@ -70,60 +84,88 @@ class PublishedTable:
         """The rows as they are now; later writes don't change the returned frame."""
         return self._read(self.current().folders)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(self.current(), self._write(rows))
+    def read_by_writer(self, stream: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that ``stream`` was the last to write, and all the others."""
+        live = self.current().folders
+        own = {folder for folder in live if folder.startswith(f"data/{stream}-")}
+        return self._read(own), self._read(set(live) - own)
+
+    def draft(self, rows: DataFrame, batch: Batch | None = None) -> Draft:
+        """Store rows in one pass, any that have a ``reason`` apart from the rest."""
+        with_reason = StructType([*self.schema, StructField(REASON, StringType())])
+        part = F.when(F.isnotnull(REASON), _REJECTED).otherwise(self._part())
+        written = self._write(rows.to(with_reason), part, batch)
+        passed = [folder for folder in written if _part_of(folder) != _REJECTED]
+        failed = set(written) - set(passed)
+        return Draft(passed, self._read(passed), self._read(failed, with_reason))
+
+    def replace(self, rows: DataFrame | Draft, batch: Batch | None = None) -> None:
+        """Make ``rows``, or a draft's accepted rows, the whole table."""
+        version = self.current()
+        if not version.has_taken(batch):
+            self._publish(version, self._stored(rows, batch), batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows`` without rewriting any stored row."""
+    def append(self, rows: DataFrame | Draft, batch: Batch | None = None) -> None:
+        """Add ``rows``, or a draft's accepted rows, without rewriting any stored row."""
         version = self.current()
         if not version.has_taken(batch):
-            self._publish(version, version.folders + self._write(rows), batch)
+            self._publish(version, version.folders + self._stored(rows, batch), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
-        """Put ``rows``, one per key, in place of the stored rows with those keys, or add them."""
-        incoming = rows.select(*keys)
+        """Put ``rows``, one per key, in place of the stored rows with those keys, or add them.
 
-        def matched(stored: DataFrame) -> DataFrame:
-            return lookup(stored, incoming, keys, "left_semi", match_nulls=True)
+        ``rows`` is read more than once, so it should come from a stored table.
+        """
+        incoming = rows.select(*keys)
 
         def merged(stored: DataFrame) -> DataFrame:
             kept = lookup(stored, incoming, keys, "left_anti", match_nulls=True)
             return kept.unionByName(rows.select(*self.schema.names))
 
+        matched = lookup(self.read(), incoming, keys, "left_semi", match_nulls=True)
         self.rewrite(matched, merged, batch)
 
     def rewrite(
         self,
-        affected: Callable[[DataFrame], DataFrame],
+        affected: DataFrame,
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Pass the partitions in which ``affected`` finds a row through ``change``."""
+        """Pass the months that hold an ``affected`` row, or an undated table, through ``change``."""
         version = self.current()
         if version.has_taken(batch):
             return
-        touched = {_partition_of(folder) for folder in version.folders}
-        if len(touched) > 1:
-            found = affected(self._read(version.folders)).select(self._partition).distinct()
-            touched = {row[0] for row in found.collect()}
-        stale = [folder for folder in version.folders if _partition_of(folder) in touched]
-        kept = [folder for folder in version.folders if _partition_of(folder) not in touched]
-        self._publish(version, kept + self._write(change(self._read(stale))), batch)
-
-    def _read(self, live: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in live]
+        touched = {_WHOLE}
+        if self._dated_by and version.folders:
+            touched = {month for (month,) in affected.select(self._part()).distinct().collect()}
+        stale = [folder for folder in version.folders if _part_of(folder) in touched]
+        kept = [folder for folder in version.folders if _part_of(folder) not in touched]
+        self._publish(version, kept + self._stored(change(self._read(stale)), batch), batch)
+
+    def _part(self) -> Column:
+        if self._dated_by is None:
+            return F.lit(_WHOLE)
+        return F.coalesce(format_iso_date(month_start(self._dated_by)), F.lit("undated"))
+
+    def _read(self, live: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
+        paths = [f"{self.path}/{folder}" for folder in sorted(live)]
         if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        typed = rows.select(*self.schema.names).to(self.schema)
-        typed.withColumn(_PART, self._partition).write.parquet(
-            f"{self.path}/{folder}", partitionBy=_PART
-        )
+    def _stored(self, rows: DataFrame | Draft, batch: Batch | None) -> list[str]:
+        if isinstance(rows, Draft):
+            return rows.folders
+        return self._write(rows.to(self.schema), self._part(), batch)
+
+    def _write(self, rows: DataFrame, part: Column, batch: Batch | None) -> list[str]:
+        folder = f"data/{batch.stream if batch else 'job'}-{uuid.uuid4().hex}"
+        if self._dated_by:
+            # Otherwise every task would leave a small file in every month.
+            rows = rows.hint("rebalance", self._dated_by)
+        rows.withColumn(_PART, part).write.parquet(f"{self.path}/{folder}", partitionBy=_PART)
         written = folders.matching_names(self.spark, f"{self.path}/{folder}/{_PART}=*")
         return [f"{folder}/{name}" for name in written]
 
@@ -132,5 +174,5 @@ class PublishedTable:
         self.journal.write(previous.number + 1, {"folders": live, "batches": batches})
 
 
-def _partition_of(folder: str) -> str:
+def _part_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schema import ENTITIES
+from tillbook.schema import ENTITIES, Layer
 
 TABLE_SCHEMAS = {
     **{entity.raw_table: entity.raw_schema for entity in ENTITIES},
@@ -15,9 +15,14 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of input tables keeps the table ``name``, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -25,6 +30,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_exports(spark: SparkSession, data_dir: str) -> Layer:
+    """The three raw tables of one folder."""
+    return Layer(*(read_table(spark, data_dir, entity.raw_table) for entity in ENTITIES))
+
+
+def read_staging(spark: SparkSession, data_dir: str) -> Layer:
+    """The three staging tables of one folder."""
+    return Layer(*(read_table(spark, data_dir, entity.staging_table) for entity in ENTITIES))
+
+
+def read_model(spark: SparkSession, data_dir: str) -> Layer:
+    """The two dimensions and the fact table of one folder."""
+    return Layer(*(read_table(spark, data_dir, entity.model_table) for entity in ENTITIES))
+
+
 def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the table ``name`` inside ``folder`` in place of an earlier one; return it as stored."""
     path = f"{folder}/{name}"

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schema import ENTITIES, SALES, Entity
+from tillbook.schema import ENTITIES, SALES, Entity, Layer
 from tillbook.sources import catalog
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.tables import store_table
 
-BY_MONTH = "coalesce(string(trunc(txn_date, 'month')), 'undated')"
-
 
 class Warehouse:
     """Staging, the model and their paper trail under one root folder.
 
     ``staging/``     typed catalog tables without rules, where conflicts stay visible
-    ``model/``       the star schema as published tables; sales are partitioned by month
+    ``model/``       the star schema as published tables; sales are filed by month
     ``quarantine/``  every row that was turned away, with its reason
-    ``audit/``       the former values of rows that were changed
+    ``audit/``       the former values of rows that were changed, and the ledgers of loads
+    ``streams/``     the checkpoints of the streams and the tables that they keep current
 
     All state is in the folder, so a new object or session carries on where another stopped.
     """
@@ -28,7 +28,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"tillbook_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(self.root.encode()).hexdigest()
+        self.database = database or f"tillbook_{digest[:12]}"
         self._registered: set[Entity] = set()
 
     def create_staging(self, *entities: Entity) -> None:
@@ -39,11 +40,6 @@ class Warehouse:
             catalog.create_tables(self.spark, self.database, f"{self.root}/staging", tables)
             self._registered.update(absent)
 
-    def create_model(self) -> None:
-        """Create both dimensions and the fact table unless they exist."""
-        for entity in ENTITIES:
-            self.model(entity).create()
-
     def staging_table(self, entity: Entity) -> str:
         """The catalog name of an entity's staging table, which is created if absent."""
         self.create_staging(entity)
@@ -57,12 +53,24 @@ class Warehouse:
         """An entity's staged rows."""
         return self.spark.table(self.staging_table(entity))
 
+    def read_staging(self) -> Layer:
+        """The staged stores, products and sales."""
+        return Layer(*map(self.staged, ENTITIES))
+
+    def create_model(self) -> None:
+        """Create both dimensions and the fact table unless they exist."""
+        for entity in ENTITIES:
+            self.model(entity).create()
+
     def model(self, entity: Entity) -> PublishedTable:
         """An entity's dimension or fact table."""
         path = f"{self.root}/model/{entity.model_table}"
-        if entity is SALES:
-            return PublishedTable(self.spark, path, entity.schema, BY_MONTH)
-        return PublishedTable(self.spark, path, entity.schema)
+        dated_by = "txn_date" if entity is SALES else None
+        return PublishedTable(self.spark, path, entity.schema, dated_by)
+
+    def read_model(self) -> Layer:
+        """Both dimensions and the fact table as they are now."""
+        return Layer(*(self.model(entity).read() for entity in ENTITIES))
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rejected rows in place of earlier ones of that name; return them as stored."""
@@ -87,10 +95,21 @@ class Warehouse:
             self.model(entity).read().createOrReplaceTempView(entity.model_table)
 
 
-def next_version(table: PublishedTable, name: str) -> str:
-    """The quarantine or audit entry that belongs to the next change of ``table``.
+def load_entry(name: str, load: str) -> str:
+    """The part of the quarantine or audit table ``name`` that belongs to one named load.
+
+    The parts add up to one table with a ``load`` column. A load that runs again replaces its own
+    part and no other.
+    """
+    if not re.fullmatch(r"[\w.-]+", load):
+        raise ValueError(f"name a load with letters, digits, '.', '_' and '-' only, not {load!r}")
+    return f"{name}/load={load}"
+
+
+def change_entry(name: str, table: PublishedTable) -> str:
+    """The part of the audit table ``name`` that belongs to the next change of ``table``.
 
-    Entries of successive changes add up to one table ``name`` with a ``version`` column. A change
-    that stopped before it was published reuses its entry, so that nothing is recorded twice.
+    The parts add up to one table with a ``version`` column. A change that stopped before it was
+    published reuses its part, so that nothing is recorded twice.
     """
     return f"{name}/version={table.current().number + 1}"
