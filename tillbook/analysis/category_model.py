@@ -16,7 +16,7 @@ from tillbook.operators.counting import row_count, value_counts
 from tillbook.operators.frames import with_totals
 from tillbook.operators.joins import lookup, mark_listed
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import store_table
+from tillbook.sources.results import store_table
 
 log = logging.getLogger(__name__)
 

@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 _HASHED_FEATURES = 1 << 16
 # The ridge penalty in units of sales: it keeps thinly seen stores near the chain's rate.
 _PENALTY = 2.0
+# With indicator features the loss is flat to four digits after about ten iterations.
+_ITERATIONS = 15
 # Scores are compared at this many decimals, which bounds the rows of the ROC curve.
 _SCORE_DECIMALS = 6
 
@@ -95,7 +97,7 @@ def _fit(cells: DataFrame) -> LogisticRegressionModel:
         weightCol="row_count",
         regParam=_PENALTY / (sales + 1),
         standardization=False,
-        tol=1e-5,
+        maxIter=_ITERATIONS,
     )
     return regression.fit(_hashed(rows).withColumn("label", F.col("is_incomplete").cast("double")))
 

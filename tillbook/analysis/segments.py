@@ -15,7 +15,7 @@ from tillbook.operators.joins import join_dimension, lookup
 from tillbook.operators.ordering import number_rows
 from tillbook.session import run_together
 from tillbook.sources.scratch import Scratch, materialize
-from tillbook.sources.tables import store_table
+from tillbook.sources.results import store_table
 
 # A single start of k-means ends in a poor local optimum about one time in six.
 _STARTS = 6

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import line_revenue, total_count
 from tillbook.operators.cleaning import null_missing
-from tillbook.operators.frames import labels
 from tillbook.operators.joins import lookup
 from tillbook.reports.revenue import usable_sales
 from tillbook.schema import LINE_VALUE
@@ -29,18 +28,19 @@ _EXACT_UNITS = 100_000
 
 def approx_export_cardinality(raw: DataFrame) -> DataFrame:
     """For each column of a raw export, its filled rows and about how many distinct texts it has."""
-    cells = null_missing(raw).unpivot([], raw.columns, "column_name", "value")
-    partial = cells.groupBy("column_name", _merge_group()).agg(
-        F.count("value").alias("filled_rows"), F.hll_sketch_agg("value", _HLL_BITS).alias("sketch")
-    )
-    every_column = labels(raw.sparkSession, "column_name", raw.columns)
-    filled = total_count("filled_rows")
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return (
-        partial.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(filled.alias("filled_rows"), F.least(estimate, filled).alias("approx_distinct"))
-    )
+
+    def sketched(name: str) -> Column:
+        sketch = F.hll_sketch_agg(name, _HLL_BITS)
+        return F.struct(F.count(name).alias("filled"), sketch.alias("sketch")).alias(name)
+
+    def estimated(name: str) -> Column:
+        filled = total_count(f"{name}.filled")
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch"))
+        return F.struct(F.lit(name), filled, F.least(estimate, filled))
+
+    partial = null_missing(raw).groupBy(_merge_group()).agg(*map(sketched, raw.columns))
+    merged = partial.agg(F.array(*map(estimated, raw.columns)).alias("columns"))
+    return merged.select(F.inline("columns").alias("column_name", "filled_rows", "approx_distinct"))
 
 
 def approx_frequent_values(raw: DataFrame, column: str, min_share: float = 0.0035) -> DataFrame:

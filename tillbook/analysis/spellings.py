@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import fold_spacing, fold_spelling
 from tillbook.operators.joins import lookup
 from tillbook.operators.linking import linked_groups
+from tillbook.session import SHUFFLE_PARTITIONS
 
 
 def supplier_spelling_groups(products: DataFrame) -> DataFrame:
@@ -63,8 +64,11 @@ def _typo_patterns(spellings: DataFrame) -> DataFrame:
     fold, place = F.col("fold"), F.col("place")
     rest = F.substr(fold, place + F.col("covered") + 1)
     pattern = _digest(F.concat(F.left(fold, place), F.lit("*"), rest))
+    # Spark would size the partitions by their bytes now, but these rows are about to multiply.
+    partitions = int(spellings.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return (
-        spellings.withColumn("fold", fold_spelling(F.col("supplier")))
+        spellings.repartition(partitions, "spelling_id")
+        .withColumn("fold", fold_spelling(F.col("supplier")))
         .where(fold != "")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(fold))))
         .withColumn("covered", F.explode(F.lit([0, 1])))

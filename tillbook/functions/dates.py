@@ -31,10 +31,7 @@ def parse_dates(text: Column, forms: Sequence[DateForm] = DATE_FORMS) -> Column:
     The shape is tested first, because a failed parse costs Spark an exception per row.
     """
     return F.coalesce(
-        *(
-            F.when(text.rlike(rf"\A{form.shape}\z"), F.try_to_date(text, form.pattern))
-            for form in forms
-        )
+        *(F.when(text.rlike(rf"\A{form.shape}\z"), _parse(text, form)) for form in forms)
     )
 
 
@@ -46,3 +43,8 @@ def format_iso_date(day: Column) -> Column:
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")
+
+
+def _parse(text: Column, form: DateForm) -> Column:
+    # A cast reads year-month-day without a formatter, at a fraction of the cost.
+    return text.try_cast("date") if form == ISO else F.try_to_date(text, form.pattern)

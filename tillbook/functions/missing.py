@@ -33,7 +33,7 @@ MISSING_MARKERS = (
 )
 
 
-def missing_to_null(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+def missing_to_null(text: Column, markers: Sequence[Column | str] = MISSING_MARKERS) -> Column:
     """Null for text that is exactly a marker; a padded marker is ordinary text."""
     return F.when(~text.isin(*markers), text)
 

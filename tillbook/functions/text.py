@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,20 +18,16 @@ def normalize_key(text: Column) -> Column:
     return F.upper(text)
 
 
-def normalize_label(text: Column) -> Column:
+def normalize_label(text: Column, frequent: Sequence[str] = ()) -> Column:
     """Strip Unicode white space and capitalize each run of letters; null if nothing is left.
 
-    ``walk-in`` gives ``Walk-In`` and ``o'neil`` gives ``O'Neil``. ``initcap`` starts a word only
-    after a space, so a space is lent to every other separator and taken back afterwards. Nearly
-    all labels are ASCII words with hyphens, for which plain replacements do this much faster.
+    ``walk-in`` gives ``Walk-In`` and ``o'neil`` gives ``O'Neil``. ``frequent`` names ASCII labels
+    that are looked up rather than worked out, which is several times faster.
     """
-    hyphen, spaced_hyphen = F.lit("-"), F.lit("- ")
-    plain = F.initcap(F.replace(F.trim(text), hyphen, spaced_hyphen))
-    stripped = F.regexp_replace(text, _OUTER_SPACE, "")
-    general = F.initcap(F.regexp_replace(stripped, _UNCASED, "$0 "))
-    return F.when(text.rlike(_PLAIN_WORDS), F.replace(plain, spaced_hyphen, hyphen)).when(
-        text.rlike(_NOT_SPACE), F.regexp_replace(general, f"({_UNCASED}) ", "$1")
-    )
+    if not frequent:
+        return _title_case(text)
+    pairs = (F.lit(form) for label in frequent for form in (label.lower(), label.title()))
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.lower(text)), _title_case(text))
 
 
 def remap_values(text: Column, mapping: Mapping[str, str]) -> Column:
@@ -56,3 +52,17 @@ def distinct_words(text: Column) -> Column:
     """The distinct runs of letters and digits in a text, the same however the text is cased."""
     caseless = F.upper(F.lower(text))
     return F.array_distinct(F.regexp_extract_all(caseless, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
+
+
+def _title_case(text: Column) -> Column:
+    """``initcap`` starts a word only after a space, so every other separator is lent one.
+
+    Most labels are ASCII words with hyphens, for which plain replacements do this much faster.
+    """
+    hyphen, spaced_hyphen = F.lit("-"), F.lit("- ")
+    plain = F.initcap(F.replace(F.trim(text), hyphen, spaced_hyphen))
+    stripped = F.regexp_replace(text, _OUTER_SPACE, "")
+    general = F.initcap(F.regexp_replace(stripped, _UNCASED, "$0 "))
+    return F.when(text.rlike(_PLAIN_WORDS), F.replace(plain, spaced_hyphen, hyphen)).when(
+        text.rlike(_NOT_SPACE), F.regexp_replace(general, f"({_UNCASED}) ", "$1")
+    )

@@ -13,7 +13,14 @@ from tillbook.functions.numbers import coerce_numeric, is_negative_number
 from tillbook.functions.text import normalize_key, normalize_label, remap_values
 from tillbook.schema import FLAG, PRODUCTS, SALES, STORES, Entity, Field
 
-LABEL_COLUMNS = ("category", "payment_method", "channel", "customer_type")
+# The label columns, each with the labels that most of its rows have. Those are only a shortcut:
+# any other label is standardized by the same rule.
+LABEL_COLUMNS = {
+    "category": (),
+    "payment_method": ("cash", "card", "gcash"),
+    "channel": ("in-store", "online"),
+    "customer_type": ("walk-in", "member"),
+}
 # Labels whose proper spelling is not their title case, by column.
 BRAND_SPELLINGS = {"payment_method": {"Gcash": "GCash"}}
 
@@ -22,8 +29,9 @@ def null_missing(
     rows: DataFrame, markers: Sequence[str] = MISSING_MARKERS, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Turn empty text and missing markers into null, by default in every column."""
+    literals = [F.lit(marker) for marker in markers]
     return rows.withColumns(
-        {name: missing_to_null(F.col(name), markers) for name in columns or rows.columns}
+        {name: missing_to_null(F.col(name), literals) for name in columns or rows.columns}
     )
 
 
@@ -99,5 +107,5 @@ def _standard_value(field: Field) -> Column:
     if field.dtype != "string":
         return coerce_numeric(text, field.dtype)
     if field.name in LABEL_COLUMNS:
-        return normalize_label(text)
+        return normalize_label(text, LABEL_COLUMNS[field.name])
     return normalize_key(text) if field.name == STORES.key else text

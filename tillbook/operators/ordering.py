@@ -58,13 +58,13 @@ def lower_median_price(rows: DataFrame, key: str, price: str, alias: str) -> Dat
     prices = prices.withColumn("band", F.floor(F.col(price) / _PRICE_BAND))
     bands = prices.groupBy(key, "band").agg(F.sum("sales").alias("sales"))
     half = F.shiftright(F.sum("sales").over(Window.partitionBy(key)) + 1, 1)
-    middle_band = _step_holding_target(bands.withColumn("target", half), key, "band")
-    within = lookup(prices, middle_band, [key, "band"], match_nulls=True)
-    return _step_holding_target(within, key, price).select(key, F.col(price).alias(alias))
+    middle_band = _step_holding_target(bands.withColumn("target", half), [key], "band")
+    within = prices.join(middle_band, [key, "band"])
+    return _step_holding_target(within, [key, "band"], price).select(key, F.col(price).alias(alias))
 
 
-def _step_holding_target(steps: DataFrame, key: str, step: str) -> DataFrame:
-    """Find the step in which each key's ``target``-th sale falls, and its place within it."""
-    before = F.sum("sales").over(Window.partitionBy(key).orderBy(step)) - F.col("sales")
+def _step_holding_target(steps: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+    """Find the step in which each group's ``target``-th sale falls, and its place within it."""
+    before = F.sum("sales").over(Window.partitionBy(*keys).orderBy(step)) - F.col("sales")
     shifted = steps.withColumn("target", F.col("target") - before)
-    return shifted.where(F.col("target").between(1, F.col("sales"))).select(key, step, "target")
+    return shifted.where(F.col("target").between(1, F.col("sales"))).select(*keys, step, "target")

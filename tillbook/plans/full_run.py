@@ -24,7 +24,7 @@ from tillbook.session import run_together
 from tillbook.sources import folders
 from tillbook.sources.csv_files import clean_path, raw_path
 from tillbook.sources.journal import Journal
-from tillbook.sources.tables import store_table
+from tillbook.sources.results import store_table
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -15,7 +15,7 @@ from tillbook.plans.validation import validate_model
 from tillbook.reports import revenue, review, stock
 from tillbook.schema import Layer
 from tillbook.session import run_together
-from tillbook.sources.tables import store_table
+from tillbook.sources.results import store_table
 
 log = logging.getLogger(__name__)
 

@@ -39,9 +39,12 @@ def apply_negative_quantity_ruling(warehouse: Warehouse, ruling: str) -> int:
     table, settled = warehouse.model(SALES), _is_settled(ruling)
     formers, figures = measure(table.read().where(settled), rows=F.count("*"))
     entry = change_entry("negative_quantity_rulings", table)
-    audited = warehouse.audit(entry, formers.withColumn("ruling", F.lit(ruling)))
+    warehouse.audit(entry, formers.withColumn("ruling", F.lit(ruling)))
     if changed := figures.get["rows"]:
-        table.rewrite(audited, lambda sales: settle_negative_quantities(sales, ruling))
+        table.rewrite(
+            affected=lambda sales: sales.where(settled),
+            change=lambda sales: settle_negative_quantities(sales, ruling),
+        )
     log.info("%d flagged sales settled as %s", changed, ruling)
     return changed
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.operators.counting import value_counts
 from tillbook.operators.joins import count_excluded, lookup, mark_listed
-from tillbook.operators.screening import accepted, sale_parents, screen_products, screen_stores
+from tillbook.operators.screening import sale_parents
 from tillbook.plans.model import build_model
 from tillbook.plans.staging import patch_staging
 from tillbook.plans.validation import validate_warehouse
@@ -26,23 +26,24 @@ def repair_and_rebuild_model(warehouse: Warehouse, lines: DataFrame) -> DataFram
     Returns, for each restored ``product_id``, its ``patch_rows``, whether it is ``in_model``, and
     the ``recovered_sales`` and ``recovered_revenue`` that had been excluded with it.
     """
-    excluded_before = _excluded_from_staging(warehouse.read_staging())
     patch = patch_staging(warehouse, lines, PRODUCTS)
     staging = warehouse.read_staging()
     build_model(warehouse, staging)
-    excluded_after, _ = run_together(
+    model = warehouse.read_model()
+    # A patch adds only new ids, so the dimension without them is what the old staging gave.
+    former = lookup(model.products, patch.select(PRODUCTS.key).distinct(), PRODUCTS.key, "left_anti")
+
+    def excluded(products: DataFrame) -> int:
+        return count_excluded(staging.sales, sale_parents(model.stores, products), "rows").first()[0]
+
+    before, after, _ = run_together(
         warehouse.spark,
-        lambda: _excluded_from_staging(staging),
+        lambda: excluded(former),
+        lambda: excluded(model.products),
         lambda: validate_warehouse(warehouse),
     )
-    log.info("excluded sales: %d before the repair, %d after", excluded_before, excluded_after)
-    return _recovered(patch, warehouse.read_model())
-
-
-def _excluded_from_staging(staging: Layer) -> int:
-    stores, products = screen_stores(staging.stores), screen_products(staging.products)
-    parents = sale_parents(accepted(stores), accepted(products))
-    return count_excluded(staging.sales, parents, "excluded").first().excluded
+    log.info("excluded sales: %d before the repair, %d after", before, after)
+    return _recovered(patch, model)
 
 
 def _recovered(patch: DataFrame, model: Layer) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.reports import assortment, breakdowns, dashboard, revenue, review, stock
 from tillbook.sources.scratch import fresh_folder
-from tillbook.sources.tables import read_table, read_tables, store_table
+from tillbook.sources.tables import read_table, read_tables
+from tillbook.sources.results import store_table
 
 _MODEL = ("fact_sales", "dim_store", "dim_product")
 _SALES_AND_STORES = ("fact_sales", "dim_store")

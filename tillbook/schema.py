@@ -145,6 +145,8 @@ SALES = Entity(
 )
 
 ENTITIES = (STORES, PRODUCTS, SALES)
+STAGING_TABLES = {entity.staging_table: entity for entity in ENTITIES}
+MODEL_TABLES = {entity.model_table: entity for entity in ENTITIES}
 
 # The period that the stored model is expected to cover, where a job is given no other.
 EXPORT_WINDOW = Period(dt.date(2025, 6, 1), dt.date(2025, 10, 31))

@@ -11,10 +11,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Adaptive execution picks broadcasts from measured sizes and splits hot join keys.
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
+    # Adaptive execution picks broadcasts from measured sizes and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One run is dozens of Spark jobs, which reuse more generated classes than the usual 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression nearly doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -36,6 +41,11 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return sibling
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks of one shuffle can run at once, for steps that Spark can't size itself."""
+    return min(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so small ones don't leave the cluster idle.
 

@@ -49,7 +49,7 @@ def insert_missing_rows(table: str, patch: DataFrame, keys: Sequence[str]) -> Da
     Rows without a key are left out, since their absence can't be confirmed. That makes the call
     repeatable: the same patch adds nothing the second time.
     """
-    stored = patch.sparkSession.table(table).select(*keys)
+    stored = patch.sparkSession.table(table).select(*keys).distinct()
     missing = materialize(lookup(patch.dropna(subset=list(keys)), stored, keys, "left_anti"))
     if not missing.isEmpty():
         append_to_table(missing, table)

@@ -6,16 +6,13 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillbook.schema import ENTITIES
+from tillbook.schema import MODEL_TABLES, STAGING_TABLES
 from tillbook.session import run_together
 from tillbook.sources import catalog
 from tillbook.sources.scratch import fresh_folder
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 
-_STAGING = {entity.staging_table: entity for entity in ENTITIES}
-_MODEL = {entity.model_table: entity for entity in ENTITIES}
-
 
 def copy_into_warehouse(
     spark: SparkSession, data_dir: str, root: str | None, *tables: str
@@ -25,10 +22,10 @@ def copy_into_warehouse(
     copies = []
     for name in tables:
         rows = read_table(spark, data_dir, name)
-        if name in _MODEL:
-            copies.append(partial(warehouse.model(_MODEL[name]).replace, rows))
+        if name in MODEL_TABLES:
+            copies.append(partial(warehouse.model(MODEL_TABLES[name]).replace, rows))
         else:
-            table = warehouse.staging_table(_STAGING[name])
+            table = warehouse.staging_table(STAGING_TABLES[name])
             copies.append(partial(catalog.reload_table, rows, table))
     run_together(spark, *copies)
     return warehouse

@@ -11,14 +11,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.functions.dates import format_iso_date, month_start
+from tillbook.operators.frames import one_row
 from tillbook.operators.joins import lookup
 from tillbook.schema import REASON
 from tillbook.sources import folders
 from tillbook.sources.journal import Journal
 
 _PART = "part"
-_WHOLE, _REJECTED = "all", "rejected"
+_WHOLE, _REJECTED = 0, -1
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class Filing(NamedTuple):
+    """How a table is divided into numbered parts, which are the unit of rewriting.
+
+    Rows are brought together by ``cluster`` before a write. Otherwise every task would leave a
+    small file in every part.
+    """
+
+    part: Column
+    cluster: Column
+
+
+def by_month(day: str) -> Filing:
+    """File rows under their month, such as ``202506``."""
+    return Filing(F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_WHOLE)), F.col(day))
+
+
+def by_hash(key: str, buckets: int) -> Filing:
+    """Spread rows evenly over ``buckets`` parts by their key."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    return Filing(bucket, bucket)
 
 
 class Batch(NamedTuple):
@@ -55,19 +79,16 @@ class PublishedTable:
     No write touches a stored file. It fills a new folder and then notes in the table's journal
     which folders are live, so a stop at any point leaves the old table readable. A table has
     one writer at a time. Superseded folders are left for the owner's retention policy.
-
-    With ``dated_by``, rows are filed under the month of that column, and an update rewrites only
-    the months that hold a changed row.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None
+        self, spark: SparkSession, path: str, schema: str, filing: Filing | None = None
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.journal = Journal(spark, f"{path}/versions")
-        self._dated_by = dated_by
+        self._filing = filing
 
     def current(self) -> Version:
         """The published version; number 0 if the table was never created."""
@@ -90,11 +111,16 @@ class PublishedTable:
         own = {folder for folder in live if folder.startswith(f"data/{stream}-")}
         return self._read(own), self._read(set(live) - own)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer needs, to be removed while no job is running."""
+        writes = folders.matching_names(self.spark, f"{self.path}/data/*")
+        stored = {part for write in writes for part in self._parts(f"data/{write}")}
+        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self.current().folders))]
+
     def draft(self, rows: DataFrame, batch: Batch | None = None) -> Draft:
         """Store rows in one pass, any that have a ``reason`` apart from the rest."""
         with_reason = StructType([*self.schema, StructField(REASON, StringType())])
-        part = F.when(F.isnotnull(REASON), _REJECTED).otherwise(self._part())
-        written = self._write(rows.to(with_reason), part, batch)
+        written = self._write(rows.to(with_reason), batch)
         passed = [folder for folder in written if _part_of(folder) != _REJECTED]
         failed = set(written) - set(passed)
         return Draft(passed, self._read(passed), self._read(failed, with_reason))
@@ -118,61 +144,60 @@ class PublishedTable:
         """
         incoming = rows.select(*keys)
 
+        def matched(stored: DataFrame) -> DataFrame:
+            return lookup(stored, incoming, keys, "left_semi", match_nulls=True)
+
         def merged(stored: DataFrame) -> DataFrame:
             kept = lookup(stored, incoming, keys, "left_anti", match_nulls=True)
             return kept.unionByName(rows.select(*self.schema.names))
 
-        matched = lookup(self.read(), incoming, keys, "left_semi", match_nulls=True)
         self.rewrite(matched, merged, batch)
 
-    def rewrite(
-        self,
-        affected: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        """Pass the months that hold an ``affected`` row, or an undated table, through ``change``."""
+    def rewrite(self, affected: Transform, change: Transform, batch: Batch | None = None) -> None:
+        """Pass the parts in which ``affected`` keeps a row through ``change``, and no others."""
         version = self.current()
         if version.has_taken(batch):
             return
-        touched = {_WHOLE}
-        if self._dated_by and version.folders:
-            touched = {month for (month,) in affected.select(self._part()).distinct().collect()}
+        touched = {_part_of(folder) for folder in version.folders}
+        if len(touched) > 1:
+            located = self._read(version.folders).select("*", "_metadata.file_path")
+            folder = F.regexp_replace("file_path", "/[^/]*$", "")
+            found = affected(located).select("file_path").distinct().select(folder).distinct()
+            touched = {_part_of(path) for (path,) in found.collect()}
         stale = [folder for folder in version.folders if _part_of(folder) in touched]
         kept = [folder for folder in version.folders if _part_of(folder) not in touched]
         self._publish(version, kept + self._stored(change(self._read(stale)), batch), batch)
 
-    def _part(self) -> Column:
-        if self._dated_by is None:
-            return F.lit(_WHOLE)
-        return F.coalesce(format_iso_date(month_start(self._dated_by)), F.lit("undated"))
-
     def _read(self, live: Iterable[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
         paths = [f"{self.path}/{folder}" for folder in sorted(live)]
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(1).select(*nulls).limit(0)
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in schema}
+        return one_row(self.spark, **nulls).limit(0)
 
     def _stored(self, rows: DataFrame | Draft, batch: Batch | None) -> list[str]:
-        if isinstance(rows, Draft):
-            return rows.folders
-        return self._write(rows.to(self.schema), self._part(), batch)
-
-    def _write(self, rows: DataFrame, part: Column, batch: Batch | None) -> list[str]:
-        folder = f"data/{batch.stream if batch else 'job'}-{uuid.uuid4().hex}"
-        if self._dated_by:
-            # Otherwise every task would leave a small file in every month.
-            rows = rows.hint("rebalance", self._dated_by)
-        rows.withColumn(_PART, part).write.parquet(f"{self.path}/{folder}", partitionBy=_PART)
-        written = folders.matching_names(self.spark, f"{self.path}/{folder}/{_PART}=*")
-        return [f"{folder}/{name}" for name in written]
+        return rows.folders if isinstance(rows, Draft) else self._write(rows.to(self.schema), batch)
+
+    def _write(self, rows: DataFrame, batch: Batch | None) -> list[str]:
+        part = self._filing.part if self._filing else F.lit(_WHOLE)
+        if REASON in rows.columns:
+            part = F.when(F.isnotnull(REASON), _REJECTED).otherwise(part)
+        if self._filing:
+            clustered = rows.withColumn("_cluster", self._filing.cluster)
+            rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
+        write = f"data/{batch.stream if batch else 'job'}-{uuid.uuid4().hex}"
+        rows.withColumn(_PART, part).write.parquet(f"{self.path}/{write}", partitionBy=_PART)
+        return self._parts(write)
+
+    def _parts(self, write: str) -> list[str]:
+        names = folders.matching_names(self.spark, f"{self.path}/{write}/{_PART}=*")
+        return [f"{write}/{name}" for name in names]
 
     def _publish(self, previous: Version, live: list[str], batch: Batch | None = None) -> None:
         batches = previous.batches | ({batch.stream: batch.number} if batch else {})
         self.journal.write(previous.number + 1, {"folders": live, "batches": batches})
 
 
-def _part_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -1,10 +1,12 @@
-"""Plain Parquet tables: the input folder of the queries, and stored results."""
+"""The input of the queries: a folder of Parquet tables, or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import ENTITIES, Layer
+from tillbook.sources import folders
+from tillbook.sources.warehouse import Warehouse
 
 TABLE_SCHEMAS = {
     **{entity.raw_table: entity.raw_schema for entity in ENTITIES},
@@ -21,8 +23,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema.
+
+    If ``data_dir`` is the root of a warehouse, the staging and model tables come from there.
+    """
+    path = table_path(data_dir, name)
+    if not folders.exists(spark, path):
+        stored = Warehouse(spark, data_dir).find_table(name)
+        if stored is not None:
+            return stored
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,10 +53,3 @@ def read_staging(spark: SparkSession, data_dir: str) -> Layer:
 def read_model(spark: SparkSession, data_dir: str) -> Layer:
     """The two dimensions and the fact table of one folder."""
     return Layer(*(read_table(spark, data_dir, entity.model_table) for entity in ENTITIES))
-
-
-def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the table ``name`` inside ``folder`` in place of an earlier one; return it as stored."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,10 +7,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schema import ENTITIES, SALES, Entity, Layer
-from tillbook.sources import catalog
-from tillbook.sources.published import PublishedTable
-from tillbook.sources.tables import store_table
+from tillbook.schema import ENTITIES, MODEL_TABLES, SALES, STAGING_TABLES, Entity, Layer
+from tillbook.sources import catalog, folders
+from tillbook.sources.published import PublishedTable, by_month
+from tillbook.sources.results import store_table
 
 
 class Warehouse:
@@ -65,13 +65,23 @@ class Warehouse:
     def model(self, entity: Entity) -> PublishedTable:
         """An entity's dimension or fact table."""
         path = f"{self.root}/model/{entity.model_table}"
-        dated_by = "txn_date" if entity is SALES else None
-        return PublishedTable(self.spark, path, entity.schema, dated_by)
+        filing = by_month("txn_date") if entity is SALES else None
+        return PublishedTable(self.spark, path, entity.schema, filing)
 
     def read_model(self) -> Layer:
         """Both dimensions and the fact table as they are now."""
         return Layer(*(self.model(entity).read() for entity in ENTITIES))
 
+    def find_table(self, name: str) -> DataFrame | None:
+        """The staging or model table of this name, or None if it was never created."""
+        if entity := STAGING_TABLES.get(name):
+            created = folders.exists(self.spark, self.staging_path(entity))
+            return self.staged(entity) if created else None
+        if entity := MODEL_TABLES.get(name):
+            table = self.model(entity)
+            return table.read() if table.current().number else None
+        return None
+
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rejected rows in place of earlier ones of that name; return them as stored."""
         return store_table(rows, f"{self.root}/quarantine", name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import cached_property
 from typing import ClassVar
 
@@ -11,22 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import session_with
+from tillbook.session import SHUFFLE_PARTITIONS, session_with, task_slots
 from tillbook.sources import folders
 from tillbook.sources.journal import Journal
-from tillbook.sources.published import Batch, PublishedTable
-from tillbook.sources.scratch import fresh_folder
+from tillbook.sources.published import Batch, Filing, PublishedTable
 from tillbook.sources.warehouse import Warehouse, load_entry
 
-# State that never expires belongs on disk, and each batch should upload only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class InboxStream(ABC):
     """A stream that keeps tables of a warehouse current from the files put into its ``inbox``.
@@ -38,7 +29,7 @@ class InboxStream(ABC):
 
     name: ClassVar[str]
     schema: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, warehouse: Warehouse, inbox: str | None = None) -> None:
         self.spark = warehouse.spark
@@ -48,12 +39,15 @@ class InboxStream(ABC):
         self.checkpoint = f"{self.folder}/checkpoint"
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        """The steps that Spark runs incrementally, with state that spans batches."""
+        """The steps that Spark runs incrementally; an aggregate passes on its changed rows."""
         return arriving
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        """Write one batch of transformed rows; the same batch again must change nothing."""
+        """Write one batch of transformed rows; the same batch again must change nothing.
+
+        If the stream has state, ``rows`` must be read even then, since that is what saves it.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -80,8 +74,8 @@ class InboxStream(ABC):
         session's number of shuffle partitions.
         """
         folders.make_folder(self.spark, self.inbox)
-        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        session = session_with(self.spark, _STATE_SETTINGS | sizing)
+        sizing = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        session = session_with(self.spark, {**self.settings, **sizing})
         reader = session.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -89,36 +83,40 @@ class InboxStream(ABC):
         writer = (
             self.transform(reader.parquet(self.inbox))
             .writeStream.queryName(stream_id)
-            .outputMode(self.output_mode)
+            .outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(lambda rows, number: self.store(rows, Batch(stream_id, number)))
         )
         return (writer.trigger(availableNow=True) if catch_up_only else writer).start()
 
-    def replay(self, rows: DataFrame, together: str | None = None, deliveries: int = 3) -> DataFrame:
-        """Feed a stored table through the stream, as for a backfill, and return the result.
+    def replay(
+        self, rows: DataFrame, together: str | None = None, deliveries: int = 3
+    ) -> DataFrame:
+        """Feed all rows of a stored table through the stream, as a backfill; return the result.
 
-        The rows are dealt over ``deliveries`` batches; those equal in ``together`` share one.
+        The rows are dealt over ``deliveries`` batches, and those equal in ``together`` share one.
         The stream stops before the last delivery and resumes from its checkpoint.
         """
-        waiting = fresh_folder(self.spark, "deliveries")
-        delivery = F.pmod(F.xxhash64(together or F.monotonically_increasing_id()), F.lit(deliveries))
-        rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
-        names = folders.matching_names(self.spark, f"{waiting}/delivery=*")
-        partitions = max(rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
-        for stretch in (names[:-1], names[-1:]):
-            query = self.start(state_partitions=partitions)
+        replay_id = uuid.uuid4().hex
+        waiting = f"{self.folder}/waiting/{replay_id}"
+        lot = F.xxhash64(together) if together else F.monotonically_increasing_id()
+        dealt = rows.withColumn("delivery", F.pmod(lot, F.lit(deliveries)))
+        dealt.write.parquet(waiting, partitionBy="delivery")
+        due = list(enumerate(folders.matching_names(self.spark, f"{waiting}/delivery=*")))
+        for stretch in (due[:-1], due[-1:]):
+            query = self.start(state_partitions=task_slots(self.spark))
             try:
-                for name in stretch:
-                    folders.move(self.spark, f"{waiting}/{name}", f"{self.inbox}/{uuid.uuid4().hex}")
+                for number, name in stretch:
+                    arrived = f"{self.inbox}/{replay_id}-{number}"
+                    folders.move(self.spark, f"{waiting}/{name}", arrived)
                     query.processAllAvailable()
             finally:
                 query.stop()
         return self.result()
 
-    def own_table(self, schema: str, dated_by: str | None = None) -> PublishedTable:
-        """The table that this stream alone writes."""
-        return PublishedTable(self.spark, f"{self.folder}/table", schema, dated_by)
+    def own_table(self, name: str, schema: str, filing: Filing | None = None) -> PublishedTable:
+        """A table that this stream alone writes."""
+        return PublishedTable(self.spark, f"{self.folder}/{name}", schema, filing)
 
 
 def batch_entry(name: str, batch: Batch) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,6 @@ class DailyStoreRevenue(InboxStream):
 
     name = "daily_store_revenue"
     schema = SALES.schema
-    output_mode = "update"
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return arriving.groupBy("txn_date", "store_id").agg(
@@ -36,16 +37,18 @@ class DailyStoreRevenue(InboxStream):
         names = self.warehouse.model(STORES).read().select("store_id", "store_name")
         with Scratch(self.spark) as scratch:
             days = scratch.save(lookup(rows, names, "store_id", "left"))
-            self._table.upsert(days, ["txn_date", "store_id"], batch)
+            self.table.upsert(days, ["txn_date", "store_id"], batch)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
-    @property
-    def _table(self) -> PublishedTable:
+    @cached_property
+    def table(self) -> PublishedTable:
+        """The figures by day and store."""
         return self.own_table(
+            "days",
             "txn_date date, store_id string, store_name string, all_transactions bigint, "
-            f"usable_transactions bigint, gross_revenue {MONEY_TOTAL}"
+            f"usable_transactions bigint, gross_revenue {MONEY_TOTAL}",
         )
 
 
@@ -59,14 +62,15 @@ class ExportQuality(InboxStream):
     schema = TABLE_SCHEMAS["export_lines"]
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        days = self._table.read().unionByName(daily_export_quality(rows)).groupBy("received_date")
+        days = self.table.read().unionByName(daily_export_quality(rows)).groupBy("received_date")
         totals = days.agg(*(total_count(name).alias(name) for name in QUALITY_COUNTS))
-        self._table.replace(totals, batch)
+        self.table.replace(totals, batch)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
-    @property
-    def _table(self) -> PublishedTable:
+    @cached_property
+    def table(self) -> PublishedTable:
+        """The counts by day of arrival."""
         counts = ", ".join(f"{name} bigint" for name in QUALITY_COUNTS)
-        return self.own_table(f"received_date date, {counts}")
+        return self.own_table("days", f"received_date date, {counts}")

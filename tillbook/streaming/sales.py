@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import all_null
 from tillbook.operators.changes import stored_matches
-from tillbook.operators.cleaning import clean_sales, null_missing
+from tillbook.operators.cleaning import drop_blank_rows, null_missing, standardize_sales
 from tillbook.operators.counting import measure
 from tillbook.operators.frames import one_row
 from tillbook.operators.joins import lookup
@@ -21,6 +22,7 @@ from tillbook.sources import folders
 from tillbook.sources.published import Batch, PublishedTable
 from tillbook.sources.scratch import Scratch
 from tillbook.streaming.inbox import InboxStream, batch_entry
+from tillbook.streaming.sightings import STATE_ON_DISK, first_sightings
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +36,14 @@ class CleanSales(InboxStream):
 
     name = "clean_sales"
     schema = SALES.raw_schema
+    settings = STATE_ON_DISK
 
     def transform(self, arriving: DataFrame) -> DataFrame:
+        texts = null_missing(arriving)
+        clean = standardize_sales(first_sightings(drop_blank_rows(texts)))
         # Copies are gone before a batch is stored, so every arrival also sends a mark to count.
-        marks = null_missing(arriving).select(all_null(SALES.raw_columns).alias("arrived_blank"))
-        return clean_sales(arriving).unionByName(marks, allowMissingColumns=True)
+        marks = texts.select(all_null(SALES.raw_columns).alias("arrived_blank"))
+        return clean.unionByName(marks, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         is_clean = F.isnull("arrived_blank")
@@ -49,18 +54,19 @@ class CleanSales(InboxStream):
             duplicate_rows=F.count_if(~F.col("arrived_blank")) - F.count_if(is_clean),
             clean_rows=F.count_if(is_clean),
         )
-        draft = self._table.draft(rows.where(is_clean), batch)
+        draft = self.table.draft(rows.where(is_clean), batch)
         counts = {name: F.lit(count).cast("bigint") for name, count in figures.get.items()}
         self.warehouse.audit(batch_entry("arrival_ledger", batch), one_row(self.spark, **counts))
-        self._table.append(draft, batch)
+        self.table.append(draft, batch)
         log.info("%s batch %d: %s", self.name, batch.number, figures.get)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
-    @property
-    def _table(self) -> PublishedTable:
-        return self.own_table(SALES.schema.replace(f"{FLAG} boolean", f"{FLAG} int"))
+    @cached_property
+    def table(self) -> PublishedTable:
+        """The clean sales, with the flag as 0 or 1 as in the clean files."""
+        return self.own_table("sales", SALES.schema.replace(f"{FLAG} boolean", f"{FLAG} int"))
 
 
 class FactLoad(InboxStream):
@@ -91,7 +97,7 @@ class FactLoad(InboxStream):
         """The stored rows and their distinct ids by ``outcome``."""
         loaded, _ = self.warehouse.model(SALES).read_by_writer(self.stream_id)
         outcomes = loaded.select(SALES.key, F.lit(LOADED).alias(REASON))
-        if folders.matching_names(self.spark, f"{self.warehouse.root}/quarantine/{self.quarantine}"):
+        if folders.exists(self.spark, f"{self.warehouse.root}/quarantine/{self.quarantine}"):
             failed = self.warehouse.quarantined(self.quarantine)
             own = failed.where(F.col("load").startswith(f"{self.stream_id}-"))
             outcomes = outcomes.union(own.select(SALES.key, REASON))

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import takes_stock
-from tillbook.operators.cleaning import clean_inventory, drop_exact_duplicates
+from tillbook.operators.changes import stored_matches
+from tillbook.operators.cleaning import clean_inventory
 from tillbook.operators.joins import join_dimension
 from tillbook.reports.stock import is_low, units_sold
 from tillbook.schema import PRODUCTS, REASON, SALES
 from tillbook.session import run_together
-from tillbook.sources.published import Batch, PublishedTable
+from tillbook.sources.published import Batch, by_hash
 from tillbook.sources.scratch import Scratch
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.inbox import InboxStream, batch_entry
+from tillbook.streaming.sightings import STATE_ON_DISK, first_sightings
+
+# A batch rewrites only the buckets that hold one of its products. A large catalogue with small
+# batches wants more of them, and the number may change between runs.
+BUCKETS = 4
 
 
 class ProductUpsert(InboxStream):
@@ -27,63 +34,73 @@ class ProductUpsert(InboxStream):
     schema = PRODUCTS.raw_schema
     quarantine = "rejected_streamed_products"
 
+    def __init__(
+        self, warehouse: Warehouse, inbox: str | None = None, buckets: int = BUCKETS
+    ) -> None:
+        super().__init__(warehouse, inbox)
+        columns = f"{PRODUCTS.schema}, source_rows bigint, in_conflict boolean"
+        self.table = self.own_table("products", columns, by_hash(PRODUCTS.key, buckets))
+
     def transform(self, arriving: DataFrame) -> DataFrame:
         return clean_inventory(arriving)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        if self._table.current().has_taken(batch):
-            return
         has_id = F.isnotnull(PRODUCTS.key)
         failed = rows.where(~has_id).withColumn(REASON, F.lit("missing_required"))
         incoming = rows.where(has_id).withColumns(
             {"source_rows": F.lit(1), "in_conflict": F.lit(False)}
         )
-        merged = _merge_products(self._table.read().unionByName(incoming))
-        draft, _ = run_together(
-            self.spark,
-            lambda: self._table.draft(merged, batch),
-            lambda: self.warehouse.quarantine(batch_entry(self.quarantine, batch), failed),
-        )
-        self._table.replace(draft, batch)
+        versions = stored_matches(self.table.read(), incoming, PRODUCTS.key).unionByName(incoming)
+        with Scratch(self.spark) as scratch:
+            changed, _ = run_together(
+                self.spark,
+                lambda: scratch.save(_merge_products(versions)),
+                lambda: self.warehouse.quarantine(batch_entry(self.quarantine, batch), failed),
+            )
+            self.table.upsert(changed, [PRODUCTS.key], batch)
 
     def result(self) -> DataFrame:
-        return self._table.read()
-
-    @property
-    def _table(self) -> PublishedTable:
-        return self.own_table(f"{PRODUCTS.schema}, source_rows bigint, in_conflict boolean")
+        return self.table.read()
 
 
 class LowStockAlerts(InboxStream):
     """Alert once arriving sales take a product's last counted stock down to its reorder level.
 
-    Identical sales count once. Units sold only grow, so an alert is never withdrawn.
+    Identical sales count once. Units sold only grow, so an alert is never withdrawn. The stream
+    belongs to one stock count, and starts afresh in a new folder with the next.
     """
 
     name = "low_stock_alerts"
     schema = SALES.schema
-    output_mode = "update"
+    settings = STATE_ON_DISK
+
+    def __init__(
+        self, warehouse: Warehouse, inbox: str | None = None, buckets: int = BUCKETS
+    ) -> None:
+        super().__init__(warehouse, inbox)
+        columns = (
+            "product_id string, stock_on_hand int, reorder_level int, units_sold bigint, "
+            "remaining_stock bigint, is_alert boolean"
+        )
+        self.table = self.own_table("stock_levels", columns, by_hash(PRODUCTS.key, buckets))
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return units_sold(drop_exact_duplicates(arriving.where(takes_stock())))
+        return first_sightings(arriving.where(takes_stock()))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         watched = self.warehouse.model(PRODUCTS).read().where(~is_low())
         remaining = F.col("stock_on_hand") - F.col("units_sold")
         with Scratch(self.spark) as scratch:
-            sold = join_dimension(scratch.save(rows), watched, PRODUCTS.key)
-            alerts = sold.where(remaining <= F.col("reorder_level"))
-            self._table.upsert(alerts.withColumn("remaining_stock", remaining), [PRODUCTS.key], batch)
+            sold = scratch.save(units_sold(rows))
+            earlier = stored_matches(self.table.read().select(*sold.columns), sold, PRODUCTS.key)
+            totals = earlier.union(sold).groupBy(PRODUCTS.key).sum("units_sold").toDF(*sold.columns)
+            levels = join_dimension(totals, watched, PRODUCTS.key).withColumns(
+                {"remaining_stock": remaining, "is_alert": remaining <= F.col("reorder_level")}
+            )
+            self.table.upsert(scratch.save(levels.to(self.table.schema)), [PRODUCTS.key], batch)
 
     def result(self) -> DataFrame:
-        return self._table.read()
-
-    @property
-    def _table(self) -> PublishedTable:
-        return self.own_table(
-            "product_id string, stock_on_hand int, reorder_level int, units_sold bigint, "
-            "remaining_stock bigint"
-        )
+        return self.table.read().where("is_alert").drop("is_alert")
 
 
 def _merge_products(rows: DataFrame) -> DataFrame:
