@@ -15,8 +15,8 @@ from tillbook.functions.text import distinct_words
 from tillbook.operators.counting import row_count, value_counts
 from tillbook.operators.frames import with_totals
 from tillbook.operators.joins import lookup, mark_listed
-from tillbook.sources.scratch import materialize
 from tillbook.sources.results import store_table
+from tillbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -80,8 +80,8 @@ def suggest_product_category(
         )
         .dropna(subset=["product_id", "product_name"])
     )
-    suggested = mark_listed(suggest_categories(staged, model), dim_product, "product_id", "is_known")
-    suggested = materialize(suggested.withColumn("is_new", ~F.col("is_known")))
+    marked = mark_listed(suggest_categories(staged, model), dim_product, "product_id", "is_known")
+    suggested = materialize(marked.withColumn("is_new", ~F.col("is_known")))
     checkable = suggested.where(F.col("is_new") & (F.col("staged_categories") == 1))
     agreeing, checked = checkable.agg(
         F.count_if(F.col("suggested_category") == F.col("staged_category")), F.count("*")

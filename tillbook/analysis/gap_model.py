@@ -108,11 +108,14 @@ def _held_out_auc(scored: DataFrame, training: DataFrame) -> dict[str, float | N
     sales = total_count("row_count")
     by_store = training.groupBy("store_id").agg(share(gaps, sales).alias("store_rate"))
     overall = training.agg(share(gaps, sales).alias("chain_rate"))
-    scores = with_totals(lookup(scored, by_store, "store_id", "left"), overall).withColumns(
-        {"model": F.col("gap_probability"), "store_baseline": F.coalesce("store_rate", "chain_rate")}
+    scores = with_totals(lookup(scored, by_store, "store_id", "left"), overall).select(
+        "is_incomplete",
+        "row_count",
+        F.col("gap_probability").alias("model"),
+        F.coalesce("store_rate", "chain_rate").alias("store_baseline"),
     )
     curve = (
-        scores.unpivot(["is_incomplete", "row_count"], ["model", "store_baseline"], "scorer", "score")
+        scores.unpivot(["is_incomplete", "row_count"], None, "scorer", "score")
         .groupBy("scorer", F.round("score", _SCORE_DECIMALS).alias("score"))
         .agg(gaps.cast("double").alias("gaps"), (sales - gaps).alias("complete"))
     )

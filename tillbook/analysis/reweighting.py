@@ -66,8 +66,9 @@ def _rake_with_windows(cells: DataFrame, margins: Sequence[str]) -> DataFrame:
 
 def _rake_with_joins(cells: DataFrame, margins: Sequence[str], scratch: Scratch) -> DataFrame:
     """Rake any number of cells, storing each step so that the plan doesn't double with it."""
+    factor = F.sum("population") / _weighted_sales()
     for margin in margins:
-        factors = cells.groupBy(margin).agg((F.sum("population") / _weighted_sales()).alias("factor"))
+        factors = cells.groupBy(margin).agg(factor.alias("factor"))
         scaled = lookup(cells, factors, margin, match_nulls=True)
         scaled = scaled.withColumn("weight", F.col("weight") * F.col("factor"))
         cells = scratch.save(scaled.drop("factor"))

@@ -14,8 +14,8 @@ from tillbook.operators.frames import with_totals
 from tillbook.operators.joins import join_dimension, lookup
 from tillbook.operators.ordering import number_rows
 from tillbook.session import run_together
-from tillbook.sources.scratch import Scratch, materialize
 from tillbook.sources.results import store_table
+from tillbook.sources.scratch import Scratch, materialize
 
 # A single start of k-means ends in a poor local optimum about one time in six.
 _STARTS = 6
@@ -67,7 +67,7 @@ def _profiles(counts: DataFrame, axes: DataFrame) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
-    """Add ``cluster``, with exactly ``segments`` values unless there are fewer distinct profiles."""
+    """Add ``cluster``, with exactly ``segments`` values unless fewer profiles are distinct."""
     points = profiles.withColumn("features", array_to_vector("profile"))
     distinct = points.dropDuplicates(["profile"])
     if distinct.count() <= segments:
@@ -85,9 +85,8 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
 
 def _number_segments(stores: DataFrame) -> DataFrame:
     firsts = stores.groupBy("cluster").agg(F.min("store_id").alias("first_store"))
-    in_order = firsts.agg(
-        F.sort_array(F.collect_list(F.struct("first_store", "cluster")))["cluster"].alias("clusters")
-    )
+    by_first_store = F.sort_array(F.collect_list(F.struct("first_store", "cluster")))
+    in_order = firsts.agg(by_first_store["cluster"].alias("clusters"))
     segment = F.array_position("clusters", F.col("cluster")).cast("int")
     return with_totals(stores, in_order).select(
         "store_id", "transaction_count", "profile", segment.alias("segment")

@@ -1,4 +1,4 @@
-"""Every job that runs on a folder of tables, by name."""
+"""Every job that runs on a folder of tables, and every stream, by name."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from tillbook.plans import queries as plans
 from tillbook.quality import queries as quality
 from tillbook.reports import queries as reports
 from tillbook.streaming import queries as streaming
+from tillbook.streaming.monitors import DailyStoreRevenue, ExportQuality
+from tillbook.streaming.sales import CleanSales, FactLoad
+from tillbook.streaming.stock import LowStockAlerts, ProductUpsert
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -19,3 +22,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+STREAMS = {
+    stream.name: stream
+    for stream in (
+        CleanSales,
+        FactLoad,
+        DailyStoreRevenue,
+        ExportQuality,
+        ProductUpsert,
+        LowStockAlerts,
+    )
+}

@@ -13,8 +13,8 @@ WITH texts AS (
              WHEN regexp_full_match(text, '\d\d?-[A-Za-z]{3}-\d{4}') THEN 'month_name'
         END AS date_shape,
         CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-             THEN regexp_extract(
-                 text, ' *([+-]?)(\d*)\.?(\d*)[eE]?(\S*)', ['sign', 'whole', 'fraction', 'exponent'])
+             THEN regexp_extract(text, ' *([+-]?)(\d*)\.?(\d*)[eE]?(\S*)',
+                 ['sign', 'whole', 'fraction', 'exponent'])
         END AS number,
         regexp_replace(text, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS stripped
     FROM texts

@@ -80,6 +80,11 @@ def standardize_sales(rows: DataFrame) -> DataFrame:
     return standardize(flag_negative(rows, "quantity", FLAG), SALES)
 
 
+def standardize_for_staging(rows: DataFrame) -> DataFrame:
+    """:func:`standardize_sales` with a Boolean flag, for sales that skip the clean files."""
+    return standardize_sales(rows).withColumn(FLAG, F.col(FLAG) == 1)
+
+
 def clean_stores(raw: DataFrame) -> DataFrame:
     """Upper-case the store ids, so that they match those of the sales. Every row stays."""
     return standardize(null_missing(raw.select(*STORES.raw_columns)), STORES)

@@ -29,6 +29,19 @@ def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(*named(columns))
 
 
+def counts_as_rows(
+    spark: SparkSession, counts: Mapping[str, Mapping[str, int]], *columns: str
+) -> DataFrame:
+    """A job's counts, by subject and by what was counted, as a table of three ``columns``."""
+    entries = [
+        F.struct(F.lit(subject), F.lit(name), F.lit(total))
+        for subject, totals in counts.items()
+        for name, total in totals.items()
+    ]
+    listed = F.array(*entries).cast("array<struct<subject: string, name: string, total: bigint>>")
+    return one_row(spark, entries=listed).select(F.inline("entries")).toDF(*columns)
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Put the columns of the one-row frame ``totals`` on every row, as a scalar subquery."""
     packed = totals.select(F.struct(*totals.columns)).scalar()

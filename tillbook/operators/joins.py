@@ -80,7 +80,7 @@ def orphan_rows(rows: DataFrame, parents: Mapping[str, DataFrame], id_column: st
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null keys of ``child`` that ``parent`` lacks, each with its ``row_count``."""
+    """The distinct non-null keys of ``child`` that ``parent`` lacks, with their ``row_count``."""
     used = child.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
     # Spark would push an anti-join below the aggregate, onto the rows of a hot key.
     marked = mark_listed(used, parent.select(key).distinct(), key, "listed")

@@ -8,7 +8,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillbook.operators.constraints import is_too_wide, lacks_required
 from tillbook.operators.joins import keep_referenced, mark_references
 from tillbook.operators.keys import collapse_by_key, distinct_dimension, mark_repeated
-from tillbook.schema import PRODUCTS, REASON, SALES, STORES, Entity
+from tillbook.schema import PRODUCTS, REASON, SALES, STORES, Entity, Layer
 
 UNREFERENCED = ("no_store", "no_product")
+SALE_REASONS = (*UNREFERENCED, "missing_required", "too_wide", "repeated_id")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -77,6 +78,13 @@ def screen_sales(staged: DataFrame, dim_store: DataFrame, dim_product: DataFrame
     return _fail_repeats(screen_each_sale(staged, dim_store, dim_product), SALES, among=candidates)
 
 
+def screen_staging(staging: Layer) -> Layer:
+    """Give every staged row the ``reason`` that a build of the model would."""
+    stores, products = screen_stores(staging.stores), screen_products(staging.products)
+    sales = screen_sales(staging.sales, accepted(stores), accepted(products))
+    return Layer(stores, products, sales)
+
+
 def row_fault(entity: Entity) -> Column:
     """``missing_required`` or ``too_wide``: what a row can get wrong all by itself."""
     return F.when(lacks_required(entity), "missing_required").when(is_too_wide(entity), "too_wide")

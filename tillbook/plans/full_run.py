@@ -7,10 +7,10 @@ as finished only once the run's journal says so, and only while its input stays
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +18,11 @@ from tillbook.plans.cleaning import clean_exports
 from tillbook.plans.model import build_dimensions, build_facts
 from tillbook.plans.staging import load_clean_files
 from tillbook.plans.validation import validate_warehouse
-from tillbook.reports.revenue import revenue_by_store
+from tillbook.reports.revenue import highest_revenue_first, revenue_by_store
 from tillbook.schema import ENTITIES, PRODUCTS, SALES, STORES, Entity, Period
 from tillbook.session import run_together
 from tillbook.sources import folders
-from tillbook.sources.csv_files import clean_path, raw_path
+from tillbook.sources.csv_files import clean_path, raw_paths
 from tillbook.sources.journal import Journal
 from tillbook.sources.results import store_table
 from tillbook.sources.warehouse import Warehouse
@@ -33,11 +33,6 @@ STAGES = ("cleaning", "staging", "dimensions", "facts", "validation", "report")
 _REPORT = "revenue_by_store"
 
 
-class _Stage(NamedTuple):
-    describe_input: Callable[[], str]
-    work: Callable[[], dict[str, Any]]
-
-
 @dataclass(frozen=True)
 class FullRun:
     """One run from the exports in ``raw_dir`` into a warehouse.
@@ -54,9 +49,9 @@ class FullRun:
 
     def run(self, stop_after: str = STAGES[-1]) -> list[str]:
         """Do what is still to do, up to the stage ``stop_after``; return the stages that ran."""
-        stages, ran = self._stages(), []
+        ran = []
         for position, name in enumerate(STAGES[: STAGES.index(stop_after) + 1]):
-            finished, source = self.finished_stages(), stages[name].describe_input()
+            finished, source = self.finished_stages(), self._describe_input(name)
             if name in finished and finished[name]["input"] == source:
                 log.info("%s: already finished", name)
                 continue
@@ -64,7 +59,7 @@ class FullRun:
             if finished != earlier:
                 # Strike this stage and all later ones before their output is touched.
                 self._journal.add(earlier)
-            self._journal.add(earlier | {name: {"input": source, "counts": stages[name].work()}})
+            self._journal.add(earlier | {name: {"input": source, "counts": self._work(name)}})
             ran.append(name)
         return ran
 
@@ -73,8 +68,9 @@ class FullRun:
         return self._journal.latest()[1]
 
     def store_revenue(self) -> DataFrame:
-        """The stored report."""
-        return self.warehouse.spark.read.parquet(f"{self._reports_dir}/{_REPORT}")
+        """The stored report, highest revenue first."""
+        stored = self.warehouse.spark.read.parquet(f"{self._reports_dir}/{_REPORT}")
+        return highest_revenue_first(stored, "store_name", "city")
 
     @property
     def clean_dir(self) -> str:
@@ -89,35 +85,41 @@ class FullRun:
     def _journal(self) -> Journal:
         return Journal(self.warehouse.spark, f"{self.warehouse.root}/run")
 
-    def _stages(self) -> dict[str, _Stage]:
-        warehouse = self.warehouse
-
-        def files(path: Callable[[Entity], str], *entities: Entity) -> Callable[[], str]:
-            return lambda: folders.fingerprint(warehouse.spark, [*map(path, entities)])
-
-        def versions(*entities: Entity) -> Callable[[], str]:
-            return lambda: str([warehouse.model(entity).current().number for entity in entities])
-
-        staged_sales, dimensions = files(warehouse.staging_path, SALES), versions(STORES, PRODUCTS)
-        return {
-            "cleaning": _Stage(
-                files(partial(raw_path, self.raw_dir), *ENTITIES),
-                lambda: clean_exports(warehouse.spark, self.raw_dir, self.clean_dir, self.multiline),
-            ),
-            "staging": _Stage(files(partial(clean_path, self.clean_dir), *ENTITIES), self._load),
-            "dimensions": _Stage(
-                files(warehouse.staging_path, STORES, PRODUCTS),
-                lambda: build_dimensions(warehouse, warehouse.read_staging()),
-            ),
-            "facts": _Stage(
-                lambda: f"{staged_sales()} {dimensions()}",
-                lambda: build_facts(warehouse, warehouse.staged(SALES)),
-            ),
-            "validation": _Stage(
-                versions(*ENTITIES), lambda: validate_warehouse(warehouse, self.window)
-            ),
-            "report": _Stage(versions(*ENTITIES), self._report),
+    def _describe_input(self, stage: str) -> str:
+        """A text that changes whenever what the stage reads does."""
+        spark, staged = self.warehouse.spark, self.warehouse.staging_path
+
+        def files(*paths: str) -> str:
+            return folders.fingerprint(spark, paths)
+
+        def versions(*entities: Entity) -> str:
+            return str([self.warehouse.model(entity).current().number for entity in entities])
+
+        if stage == "cleaning":
+            exports = (raw_paths(spark, self.raw_dir, entity) for entity in ENTITIES)
+            return f"{files(*chain.from_iterable(exports))} multiline={self.multiline}"
+        if stage == "staging":
+            return files(*(clean_path(self.clean_dir, entity) for entity in ENTITIES))
+        if stage == "dimensions":
+            return files(staged(STORES), staged(PRODUCTS))
+        if stage == "facts":
+            return f"{files(staged(SALES))} {versions(STORES, PRODUCTS)}"
+        if stage == "validation":
+            return f"{versions(*ENTITIES)} {self.window}"
+        return versions(*ENTITIES)
+
+    def _work(self, stage: str) -> dict[str, Any]:
+        """Do one stage and return its counts."""
+        spark, warehouse = self.warehouse.spark, self.warehouse
+        work = {
+            "cleaning": lambda: clean_exports(spark, self.raw_dir, self.clean_dir, self.multiline),
+            "staging": self._load,
+            "dimensions": lambda: build_dimensions(warehouse, warehouse.read_staging()),
+            "facts": lambda: build_facts(warehouse, warehouse.staged(SALES)),
+            "validation": lambda: validate_warehouse(warehouse, self.window),
+            "report": self._report,
         }
+        return work[stage]()
 
     def _load(self) -> dict[str, Any]:
         cleaned = self.finished_stages()["cleaning"]["counts"]

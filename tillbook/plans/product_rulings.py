@@ -88,12 +88,13 @@ def rule_staging(staging: Layer, rulings: DataFrame) -> Layer:
     splits = rulings.where(F.isnotnull("price_from")).select(
         F.col("staged_id").alias(PRODUCTS.key), F.col(PRODUCTS.key).alias("new_id"), "price_from"
     )
-    moved = F.when(F.col("unit_price") >= F.col("price_from"), F.col("new_id"))
+    moves = F.col("unit_price") >= F.col("price_from")
+    ruled_id = F.when(moves, F.col("new_id")).otherwise(F.col(PRODUCTS.key))
     sales = lookup(staging.sales, splits, PRODUCTS.key, "left")
     return Layer(
         staging.stores,
         undisputed.unionByName(rulings.select(*PRODUCTS.columns)),
-        sales.withColumn(PRODUCTS.key, F.coalesce(moved, PRODUCTS.key)).drop("new_id", "price_from"),
+        sales.withColumn(PRODUCTS.key, ruled_id).drop("new_id", "price_from"),
     )
 
 

@@ -23,8 +23,16 @@ from tillbook.plans import (
     validation,
 )
 from tillbook.plans.full_run import FullRun
-from tillbook.reports.revenue import highest_revenue_first
-from tillbook.schema import ENTITIES, EXPORT_WINDOW, PRODUCTS, SALES, STORES, Period
+from tillbook.schema import (
+    ENTITIES,
+    EXPORT_WINDOW,
+    MODEL_TABLES,
+    PRODUCTS,
+    SALES,
+    STAGING_TABLES,
+    STORES,
+    Period,
+)
 from tillbook.session import run_together
 from tillbook.sources.copies import copy_into_warehouse
 from tillbook.sources.csv_files import read_clean_csv, write_raw_csv
@@ -130,15 +138,13 @@ def repair_and_rebuild_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Restore lost products, rebuild the model and show the sales and revenue that come back."""
-    tables = (entity.staging_table for entity in ENTITIES)
-    warehouse = copy_into_warehouse(spark, data_dir, out_dir, *tables)
+    warehouse = copy_into_warehouse(spark, data_dir, out_dir, *STAGING_TABLES)
     return repair.repair_and_rebuild_model(warehouse, read_table(spark, data_dir, "load_lines"))
 
 
 def append_new_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the staged period's new, valid sales to the fact table and return all of it."""
-    tables = (entity.model_table for entity in ENTITIES)
-    warehouse = copy_into_warehouse(spark, data_dir, out_dir, *tables)
+    warehouse = copy_into_warehouse(spark, data_dir, out_dir, *MODEL_TABLES)
     updates.append_new_facts(warehouse, read_table(spark, data_dir, "stg_sales"), _LOAD)
     return warehouse.model(SALES).read()
 
@@ -159,12 +165,17 @@ def upsert_dim_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return label_changes(warehouse.model(STORES).read(), changes, STORES.key)
 
 
+def update_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the whole staged period into the model, and count what became of its rows."""
+    warehouse = copy_into_warehouse(spark, data_dir, out_dir, *MODEL_TABLES)
+    return updates.update_model(warehouse, read_staging(spark, data_dir), _LOAD)
+
+
 def merge_exports_into_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert late, resent and corrected sales files into the fact table and say what changed."""
-    tables = (entity.model_table for entity in ENTITIES)
-    warehouse = copy_into_warehouse(spark, data_dir, out_dir, *tables)
+    warehouse = copy_into_warehouse(spark, data_dir, out_dir, *MODEL_TABLES)
     changes = updates.merge_exports(warehouse, read_table(spark, data_dir, "export_lines"), _LOAD)
     return label_changes(warehouse.model(SALES).read(), changes, SALES.key)
 
@@ -202,7 +213,7 @@ def exports_to_store_revenue(
     warehouse = copy_into_warehouse(spark, data_dir, out_dir)
     run = FullRun(_exports_as_csv(spark, data_dir), warehouse, multiline=True)
     run.run()
-    return highest_revenue_first(run.store_revenue(), "store_name", "city")
+    return run.store_revenue()
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,14 +27,16 @@ def repair_and_rebuild_model(warehouse: Warehouse, lines: DataFrame) -> DataFram
     the ``recovered_sales`` and ``recovered_revenue`` that had been excluded with it.
     """
     patch = patch_staging(warehouse, lines, PRODUCTS)
+    restored = value_counts(patch, [PRODUCTS.key], "patch_rows")
     staging = warehouse.read_staging()
     build_model(warehouse, staging)
     model = warehouse.read_model()
     # A patch adds only new ids, so the dimension without them is what the old staging gave.
-    former = lookup(model.products, patch.select(PRODUCTS.key).distinct(), PRODUCTS.key, "left_anti")
+    former = lookup(model.products, restored, PRODUCTS.key, "left_anti")
 
     def excluded(products: DataFrame) -> int:
-        return count_excluded(staging.sales, sale_parents(model.stores, products), "rows").first()[0]
+        parents = sale_parents(model.stores, products)
+        return count_excluded(staging.sales, parents, "rows").first().rows
 
     before, after, _ = run_together(
         warehouse.spark,
@@ -43,11 +45,10 @@ def repair_and_rebuild_model(warehouse: Warehouse, lines: DataFrame) -> DataFram
         lambda: validate_warehouse(warehouse),
     )
     log.info("excluded sales: %d before the repair, %d after", before, after)
-    return _recovered(patch, model)
+    return _recovered(restored, model)
 
 
-def _recovered(patch: DataFrame, model: Layer) -> DataFrame:
-    restored = value_counts(patch, [PRODUCTS.key], "patch_rows")
+def _recovered(restored: DataFrame, model: Layer) -> DataFrame:
     sales = lookup(model.sales, restored.select(PRODUCTS.key), PRODUCTS.key)
     totals = sales_and_revenue_by(sales, PRODUCTS.key, "recovered_sales", "recovered_revenue")
     listed = mark_listed(restored, model.products, PRODUCTS.key, "in_model")

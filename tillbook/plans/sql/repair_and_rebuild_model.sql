@@ -7,7 +7,8 @@ WITH restored AS (
 ), facts AS (
     SELECT * FROM staged_sale_faults
     WHERE store_id IN (SELECT store_id FROM build_dim_store) AND product_id IN (
-        SELECT product_id FROM build_dim_product UNION SELECT product_id FROM restored WHERE in_model)
+        SELECT product_id FROM build_dim_product
+        UNION SELECT product_id FROM restored WHERE in_model)
     QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1 AND fault IS NULL
 )
 SELECT product_id, patch_rows, in_model, count(transaction_id) AS recovered_sales,

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.changes import CHANGE, compare_with_stored, latest_by_key, stored_matches
-from tillbook.operators.cleaning import standardize_sales
+from tillbook.operators.cleaning import standardize_for_staging
 from tillbook.operators.counting import count_outcomes, count_tables, require_balance
+from tillbook.operators.frames import counts_as_rows
 from tillbook.operators.joins import mark_listed
 from tillbook.operators.screening import (
     accepted,
@@ -23,7 +24,7 @@ from tillbook.operators.screening import (
     screen_sales,
 )
 from tillbook.plans.model import LOADED, Outcomes, settle_draft
-from tillbook.schema import FLAG, REASON, SALES, Entity, Layer
+from tillbook.schema import PRODUCTS, REASON, SALES, STORES, Entity, Layer
 from tillbook.session import run_together
 from tillbook.sources.lines import is_record, screen_export_lines
 from tillbook.sources.scratch import Scratch, materialize
@@ -36,6 +37,30 @@ ALREADY_IN_MODEL = "already_in_model"
 _ARRIVAL = ("received_at", "file_id", "line_no")
 
 
+def update_model(warehouse: Warehouse, staging: Layer, load: str) -> DataFrame:
+    """Take a whole staged period into the model: both dimensions first, then the new sales.
+
+    In that order, sales of new stores and products find their dimension rows. Returns the load's
+    part of the audit table ``model_updates``: how many rows had which ``outcome`` in which table.
+    """
+
+    def upsert(entity: Entity, staged: DataFrame) -> Outcomes:
+        return count_outcomes(upsert_dimension(warehouse, entity, staged, load), CHANGE)
+
+    stores, products = run_together(
+        warehouse.spark,
+        lambda: upsert(STORES, staging.stores),
+        lambda: upsert(PRODUCTS, staging.products),
+    )
+    counts = {
+        STORES.model_table: stores,
+        PRODUCTS.model_table: products,
+        SALES.model_table: append_new_facts(warehouse, staging.sales, load),
+    }
+    ledger = counts_as_rows(warehouse.spark, counts, "table_name", "outcome", "row_count")
+    return warehouse.audit(load_entry("model_updates", load), ledger)
+
+
 def append_new_facts(warehouse: Warehouse, staged: DataFrame, load: str) -> Outcomes:
     """Append the valid staged sales whose id the fact table doesn't hold; return the outcomes.
 
@@ -132,7 +157,7 @@ def merge_exports(warehouse: Warehouse, lines: DataFrame, load: str) -> DataFram
 def _screen_exported_sales(lines: DataFrame, model: Layer) -> DataFrame:
     """The lines as typed sales with a ``reason``; only the rejected ones keep their text."""
     records = screen_export_lines(lines).withColumnRenamed(REASON, "line_fault")
-    sales = standardize_sales(records).withColumn(FLAG, F.col(FLAG) == 1)
+    sales = standardize_for_staging(records)
     reason = F.coalesce("line_fault", REASON)
     return screen_each_sale(sales, model.stores, model.products).withColumns(
         {REASON: reason, "line_text": F.when(reason.isNotNull(), F.col("line_text"))}

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import joins, keys
+from tillbook.operators import counting, joins, keys
 from tillbook.operators.screening import sale_parents
-from tillbook.quality import duplicates, files, profiles, staging
-from tillbook.schema import PRODUCTS, SALES
+from tillbook.quality import duplicates, files, funnel, profiles, restatements, staging
+from tillbook.schema import MODEL_TABLES, PRODUCTS, SALES, STAGING_TABLES
 from tillbook.sources import lines
-from tillbook.sources.tables import read_exports, read_staging, read_table, read_tables
+from tillbook.sources.tables import read_exports, read_model, read_staging, read_table, read_tables
 
 
 def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +112,59 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged sales whose negative-quantity flag contradicts their quantity."""
     return staging.negative_flag_mismatches(read_table(spark, data_dir, "stg_sales"))
+
+
+def orphan_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed store or product that each mis-cased or padded id of the staged sales means."""
+    sales, *dimensions = read_tables(spark, data_dir, "stg_sales", "dim_store", "dim_product")
+    return staging.orphan_id_suggestions(sales, sale_parents(*dimensions))
+
+
+def restated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged corrections to stored sales, which an append would skip."""
+    return restatements.restated_sales(*read_tables(spark, data_dir, "stg_sales", "fact_sales"))
+
+
+def resent_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw sales files repeat an earlier one, and how much they correct."""
+    return restatements.resent_export_files(read_table(spark, data_dir, "export_lines"))
+
+
+def sales_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the exported sales rows thin out to the usable sales behind the revenue reports."""
+    return funnel.sales_funnel(read_exports(spark, data_dir))
+
+
+def count_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the sales export have no readable date."""
+    return counting.count_unparsed_dates(read_table(spark, data_dir, "raw_sales"), "txn_date")
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in each column of the staged sales, where a load that blanked a column shows."""
+    return counting.null_profile(read_table(spark, data_dir, "stg_sales"), SALES.columns)
+
+
+def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last day of the staged sales, to spot stray dates before a build."""
+    return counting.date_range(read_table(spark, data_dir, "stg_sales"), "txn_date")
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every staging and model table."""
+    names = [*STAGING_TABLES, *MODEL_TABLES]
+    return counting.table_row_counts({name: read_table(spark, data_dir, name) for name in names})
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether all clean products were staged, and all staged and stored sales are referenced."""
+    clean, products, sales = read_tables(spark, data_dir, "load_lines", "stg_product", "stg_sales")
+    model = read_model(spark, data_dir)
+    parents = sale_parents(model.stores, model.products)
+    return counting.reconcile_counts(
+        {
+            "file_products_staged": (lines.loadable_rows(clean, PRODUCTS), products),
+            "staged_sales_referenced": (sales, joins.keep_referenced(sales, parents)),
+            "facts_referenced": (model.sales, joins.keep_referenced(model.sales, parents)),
+        }
+    )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import is_flagged, is_unflagged
+from tillbook.functions.text import fold_spacing
 from tillbook.operators.constraints import constraint_violations
 from tillbook.operators.counting import value_counts
 from tillbook.operators.frames import union_all
+from tillbook.operators.joins import lookup, orphan_keys
 from tillbook.operators.screening import sale_parents
 from tillbook.schema import FLAG, PRODUCTS, SALES, STORES
 
@@ -34,6 +38,15 @@ def staging_violations(
     return value_counts(breaches, breaches.columns)
 
 
+def orphan_id_suggestions(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The unknown ids that differ from exactly one listed id in case or spacing alone.
+
+    Joins compare ids exactly, so these ``sale_rows`` stay out of the model until their source
+    spells the id as suggested.
+    """
+    return union_all(_near_misses(sales, parent, key) for key, parent in parents.items())
+
+
 def negative_flag_mismatches(sales: DataFrame) -> DataFrame:
     """The sales whose flag was damaged in loading and no longer fits their quantity.
 
@@ -47,3 +60,15 @@ def negative_flag_mismatches(sales: DataFrame) -> DataFrame:
     )
     checked = sales.select("transaction_id", "store_id", "quantity", FLAG, problem.alias("problem"))
     return checked.where(F.isnotnull("problem"))
+
+
+def _near_misses(sales: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    fold = fold_spacing(F.col(key)).alias("fold")
+    listed = parent.groupBy(fold).agg(F.min(key).alias("suggested_id"), F.count("*").alias("ids"))
+    orphans = orphan_keys(sales, parent, key).select("*", fold)
+    return lookup(orphans, listed.where(F.col("ids") == 1), "fold").select(
+        F.lit(key).alias("key_column"),
+        F.col(key).alias("key_value"),
+        "suggested_id",
+        F.col("row_count").alias("sale_rows"),
+    )

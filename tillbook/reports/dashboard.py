@@ -28,7 +28,9 @@ def sales_overview(fact: DataFrame) -> DataFrame:
     return totals.withColumn("incomplete_share", incomplete)
 
 
-def usable_sales_extract(fact: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+def usable_sales_extract(
+    fact: DataFrame, dim_store: DataFrame, dim_product: DataFrame
+) -> DataFrame:
     """Each usable sale with its store, its product and its ``line_revenue``, as one flat table."""
     with_store = join_dimension(usable_sales(fact), dim_store, "store_id")
     return join_dimension(with_store, dim_product, "product_id").select(

@@ -1,6 +1,7 @@
 WITH sold AS (
-    SELECT product_id, supplier, stock_on_hand, reorder_level, CAST(coalesce(
-        sum(quantity) FILTER (quantity > 0 AND NOT flag_negative_quantity), 0) AS BIGINT) AS units_sold
+    SELECT product_id, supplier, stock_on_hand, reorder_level,
+        CAST(coalesce(sum(quantity) FILTER (quantity > 0 AND NOT flag_negative_quantity), 0)
+            AS BIGINT) AS units_sold
     FROM dim_product LEFT JOIN fact_sales USING (product_id)
     WHERE stock_on_hand <= reorder_level GROUP BY ALL
 )

@@ -28,7 +28,8 @@ def create_tables(
         columns = ", ".join(_column_definition(field) for field in entity.fields)
         folders.make_folder(spark, f"{location}/{name}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :path",
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
+            "USING parquet LOCATION :path",
             args={"name": f"{database}.{name}", "path": f"{location}/{name}"},
         )
 

@@ -1,4 +1,4 @@
-"""Raw and clean CSV files. Every field is read as text; no type is ever inferred."""
+"""Raw and clean CSV files. Every schema is declared; no type is ever inferred."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tillbook.functions.missing import MISSING_MARKERS
 from tillbook.operators.cleaning import null_missing
 from tillbook.operators.loading import type_records
 from tillbook.schema import Entity, Field
+from tillbook.sources import folders
 
 # Quotes are doubled rather than escaped, and padding is data.
 _DIALECT = {
@@ -25,9 +26,13 @@ _ROWS_PER_FILE = 1_000_000
 _BROKEN_RECORD = "broken_record"
 
 
-def raw_path(raw_dir: str, entity: Entity) -> str:
-    """The glob of one export: a folder such as ``stores``, or files such as ``store_list.csv``."""
-    return f"{raw_dir}/{{{entity.dataset},{entity.dataset.removesuffix('s')}*.csv}}"
+def raw_paths(spark: SparkSession, raw_dir: str, entity: Entity) -> list[str]:
+    """One export's folder, such as ``stores``, or its files, such as ``store_list.csv``."""
+    pattern = f"{raw_dir}/{{{entity.dataset},{entity.dataset.removesuffix('s')}*.csv}}"
+    names = folders.matching_names(spark, pattern)
+    if not names:
+        raise FileNotFoundError(f"no {entity.dataset} export matches {pattern}")
+    return [f"{raw_dir}/{name}" for name in names]
 
 
 def clean_path(clean_dir: str, entity: Entity) -> str:
@@ -37,7 +42,7 @@ def clean_path(clean_dir: str, entity: Entity) -> str:
 
 def read_raw_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     entity: Entity,
     markers: Sequence[str] = MISSING_MARKERS,
     multiline: bool = False,
@@ -88,6 +93,12 @@ def load_staging(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     return type_records(records, entity)
 
 
+def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read hand-written files, such as rulings; a wrong header or value fails the job."""
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    return reader.csv(path, enforceSchema=False, mode="FAILFAST")
+
+
 def _clean_type(field: Field) -> str:
     return "int" if field.dtype == "boolean" else field.dtype
 

@@ -84,7 +84,8 @@ def parse_export_lines(lines: DataFrame, entity: Entity = SALES) -> DataFrame:
 
 def screen_export_lines(lines: DataFrame, entity: Entity = SALES) -> DataFrame:
     """The parsed records, and also the other lines of each file that is rejected whole."""
-    return parse_export_lines(lines, entity).where(is_record() | (F.col(REASON) == "invalid_header"))
+    in_bad_file = F.col(REASON) == "invalid_header"
+    return parse_export_lines(lines, entity).where(is_record() | in_bad_file)
 
 
 def parse_load_records(lines: DataFrame, entity: Entity) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schema import ENTITIES
+from tillbook.schema import MODEL_TABLES
 from tillbook.sources.copies import copy_into_warehouse
 from tillbook.sources.tables import read_table
 from tillbook.streaming.monitors import DailyStoreRevenue, ExportQuality
@@ -24,8 +24,7 @@ def stream_clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many staged sales were loaded into the fact table, and why the others were not."""
-    tables = (entity.model_table for entity in ENTITIES)
-    stream = FactLoad(copy_into_warehouse(spark, data_dir, out_dir, *tables))
+    stream = FactLoad(copy_into_warehouse(spark, data_dir, out_dir, *MODEL_TABLES))
     return stream.replay(read_table(spark, data_dir, "stg_sales"))
 
 

@@ -66,8 +66,8 @@ class ProductUpsert(InboxStream):
 class LowStockAlerts(InboxStream):
     """Alert once arriving sales take a product's last counted stock down to its reorder level.
 
-    Identical sales count once. Units sold only grow, so an alert is never withdrawn. The stream
-    belongs to one stock count, and starts afresh in a new folder with the next.
+    Identical sales count once. Units sold only grow, so an alert is never withdrawn. The units
+    are taken off one stock count, so the product dimension must stand still meanwhile.
     """
 
     name = "low_stock_alerts"
