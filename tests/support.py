@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import plain_sql
-from tillbook.schema import FLAG, PRODUCTS, SALES
+from tillbook.schema import FLAG, PRODUCTS, SALES, STORES, Layer
 from tillbook.sources.tables import TABLE_SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -29,6 +29,26 @@ _ARROW_TYPES = {
 }
 DAY = dt.date(2025, 7, 1)
 SALES_HEADER = ",".join(field.header for field in SALES.raw_fields)
+STORE = ("S1", "Hill Shop", "Hill", "North")
+
+# Made-up exports with deliberate faults.
+_STORE_EXPORT = "store_id,store_name,city,region\nS1,Hill Shop,Hill,North\nweb,Web Shop,N/A,N/A\n"
+_INVENTORY_EXPORT = """\
+product_id,product_name,category,stock_on_hand,reorder_level,unit_cost,supplier
+P1,Green Tea,drinks ,8,10,2.00,"Leaf, Inc."
+P1,Green Tea,Pantry,12.0,10,2.00,"Leaf, Inc."
+P2,Soap,Home,,5,1.10,
+"""
+_SALE_LINES = (
+    "T1,2025-07-01,S1,P1,2,5.00,cash,in-store,member",
+    "T1,2025-07-01,S1,P1,2,5.00,cash,in-store,member",
+    ",,,,,,,,",
+    "T2,07/02/2025,Web,P2,3.0,7.50,GCASH,ONLINE,",
+    "T3,03-Jul-2025,s1,P1,-1,5.00,Cash,In-Store,Walk-in",
+    "T4,2025-07-04,S1,P2,1,,Card,Online,Member",
+    "T5,2025-07-05,S1,P9,1,1.00,Card,Online,Member",
+    "T6,some day,S1,P1,1,1.00,Card,Online,Member",
+)
 
 
 def sale(transaction_id: str | None, flag: bool | None = False, **changes: Any) -> tuple:
@@ -54,6 +74,40 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def sales(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """A frame of typed sales."""
+    return frame(spark, rows, SALES.schema)
+
+
+def products(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """A frame of typed products."""
+    return frame(spark, rows, PRODUCTS.schema)
+
+
+def stores(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """A frame of stores."""
+    return frame(spark, rows, STORES.schema)
+
+
+def small_layer(spark: SparkSession, *rows: tuple) -> Layer:
+    """These sales with the one store and the one product that :func:`sale` refers to."""
+    return Layer(stores(spark, STORE), products(spark, product("P1")), sales(spark, *rows))
+
+
+def write_exports(folder: Path, *sale_lines: str) -> str:
+    """Write three small CSV exports, by default with one sale of every kind."""
+    folder.mkdir(exist_ok=True)
+    (folder / "store_list.csv").write_text(_STORE_EXPORT)
+    (folder / "inventory.csv").write_text(_INVENTORY_EXPORT)
+    (folder / "sales_july.csv").write_text("\n".join([SALES_HEADER, *(sale_lines or _SALE_LINES)]))
+    return str(folder)
+
+
+def files_in(folder: str) -> dict[str, int]:
+    """Every file under a folder with its modification time."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.*")}
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a complete folder of input tables, empty unless given."""
     folder.mkdir(exist_ok=True)

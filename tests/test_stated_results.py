@@ -17,4 +17,5 @@ def test_result_on_sample_awkward_and_empty_tables(spark, name, sample_dir, awkw
     def check(data_dir: str) -> None:
         assert_as_stated(QUERIES[name](spark, data_dir), name, data_dir)
 
-    run_together(spark, *(partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)))
+    folders = (sample_dir, awkward_dir, empty_dir)
+    run_together(spark, *(partial(check, folder) for folder in folders))
