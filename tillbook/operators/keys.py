@@ -29,13 +29,9 @@ def duplicate_key_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, duplicate_keys(rows, keys, "id_rows"), keys, match_nulls=True)
 
 
-def mark_repeated(rows: DataFrame, key: str, among: DataFrame | None = None) -> DataFrame:
-    """Add ``key_repeats``: whether the row's non-null key is on several rows of ``among``.
-
-    By default the rows are compared with each other.
-    """
-    repeated = duplicate_keys(rows if among is None else among, [key])
-    return mark_listed(rows, repeated, key, "key_repeats")
+def mark_repeated(rows: DataFrame, key: str, among: DataFrame) -> DataFrame:
+    """Add ``key_repeats``: whether the row's non-null key is on several rows of ``among``."""
+    return mark_listed(rows, duplicate_keys(among, [key]), key, "key_repeats")
 
 
 def conflicting_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,16 +6,18 @@ accepted and rejected rows therefore always add up to its input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.changes import stored_matches
 from tillbook.operators.constraints import is_too_wide, lacks_required
-from tillbook.operators.joins import keep_referenced, mark_references
-from tillbook.operators.keys import collapse_by_key, distinct_dimension, mark_repeated
+from tillbook.operators.joins import keep_referenced, lookup, mark_references
+from tillbook.operators.keys import collapse_by_key, distinct_dimension
 from tillbook.schema import PRODUCTS, REASON, SALES, STORES, Entity, Layer
 
 UNREFERENCED = ("no_store", "no_product")
 SALE_REASONS = (*UNREFERENCED, "missing_required", "too_wide", "repeated_id")
+ALREADY_IN_MODEL = "already_in_model"
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -34,9 +36,13 @@ def sale_parents(stores: DataFrame, products: DataFrame) -> dict[str, DataFrame]
 
 
 def screen_stores(staged: DataFrame) -> DataFrame:
-    """Screen the distinct store rows. Rows in conflict over an id all fail; none is picked."""
-    stores = distinct_dimension(staged, STORES.columns)
-    return _fail_repeats(stores.withColumn(REASON, row_fault(STORES)), STORES, among=stores)
+    """Screen the distinct store rows. Rows in conflict over an id all fail; none is picked.
+
+    The store list doesn't grow with the sales, so a window can count each id's rows.
+    """
+    shares_id = F.count("*").over(Window.partitionBy(STORES.key)) > 1
+    reason = F.coalesce(row_fault(STORES), F.when(shares_id, "repeated_id"))
+    return distinct_dimension(staged, STORES.columns).withColumn(REASON, reason)
 
 
 def screen_products(staged: DataFrame) -> DataFrame:
@@ -69,13 +75,28 @@ def screen_each_sale(sales: DataFrame, dim_store: DataFrame, dim_product: DataFr
     return marked.select(*sales.columns, reason.alias(REASON))
 
 
-def screen_sales(staged: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+def screen_sales(
+    staged: DataFrame, dim_store: DataFrame, dim_product: DataFrame, fact: DataFrame | None = None
+) -> DataFrame:
     """Screen each sale, then fail as ``repeated_id`` all that share an id with another.
 
-    Only sales with a known store and product compete for an id.
+    Only sales with a known store and product compete for an id. If they are to join the stored
+    ``fact`` table, a sale whose id is there is ``already_in_model``. Both tests are made in one
+    join, which Spark can split for a hot id.
     """
-    candidates = keep_referenced(staged, sale_parents(dim_store, dim_product))
-    return _fail_repeats(screen_each_sale(staged, dim_store, dim_product), SALES, among=candidates)
+    claims = keep_referenced(staged, sale_parents(dim_store, dim_product))
+    claims = claims.select(SALES.key, F.lit(True).alias("is_staged"))
+    if fact is not None:
+        held = stored_matches(fact.select(SALES.key), staged, SALES.key)
+        claims = claims.unionByName(held.withColumn("is_staged", F.lit(False)))
+    id_fault = F.when(F.count_if("is_staged") > 1, "repeated_id").otherwise(ALREADY_IN_MODEL)
+    contested = (
+        claims.groupBy(SALES.key)
+        .agg(F.count("*").alias("claims"), id_fault.alias("id_fault"))
+        .where(F.col("claims") > 1)
+    )
+    marked = lookup(screen_each_sale(staged, dim_store, dim_product), contested, SALES.key, "left")
+    return marked.select(*staged.columns, F.coalesce(REASON, "id_fault").alias(REASON))
 
 
 def screen_staging(staging: Layer) -> Layer:
@@ -88,8 +109,3 @@ def screen_staging(staging: Layer) -> Layer:
 def row_fault(entity: Entity) -> Column:
     """``missing_required`` or ``too_wide``: what a row can get wrong all by itself."""
     return F.when(lacks_required(entity), "missing_required").when(is_too_wide(entity), "too_wide")
-
-
-def _fail_repeats(screened: DataFrame, entity: Entity, among: DataFrame) -> DataFrame:
-    reason = F.coalesce(REASON, F.when(F.col("key_repeats"), "repeated_id"))
-    return mark_repeated(screened, entity.key, among).withColumn(REASON, reason).drop("key_repeats")

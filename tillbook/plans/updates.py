@@ -17,6 +17,7 @@ from tillbook.operators.counting import count_outcomes, count_tables, require_ba
 from tillbook.operators.frames import counts_as_rows
 from tillbook.operators.joins import mark_listed
 from tillbook.operators.screening import (
+    ALREADY_IN_MODEL,
     accepted,
     rejected,
     screen_dimension,
@@ -32,7 +33,6 @@ from tillbook.sources.warehouse import Warehouse, change_entry, load_entry
 
 log = logging.getLogger(__name__)
 
-ALREADY_IN_MODEL = "already_in_model"
 # Of several versions of a sale, the last in this order is the correction.
 _ARRIVAL = ("received_at", "file_id", "line_no")
 
@@ -68,12 +68,7 @@ def append_new_facts(warehouse: Warehouse, staged: DataFrame, load: str) -> Outc
     rewritten. Invalid sales go to the quarantine ``rejected_new_sales``.
     """
     table, model = warehouse.model(SALES), warehouse.read_model()
-    held = stored_matches(model.sales.select(SALES.key), staged, SALES.key)
-    screened = (
-        mark_listed(screen_sales(staged, model.stores, model.products), held, SALES.key, "is_held")
-        .withColumn(REASON, F.coalesce(REASON, F.when(F.col("is_held"), ALREADY_IN_MODEL)))
-        .drop("is_held")
-    )
+    screened = screen_sales(staged, model.stores, model.products, model.sales)
     draft, staged_rows = run_together(warehouse.spark, lambda: table.draft(screened), staged.count)
     quarantine = load_entry("rejected_new_sales", load)
     outcomes = settle_draft(warehouse, draft, quarantine, skipped=[ALREADY_IN_MODEL])

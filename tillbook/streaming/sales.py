@@ -14,9 +14,8 @@ from tillbook.operators.cleaning import drop_blank_rows, null_missing, standardi
 from tillbook.operators.counting import measure
 from tillbook.operators.frames import one_row
 from tillbook.operators.joins import lookup
-from tillbook.operators.screening import accepted, screen_each_sale
+from tillbook.operators.screening import ALREADY_IN_MODEL, accepted, screen_each_sale
 from tillbook.plans.model import LOADED
-from tillbook.plans.updates import ALREADY_IN_MODEL
 from tillbook.schema import FLAG, PRODUCTS, REASON, SALES, STORES
 from tillbook.sources import folders
 from tillbook.sources.published import Batch, PublishedTable
