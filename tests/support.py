@@ -63,6 +63,14 @@ def product(product_id: str | None, **changes: Any) -> tuple:
     return _row(dict(zip(PRODUCTS.columns, usual)) | changes, "unit_cost")
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A sibling of the shared session with other SQL settings."""
+    sibling = spark.newSession()
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     """An Arrow table from rows and a schema in Spark's notation."""
     types = {name: _ARROW_TYPES[dtype] for name, dtype in map(str.split, schema.split(", "))}

@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import LINE_BREAKS, ODD_NAMES
-from tests.support import SALES_HEADER, assert_rows, frame, rows_of, sale, sales, stores
+from tests.support import SALES_HEADER, assert_rows, frame, sale, sales, session_with, stores
 from tillbook.schema import PRODUCTS, SALES, STORES
-from tillbook.session import session_with
 from tillbook.sources import csv_files
 from tillbook.sources.exports import WrongColumns, read_export
 from tillbook.sources.lines import read_lines
@@ -99,4 +98,4 @@ def test_raw_files_are_never_overwritten(spark, tmp_path):
     csv_files.write_raw_csv(rows, str(tmp_path), STORES)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         csv_files.write_raw_csv(rows, str(tmp_path), STORES)
-    assert rows_of(read_export(spark, str(tmp_path), STORES)) == [("S1", "a", None, None)]
+    assert_rows(read_export(spark, str(tmp_path), STORES), [("S1", "a", None, None)])

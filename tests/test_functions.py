@@ -14,7 +14,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_with
 from tillbook.functions.csv_fields import split_fields, unquote
 from tillbook.functions.dates import DateForm, format_iso_date, parse_dates
 from tillbook.functions.measures import average_sale, line_revenue
@@ -22,7 +22,6 @@ from tillbook.functions.missing import blank_to_null, missing_to_null
 from tillbook.functions.numbers import coerce_numeric, is_negative_number, parse_flag
 from tillbook.functions.text import normalize_key, normalize_label, remap_values
 from tillbook.schema import PRICE
-from tillbook.session import session_with
 
 
 def check(spark, expression, cases: dict) -> None:

@@ -18,6 +18,7 @@ from tests.support import (
     rows_of,
     sale,
     sales,
+    session_with,
     small_layer,
     stores,
 )
@@ -25,7 +26,6 @@ from tillbook.operators import changes, cleaning, counting, joins, keys, orderin
 from tillbook.operators.constraints import constraint_violations
 from tillbook.operators.linking import linked_groups
 from tillbook.schema import PRICE, SALES
-from tillbook.session import session_with
 
 
 @pytest.fixture

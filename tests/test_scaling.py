@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import STORE, sale, sales, stores
+from tests.support import STORE, sale, sales, session_with, stores
 from tillbook.catalogue import QUERIES
 from tillbook.operators import joins, keys, screening
-from tillbook.session import session_with
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 READ_ONLY = sorted(
@@ -35,6 +34,7 @@ def cluster(spark):
     tiny_partitions = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }
     return session_with(spark, NO_BROADCASTS | tiny_partitions)
@@ -47,6 +47,7 @@ def skewed_sales(spark, hot_column: str) -> DataFrame:
     rows = spark.range(0, 30_000, numPartitions=8).withColumns(usual)
     distinct = F.hex(F.hash(number))
     rows = rows.withColumns(dict.fromkeys(["transaction_id", "product_id", "channel"], distinct))
+    rows = rows.withColumn("store_id", F.when(number > 0, "S1"))
     return rows.withColumn(hot_column, F.when(number % 3 == 0, "0").otherwise(distinct)).drop("id")
 
 

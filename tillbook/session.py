@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,14 +34,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillbook").config(map=config).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A sibling of ``spark`` that differs from it in these SQL settings alone."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            sibling.conf.set(key, value)
-    return sibling
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings within a block, and leave the session as it was afterwards."""
+    with _SETTINGS_LOCK:
+        former = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in former.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import SHUFFLE_PARTITIONS, session_with, task_slots
+from tillbook.session import SHUFFLE_PARTITIONS, task_slots, temporary_settings
 from tillbook.sources import folders
 from tillbook.sources.journal import Journal
 from tillbook.sources.published import Batch, Filing, PublishedTable
@@ -74,9 +74,7 @@ class InboxStream(ABC):
         session's number of shuffle partitions.
         """
         folders.make_folder(self.spark, self.inbox)
-        sizing = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
-        session = session_with(self.spark, {**self.settings, **sizing})
-        reader = session.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         stream_id = self.stream_id
@@ -87,7 +85,12 @@ class InboxStream(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(lambda rows, number: self.store(rows, Batch(stream_id, number)))
         )
-        return (writer.trigger(availableNow=True) if catch_up_only else writer).start()
+        if catch_up_only:
+            writer = writer.trigger(availableNow=True)
+        sizing = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        # A stream keeps the settings that the session has at the moment it starts.
+        with temporary_settings(self.spark, {**self.settings, **sizing}):
+            return writer.start()
 
     def replay(
         self, rows: DataFrame, together: str | None = None, deliveries: int = 3
