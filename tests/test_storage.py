@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -31,6 +32,12 @@ def test_staging_defaults_the_flag_and_is_found_again(spark, warehouse):
     assert_rows(read_table(spark, warehouse.root, "stg_sales"), expected)
 
 
+def test_staging_lies_in_a_warehouse_given_by_a_relative_path(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "my house"))
+    catalog.reload_table(sales(spark, sale("T1")), warehouse.staging_table(SALES))
+    assert_rows(spark.read.parquet(f"{tmp_path}/my house/staging/stg_sales"), [sale("T1")])
+
+
 def test_a_patch_adds_all_rows_of_absent_ids_once(spark, warehouse):
     table = warehouse.staging_table(PRODUCTS)
     catalog.reload_table(products(spark, product("P1"), product(None)), table)

@@ -1,14 +1,16 @@
 """Suggest a product's category from its name, as evidence where categories conflict or are missing.
 
 The model is naive Bayes over the words of a name. It is a table of words and categories that is
-fitted by counting and applied by joining, so the vocabulary may be of any size.
+fitted by counting and applied by joining, so the vocabulary may be of any size. A word counts
+only as far as it is spread over the categories less evenly than chance would, which silences
+pack sizes and most brands.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import distinct_words
@@ -35,12 +37,18 @@ def fit_category_model(products: DataFrame) -> DataFrame:
     shares = with_totals(value_counts(known, ["category"]), row_count(known, "products")).select(
         "category", (F.col("row_count") / F.col("products")).alias("share")
     )
-    uses = value_counts(_by_word(known), ["word", "category"])
-    return lookup(uses, shares, "category").select(
+    uses = lookup(value_counts(_by_word(known), ["word", "category"]), shares, "category")
+    uses = with_totals(uses, known.agg(F.count_distinct("category").alias("categories")))
+    seen, share = F.col("row_count"), F.col("share")
+    # A word has one row per category here, however many names use it.
+    word = Window.partitionBy("word")
+    chi_square = F.sum(seen**2 / share).over(word) / F.sum(seen).over(word) - F.sum(seen).over(word)
+    telling = F.greatest(1 - F.try_divide(F.col("categories") - 1, F.abs(chi_square)), F.lit(0.0))
+    return uses.select(
         "word",
         "category",
-        _millionths(F.log1p(F.col("row_count") / (_SMOOTHING * F.col("share")))).alias("evidence"),
-        _millionths(F.log("share")).alias("prior"),
+        _millionths(telling * F.log1p(seen / (_SMOOTHING * share))).alias("evidence"),
+        _millionths(F.log(share)).alias("prior"),
     )
 
 

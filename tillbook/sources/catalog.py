@@ -20,6 +20,8 @@ def create_tables(
     The tables are external, so a session without a metastore finds their rows again by making
     the same call.
     """
+    # The catalog would take a relative path to start in its own folder, unlike every reader.
+    location = folders.qualified(spark, location)
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
         args={"name": database, "path": location},

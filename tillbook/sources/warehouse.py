@@ -28,7 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        digest = hashlib.sha256(self.root.encode()).hexdigest()
+        digest = hashlib.sha256(folders.qualified(spark, self.root).encode()).hexdigest()
         self.database = database or f"tillbook_{digest[:12]}"
         self._registered: set[Entity] = set()
 
