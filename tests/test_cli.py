@@ -44,6 +44,12 @@ def test_each_step_on_its_own(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/staged"), [(4,)])
 
 
+def test_a_mistyped_warehouse_gives_no_empty_reports(spark, tmp_path):
+    assert main(["report", f"{tmp_path}/nowhere", f"{tmp_path}/reports"]) == 1
+    assert main(["build", f"{tmp_path}/nowhere"]) == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_backward_window_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["validate", "house", "--window", "2025-07-31..2025-07-01"])

@@ -105,6 +105,17 @@ def test_a_strict_build_fails_before_any_write(spark, warehouse):
     assert_rows(warehouse.model(SALES).read(), [sale("T1")])
 
 
+def test_a_build_that_loses_sales_leaves_the_old_model_whole(spark, warehouse, monkeypatch):
+    old = small_layer(spark, sale("T1"))
+    model.build_model(warehouse, old)
+    screen = model.screen_sales
+    monkeypatch.setattr(model, "screen_sales", lambda *tables: screen(*tables).limit(0))
+    with pytest.raises(CountMismatch):
+        model.build_model(warehouse, old._replace(products=products(spark, product("P2"))))
+    for stored, built in zip(warehouse.read_model(), old):
+        assert_rows(stored, rows_of(built))
+
+
 def test_a_repair_brings_sales_back_once(spark, warehouse, caplog):
     caplog.set_level(logging.INFO, "tillbook")
     rows = [sale("T1"), sale("T2", product_id="P2"), sale("T3", product_id="P3")]

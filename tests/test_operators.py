@@ -83,15 +83,15 @@ def test_repeated_keys_are_listed_and_explained(spark):
     assert_rows(keys.conflicting_columns(listed, ["id"]), [(1, "stock", 2, 2)])
 
 
-def test_a_row_is_listed_once_for_each_rule_it_breaks(spark, parents):
+def test_a_row_is_counted_under_each_rule_it_breaks(spark, parents):
     rows = sales(spark, sale("T1"), sale("T1", txn_date=None, store_id="S" * 11), sale("T2"))
     assert_rows(
-        constraint_violations(rows, SALES, parents).select("rule_name", "column_name"),
+        constraint_violations(rows, SALES, parents),
         [
-            *[("primary_key", "transaction_id")] * 2,
-            ("not_null", "txn_date"),
-            ("max_length", "store_id"),
-            ("foreign_key", "store_id"),
+            ("T1", "primary_key", "transaction_id", 2),
+            ("T1", "not_null", "txn_date", 1),
+            ("T1", "max_length", "store_id", 1),
+            ("T1", "foreign_key", "store_id", 1),
         ],
     )
 

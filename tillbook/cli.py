@@ -6,7 +6,7 @@ import argparse
 import datetime as dt
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from tillbook.plans import (
     validation,
 )
 from tillbook.plans.full_run import STAGES, FullRun
-from tillbook.schema import ENTITIES, PRODUCTS, Period
+from tillbook.schema import ENTITIES, MODEL_TABLES, PRODUCTS, STAGING_TABLES, Period
 from tillbook.session import build_session
 from tillbook.sources.csv_files import clean_path, read_typed_csv
 from tillbook.sources.lines import read_lines
@@ -34,16 +34,17 @@ from tillbook.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
+_DATA_FAULTS = (FileNotFoundError, CountMismatch, model.RuleViolation, validation.InvalidModel)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data fails a check."""
+    """Run one command. The exit status is 1 if the data is absent or fails a check."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = options.command(build_session(), options)
-    except (CountMismatch, model.RuleViolation, validation.InvalidModel) as failure:
+    except _DATA_FAULTS as failure:
         log.error("%s: %s", type(failure).__name__, failure)
         return 1
     if result is not None:
@@ -76,49 +77,50 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the model from staging."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(spark, options, STAGING_TABLES)
     model.build_model(warehouse, warehouse.read_staging(), options.strict)
 
 
 def _update(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add the staged period to the model without rebuilding it."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(spark, options, STAGING_TABLES)
     return updates.update_model(warehouse, warehouse.read_staging(), options.load)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Upsert late, resent or corrected raw sales files into the fact table."""
     lines = read_lines(spark, options.files)
-    updates.merge_exports(_warehouse(spark, options), lines, options.load)
+    updates.merge_exports(_warehouse(spark, options, MODEL_TABLES), lines, options.load)
 
 
 def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
     """Restore lost products from clean inventory files and rebuild the model."""
     lines = read_lines(spark, options.files)
     lines = lines.withColumn("target_table", F.lit(PRODUCTS.staging_table))
-    return repair.repair_and_rebuild_model(_warehouse(spark, options), lines)
+    return repair.repair_and_rebuild_model(_warehouse(spark, options, STAGING_TABLES), lines)
 
 
 def _rule_quantities(spark: SparkSession, options: Namespace) -> None:
     """Settle the flagged sales as returns or as entry errors."""
-    quantity_ruling.apply_negative_quantity_ruling(_warehouse(spark, options), options.ruling)
+    warehouse = _warehouse(spark, options, MODEL_TABLES)
+    quantity_ruling.apply_negative_quantity_ruling(warehouse, options.ruling)
 
 
 def _rule_products(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the model under the product rulings in CSV files."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(spark, options, STAGING_TABLES)
     rulings = read_typed_csv(spark, options.files, product_rulings.RULING_SCHEMA)
     return product_rulings.apply_product_rulings(warehouse, warehouse.read_staging(), rulings)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Check the stored model's keys and dates."""
-    validation.validate_warehouse(_warehouse(spark, options), options.window)
+    validation.validate_warehouse(_warehouse(spark, options, MODEL_TABLES), options.window)
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the six client reports and show their manifest."""
-    stored = _warehouse(spark, options).read_model()
+    stored = _warehouse(spark, options, MODEL_TABLES).read_model()
     return publishing.publish_client_reports(stored, options.out_dir)
 
 
@@ -139,8 +141,12 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return QUERIES[options.query](spark, options.data_dir)
 
 
-def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse)
+def _warehouse(spark: SparkSession, options: Namespace, needs: Iterable[str] = ()) -> Warehouse:
+    """Open the warehouse. A mistyped path must not pass for one with empty tables."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if absent := [name for name in needs if warehouse.find_table(name) is None]:
+        raise FileNotFoundError(f"{options.warehouse} has no {', '.join(absent)}")
+    return warehouse
 
 
 def _period(text: str) -> Period:

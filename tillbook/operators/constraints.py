@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import any_null
+from tillbook.operators.counting import value_counts
 from tillbook.operators.joins import mark_references
-from tillbook.operators.keys import mark_repeated
+from tillbook.operators.keys import duplicate_keys
 from tillbook.schema import Entity, Field
 
 
@@ -25,35 +26,35 @@ def is_too_wide(entity: Entity) -> Column:
     return reduce(operator.or_, (_overflows(field) for field in entity.fields if field.width))
 
 
-def broken_rules(rows: DataFrame, rules: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Repeat each row once per rule it breaks, adding ``rule_name`` and ``column_name``."""
-    breaches = [
-        F.when(broken, F.struct(F.lit(rule).alias("rule_name"), F.lit(column).alias("column_name")))
-        for (rule, column), broken in rules.items()
-    ]
-    offending = rows.where(reduce(operator.or_, rules.values()))
-    return offending.select("*", F.inline(F.array_compact(F.array(*breaches))))
-
-
 def constraint_violations(
     rows: DataFrame, entity: Entity, parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """Each row with each rule it breaks, as ``rule_name`` and ``column_name``.
+    """Count the offending rows by ``row_key``, ``rule_name`` and ``column_name``.
 
     The rules are ``primary_key``, ``not_null``, ``max_length`` and, for every key column in
-    ``parents``, ``foreign_key``. A null breaks only ``not_null``.
+    ``parents``, ``foreign_key``. A row may break several, but a null breaks only ``not_null``.
     """
     ids = {key: parent.select(key).distinct() for key, parent in (parents or {}).items()}
-    rules = {("primary_key", entity.key): F.col("key_repeats")}
+    rules = {("foreign_key", key): F.isnotnull(key) & ~F.col(f"{key}_listed") for key in ids}
     for field in entity.fields:
         if field.required:
             rules["not_null", field.name] = F.isnull(field.name)
         if field.width:
             rules["max_length", field.name] = _overflows(field)
-    for key in ids:
-        rules["foreign_key", key] = F.isnotnull(key) & ~F.col(f"{key}_listed")
-    marked = mark_repeated(mark_references(rows, ids), entity.key, among=rows)
-    return broken_rules(marked, rules).select(*rows.columns, "rule_name", "column_name")
+    breaches = F.array(*(F.when(broken, _breach(*rule)) for rule, broken in rules.items()))
+    by_row = (
+        mark_references(rows, ids)
+        .where(reduce(operator.or_, rules.values()))
+        .select(entity.key, F.explode(F.array_compact(breaches)).alias("breach"))
+    )
+    repeated = duplicate_keys(rows.where(F.isnotnull(entity.key)), [entity.key])
+    by_key = repeated.withColumn("breach", _breach("primary_key", entity.key))
+    counted = value_counts(by_row, by_row.columns).unionByName(by_key)
+    return counted.select(F.col(entity.key).alias("row_key"), "breach.*", "row_count")
+
+
+def _breach(rule: str, column: str) -> Column:
+    return F.struct(F.lit(rule).alias("rule_name"), F.lit(column).alias("column_name"))
 
 
 def _overflows(field: Field) -> Column:

@@ -14,6 +14,7 @@ from tillbook.operators.constraints import is_too_wide, lacks_required
 from tillbook.operators.joins import keep_referenced, lookup, mark_references
 from tillbook.operators.keys import collapse_by_key, distinct_dimension
 from tillbook.schema import PRODUCTS, REASON, SALES, STORES, Entity, Layer
+from tillbook.sources.scratch import materialize
 
 UNREFERENCED = ("no_store", "no_product")
 SALE_REASONS = (*UNREFERENCED, "missing_required", "too_wide", "repeated_id")
@@ -81,8 +82,8 @@ def screen_sales(
     """Screen each sale, then fail as ``repeated_id`` all that share an id with another.
 
     Only sales with a known store and product compete for an id. If they are to join the stored
-    ``fact`` table, a sale whose id is there is ``already_in_model``. Both tests are made in one
-    join, which Spark can split for a hot id.
+    ``fact`` table, a sale whose id is there is ``already_in_model``. The contested ids are found at
+    once, from the id columns alone. While they are few, the sales need no shuffle to meet them.
     """
     claims = keep_referenced(staged, sale_parents(dim_store, dim_product))
     claims = claims.select(SALES.key, F.lit(True).alias("is_staged"))
@@ -90,7 +91,7 @@ def screen_sales(
         held = stored_matches(fact.select(SALES.key), staged, SALES.key)
         claims = claims.unionByName(held.withColumn("is_staged", F.lit(False)))
     id_fault = F.when(F.count_if("is_staged") > 1, "repeated_id").otherwise(ALREADY_IN_MODEL)
-    contested = (
+    contested = materialize(
         claims.groupBy(SALES.key)
         .agg(F.count("*").alias("claims"), id_fault.alias("id_fault"))
         .where(F.col("claims") > 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.changes import CHANGE, compare_with_stored, latest_by_key, stored_matches
 from tillbook.operators.cleaning import standardize_for_staging
-from tillbook.operators.counting import count_outcomes, count_tables, require_balance
+from tillbook.operators.counting import count_outcomes, count_tables
 from tillbook.operators.frames import counts_as_rows
 from tillbook.operators.joins import mark_listed
 from tillbook.operators.screening import (
@@ -68,15 +68,12 @@ def append_new_facts(warehouse: Warehouse, staged: DataFrame, load: str) -> Outc
     rewritten. Invalid sales go to the quarantine ``rejected_new_sales``.
     """
     table, model = warehouse.model(SALES), warehouse.read_model()
-    screened = screen_sales(staged, model.stores, model.products, model.sales)
-    draft, staged_rows = run_together(warehouse.spark, lambda: table.draft(screened), staged.count)
-    quarantine = load_entry("rejected_new_sales", load)
-    outcomes = settle_draft(warehouse, draft, quarantine, skipped=[ALREADY_IN_MODEL])
-    require_balance(SALES.model_table, staged_rows, **outcomes)
+    draft = table.draft(screen_sales(staged, model.stores, model.products, model.sales))
+    outcomes = settle_draft(warehouse, draft, load_entry("rejected_new_sales", load), staged)
     appended, skipped = outcomes[LOADED], outcomes[ALREADY_IN_MODEL]
     if appended:
         table.append(draft)
-    quarantined = staged_rows - appended - skipped
+    quarantined = outcomes.total() - appended - skipped
     log.info("%s: %d appended, %d skipped, %d quarantined", load, appended, skipped, quarantined)
     return outcomes
 

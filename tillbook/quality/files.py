@@ -12,6 +12,7 @@ from tillbook.operators.cleaning import standardize_sales
 from tillbook.operators.frames import union_all
 from tillbook.schema import FLAG, PRODUCTS, REASON, SALES
 from tillbook.sources.lines import is_record, loadable_rows, parse_export_lines
+from tillbook.sources.scratch import Scratch
 
 QUALITY_COUNTS = (
     "records",
@@ -42,12 +43,14 @@ def export_file_audit(export_lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_export_quality(export_lines: DataFrame, late_after_days: int = 7) -> DataFrame:
+def daily_export_quality(
+    export_lines: DataFrame, late_after_days: int = 7, scratch: Scratch | None = None
+) -> DataFrame:
     """Count the records that arrived on each day, and what was wrong with them.
 
     Rejected and blank records count as nothing else. The other faults may overlap.
     """
-    records = parse_export_lines(export_lines).where(is_record())
+    records = parse_export_lines(export_lines, scratch=scratch).where(is_record())
     records = records.withColumns(
         {"received_date": F.to_date("received_at"), "is_filled": ~all_null(SALES.raw_columns)}
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import is_flagged, is_unflagged
 from tillbook.functions.text import fold_spacing
 from tillbook.operators.constraints import constraint_violations
-from tillbook.operators.counting import value_counts
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import lookup, orphan_keys
 from tillbook.operators.screening import sale_parents
@@ -26,16 +25,10 @@ def staging_violations(
         PRODUCTS: constraint_violations(stg_product, PRODUCTS),
         SALES: constraint_violations(stg_sales, SALES, sale_parents(stg_store, stg_product)),
     }
-    breaches = union_all(
-        rows.select(
-            F.lit(entity.staging_table).alias("table_name"),
-            F.col(entity.key).alias("row_key"),
-            "rule_name",
-            "column_name",
-        )
-        for entity, rows in violations.items()
+    return union_all(
+        counts.select(F.lit(entity.staging_table).alias("table_name"), "*")
+        for entity, counts in violations.items()
     )
-    return value_counts(breaches, breaches.columns)
 
 
 def orphan_id_suggestions(sales: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from tillbook.operators.loading import type_records
 from tillbook.operators.ordering import number_rows
 from tillbook.operators.screening import accepted, rejected
 from tillbook.schema import ENTITIES, REASON, SALES, Entity
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Scratch, materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +52,9 @@ def is_record() -> Column:
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
-def parse_export_lines(lines: DataFrame, entity: Entity = SALES) -> DataFrame:
+def parse_export_lines(
+    lines: DataFrame, entity: Entity = SALES, scratch: Scratch | None = None
+) -> DataFrame:
     """Split raw export lines into text fields, assigned by each file's own header.
 
     Every line is kept and gains the entity's raw columns, with missing values as null, and:
@@ -61,10 +63,13 @@ def parse_export_lines(lines: DataFrame, entity: Entity = SALES) -> DataFrame:
                        the entity's columns
     ``malformed``      a quote is broken or the number of fields is wrong
     ``reason``         ``invalid_header`` or ``malformed``; such lines have no field values
+
+    The headers are stored first, in ``scratch`` if given. Unless there are very many files, the
+    lines then need no shuffle to meet them.
     """
+    headers = (scratch.save if scratch else materialize)(_valid_headers(lines, entity))
     split = evaluate_once(
-        lookup(lines, _valid_headers(lines, entity), "file_id", "left"),
-        fields=split_fields(F.col("line_text")),
+        lookup(lines, headers, "file_id", "left"), fields=split_fields(F.col("line_text"))
     )
     malformed = ~F.array_size("fields").eqNullSafe(len(entity.raw_columns))
     judged = split.withColumns(

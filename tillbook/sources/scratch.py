@@ -31,7 +31,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that stays, for a result that is read later."""
+    """Compute ``rows`` once into a table that stays.
+
+    This serves a result that is read later, and also a join side that is drawn from a large
+    table but is usually small. Spark then knows its size in time to broadcast it if it may;
+    adaptive execution would find out only after it had shuffled the other side.
+    """
     return Scratch(rows.sparkSession).save(rows)
 
 

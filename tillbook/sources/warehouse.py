@@ -99,10 +99,10 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.root}/audit/{name}")
 
     def register_views(self) -> None:
-        """Let ``spark.sql`` read the six tables, as they are now, by their plain names."""
-        for entity in ENTITIES:
-            self.staged(entity).createOrReplaceTempView(entity.staging_table)
-            self.model(entity).read().createOrReplaceTempView(entity.model_table)
+        """Let ``spark.sql`` read the existing tables, as they are now, by their plain names."""
+        for name in (*STAGING_TABLES, *MODEL_TABLES):
+            if (rows := self.find_table(name)) is not None:
+                rows.createOrReplaceTempView(name)
 
 
 def load_entry(name: str, load: str) -> str:

@@ -62,9 +62,10 @@ class ExportQuality(InboxStream):
     schema = TABLE_SCHEMAS["export_lines"]
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        days = self.table.read().unionByName(daily_export_quality(rows)).groupBy("received_date")
-        totals = days.agg(*(total_count(name).alias(name) for name in QUALITY_COUNTS))
-        self.table.replace(totals, batch)
+        totals = [total_count(name).alias(name) for name in QUALITY_COUNTS]
+        with Scratch(self.spark) as scratch:
+            days = self.table.read().unionByName(daily_export_quality(rows, scratch=scratch))
+            self.table.replace(days.groupBy("received_date").agg(*totals), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
