@@ -28,7 +28,7 @@ def test_a_raw_file_keeps_its_text(spark, tmp_path):
 @pytest.mark.parametrize(
     "text, complaint",
     [
-        ("store_id,city,store_name,region\nS1,a,b,c", "header does not conform"),
+        ("store_id,name,city,region\nS1,a,b,c", "header does not conform"),
         (f"{STORE_HEADER}\nS1,a,b,c,d", "MALFORMED"),
     ],
 )
@@ -38,6 +38,14 @@ def test_a_file_that_would_shift_values_is_refused(spark, tmp_path, text, compla
         read_export(spark, str(tmp_path), STORES).collect()
 
 
+def test_columns_may_come_in_any_one_order(spark, tmp_path):
+    (tmp_path / "stores.csv").write_text("city,store_id,region,store_name\nHill,S1,North,Shop")
+    assert_rows(read_export(spark, str(tmp_path), STORES), [("S1", "Shop", "Hill", "North")])
+    (tmp_path / "stores_new.csv").write_text(f"{STORE_HEADER}\nS2,Kiosk,Bay,North")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_export(spark, str(tmp_path), STORES).collect()
+
+
 def test_a_table_with_other_columns_or_no_export_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_export(spark, str(tmp_path), STORES)

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.counting import value_counts
 from tillbook.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
@@ -50,12 +51,12 @@ def first_per_group(
 def lower_median_price(rows: DataFrame, key: str, price: str, alias: str) -> DataFrame:
     """The exact lower median of each key's non-null prices: of n, the one at n/2 rounded up.
 
-    Prices are counted first. The band that holds the middle is found next, and the price within
-    it last, so a window sees a bounded number of rows however many sales a key has.
+    The band of prices that holds the middle is found first, and then the price within it. Both
+    steps work on counts, so a window sees a bounded number of rows however many sales a key has.
     """
-    prices = rows.groupBy(key, price).agg(F.count("*").alias("sales"))
-    prices = prices.withColumn("band", F.floor(F.col(price) / _PRICE_BAND))
-    bands = prices.groupBy(key, "band").agg(F.sum("sales").alias("sales"))
+    banded = rows.withColumn("band", F.floor(F.col(price).cast("double") / _PRICE_BAND))
+    bands = value_counts(banded, [key, "band"], "sales")
+    prices = value_counts(banded, [key, "band", price], "sales")
     half = F.shiftright(F.sum("sales").over(Window.partitionBy(key)) + 1, 1)
     middle_band = _step_holding_target(bands.withColumn("target", half), [key], "band")
     within = prices.join(middle_band, [key, "band"])

@@ -6,8 +6,6 @@ everything else it writes in ``out_dir``, by default a new folder in the shared
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.changes import label_changes
@@ -33,12 +31,11 @@ from tillbook.schema import (
     STORES,
     Period,
 )
-from tillbook.session import run_together
-from tillbook.sources.copies import copy_into_warehouse
-from tillbook.sources.csv_files import read_clean_csv, write_raw_csv
-from tillbook.sources.exports import read_export
+from tillbook.sources.copies import copy_into_warehouse, open_warehouse
+from tillbook.sources.csv_files import read_clean_csv
+from tillbook.sources.exports import exports_as_csv, read_export
 from tillbook.sources.scratch import fresh_folder
-from tillbook.sources.tables import read_model, read_staging, read_table
+from tillbook.sources.tables import read_model, read_raw_tables, read_staging, read_table
 
 _LOAD = "latest"
 
@@ -67,21 +64,22 @@ def clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def clean_all_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the three exports, check their keys against each other and return the audit log."""
     clean_dir = out_dir or fresh_folder(spark, "clean")
-    cleaning.clean_exports(spark, _exports_as_csv(spark, data_dir), clean_dir, multiline=True)
+    with exports_as_csv(read_raw_tables(spark, data_dir)) as raw_dir:
+        cleaning.clean_exports(spark, raw_dir, clean_dir, multiline=True)
     return cleaning.read_audit_log(spark, clean_dir)
 
 
 def read_sales_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read raw sales files by header name, with bad files and broken lines set aside."""
     lines = read_table(spark, data_dir, "export_lines")
-    return updates.receive_exports(copy_into_warehouse(spark, data_dir, out_dir), lines, _LOAD)
+    return updates.receive_exports(open_warehouse(spark, out_dir), lines, _LOAD)
 
 
 def load_staging_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the clean files into new staging tables and return the counts that prove the load."""
-    warehouse = copy_into_warehouse(spark, data_dir, out_dir)
+    warehouse = open_warehouse(spark, out_dir)
     return staging.load_staging_tables(warehouse, read_table(spark, data_dir, "load_lines"))
 
 
@@ -107,14 +105,14 @@ def patch_missing_products(
 
 def build_dim_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the store dimension from the distinct staged rows that keep its rules."""
-    warehouse = copy_into_warehouse(spark, data_dir, out_dir)
+    warehouse = open_warehouse(spark, out_dir)
     model.build_dimension(warehouse, STORES, read_table(spark, data_dir, "stg_store"))
     return warehouse.model(STORES).read()
 
 
 def build_dim_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the product dimension, with greatest values as placeholders where rows conflict."""
-    warehouse = copy_into_warehouse(spark, data_dir, out_dir)
+    warehouse = open_warehouse(spark, out_dir)
     model.build_dimension(warehouse, PRODUCTS, read_table(spark, data_dir, "stg_product"))
     return warehouse.model(PRODUCTS).read()
 
@@ -123,14 +121,14 @@ def build_star_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build both dimensions and the fact table from staging, and return the facts."""
-    warehouse = copy_into_warehouse(spark, data_dir, out_dir)
+    warehouse = open_warehouse(spark, out_dir)
     model.build_model(warehouse, read_staging(spark, data_dir), strict)
     return warehouse.model(SALES).read()
 
 
 def rejected_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every staged sale that misses the fact table, with its reason."""
-    warehouse = copy_into_warehouse(spark, data_dir, out_dir)
+    warehouse = open_warehouse(spark, out_dir)
     return model.quarantine_sales(warehouse, read_staging(spark, data_dir))
 
 
@@ -210,30 +208,21 @@ def exports_to_store_revenue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Take the raw exports through cleaning, staging, model and validation to the store report."""
-    warehouse = copy_into_warehouse(spark, data_dir, out_dir)
-    run = FullRun(_exports_as_csv(spark, data_dir), warehouse, multiline=True)
-    run.run()
+    with exports_as_csv(read_raw_tables(spark, data_dir)) as raw_dir:
+        run = FullRun(raw_dir, open_warehouse(spark, out_dir), multiline=True)
+        run.run()
     return run.store_revenue()
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop a run after the dimensions, restart it from what it stored, and count every table."""
-    raw_dir, root = _exports_as_csv(spark, data_dir), out_dir or fresh_folder(spark, "warehouse")
-    for last_stage in ("dimensions", "facts"):
-        warehouse = copy_into_warehouse(spark, data_dir, root)
-        FullRun(raw_dir, warehouse, multiline=True).run(stop_after=last_stage)
+    stopped = open_warehouse(spark, out_dir)
+    with exports_as_csv(read_raw_tables(spark, data_dir)) as raw_dir:
+        FullRun(raw_dir, stopped, multiline=True).run(stop_after="dimensions")
+        warehouse = open_warehouse(spark, stopped.root)
+        FullRun(raw_dir, warehouse, multiline=True).run(stop_after="facts")
     return table_row_counts(
         {entity.staging_table: warehouse.staged(entity) for entity in ENTITIES}
         | {entity.model_table: warehouse.model(entity).read() for entity in ENTITIES}
         | {SALES.quarantine_table: warehouse.quarantined(SALES.quarantine_table)}
     )
-
-
-def _exports_as_csv(spark: SparkSession, data_dir: str) -> str:
-    """Write the three raw tables, unchanged, as the CSV files that the tills deliver."""
-    raw_dir = fresh_folder(spark, "exports")
-    tables = {entity: read_table(spark, data_dir, entity.raw_table) for entity in ENTITIES}
-    run_together(
-        spark, *(partial(write_raw_csv, rows, raw_dir, entity) for entity, rows in tables.items())
-    )
-    return raw_dir

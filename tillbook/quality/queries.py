@@ -9,7 +9,13 @@ from tillbook.operators.screening import sale_parents
 from tillbook.quality import duplicates, files, funnel, profiles, restatements, staging
 from tillbook.schema import MODEL_TABLES, PRODUCTS, SALES, STAGING_TABLES
 from tillbook.sources import lines
-from tillbook.sources.tables import read_exports, read_model, read_staging, read_table, read_tables
+from tillbook.sources.tables import (
+    read_model,
+    read_raw_tables,
+    read_staging,
+    read_table,
+    read_tables,
+)
 
 
 def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +40,7 @@ def repeated_sale_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each column of the three exports, raw and cleaned."""
-    return profiles.missing_value_profile(*read_exports(spark, data_dir))
+    return profiles.missing_value_profile(*read_raw_tables(spark, data_dir))
 
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the sales export that the store list or inventory lacks even after cleaning."""
-    return profiles.orphan_keys(read_exports(spark, data_dir))
+    return profiles.orphan_keys(read_raw_tables(spark, data_dir))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +138,7 @@ def resent_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the exported sales rows thin out to the usable sales behind the revenue reports."""
-    return funnel.sales_funnel(read_exports(spark, data_dir))
+    return funnel.sales_funnel(read_raw_tables(spark, data_dir))
 
 
 def count_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:

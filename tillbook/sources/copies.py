@@ -14,11 +14,16 @@ from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 
 
+def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    """The warehouse at ``root``, or else a new one in the shared folder."""
+    return Warehouse(spark, root or fresh_folder(spark, "warehouse"))
+
+
 def copy_into_warehouse(
     spark: SparkSession, data_dir: str, root: str | None, *tables: str
 ) -> Warehouse:
-    """The warehouse at ``root``, or a new one, with copies of the named staging or model tables."""
-    warehouse = Warehouse(spark, root or fresh_folder(spark, "warehouse"))
+    """Open a warehouse and store copies of the named staging or model tables in it."""
+    warehouse = open_warehouse(spark, root)
     copies = []
     for name in tables:
         rows = read_table(spark, data_dir, name)

@@ -49,12 +49,16 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read an export as text, with missing values as null. A row of only commas is kept.
 
-    A wrong header or a wrong number of fields fails the job rather than shifting values into
-    other columns; :mod:`tillbook.sources.lines` reads such files and sets the damage aside.
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    Columns are found by name, and all files must list them in the same order. A wrong header or
+    a wrong number of fields fails the job rather than shifting values into other columns;
+    :mod:`tillbook.sources.lines` reads such files and sets the damage aside. ``multiline`` allows
+    line breaks inside quotes, at the price of one task per file.
     """
-    reader = _text_reader(spark, [field.header for field in entity.raw_fields], multiline)
-    rows = reader.csv(path, enforceSchema=False, mode="FAILFAST")
+    expected = [field.header for field in entity.raw_fields]
+    found = spark.read.options(**_DIALECT).csv(path).columns
+    in_file_order = found if sorted(found) == sorted(expected) else expected
+    reader = _text_reader(spark, in_file_order, multiline)
+    rows = reader.csv(path, enforceSchema=False, mode="FAILFAST").select(*expected)
     return null_missing(rows.toDF(*entity.raw_columns), markers)
 
 

@@ -48,11 +48,11 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = fresh_folder(spark, "scratch")
+        self.folder = fresh_folder(spark, "scratch")
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as stored, cut off from their lineage."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -60,5 +60,5 @@ class Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        file_system, location = folders.locate(self._spark, self._folder)
+        file_system, location = folders.locate(self._spark, self.folder)
         file_system.delete(location, True)

@@ -40,7 +40,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_exports(spark: SparkSession, data_dir: str) -> Layer:
+def read_raw_tables(spark: SparkSession, data_dir: str) -> Layer:
     """The three raw tables of one folder."""
     return Layer(*(read_table(spark, data_dir, entity.raw_table) for entity in ENTITIES))
 

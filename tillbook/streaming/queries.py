@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import MODEL_TABLES
-from tillbook.sources.copies import copy_into_warehouse
+from tillbook.sources.copies import copy_into_warehouse, open_warehouse
 from tillbook.sources.tables import read_table
 from tillbook.streaming.monitors import DailyStoreRevenue, ExportQuality
 from tillbook.streaming.sales import CleanSales, FactLoad
@@ -18,7 +18,7 @@ from tillbook.streaming.stock import LowStockAlerts, ProductUpsert
 
 def stream_clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean sales, once the whole export has arrived."""
-    stream = CleanSales(copy_into_warehouse(spark, data_dir, out_dir))
+    stream = CleanSales(open_warehouse(spark, out_dir))
     return stream.replay(read_table(spark, data_dir, "raw_sales"))
 
 
@@ -40,7 +40,7 @@ def stream_export_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """What was wrong with the sales files of each day of arrival."""
-    stream = ExportQuality(copy_into_warehouse(spark, data_dir, out_dir))
+    stream = ExportQuality(open_warehouse(spark, out_dir))
     return stream.replay(read_table(spark, data_dir, "export_lines"), together="file_id")
 
 
@@ -48,7 +48,7 @@ def stream_product_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """One row per product from all inventory rows that arrived, with conflicts marked."""
-    stream = ProductUpsert(copy_into_warehouse(spark, data_dir, out_dir))
+    stream = ProductUpsert(open_warehouse(spark, out_dir))
     return stream.replay(read_table(spark, data_dir, "raw_inventory"))
 
 
