@@ -55,6 +55,19 @@ def test_appending_again_changes_neither_facts_nor_quarantine(spark, stored):
     )
 
 
+def test_an_append_is_refused_if_its_id_was_taken_meanwhile(spark, stored, monkeypatch):
+    settle = updates.settle_draft
+
+    def settle_while_another_appends(*arguments):
+        stored.model(SALES).append(sales(spark, sale("T2")))
+        return settle(*arguments)
+
+    monkeypatch.setattr(updates, "settle_draft", settle_while_another_appends)
+    with pytest.raises(FileExistsError):
+        updates.append_new_facts(stored, sales(spark, sale("T2")), "july")
+    assert_rows(stored.model(SALES).read(), [sale("T1"), sale("T2")])
+
+
 def test_a_dimension_upsert_keeps_former_values_once_even_after_a_stop(spark, stored, monkeypatch):
     def stop(*_):
         raise ConnectionError

@@ -32,7 +32,7 @@ def repair_and_rebuild_model(warehouse: Warehouse, lines: DataFrame) -> DataFram
     build_model(warehouse, staging)
     model = warehouse.read_model()
     # A patch adds only new ids, so the dimension without them is what the old staging gave.
-    former = lookup(model.products, restored, PRODUCTS.key, "left_anti")
+    former = model.products.join(restored, PRODUCTS.key, "left_anti")
 
     def excluded(products: DataFrame) -> int:
         parents = sale_parents(model.stores, products)

@@ -1,7 +1,7 @@
 """Bring a stored model up to date without rebuilding it.
 
 Each job takes the name of its ``load``, such as ``2025-12``. Running a load again changes no
-model table and replaces only that load's part of the quarantine.
+row of the model and replaces only that load's part of the quarantine.
 """
 
 from __future__ import annotations
@@ -67,12 +67,13 @@ def append_new_facts(warehouse: Warehouse, staged: DataFrame, load: str) -> Outc
     A sale that is already there is skipped even if its values differ, and no stored row is
     rewritten. Invalid sales go to the quarantine ``rejected_new_sales``.
     """
-    table, model = warehouse.model(SALES), warehouse.read_model()
+    table = warehouse.model(SALES)
+    checked_against, model = table.current(), warehouse.read_model()
     draft = table.draft(screen_sales(staged, model.stores, model.products, model.sales))
     outcomes = settle_draft(warehouse, draft, load_entry("rejected_new_sales", load), staged)
     appended, skipped = outcomes[LOADED], outcomes[ALREADY_IN_MODEL]
     if appended:
-        table.append(draft)
+        table.append(draft, onto=checked_against)
     quarantined = outcomes.total() - appended - skipped
     log.info("%s: %d appended, %d skipped, %d quarantined", load, appended, skipped, quarantined)
     return outcomes
@@ -120,30 +121,35 @@ def merge_exports(warehouse: Warehouse, lines: DataFrame, load: str) -> DataFram
     """Upsert raw sales files into the fact table; the latest valid version of a sale wins.
 
     Bad files, malformed lines and invalid sales go to the quarantine ``rejected_export_lines``.
+    A winner replaces whatever is stored, so loads must be merged in the order in which they came.
     Returns the winning rows with their ``change_type``, ``inserted`` or ``replaced``.
     """
     table, model = warehouse.model(SALES), warehouse.read_model()
     with Scratch(warehouse.spark) as scratch:
         screened = scratch.save(_screen_exported_sales(lines, model))
         valid = accepted(screened).select(*SALES.columns, *_ARRIVAL)
-        winners, quarantined = run_together(
+        held, latest, quarantined = run_together(
             warehouse.spark,
-            lambda: materialize(_winning_versions(valid, model.sales)),
+            lambda: materialize(stored_matches(model.sales.select(SALES.key), valid, SALES.key)),
+            lambda: materialize(latest_by_key(valid, SALES.key, _ARRIVAL)),
             lambda: _quarantine_lines(warehouse, screened, load),
         )
-        _, counts = run_together(
+        _, rows = run_together(
             warehouse.spark,
-            lambda: table.upsert(winners, [SALES.key]),
+            lambda: table.upsert(latest, [SALES.key], replaced=held),
             lambda: count_tables(
-                valid=valid,
-                inserted=winners.where(F.col(CHANGE) == "inserted"),
-                replaced=winners.where(F.col(CHANGE) == "replaced"),
-                quarantined=quarantined.where(is_record()),
+                valid=valid, latest=latest, held=held, quarantined=quarantined.where(is_record())
             ),
         )
-    counts["superseded"] = counts.pop("valid") - counts["inserted"] - counts["replaced"]
+    counts = {
+        "inserted": rows["latest"] - rows["held"],
+        "replaced": rows["held"],
+        "quarantined": rows["quarantined"],
+        "superseded": rows["valid"] - rows["latest"],
+    }
     log.info("%s into %s: %s", load, SALES.model_table, counts)
-    return winners
+    change = F.when(F.col("is_held"), "replaced").otherwise("inserted").alias(CHANGE)
+    return mark_listed(latest, held, SALES.key, "is_held").select(*SALES.columns, change)
 
 
 def _screen_exported_sales(lines: DataFrame, model: Layer) -> DataFrame:
@@ -156,13 +162,6 @@ def _screen_exported_sales(lines: DataFrame, model: Layer) -> DataFrame:
     )
 
 
-def _winning_versions(valid: DataFrame, fact: DataFrame) -> DataFrame:
-    held = stored_matches(fact.select(SALES.key), valid, SALES.key)
-    winners = mark_listed(latest_by_key(valid, SALES.key, _ARRIVAL), held, SALES.key, "is_held")
-    change = F.when(F.col("is_held"), "replaced").otherwise("inserted")
-    return winners.select(*SALES.columns, change.alias(CHANGE))
-
-
 def _quarantine_lines(warehouse: Warehouse, screened: DataFrame, load: str) -> DataFrame:
     origin = [name for name in ("file_path", *_ARRIVAL) if name in screened.columns]
     failed = rejected(screened).select(*origin, REASON, "line_text")

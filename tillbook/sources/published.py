@@ -131,18 +131,31 @@ class PublishedTable:
         if not version.has_taken(batch):
             self._publish(version, self._stored(rows, batch), batch)
 
-    def append(self, rows: DataFrame | Draft, batch: Batch | None = None) -> None:
-        """Add ``rows``, or a draft's accepted rows, without rewriting any stored row."""
-        version = self.current()
+    def append(
+        self, rows: DataFrame | Draft, batch: Batch | None = None, onto: Version | None = None
+    ) -> None:
+        """Add ``rows``, or a draft's accepted rows, without rewriting any stored row.
+
+        Rows that were checked against the version ``onto`` are refused, with ``FileExistsError``,
+        if the table has changed since.
+        """
+        version = onto or self.current()
         if not version.has_taken(batch):
             self._publish(version, version.folders + self._stored(rows, batch), batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        batch: Batch | None = None,
+        replaced: DataFrame | None = None,
+    ) -> None:
         """Put ``rows``, one per key, in place of the stored rows with those keys, or add them.
 
-        ``rows`` is read more than once, so it should come from a stored table.
+        ``rows`` is read more than once, so it should come from a stored table. A caller that
+        knows which keys are ``replaced`` spares the stored rows a shuffle while those are few.
         """
-        incoming = rows.select(*keys)
+        incoming = (rows if replaced is None else replaced).select(*keys)
 
         def matched(stored: DataFrame) -> DataFrame:
             return lookup(stored, incoming, keys, "left_semi", match_nulls=True)

@@ -81,7 +81,8 @@ class FactLoad(InboxStream):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         table = self.warehouse.model(SALES)
-        if table.current().has_taken(batch):
+        checked_against = table.current()
+        if checked_against.has_taken(batch):
             return
         stores, products = (self.warehouse.model(entity).read() for entity in (STORES, PRODUCTS))
         screened = screen_each_sale(rows, stores, products)
@@ -90,7 +91,7 @@ class FactLoad(InboxStream):
             numbered = scratch.save(screened.withColumn("row_no", F.monotonically_increasing_id()))
             draft = table.draft(_admit_once(numbered, self._taken_ids(batch.stream)), batch)
         self.warehouse.quarantine(batch_entry(self.quarantine, batch), draft.rejected)
-        table.append(draft, batch)
+        table.append(draft, batch, onto=checked_against)
 
     def result(self) -> DataFrame:
         """The stored rows and their distinct ids by ``outcome``."""
