@@ -8,9 +8,9 @@ import pytest
 
 from tests.awkward import LINE_BREAKS, ODD_NAMES
 from tests.support import SALES_HEADER, assert_rows, frame, sale, sales, session_with, stores
-from tillbook.schema import PRODUCTS, SALES, STORES
+from tillbook.schema import PRODUCTS, SALES, STORES, Layer
 from tillbook.sources import csv_files
-from tillbook.sources.exports import WrongColumns, read_export
+from tillbook.sources.exports import WrongColumns, exports_as_csv, read_export
 from tillbook.sources.lines import read_lines
 
 STORE_HEADER = "store_id,store_name,city,region"
@@ -63,6 +63,14 @@ def test_any_text_survives_the_clean_files(spark, tmp_path):
     assert_rows(staged.where("reason IS NULL").select(*STORES.columns), rows)
 
 
+def test_any_raw_table_survives_its_csv_form(spark):
+    rows = [(text,) * 4 for text in [*ODD_NAMES, *LINE_BREAKS, " ", "\0a", None]]
+    others = (frame(spark, [], entity.raw_schema) for entity in (PRODUCTS, SALES))
+    with exports_as_csv(Layer(stores(spark, *rows), *others)) as raw_dir:
+        read = csv_files.read_raw_csv(spark, f"{raw_dir}/stores", STORES, multiline=True)
+        assert_rows(read, rows)
+
+
 def test_clean_sales_are_written_plainly_and_replace_earlier_ones(spark, tmp_path):
     for row in (sale("T0"), sale("T1", flag=True, unit_price=None)):
         csv_files.write_clean_csv(sales(spark, row).coalesce(1), str(tmp_path), SALES)

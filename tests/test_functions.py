@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, session_with
-from tillbook.functions.csv_fields import split_fields, unquote
+from tillbook.functions.csv_fields import split_fields
 from tillbook.functions.dates import DateForm, format_iso_date, parse_dates
 from tillbook.functions.measures import average_sale, line_revenue
 from tillbook.functions.missing import blank_to_null, missing_to_null
@@ -108,7 +108,7 @@ def test_line_splitting_matches_a_strict_csv_reader(spark):
     shapes = (itertools.product('a," \\', repeat=length) for length in range(1, 7))
     lines = map("".join, itertools.chain.from_iterable(shapes))
     cases = {line: read(line) for line in lines}
-    check(spark, lambda line: F.transform(split_fields(line), unquote), cases)
+    check(spark, split_fields, cases)
 
 
 def test_very_long_lines_are_split(spark):

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_as_stated
 from tillbook import plain_sql
 from tillbook.catalogue import QUERIES
+from tillbook.operators.cleaning import clean_sales
 from tillbook.session import run_together
+from tillbook.sources.tables import read_table
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) & plain_sql.stated_names()))
@@ -19,3 +22,27 @@ def test_result_on_sample_awkward_and_empty_tables(spark, name, sample_dir, awkw
 
     folders = (sample_dir, awkward_dir, empty_dir)
     run_together(spark, *(partial(check, folder) for folder in folders))
+
+
+def test_the_lazy_cleaning_operator_agrees_with_the_job(spark, awkward_dir):
+    cleaned = clean_sales(read_table(spark, awkward_dir, "raw_sales"))
+    assert_as_stated(cleaned, "clean_sales", awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name, column, descending",
+    [
+        ("revenue_by_store", "gross_revenue", True),
+        ("revenue_by_category", "gross_revenue", True),
+        ("negative_quantity_review", "txn_date", False),
+        ("low_stock", "stock_on_hand", False),
+    ],
+)
+def test_a_report_comes_in_its_order(spark, sample_dir, name, column, descending):
+    values = QUERIES[name](spark, sample_dir).toArrow()[column].to_pylist()
+    assert values == sorted(values, reverse=descending)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

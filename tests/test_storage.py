@@ -121,3 +121,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_load_name_cannot_leave_its_table():
     with pytest.raises(ValueError):
         load_entry("rejected_new_sales", "x/../../model")
+
+
+def test_a_table_cannot_lie_at_a_path_that_reads_as_a_glob(spark, tmp_path):
+    with pytest.raises(ValueError, match="glob"):
+        Warehouse(spark, f"{tmp_path}/house[1]").model(SALES)

@@ -52,6 +52,20 @@ def test_a_late_copy_is_dropped_and_counted(warehouse):
     assert_rows(ledger, [(3, 1, 1, 1), (3, 0, 2, 1), (1, 0, 1, 0)])
 
 
+def test_a_broken_csv_file_holds_the_stream_until_it_is_mended(warehouse, tmp_path):
+    inbox, record = tmp_path / "inbox", "T1,07/01/2025,s1,P1,2,5,cash,online,member"
+    inbox.mkdir()
+    stream = CleanSales(warehouse, str(inbox))
+    (inbox / "monday.csv").write_text(f"{SALES_HEADER.replace('date', 'day')}\n{record}\n")
+    with pytest.raises(StreamingQueryException, match="header does not conform"):
+        stream.start(True, state_partitions=2, csv=True).awaitTermination()
+    (inbox / "monday.csv").write_text(f"{SALES_HEADER}\n{record}\n{record}\n")
+    stream.start(True, csv=True).awaitTermination()
+    assert_rows(stream.result(), [sale("T1")])
+    with pytest.raises(ValueError):
+        FactLoad(warehouse).start(csv=True)
+
+
 def test_facts_and_quarantine_agree_after_a_replay(stored):
     stream = FactLoad(stored)
     deliver(stream, sale("T1"), sale("T1"), sale("T2", store_id="S9"))

@@ -14,16 +14,16 @@ _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes, or null if a quote is broken.
+    """The texts of a line's fields, or null if a quote is broken.
 
     A field that starts with a double quote may hold commas and doubled quotes, and must close
     before a comma or the end of the line. Other quotes and backslashes are plain text.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    quoted = F.transform(fields, _unquote)
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
 
 
-def unquote(field: Column) -> Column:
-    """The text of one field from :func:`split_fields`."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.functions.dates import format_iso_date
 from tillbook.functions.missing import MISSING_MARKERS
@@ -21,6 +22,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 # A written field may hold a line break, so each file is read by one task and must stay small.
 _ROWS_PER_FILE = 1_000_000
 _BROKEN_RECORD = "broken_record"
@@ -58,10 +60,17 @@ def read_raw_csv(
     found = spark.read.options(**_DIALECT).csv(path).columns
     in_file_order = found if sorted(found) == sorted(expected) else expected
     reader = _text_reader(spark, in_file_order, multiline)
-    rows = reader.csv(path, enforceSchema=False, mode="FAILFAST").select(*expected)
+    rows = reader.csv(path, **_STRICT).select(*expected)
     return null_missing(rows.toDF(*entity.raw_columns), markers)
 
 
+def stream_raw_csv(reader: DataStreamReader, path: str, entity: Entity) -> DataFrame:
+    """Read arriving export files as text; their columns must be in the standard order."""
+    headers = _text_schema([field.header for field in entity.raw_fields])
+    rows = reader.schema(headers).options(**_DIALECT, **_STRICT).csv(path)
+    return rows.toDF(*entity.raw_columns)
+
+
 def write_raw_csv(rows: DataFrame, raw_dir: str, entity: Entity) -> None:
     """Write an export that is held as a table into a new CSV folder, with its text unchanged."""
     _write(rows, entity.raw_fields, f"{raw_dir}/{entity.dataset}", "errorifexists")
@@ -75,7 +84,7 @@ def write_clean_csv(rows: DataFrame, clean_dir: str, entity: Entity) -> None:
 def read_clean_csv(spark: SparkSession, clean_dir: str, entity: Entity) -> DataFrame:
     """Read back what :func:`write_clean_csv` wrote, typed as cleaning returns it."""
     reader = _text_reader(spark, [field.header for field in entity.fields], multiline=True)
-    rows = reader.csv(clean_path(clean_dir, entity), enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(clean_path(clean_dir, entity), **_STRICT)
     typed = [F.col(field.header).cast(_clean_type(field)) for field in entity.fields]
     return rows.select(*typed).toDF(*entity.columns)
 
@@ -100,16 +109,19 @@ def load_staging(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read hand-written files, such as rulings; a wrong header or value fails the job."""
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, **_STRICT)
 
 
 def _clean_type(field: Field) -> str:
     return "int" if field.dtype == "boolean" else field.dtype
 
 
+def _text_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
 def _text_reader(spark: SparkSession, names: Sequence[str], multiline: bool) -> DataFrameReader:
-    schema = ", ".join(f"{name} string" for name in names)
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=multiline)
+    return spark.read.schema(_text_schema(names)).options(**_DIALECT, multiLine=multiline)
 
 
 def _write(rows: DataFrame, fields: Sequence[Field], path: str, mode: str) -> None:

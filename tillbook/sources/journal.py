@@ -19,6 +19,10 @@ class Journal:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        if set(self.path) & set("*?[]{}\\"):
+            raise ValueError(f"{self.path} would be read as a glob and could appear empty")
+
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The number and content of the newest note, or 0 and nothing before the first."""
         name = folders.last_matching_name(self.spark, f"{self.path}/*.json")

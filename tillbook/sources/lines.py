@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_fields import split_fields, unquote
+from tillbook.functions.csv_fields import split_fields
 from tillbook.operators.cleaning import null_missing
 from tillbook.operators.frames import evaluate_once, union_all
 from tillbook.operators.joins import lookup
@@ -79,12 +79,12 @@ def parse_export_lines(
             REASON: F.when(F.isnull("positions"), "invalid_header").when(malformed, "malformed"),
         }
     )
-    quoted = {
+    by_name = {
         name: F.when(F.isnull(REASON), F.get("fields", F.get("positions", index)))
         for index, name in enumerate(entity.raw_columns)
     }
-    texts = judged.withColumns(quoted).withColumns({name: unquote(F.col(name)) for name in quoted})
-    return null_missing(texts.drop("fields", "positions"), columns=entity.raw_columns)
+    texts = judged.withColumns(by_name).drop("fields", "positions")
+    return null_missing(texts, columns=entity.raw_columns)
 
 
 def screen_export_lines(lines: DataFrame, entity: Entity = SALES) -> DataFrame:
@@ -97,9 +97,7 @@ def parse_load_records(lines: DataFrame, entity: Entity) -> DataFrame:
     """Type, by position, the records whose ``target_table`` is the entity's staging table."""
     records = lines.where(is_record() & (F.col("target_table") == entity.staging_table))
     split = evaluate_once(records, fields=split_fields(F.col("line_text")))
-    width = len(entity.fields)
-    texts = F.array(*(unquote(F.get("fields", index)) for index in range(width)))
-    whole = F.when(F.array_size("fields") == width, texts)
+    whole = F.when(F.array_size("fields") == len(entity.fields), F.col("fields"))
     return type_records(split.withColumn("fields", whole), entity)
 
 
@@ -134,7 +132,7 @@ def _with_origin(failed: DataFrame, lines: DataFrame) -> DataFrame:
 def _valid_headers(lines: DataFrame, entity: Entity) -> DataFrame:
     """For each file with a valid header, the position of each of the entity's columns."""
     expected = [field.header for field in entity.raw_fields]
-    names = F.transform(split_fields(F.col("line_text")), unquote)
+    names = split_fields(F.col("line_text"))
     headers = evaluate_once(lines.where(F.col("line_no") == 1), names=names)
     status = F.when(F.col("names") == F.lit(expected), "standard").otherwise("reordered")
     positions = F.array(*((F.array_position("names", name) - 1).cast("int") for name in expected))

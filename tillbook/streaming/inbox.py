@@ -1,4 +1,4 @@
-"""What all streams share: a folder of arriving Parquet files, a checkpoint and a replay."""
+"""What all streams share: a folder of arriving files, a checkpoint and a replay."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.schema import Entity
 from tillbook.session import SHUFFLE_PARTITIONS, task_slots, temporary_settings
 from tillbook.sources import folders
+from tillbook.sources.csv_files import stream_raw_csv
 from tillbook.sources.journal import Journal
 from tillbook.sources.published import Batch, Filing, PublishedTable
 from tillbook.sources.warehouse import Warehouse, load_entry
@@ -25,10 +27,14 @@ class InboxStream(ABC):
     Spark replays the last batch after a stop. Each stream therefore writes its quarantine and
     ledger under the batch's own name first, and last publishes its table, which takes a batch
     only once.
+
+    The files are Parquet with the columns of ``schema``. A stream of a raw ``export`` also takes
+    the CSV files themselves.
     """
 
     name: ClassVar[str]
     schema: ClassVar[str]
+    export: ClassVar[Entity | None] = None
     settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, warehouse: Warehouse, inbox: str | None = None) -> None:
@@ -66,20 +72,18 @@ class InboxStream(ABC):
         catch_up_only: bool = False,
         max_files: int | None = None,
         state_partitions: int | None = None,
+        csv: bool = False,
     ) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint.
 
         With ``catch_up_only`` it ends once the files now in the inbox are done. ``max_files``
         bounds a batch. ``state_partitions`` is fixed at the first start, and is by default the
-        session's number of shuffle partitions.
+        session's number of shuffle partitions. With ``csv``, a file with a wrong header or a
+        broken line stops the stream until it is mended in place.
         """
-        folders.make_folder(self.spark, self.inbox)
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
         stream_id = self.stream_id
         writer = (
-            self.transform(reader.parquet(self.inbox))
+            self.transform(self._read_inbox(max_files, csv))
             .writeStream.queryName(stream_id)
             .outputMode("update")
             .option("checkpointLocation", self.checkpoint)
@@ -121,6 +125,17 @@ class InboxStream(ABC):
         """A table that this stream alone writes."""
         return PublishedTable(self.spark, f"{self.folder}/{name}", schema, filing)
 
+    def _read_inbox(self, max_files: int | None, csv: bool) -> DataFrame:
+        if csv and self.export is None:
+            raise ValueError(f"the stream {self.name} takes typed Parquet files only")
+        folders.make_folder(self.spark, self.inbox)
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        if csv:
+            return stream_raw_csv(reader, self.inbox, self.export)
+        return reader.schema(self.schema).parquet(self.inbox)
+
 
 def batch_entry(name: str, batch: Batch) -> str:
     """The part of the quarantine or audit table ``name`` that belongs to one batch."""

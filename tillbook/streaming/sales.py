@@ -35,6 +35,7 @@ class CleanSales(InboxStream):
 
     name = "clean_sales"
     schema = SALES.raw_schema
+    export = SALES
     settings = STATE_ON_DISK
 
     def transform(self, arriving: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ class ProductUpsert(InboxStream):
 
     name = "product_upsert"
     schema = PRODUCTS.raw_schema
+    export = PRODUCTS
     quarantine = "rejected_streamed_products"
 
     def __init__(
