@@ -18,6 +18,9 @@ SETTINGS = {
     # Adaptive execution picks broadcasts from measured sizes and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark otherwise records only average block sizes, which hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One run is dozens of Spark jobs, which reuse more generated classes than the usual 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression nearly doubles the time to build a plan.
