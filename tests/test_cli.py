@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.support import SALES_HEADER, assert_rows, sale, sales, write_exports
@@ -13,6 +15,19 @@ def test_the_whole_run_prints_the_store_report(spark, tmp_path, capsys):
     raw_dir = write_exports(tmp_path / "raw")
     assert main(["run", raw_dir, f"{tmp_path}/house", "--window", "2025-07-01..2025-07-31"]) == 0
     assert "|Web Shop  |NULL|1 " in capsys.readouterr().out
+    assert main(["query", "reconcile_counts", f"{tmp_path}/house"]) == 0
+    assert re.search(r"file_products_staged *\|3 *\|3 *\|true", capsys.readouterr().out)
+
+
+def test_checks_run_on_the_csv_exports_themselves(spark, tmp_path):
+    raw_dir = write_exports(tmp_path / "raw")
+    for name in ("unreadable_values", "export_file_audit"):
+        assert main(["--save", f"{tmp_path}/{name}", "query", name, raw_dir]) == 0
+    unreadable = spark.read.parquet(f"{tmp_path}/unreadable_values")
+    assert_rows(unreadable, [("raw_sales", "txn_date", "some day", 1)])
+    audit = spark.read.parquet(f"{tmp_path}/export_file_audit")
+    assert_rows(audit.select("header_status", "records", "blank_records"), [("standard", 8, 1)])
+    assert main(["query", "low_stock", raw_dir]) == 1
 
 
 def test_each_step_on_its_own(spark, tmp_path):

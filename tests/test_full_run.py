@@ -50,6 +50,7 @@ def test_a_run_that_crashes_in_every_stage_ends_like_an_unbroken_one(restart):
     before = files_in(run.warehouse.root)
     assert restart().run() == []
     assert files_in(run.warehouse.root) == before
+    assert restart().run(redo_from="validation") == ["validation", "report"]
 
 
 def test_a_changed_input_redoes_its_stage_and_the_later_ones(spark, restart):

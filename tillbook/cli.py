@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Take CSV exports all the way to the store report, resuming a stopped run."""
     run = FullRun(options.raw_dir, _warehouse(spark, options), options.window, options.multiline)
-    run.run(options.stop_after)
+    run.run(options.stop_after, options.redo_from)
     return run.store_revenue() if options.stop_after == STAGES[-1] else None
 
 
@@ -137,7 +137,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a named check, report or analysis on a warehouse or a folder of Parquet tables."""
+    """Run a named check, report or analysis."""
     return QUERIES[options.query](spark, options.data_dir)
 
 
@@ -158,7 +158,7 @@ _ARGUMENTS = {
     "raw_dir": {"help": "folder with the store, inventory and sales exports"},
     "clean_dir": {"help": "folder of the clean files"},
     "warehouse": {"help": "root folder of the warehouse"},
-    "data_dir": {"help": "a warehouse, or a folder of tables named like fact_sales.parquet"},
+    "data_dir": {"help": "a warehouse, or a folder of CSV exports or of Parquet tables"},
     "out_dir": {"help": "folder of the reports"},
     "inbox": {"help": "folder in which the files arrive"},
     "files": {"help": "a CSV file, a folder of them or a glob"},
@@ -169,6 +169,7 @@ _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of %(choices)s"},
     "--window": {"type": _period, "metavar": "FIRST..LAST", "help": "days on which sales are due"},
     "--stop-after": {"choices": STAGES, "default": STAGES[-1]},
+    "--redo-from": {"choices": STAGES, "help": "do this stage again even if it finished"},
     "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "--strict": {"action": "store_true", "help": "fail instead of quarantining rows"},
     "--catch-up-only": {"action": "store_true", "help": "end once the waiting files are done"},
@@ -176,7 +177,7 @@ _ARGUMENTS = {
     "--max-files": {"type": int, "help": "most files per batch"},
 }
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "run": (_run, "raw_dir warehouse --window --stop-after --multiline"),
+    "run": (_run, "raw_dir warehouse --window --stop-after --redo-from --multiline"),
     "clean": (_clean, "raw_dir clean_dir --multiline"),
     "load": (_load, "clean_dir warehouse"),
     "build": (_build, "warehouse --strict"),

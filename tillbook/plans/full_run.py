@@ -47,12 +47,15 @@ class FullRun:
     window: Period | None = None
     multiline: bool = False
 
-    def run(self, stop_after: str = STAGES[-1]) -> list[str]:
-        """Do what is still to do, up to the stage ``stop_after``; return the stages that ran."""
+    def run(self, stop_after: str = STAGES[-1], redo_from: str | None = None) -> list[str]:
+        """Do what is still to do, up to the stage ``stop_after``; return the stages that ran.
+
+        ``redo_from`` names a stage to do again even if it finished, say because its output is lost.
+        """
         ran = []
         for position, name in enumerate(STAGES[: STAGES.index(stop_after) + 1]):
             finished, source = self.finished_stages(), self._describe_input(name)
-            if name in finished and finished[name]["input"] == source:
+            if name != redo_from and name in finished and finished[name]["input"] == source:
                 log.info("%s: already finished", name)
                 continue
             earlier = {stage: finished[stage] for stage in STAGES[:position]}
@@ -72,11 +75,6 @@ class FullRun:
         stored = self.warehouse.spark.read.parquet(f"{self._reports_dir}/{_REPORT}")
         return highest_revenue_first(stored, "store_name", "city")
 
-    @property
-    def clean_dir(self) -> str:
-        """Where the clean files and the audit log are."""
-        return f"{self.warehouse.root}/clean"
-
     @property
     def _reports_dir(self) -> str:
         return f"{self.warehouse.root}/reports"
@@ -87,7 +85,8 @@ class FullRun:
 
     def _describe_input(self, stage: str) -> str:
         """A text that changes whenever what the stage reads does."""
-        spark, staged = self.warehouse.spark, self.warehouse.staging_path
+        spark, clean_dir = self.warehouse.spark, self.warehouse.clean_dir
+        staged = self.warehouse.staging_path
 
         def files(*paths: str) -> str:
             return folders.fingerprint(spark, paths)
@@ -99,7 +98,7 @@ class FullRun:
             exports = (raw_paths(spark, self.raw_dir, entity) for entity in ENTITIES)
             return f"{files(*chain.from_iterable(exports))} multiline={self.multiline}"
         if stage == "staging":
-            return files(*(clean_path(self.clean_dir, entity) for entity in ENTITIES))
+            return files(*(clean_path(clean_dir, entity) for entity in ENTITIES))
         if stage == "dimensions":
             return files(staged(STORES), staged(PRODUCTS))
         if stage == "facts":
@@ -110,9 +109,9 @@ class FullRun:
 
     def _work(self, stage: str) -> dict[str, Any]:
         """Do one stage and return its counts."""
-        spark, warehouse = self.warehouse.spark, self.warehouse
+        warehouse = self.warehouse
         work = {
-            "cleaning": lambda: clean_exports(spark, self.raw_dir, self.clean_dir, self.multiline),
+            "cleaning": self._clean,
             "staging": self._load,
             "dimensions": lambda: build_dimensions(warehouse, warehouse.read_staging()),
             "facts": lambda: build_facts(warehouse, warehouse.staged(SALES)),
@@ -121,11 +120,16 @@ class FullRun:
         }
         return work[stage]()
 
+    def _clean(self) -> dict[str, Any]:
+        spark, clean_dir = self.warehouse.spark, self.warehouse.clean_dir
+        return clean_exports(spark, self.raw_dir, clean_dir, self.multiline)
+
     def _load(self) -> dict[str, Any]:
         cleaned = self.finished_stages()["cleaning"]["counts"]
 
         def load(entity: Entity) -> tuple[str, dict[str, int]]:
-            path, rows = clean_path(self.clean_dir, entity), cleaned[entity.dataset]["clean_rows"]
+            path = clean_path(self.warehouse.clean_dir, entity)
+            rows = cleaned[entity.dataset]["clean_rows"]
             return entity.staging_table, load_clean_files(self.warehouse, path, entity, rows)
 
         self.warehouse.create_staging()

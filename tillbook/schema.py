@@ -145,6 +145,7 @@ SALES = Entity(
 )
 
 ENTITIES = (STORES, PRODUCTS, SALES)
+RAW_TABLES = {entity.raw_table: entity for entity in ENTITIES}
 STAGING_TABLES = {entity.staging_table: entity for entity in ENTITIES}
 MODEL_TABLES = {entity.model_table: entity for entity in ENTITIES}
 

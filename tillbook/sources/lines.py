@@ -16,10 +16,11 @@ from tillbook.operators.loading import type_records
 from tillbook.operators.ordering import number_rows
 from tillbook.operators.screening import accepted, rejected
 from tillbook.schema import ENTITIES, REASON, SALES, Entity
+from tillbook.sources.csv_files import clean_path
 from tillbook.sources.scratch import Scratch, materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text files as ``file_id, file_path, line_no, received_at, line_text``.
 
     Files are numbered in the order of their paths and dated by their modification time. A large
@@ -47,6 +48,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_load_lines(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """The lines of all clean files, each with the ``target_table`` that its folder stands for."""
+    paths = {entity.staging_table: clean_path(clean_dir, entity) for entity in ENTITIES}
+    folder = F.split_part("file_path", F.lit("/"), F.lit(-2))
+    targets = (F.when(folder == path.rpartition("/")[2], name) for name, path in paths.items())
+    return read_lines(spark, list(paths.values())).withColumn("target_table", F.coalesce(*targets))
+
+
 def is_record() -> Column:
     """The line is neither a header nor empty."""
     return (F.col("line_no") != 1) & (F.col("line_text") != "")

@@ -1,17 +1,18 @@
-"""The input of the queries: a folder of Parquet tables, or a warehouse."""
+"""The input of the queries: a folder of Parquet tables, a folder of exports, or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schema import ENTITIES, Layer
+from tillbook.schema import MODEL_TABLES, RAW_TABLES, SALES, STAGING_TABLES, Layer
 from tillbook.sources import folders
+from tillbook.sources.csv_files import raw_paths, read_raw_csv
+from tillbook.sources.lines import read_lines, read_load_lines
 from tillbook.sources.warehouse import Warehouse
 
 TABLE_SCHEMAS = {
-    **{entity.raw_table: entity.raw_schema for entity in ENTITIES},
-    **{entity.staging_table: entity.schema for entity in ENTITIES},
-    **{entity.model_table: entity.schema for entity in ENTITIES},
+    **{name: entity.raw_schema for name, entity in RAW_TABLES.items()},
+    **{name: entity.schema for name, entity in (STAGING_TABLES | MODEL_TABLES).items()},
     "export_lines": "file_id bigint, line_no int, received_at timestamp_ntz, line_text string",
     "load_lines": "file_id bigint, line_no int, target_table string, line_text string",
 }
@@ -25,14 +26,22 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 
-    If ``data_dir`` is the root of a warehouse, the staging and model tables come from there.
+    Without a Parquet table of that name, raw tables and ``export_lines`` come from the CSV exports
+    in ``data_dir``, and the other tables from the warehouse there.
     """
     path = table_path(data_dir, name)
-    if not folders.exists(spark, path):
-        stored = Warehouse(spark, data_dir).find_table(name)
-        if stored is not None:
-            return stored
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    if folders.exists(spark, path):
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    if entity := RAW_TABLES.get(name):
+        return read_raw_csv(spark, raw_paths(spark, data_dir, entity), entity)
+    if name == "export_lines":
+        return read_lines(spark, raw_paths(spark, data_dir, SALES))
+    warehouse = Warehouse(spark, data_dir)
+    if name == "load_lines":
+        return read_load_lines(spark, warehouse.clean_dir)
+    if (stored := warehouse.find_table(name)) is None:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return stored
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,14 +51,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> Layer:
     """The three raw tables of one folder."""
-    return Layer(*(read_table(spark, data_dir, entity.raw_table) for entity in ENTITIES))
+    return Layer(*read_tables(spark, data_dir, *RAW_TABLES))
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> Layer:
     """The three staging tables of one folder."""
-    return Layer(*(read_table(spark, data_dir, entity.staging_table) for entity in ENTITIES))
+    return Layer(*read_tables(spark, data_dir, *STAGING_TABLES))
 
 
 def read_model(spark: SparkSession, data_dir: str) -> Layer:
     """The two dimensions and the fact table of one folder."""
-    return Layer(*(read_table(spark, data_dir, entity.model_table) for entity in ENTITIES))
+    return Layer(*read_tables(spark, data_dir, *MODEL_TABLES))

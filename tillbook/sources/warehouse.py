@@ -16,6 +16,7 @@ from tillbook.sources.results import store_table
 class Warehouse:
     """Staging, the model and their paper trail under one root folder.
 
+    ``clean/``       the clean CSV files of a whole run, with their audit log
     ``staging/``     typed catalog tables without rules, where conflicts stay visible
     ``model/``       the star schema as published tables; sales are filed by month
     ``quarantine/``  every row that was turned away, with its reason
@@ -28,6 +29,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.clean_dir = f"{self.root}/clean"
         digest = hashlib.sha256(folders.qualified(spark, self.root).encode()).hexdigest()
         self.database = database or f"tillbook_{digest[:12]}"
         self._registered: set[Entity] = set()
