@@ -1,4 +1,4 @@
-"""The whole run from raw CSV exports to the store report, which picks up where it stopped.
+"""The whole run from the raw exports to the store report, which picks up where it stopped.
 
 Every stage replaces its own output, so a half-finished stage is simply done again. A stage counts
 as finished only once the run's journal says so, and only while its input stays the same.
@@ -22,7 +22,8 @@ from tillbook.reports.revenue import highest_revenue_first, revenue_by_store
 from tillbook.schema import ENTITIES, PRODUCTS, SALES, STORES, Entity, Period
 from tillbook.session import run_together
 from tillbook.sources import folders
-from tillbook.sources.csv_files import clean_path, raw_paths
+from tillbook.sources.csv_files import clean_path
+from tillbook.sources.exports import export_paths
 from tillbook.sources.journal import Journal
 from tillbook.sources.results import store_table
 from tillbook.sources.warehouse import Warehouse
@@ -95,7 +96,7 @@ class FullRun:
             return str([self.warehouse.model(entity).current().number for entity in entities])
 
         if stage == "cleaning":
-            exports = (raw_paths(spark, self.raw_dir, entity) for entity in ENTITIES)
+            exports = (export_paths(spark, self.raw_dir, entity) for entity in ENTITIES)
             return f"{files(*chain.from_iterable(exports))} multiline={self.multiline}"
         if stage == "staging":
             return files(*(clean_path(clean_dir, entity) for entity in ENTITIES))

@@ -217,10 +217,9 @@ def exports_to_store_revenue(
 def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop a run after the dimensions, restart it from what it stored, and count every table."""
     stopped = open_warehouse(spark, out_dir)
-    with exports_as_csv(read_raw_tables(spark, data_dir)) as raw_dir:
-        FullRun(raw_dir, stopped, multiline=True).run(stop_after="dimensions")
-        warehouse = open_warehouse(spark, stopped.root)
-        FullRun(raw_dir, warehouse, multiline=True).run(stop_after="facts")
+    FullRun(data_dir, stopped).run(stop_after="dimensions")
+    warehouse = open_warehouse(spark, stopped.root)
+    FullRun(data_dir, warehouse).run(stop_after="facts")
     return table_row_counts(
         {entity.staging_table: warehouse.staged(entity) for entity in ENTITIES}
         | {entity.model_table: warehouse.model(entity).read() for entity in ENTITIES}
