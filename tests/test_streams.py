@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import DAY, SALES_HEADER, assert_rows, frame, sale, small_layer
+from tests.support import DAY, SALES_HEADER, assert_rows, frame, sale, sales, small_layer
 from tillbook.schema import ENTITIES, SALES
 from tillbook.streaming.inbox import InboxStream
 from tillbook.streaming.monitors import DailyStoreRevenue, ExportQuality
@@ -86,6 +88,16 @@ def test_a_late_sale_corrects_its_own_day(stored):
     )
 
 
+def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, stored):
+    stream = DailyStoreRevenue(stored)
+    deliver(stream, sale("T1"))
+    sales(spark, sale("T2")).write.parquet(f"{stream.inbox}/found_in_a_drawer")
+    for path in Path(stream.inbox, "found_in_a_drawer").iterdir():
+        os.utime(path, (10**9, 10**9))
+    deliver(stream, sale("T3"))
+    assert_rows(stream.result().select("all_transactions"), [(3,)])
+
+
 def test_a_days_files_add_up(warehouse):
     def file(file_id, *texts):
         came = dt.datetime(2025, 7, 20, 12)

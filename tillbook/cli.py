@@ -127,7 +127,9 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     stream = STREAMS[options.stream](_warehouse(spark, options), options.inbox)
-    stream.start(options.catch_up_only, options.max_files, csv=options.csv).awaitTermination()
+    stream.start(
+        options.catch_up_only, options.max_files, csv=options.csv, every=options.every
+    ).awaitTermination()
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -174,6 +176,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail instead of quarantining rows"},
     "--catch-up-only": {"action": "store_true", "help": "end once the waiting files are done"},
     "--csv": {"action": "store_true", "help": "the files are raw CSV exports, not Parquet"},
+    "--every": {"default": "1 minute", "help": "how often to look for new files"},
     "--max-files": {"type": int, "help": "most files per batch"},
 }
 _COMMANDS: dict[str, tuple[Command, str]] = {
@@ -188,7 +191,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "rule-products": (_rule_products, "files warehouse"),
     "validate": (_validate, "warehouse --window"),
     "report": (_report, "warehouse out_dir"),
-    "stream": (_stream, "stream inbox warehouse --catch-up-only --max-files --csv"),
+    "stream": (_stream, "stream inbox warehouse --catch-up-only --every --max-files --csv"),
     "sql": (_sql, "statement warehouse"),
     "query": (_query, "query data_dir"),
 }

@@ -20,6 +20,9 @@ from tillbook.sources.journal import Journal
 from tillbook.sources.published import Batch, Filing, PublishedTable
 from tillbook.sources.warehouse import Warehouse, load_entry
 
+# By default Spark passes over a file that is a week older than the newest it has seen.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 class InboxStream(ABC):
     """A stream that keeps tables of a warehouse current from the files put into its ``inbox``.
@@ -73,24 +76,26 @@ class InboxStream(ABC):
         max_files: int | None = None,
         state_partitions: int | None = None,
         csv: bool = False,
+        every: str = "0 seconds",
     ) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint.
 
-        With ``catch_up_only`` it ends once the files now in the inbox are done. ``max_files``
-        bounds a batch. ``state_partitions`` is fixed at the first start, and is by default the
-        session's number of shuffle partitions. With ``csv``, a file with a wrong header or a
-        broken line stops the stream until it is mended in place.
+        It looks for new files at the interval ``every``, or with ``catch_up_only`` ends once the
+        files now in the inbox are done. ``max_files`` bounds a batch. ``state_partitions`` is
+        fixed at the first start, and is by default the session's number of shuffle partitions.
+        With ``csv``, a file with a wrong header or a broken line stops the stream until it is
+        mended in place.
         """
         stream_id = self.stream_id
+        trigger = {"availableNow": True} if catch_up_only else {"processingTime": every}
         writer = (
             self.transform(self._read_inbox(max_files, csv))
             .writeStream.queryName(stream_id)
             .outputMode("update")
+            .trigger(**trigger)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(lambda rows, number: self.store(rows, Batch(stream_id, number)))
         )
-        if catch_up_only:
-            writer = writer.trigger(availableNow=True)
         sizing = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
         # A stream keeps the settings that the session has at the moment it starts.
         with temporary_settings(self.spark, {**self.settings, **sizing}):
@@ -129,7 +134,7 @@ class InboxStream(ABC):
         if csv and self.export is None:
             raise ValueError(f"the stream {self.name} takes typed Parquet files only")
         folders.make_folder(self.spark, self.inbox)
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        reader = self.spark.readStream.options(**_EVERY_FILE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         if csv:
