@@ -9,6 +9,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, files_in, product, products, sale, sales
@@ -61,6 +62,13 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     assert_rows(table.read(), [sale("T1")])
 
 
+def test_an_absent_column_is_refused_rather_than_stored_as_nulls(spark, warehouse):
+    table, partial_sales = warehouse.model(SALES), sales(spark, sale("T1")).drop("quantity")
+    for write in (table.replace, table.draft):
+        with pytest.raises(AnalysisException, match="quantity"):
+            write(partial_sales)
+
+
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     table = warehouse.model(SALES)
     table.replace(sales(spark, sale("T1"), sale("T2"), sale("T3", txn_date=AUGUST)))

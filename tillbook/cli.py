@@ -126,7 +126,8 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    stream = STREAMS[options.stream](_warehouse(spark, options), options.inbox)
+    kind = STREAMS[options.stream]
+    stream = kind(_warehouse(spark, options, kind.reads), options.inbox)
     stream.start(
         options.catch_up_only, options.max_files, csv=options.csv, every=options.every
     ).awaitTermination()

@@ -120,7 +120,8 @@ class PublishedTable:
     def draft(self, rows: DataFrame, batch: Batch | None = None) -> Draft:
         """Store rows in one pass, any that have a ``reason`` apart from the rest."""
         with_reason = StructType([*self.schema, StructField(REASON, StringType())])
-        written = self._write(rows.to(with_reason), batch)
+        reason = [REASON] if REASON in rows.columns else []
+        written = self._write(rows.select(*self.schema.names, *reason).to(with_reason), batch)
         passed = [folder for folder in written if _part_of(folder) != _REJECTED]
         failed = set(written) - set(passed)
         return Draft(passed, self._read(passed), self._read(failed, with_reason))
@@ -190,7 +191,9 @@ class PublishedTable:
         return one_row(self.spark, **nulls).limit(0)
 
     def _stored(self, rows: DataFrame | Draft, batch: Batch | None) -> list[str]:
-        return rows.folders if isinstance(rows, Draft) else self._write(rows.to(self.schema), batch)
+        if isinstance(rows, Draft):
+            return rows.folders
+        return self._write(rows.select(*self.schema.names).to(self.schema), batch)
 
     def _write(self, rows: DataFrame, batch: Batch | None) -> list[str]:
         part = self._filing.part if self._filing else F.lit(_WHOLE)

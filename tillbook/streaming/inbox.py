@@ -32,12 +32,13 @@ class InboxStream(ABC):
     only once.
 
     The files are Parquet with the columns of ``schema``. A stream of a raw ``export`` also takes
-    the CSV files themselves.
+    the CSV files themselves. ``reads`` names the model tables that must exist beforehand.
     """
 
     name: ClassVar[str]
     schema: ClassVar[str]
     export: ClassVar[Entity | None] = None
+    reads: ClassVar[tuple[str, ...]] = ()
     settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, warehouse: Warehouse, inbox: str | None = None) -> None:

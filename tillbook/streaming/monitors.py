@@ -25,6 +25,7 @@ class DailyStoreRevenue(InboxStream):
 
     name = "daily_store_revenue"
     schema = SALES.schema
+    reads = (STORES.model_table,)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return arriving.groupBy("txn_date", "store_id").agg(

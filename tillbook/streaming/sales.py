@@ -78,6 +78,7 @@ class FactLoad(InboxStream):
 
     name = "fact_load"
     schema = SALES.schema
+    reads = (STORES.model_table, PRODUCTS.model_table)
     quarantine = "rejected_streamed_sales"
 
     def store(self, rows: DataFrame, batch: Batch) -> None:

@@ -73,6 +73,7 @@ class LowStockAlerts(InboxStream):
 
     name = "low_stock_alerts"
     schema = SALES.schema
+    reads = (PRODUCTS.model_table,)
     settings = STATE_ON_DISK
 
     def __init__(
