@@ -24,15 +24,23 @@ def linked_groups(memberships: DataFrame, item: str, key: str) -> DataFrame:
     shared = hubs.where(F.col("low") != F.col("last")).drop("last")
     spokes = lookup(memberships, shared, key).select(F.col(item).alias("high"), "low")
     with Scratch(memberships.sparkSession) as scratch:
-        links = scratch.save(spokes.where(F.col("high") != F.col("low")).distinct())
-        while not _only_stars(links):
-            links = scratch.save(_small_star(_large_star(links)))
-        members = links.select(
+        members = contract_links(spokes, scratch).select(
             F.explode(F.array("high", "low")).alias(item), F.col("low").alias("group_id")
         )
         return materialize(members.distinct())
 
 
+def contract_links(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Turn links from ``high`` down to ``low`` into one link per item, to its group's smallest.
+
+    The smallest item of a group has no row. The result is stored in ``scratch``.
+    """
+    links = scratch.save(links.where(F.col("high") != F.col("low")).distinct())
+    while not _only_stars(links):
+        links = scratch.save(_small_star(_large_star(links)))
+    return links
+
+
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
     """Add ``lowest``: the smallest item below the link's ``end`` that this end is linked to."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))

@@ -36,6 +36,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column], alias: str) -> DataFra
     return placed.withColumn(alias, F.get(F.lit(list(starts)), in_range) + place)
 
 
+def running_total(
+    rows: DataFrame, order: Sequence[str], amount: str, alias: str, scratch: Scratch
+) -> DataFrame:
+    """Add up the whole numbers ``amount`` in a total ``order``, each row's own included.
+
+    The rows are cut into ranges, which are added up side by side and stored in ``scratch``. Only
+    the total of each range is fetched, one number per Spark partition, to shift those sums.
+    """
+    ranged = scratch.save(rows.repartitionByRange(*order).withColumn(alias, F.spark_partition_id()))
+    totals = dict(ranged.groupBy(alias).agg(F.sum(amount)).collect())
+    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    shifts = F.from_json(F.lit(str(list(starts))), "array<bigint>")
+    so_far = Window.partitionBy(alias).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn(alias, F.get(shifts, alias) + F.sum(amount).over(so_far))
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, alias: str
 ) -> DataFrame:
