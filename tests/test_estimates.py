@@ -85,7 +85,7 @@ def test_the_audit_sample_is_even_and_repeatable(spark, data_dir):
     assert_rows(sampling.audit_sample(shuffled), drawn)
 
 
-def test_the_gap_model_beats_store_rates_on_later_sales(spark, sample_dir, tmp_path):
+def test_the_gap_model_beats_store_rates_on_later_sales(spark, sample_dir, tmp_path, caplog):
     fact, october = read_table(spark, sample_dir, "fact_sales"), dt.date(2025, 10, 1)
     result = gap_model.score_capture_gaps(fact, october, str(tmp_path))
     scored, facts = result.sales.toPandas(), pd.DataFrame(stated(sample_dir, "valued_sales"))
@@ -96,9 +96,9 @@ def test_the_gap_model_beats_store_rates_on_later_sales(spark, sample_dir, tmp_p
         "model": area_under_curve(scored.gap_probability, scored.is_incomplete),
         "store_baseline": area_under_curve(baseline, scored.is_incomplete),
     }
-    assert len(scored) == len(facts) - len(earlier)
+    assert len(scored) == len(facts) - len(earlier) and "did not converge" not in caplog.text
     assert areas["model"] >= areas["store_baseline"] + 0.01
-    assert result.auc == pytest.approx(areas, abs=1e-4)
+    assert result.auc == pytest.approx(areas, abs=1e-9)
     assert abs(scored.gap_probability.mean() - scored.is_incomplete.mean()) <= 0.03
 
 
@@ -191,3 +191,22 @@ def test_later_sales_do_not_affect_the_forecast(spark, sample_dir):
         for rows in (fact, fact.where(F.col("txn_date") <= history.last))
     )
     assert_rows(whole, rows_of(cut))
+
+
+def test_a_category_that_sells_rarely_is_still_forecast(spark):
+    history = Period(dt.date(2025, 6, 1), dt.date(2025, 10, 17))
+    saturdays = [dt.date(2025, 6, 7) + dt.timedelta(weeks=week) for week in range(19)]
+    weekly = (sale(str(day), txn_date=day, quantity=100) for day in saturdays)
+    fact = sales(spark, *weekly, sale("once", txn_date=history.first, product_id="P2"))
+    catalogue = products(spark, product("P1"), product("P2", category=None))
+    rows = rows_of(forecast.forecast_category_demand(fact, catalogue, history))
+    expected = {(name, day.weekday()): units for name, day, _, _, units in rows if units > 0}
+    assert set(expected) == {("Drinks", 5), (None, 6)}
+    assert expected["Drinks", 5] == pytest.approx(100)
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, awkward_dir, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(gap_model, "_GIVE_UP_AFTER", 2)
+    fact = read_table(spark, awkward_dir, "fact_sales")
+    gap_model.score_capture_gaps(fact, dt.date(2025, 10, 1), str(tmp_path))
+    assert "did not converge" in caplog.text

@@ -10,8 +10,7 @@ from collections.abc import Callable, Iterable
 import pytest
 
 from tests.support import assert_rows, product, products, rows_of, run_sql
-from tillbook.analysis import queries, reweighting, spellings
-from tillbook.sources.tables import read_table
+from tillbook.analysis import queries, spellings
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -95,9 +94,3 @@ def test_linked_products(spark, data_dir):
 
 def test_reweighted_revenue(spark, data_dir):
     assert_rows(queries.reweighted_store_revenue(spark, data_dir), raked_revenue(data_dir, 10))
-
-
-def test_reweighting_gives_the_same_with_too_many_cells_for_one_task(spark, awkward_dir):
-    fact = read_table(spark, awkward_dir, "fact_sales")
-    estimated = reweighting.reweighted_store_revenue(fact, passes=2, window_cell_limit=0)
-    assert_rows(estimated, raked_revenue(awkward_dir, 2))

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tests.support import STORE, sale, sales, session_with, stores
 from tillbook.catalogue import QUERIES
 from tillbook.operators import joins, keys, screening
+from tillbook.sources.scratch import Scratch
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 READ_ONLY = sorted(
     name for name, query in QUERIES.items() if re.search("quality|reports", query.__module__)
 )
+ANALYSES = sorted(name for name, query in QUERIES.items() if "analysis" in query.__module__)
 
 
 @pytest.fixture
@@ -59,6 +61,22 @@ def test_no_query_forces_a_broadcast_pairs_all_rows_or_calls_python(
     assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas|InArrow", plan)
 
 
+@pytest.mark.parametrize("name", ANALYSES)
+def test_no_step_of_an_analysis_does_so_either_or_scans_the_facts_again_and_again(
+    cluster, sample_dir, plan_of, monkeypatch, name
+):
+    plans, save = [], Scratch.save
+
+    def save_and_explain(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", save_and_explain)
+    plans.append(plan_of(QUERIES[name](cluster, sample_dir)))
+    assert not re.search("Broadcast|Cartesian|Coalesce|EvalPython|InPandas|InArrow", "".join(plans))
+    assert len(re.findall(r"Location: .*fact_sales", "".join(plans))) <= 2
+
+
 def test_a_report_reads_only_its_columns_and_rows(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["revenue_by_store"](spark, sample_dir))
     assert "ReadSchema: struct<store_id:string,quantity:int,unit_price:decimal(10,2),flag_" in plan

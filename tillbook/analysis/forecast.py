@@ -21,7 +21,7 @@ def forecast_category_demand(
 ) -> DataFrame:
     """Forecast the days after ``history`` from it alone, beside the actual demand and a baseline.
 
-    The forecast is a straight trend times a weekday factor, fitted per category. The baseline
+    The forecast is a trend times a weekday factor, fitted per category. The baseline
     repeats the last week of history. Both errors are logged.
     """
     day = F.col("txn_date")
@@ -73,19 +73,18 @@ def _daily_demand(
 def _fit(calendar: DataFrame, is_past: Column) -> DataFrame:
     """Add ``forecast_units`` to every day, learning only from those in the past.
 
-    Days far above the rest, such as those with a bulk order, are cut down first so that one of
-    them can't tilt the trend.
+    All demand is fitted, on the scale of its square root. That evens out the noise of counts, so
+    that a bulk order weighs in without tilting the trend. The trend is a rate of growth, which can
+    fall towards zero but never reaches it.
     """
     category = Window.partitionBy("category")
     weekday = Window.partitionBy("category", F.dayofweek("txn_date"))
     time, seen, trend = F.unix_date("txn_date"), F.col("seen"), F.col("trend")
-    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
-    quartiles = F.percentile(F.when(is_past, F.col("units")), [0.25, 0.75]).over(category)
-    slope, intercept = (fit(seen, time).over(category) for fit in (F.regr_slope, F.regr_intercept))
+    growth = F.try_divide(F.regr_slope(seen, time).over(category), F.avg(seen).over(category))
+    since_middle = time - F.regr_avgx(seen, time).over(category)
     factor = F.try_divide(F.sum(seen).over(weekday), F.sum(F.when(is_past, trend)).over(weekday))
     return (
-        calendar.withColumn("quartiles", quartiles)
-        .withColumn("seen", F.when(is_past, F.least("units", high + 3 * (high - low))))
-        .withColumn("trend", F.greatest(intercept + slope * time, F.lit(0.0)))
-        .withColumn("forecast_units", trend * F.coalesce(factor, F.lit(1.0)))
+        calendar.withColumn("seen", F.when(is_past, F.sqrt("units")))
+        .withColumn("trend", F.exp(F.coalesce(growth, F.lit(0.0)) * since_middle))
+        .withColumn("forecast_units", (trend * F.coalesce(factor, F.avg(seen).over(category))) ** 2)
     )

@@ -2,8 +2,8 @@
 
 The model is a logistic regression on the factors of :mod:`tillbook.analysis.capture_gaps`. Sales
 with equal factors and outcome are counted first and fitted as one weighted row, so the sales are
-read once however many iterations the fit takes. Levels are hashed, which fixes the model's size
-and gives unseen levels no effect.
+read once however many iterations the fit takes. Each level seen in training has a weight of its
+own, and unseen levels have no effect.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,17 +26,24 @@ from tillbook.functions.measures import share, total_count
 from tillbook.operators.counting import value_counts
 from tillbook.operators.frames import with_totals
 from tillbook.operators.joins import lookup
+from tillbook.operators.ordering import running_total
+from tillbook.session import run_together
 from tillbook.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-_HASHED_FEATURES = 1 << 16
 # The ridge penalty in units of sales: it keeps thinly seen stores near the chain's rate.
 _PENALTY = 2.0
-# With indicator features the loss is flat to four digits after about ten iterations.
-_ITERATIONS = 15
-# Scores are compared at this many decimals, which bounds the rows of the ROC curve.
-_SCORE_DECIMALS = 6
+# The fit ends when the loss stops falling. The number of iterations only guards against a fit that
+# never does, and reaching it is reported.
+_TOLERANCE, _GIVE_UP_AFTER = 1e-6, 1000
+
+
+class GapModel(NamedTuple):
+    """The index of the factors' levels, and the regression on them."""
+
+    levels: CountVectorizerModel
+    regression: LogisticRegressionModel
 
 
 @dataclass(frozen=True)
@@ -55,9 +65,10 @@ def score_capture_gaps(fact: DataFrame, score_from: dt.date, model_dir: str) ->
     with Scratch(fact.sparkSession) as scratch:
         cells = scratch.save(value_counts(sales, [*FACTORS, "is_incomplete", "held_out"]))
         training = cells.where(~F.col("held_out"))
-        _fit(training).write().overwrite().save(path)
-        model = LogisticRegressionModel.load(path)
-        auc = _held_out_auc(predict_gaps(model, cells.where("held_out")), training)
+        parts = _fit(training)._asdict().items()
+        storing = (partial(_as_stored, part, f"{path}/{name}") for name, part in parts)
+        model = GapModel(*run_together(fact.sparkSession, *storing))
+        auc = _held_out_auc(predict_gaps(model, cells.where("held_out")), training, scratch)
     log.info("capture-gap model, held-out area under the ROC curve: %s", auc)
     scored = predict_gaps(model, sales.where(held_out))
     return GapScores(
@@ -65,10 +76,11 @@ def score_capture_gaps(fact: DataFrame, score_from: dt.date, model_dir: str) ->
     )
 
 
-def predict_gaps(model: LogisticRegressionModel, sales: DataFrame) -> DataFrame:
+def predict_gaps(model: GapModel, sales: DataFrame) -> DataFrame:
     """Add ``gap_probability`` to rows that have the factor columns."""
     probability = vector_to_array(F.col("probability"))[1].alias("gap_probability")
-    return model.transform(_hashed(_with_levels(sales))).select(*sales.columns, probability)
+    features = model.levels.transform(_with_levels(sales))
+    return model.regression.transform(features).select(*sales.columns, probability)
 
 
 def _with_levels(sales: DataFrame) -> DataFrame:
@@ -78,16 +90,16 @@ def _with_levels(sales: DataFrame) -> DataFrame:
     )
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    hasher = HashingTF(inputCol="levels", outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows)
+def _as_stored(model: Model, path: str) -> Model:
+    model.write().overwrite().save(path)
+    return type(model).load(path)
 
 
-def _fit(cells: DataFrame) -> LogisticRegressionModel:
+def _fit(cells: DataFrame) -> GapModel:
     sales = cells.agg(total_count("row_count")).first()[0]
     # Half a sale of each outcome keeps the fit finite when training lacks one outcome or both.
     prior = cells.sparkSession.range(0, 2, numPartitions=1).select(
-        F.array().cast("array<string>").alias("levels"),
+        F.array(F.lit("prior")).alias("levels"),
         (F.col("id") == 1).alias("is_incomplete"),
         F.lit(0.5).alias("row_count"),
     )
@@ -97,12 +109,20 @@ def _fit(cells: DataFrame) -> LogisticRegressionModel:
         weightCol="row_count",
         regParam=_PENALTY / (sales + 1),
         standardization=False,
-        maxIter=_ITERATIONS,
+        tol=_TOLERANCE,
+        maxIter=_GIVE_UP_AFTER,
     )
-    return regression.fit(_hashed(rows).withColumn("label", F.col("is_incomplete").cast("double")))
+    levels = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1).fit(rows)
+    label = F.col("is_incomplete").cast("double")
+    fitted = regression.fit(levels.transform(rows).withColumn("label", label))
+    if (iterations := fitted.summary.totalIterations) >= _GIVE_UP_AFTER:
+        log.warning("the capture-gap model did not converge in %d iterations", iterations)
+    return GapModel(levels, fitted)
 
 
-def _held_out_auc(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
+def _held_out_auc(
+    scored: DataFrame, training: DataFrame, scratch: Scratch
+) -> dict[str, float | None]:
     """The chance that an incomplete sale outscores a complete one, ties counting half."""
     gaps = total_count(F.when(F.col("is_incomplete"), F.col("row_count")))
     sales = total_count("row_count")
@@ -116,10 +136,11 @@ def _held_out_auc(scored: DataFrame, training: DataFrame) -> dict[str, float | N
     )
     curve = (
         scores.unpivot(["is_incomplete", "row_count"], None, "scorer", "score")
-        .groupBy("scorer", F.round("score", _SCORE_DECIMALS).alias("score"))
+        .groupBy("scorer", "score")
         .agg(gaps.cast("double").alias("gaps"), (sales - gaps).alias("complete"))
     )
-    so_far = F.sum("complete").over(Window.partitionBy("scorer").orderBy("score"))
-    ranked = curve.withColumn("outscored", so_far - F.col("complete") / 2)
-    area = share(F.sum(F.col("gaps") * F.col("outscored")), F.sum("gaps") * F.sum("complete"))
+    ranked = running_total(curve, ["scorer", "score"], "complete", "so_far", scratch)
+    of_other_scorers = F.min(F.col("so_far") - F.col("complete"))
+    outscored = F.sum(F.col("gaps") * (F.col("so_far") - F.col("complete") / 2))
+    area = share(outscored - of_other_scorers * F.sum("gaps"), F.sum("gaps") * F.sum("complete"))
     return dict(ranked.groupBy("scorer").agg(area).collect())

@@ -15,6 +15,7 @@ from tillbook.functions.measures import (
     usable_revenue,
 )
 from tillbook.operators.joins import lookup
+from tillbook.sources.scratch import Scratch, materialize
 
 # A return can only undo a sale of the same product, in the same store, at the same price.
 _OFFER = ["store_id", "product_id", "unit_price"]
@@ -47,18 +48,25 @@ def match_returns_to_sales(fact: DataFrame, max_days: int = 30) -> DataFrame:
     A claim is placed on each day that has lots in its reach, where a running total from the
     largest lot down has just passed all lots that are large enough.
     """
-    returns = fact.where(is_flagged() & (F.col("quantity") < 0)).select(
+    negative = fact.where(is_flagged() & (F.col("quantity") < 0)).select(
         "transaction_id",
         *_OFFER,
         F.col("txn_date").alias("return_date"),
         (-F.col("quantity").cast("bigint")).alias("units"),
     )
+    with Scratch(fact.sparkSession) as scratch:
+        returns = scratch.save(negative)
+        offers = returns.select(*_OFFER).distinct()
+        lots = scratch.save(
+            lookup(fact.where(takes_stock()), offers, _OFFER, "left_semi")
+            .groupBy(*_OFFER, "txn_date", F.col("quantity").cast("bigint").alias("units"))
+            .agg(F.count("*").alias("sales"), F.max("transaction_id").alias("sale_id"))
+        )
+        return materialize(_match(returns, lots, max_days))
+
+
+def _match(returns: DataFrame, lots: DataFrame, max_days: int) -> DataFrame:
     claims = returns.select(*_CLAIM).distinct()
-    lots = (
-        lookup(fact.where(takes_stock()), returns.select(*_OFFER).distinct(), _OFFER, "left_semi")
-        .groupBy(*_OFFER, "txn_date", F.col("quantity").cast("bigint").alias("units"))
-        .agg(F.count("*").alias("sales"), F.max("transaction_id").alias("sale_id"))
-    )
     large_enough = Window.partitionBy(*_OFFER, "txn_date").orderBy(F.desc("units"))
     daily = (
         lots.unionByName(_claims_by_sale_day(claims, lots, max_days), allowMissingColumns=True)

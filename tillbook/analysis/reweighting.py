@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import is_unflagged, is_usable, total_money, usable_revenue
@@ -12,13 +10,9 @@ from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import Scratch, materialize
 
 MARGINS = ("payment_method", "channel", "store_id")
-# Up to this many cells, a margin's cells are few enough to share a window.
-WINDOW_CELL_LIMIT = 200_000
 
 
-def reweighted_store_revenue(
-    fact: DataFrame, passes: int = 10, window_cell_limit: int = WINDOW_CELL_LIMIT
-) -> DataFrame:
+def reweighted_store_revenue(fact: DataFrame, passes: int = 10) -> DataFrame:
     """Each store's reported revenue beside an estimate that includes its incomplete sales.
 
     The usable sales are raked: in each pass their weights are scaled to add up to all unflagged
@@ -37,10 +31,9 @@ def reweighted_store_revenue(
     )
     with Scratch(fact.sparkSession) as scratch:
         cells = scratch.save(counted)
-        if cells.count() <= window_cell_limit:
-            cells = _rake_with_windows(cells, MARGINS * passes)
-        else:
-            cells = _rake_with_joins(cells, MARGINS * passes, scratch)
+        for margin in MARGINS * passes:
+            # Each step is stored, since its plan reads the step before it twice.
+            cells = scratch.save(_raked(cells, margin))
         stores = cells.groupBy("store_id").agg(
             F.sum("population").alias("population_sales"),
             F.sum("usable").alias("usable_sales"),
@@ -50,26 +43,9 @@ def reweighted_store_revenue(
         return materialize(stores)
 
 
-def _weighted_sales() -> Column:
-    return F.sum(F.col("weight") * F.col("usable"))
-
-
-def _rake_with_windows(cells: DataFrame, margins: Sequence[str]) -> DataFrame:
-    """Rake a counted, small table of cells in a single stage."""
-    cells = cells.coalesce(1)
-    for margin in margins:
-        level = Window.partitionBy(margin)
-        factor = F.sum("population").over(level) / _weighted_sales().over(level)
-        cells = cells.withColumn("weight", F.col("weight") * factor)
-    return cells
-
-
-def _rake_with_joins(cells: DataFrame, margins: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Rake any number of cells, storing each step so that the plan doesn't double with it."""
-    factor = F.sum("population") / _weighted_sales()
-    for margin in margins:
-        factors = cells.groupBy(margin).agg(factor.alias("factor"))
-        scaled = lookup(cells, factors, margin, match_nulls=True)
-        scaled = scaled.withColumn("weight", F.col("weight") * F.col("factor"))
-        cells = scratch.save(scaled.drop("factor"))
-    return cells
+def _raked(cells: DataFrame, margin: str) -> DataFrame:
+    """Scale the weights so that they add up to the population of each value of ``margin``."""
+    factor = F.sum("population") / F.sum(F.col("weight") * F.col("usable"))
+    factors = cells.groupBy(margin).agg(factor.alias("factor"))
+    scaled = lookup(cells, factors, margin, match_nulls=True)
+    return scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")

@@ -34,6 +34,8 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not match_nulls:
         table = table.where(~any_null(keys))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(~any_null(keys))
     theirs = {key: f"_lookup_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.counting import value_counts
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Scratch, materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -46,8 +46,8 @@ def running_total(
     """
     ranged = scratch.save(rows.repartitionByRange(*order).withColumn(alias, F.spark_partition_id()))
     totals = dict(ranged.groupBy(alias).agg(F.sum(amount)).collect())
-    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
-    shifts = F.from_json(F.lit(str(list(starts))), "array<bigint>")
+    earlier = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    shifts = F.from_json(F.lit(str(list(accumulate(earlier, initial=0)))), "array<bigint>")
     so_far = Window.partitionBy(alias).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(alias, F.get(shifts, alias) + F.sum(amount).over(so_far))
 
@@ -71,12 +71,13 @@ def lower_median_price(rows: DataFrame, key: str, price: str, alias: str) -> Dat
     steps work on counts, so a window sees a bounded number of rows however many sales a key has.
     """
     banded = rows.withColumn("band", F.floor(F.col(price).cast("double") / _PRICE_BAND))
-    bands = value_counts(banded, [key, "band"], "sales")
-    prices = value_counts(banded, [key, "band", price], "sales")
     half = F.shiftright(F.sum("sales").over(Window.partitionBy(key)) + 1, 1)
-    middle_band = _step_holding_target(bands.withColumn("target", half), [key], "band")
-    within = prices.join(middle_band, [key, "band"])
-    return _step_holding_target(within, [key, "band"], price).select(key, F.col(price).alias(alias))
+    with Scratch(rows.sparkSession) as scratch:
+        prices = scratch.save(value_counts(banded, [key, "band", price], "sales"))
+        bands = prices.groupBy(key, "band").agg(F.sum("sales").alias("sales"))
+        middle_band = _step_holding_target(bands.withColumn("target", half), [key], "band")
+        middle = _step_holding_target(prices.join(middle_band, [key, "band"]), [key, "band"], price)
+        return materialize(middle.select(key, F.col(price).alias(alias)))
 
 
 def _step_holding_target(steps: DataFrame, keys: Sequence[str], step: str) -> DataFrame:

@@ -69,7 +69,7 @@ def highest_revenue_first(report: DataFrame, *tiebreak: str) -> DataFrame:
 
 def revenue_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Transactions, revenue and average sale by store name and city, highest revenue first."""
-    stores = join_dimension(revenue_by(fact, "store_id"), dim_store, "store_id")
+    stores = revenue_by(fact, "store_id").join(dim_store, "store_id")
     report = stores.groupBy("store_name", "city").agg(*group_totals())
     report = report.withColumn("avg_transaction_value", average_sale())
     return highest_revenue_first(report, "store_name", "city")
@@ -77,7 +77,7 @@ def revenue_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
 
 def revenue_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Transactions and revenue by product category, highest revenue first."""
-    products = join_dimension(revenue_by(fact, "product_id"), dim_product, "product_id")
+    products = revenue_by(fact, "product_id").join(dim_product, "product_id")
     return highest_revenue_first(products.groupBy("category").agg(*group_totals()), "category")
 
 
@@ -98,7 +98,7 @@ def revenue_by_location(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
         .when(F.grouping("store_id") == 1, "city")
         .otherwise("store")
     )
-    stores = join_dimension(revenue_by(fact, "store_id"), dim_store, "store_id")
+    stores = revenue_by(fact, "store_id").join(dim_store, "store_id")
     totals = stores.rollup(*place).agg(
         level.alias("location_level"), F.count("*").alias("selling_stores"), *group_totals()
     )
