@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+import gzip
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import LINE_BREAKS, ODD_NAMES
-from tests.support import SALES_HEADER, assert_rows, frame, sale, sales, session_with, stores
-from tillbook.schema import PRODUCTS, SALES, STORES, Layer
+from tests.support import (
+    SALES_HEADER,
+    assert_rows,
+    frame,
+    sale,
+    sales,
+    session_with,
+    stores,
+    write_tables,
+)
+from tillbook.catalogue import QUERIES
+from tillbook.schema import PRODUCTS, SALES, STORES, Layer, WrongColumns
 from tillbook.sources import csv_files
-from tillbook.sources.exports import WrongColumns, exports_as_csv, read_export
+from tillbook.sources.exports import exports_as_csv, read_export
 from tillbook.sources.lines import read_lines
 
 STORE_HEADER = "store_id,store_name,city,region"
@@ -25,25 +39,55 @@ def test_a_raw_file_keeps_its_text(spark, tmp_path):
     )
 
 
+def test_a_wrong_header_is_refused_where_there_is_no_quarantine(spark, tmp_path):
+    (tmp_path / "stores.csv").write_text("store_id,name,city,region\nS1,a,b,c")
+    with pytest.raises(WrongColumns, match="store_id,name"):
+        read_export(spark, str(tmp_path), STORES)
+
+
+def test_no_value_is_shifted_whichever_columns_are_read(spark, tmp_path, caplog):
+    lines = [STORE_HEADER, "S1,Hill, Top,Hill,North", "S2,Kiosk", 'S3,"Open,b,c', "S4,a,b,c"]
+    (tmp_path / "stores.csv").write_text("\n".join(lines))
+    rows = read_export(spark, str(tmp_path), STORES)
+    assert_rows(rows, [("S2", "Kiosk", None, None), ("S4", "a", "b", "c")])
+    assert_rows(rows.select("city"), [(None,), ("b",)])
+    assert "2 malformed records" in caplog.text
+
+
+def test_files_may_differ_in_column_order_case_and_compression(spark, tmp_path, caplog):
+    (tmp_path / "stores.csv").write_text("city,store_id,region,store_name\nHill,S1,North,Shop")
+    (tmp_path / "Stores [new] 1%.CSV").write_text(f"{STORE_HEADER}\nS2,a,b,c\n{STORE_HEADER}")
+    (tmp_path / "stores_old.csv.gz").write_bytes(gzip.compress(f"{STORE_HEADER}\nS3".encode()))
+    (tmp_path / "stores.xlsx").write_text("not read")
+    assert_rows(
+        read_export(spark, str(tmp_path), STORES).select("store_id", "city"),
+        [("S1", "Hill"), ("S2", "b"), ("store_id", "city"), ("S3", None)],
+    )
+    assert re.findall(r"no export claims .*/(.*)", caplog.text) == ["stores.xlsx"]
+
+
+def test_a_large_file_is_read_in_blocks(spark, tmp_path):
+    lines = ["region,city,store_name,store_id", *(f"a,b,c,{number}" for number in range(3000))]
+    (tmp_path / "stores.csv").write_text("\n".join(lines))
+    small_blocks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "5000"})
+    rows = csv_files.read_raw_csv(small_blocks, str(tmp_path), STORES, multiline=True)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    assert_rows(rows.select("store_id"), [(str(number),) for number in range(3000)])
+
+
 @pytest.mark.parametrize(
-    "text, complaint",
+    "query, table",
     [
-        ("store_id,name,city,region\nS1,a,b,c", "header does not conform"),
-        (f"{STORE_HEADER}\nS1,a,b,c,d", "MALFORMED"),
+        ("clean_all_exports", "raw_sales"),
+        ("exports_to_store_revenue", "raw_sales"),
+        ("revenue_by_store", "fact_sales"),
     ],
 )
-def test_a_file_that_would_shift_values_is_refused(spark, tmp_path, text, complaint):
-    (tmp_path / "stores.csv").write_text(text)
-    with pytest.raises(Exception, match=complaint):
-        read_export(spark, str(tmp_path), STORES).collect()
-
-
-def test_columns_may_come_in_any_one_order(spark, tmp_path):
-    (tmp_path / "stores.csv").write_text("city,store_id,region,store_name\nHill,S1,North,Shop")
-    assert_rows(read_export(spark, str(tmp_path), STORES), [("S1", "Shop", "Hill", "North")])
-    (tmp_path / "stores_new.csv").write_text(f"{STORE_HEADER}\nS2,Kiosk,Bay,North")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_export(spark, str(tmp_path), STORES).collect()
+def test_a_renamed_column_stops_a_query(spark, tmp_path, query, table):
+    path = f"{write_tables(tmp_path)}/{table}.parquet"
+    pq.write_table(pq.read_table(path).rename_columns({"unit_price": "price"}), path)
+    with pytest.raises(WrongColumns, match="lacks unit_price"):
+        QUERIES[query](spark, str(tmp_path))
 
 
 def test_a_table_with_other_columns_or_no_export_is_refused(spark, tmp_path):
@@ -59,7 +103,8 @@ def test_any_text_survives_the_clean_files(spark, tmp_path):
     rows = [(text,) * 4 for text in texts] + [tuple(STORES.columns)]
     csv_files.write_clean_csv(stores(spark, *rows), str(tmp_path), STORES)
     assert_rows(csv_files.read_clean_csv(spark, str(tmp_path), STORES), rows)
-    staged = csv_files.load_staging(spark, csv_files.clean_path(str(tmp_path), STORES), STORES)
+    files = csv_files.clean_files(spark, csv_files.clean_path(str(tmp_path), STORES), STORES)
+    staged = csv_files.load_staging(files, STORES)
     assert_rows(staged.where("reason IS NULL").select(*STORES.columns), rows)
 
 
@@ -84,7 +129,8 @@ def test_clean_sales_are_written_plainly_and_replace_earlier_ones(spark, tmp_pat
 def test_loading_names_each_record_that_fails(spark, tmp_path):
     lines = ["any,header", "P1,Tea,,,4.0,1,", "P2,Tea,,lots,4,1,", "P3,Tea,,1,1,1,,extra"]
     (tmp_path / "inventory.csv").write_text("\n".join(lines))
-    records = csv_files.load_staging(spark, str(tmp_path), PRODUCTS)
+    files = csv_files.clean_files(spark, str(tmp_path), PRODUCTS)
+    records = csv_files.load_staging(files, PRODUCTS)
     loaded = records.where("reason IS NULL").select("product_id", "stock_on_hand", "reorder_level")
     assert_rows(loaded, [("P1", None, 4)])
     assert_rows(

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import files_in, product, products, rows_of, write_exports
+from tests.support import files_in, product, products, rows_of, sales, write_exports
 from tillbook.plans import full_run
 from tillbook.plans.full_run import STAGES, FullRun
 from tillbook.schema import PRODUCTS, SALES
 from tillbook.sources import catalog
+from tillbook.sources.scratch import shared_folder
 from tillbook.sources.warehouse import Warehouse
 
 REPORT = [("Web Shop", None, 1, 22.5, 22.5), ("Hill Shop", "Hill", 1, 10, 10)]
@@ -65,3 +67,13 @@ def test_a_changed_input_redoes_its_stage_and_the_later_ones(spark, restart):
     assert restart().finished_stages() == {}
     assert restart().run() == list(STAGES)
     assert rows_of(run.store_revenue()) == [("Hill Shop", "Hill", 1, 3, 3)]
+
+
+def test_a_restart_over_damaged_staging_loads_it_again(spark, restart):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    run, before = restart(), set(shared.iterdir())
+    run.run(stop_after="facts")
+    assert set(shared.iterdir()) == before, "a run leaves no scratch folder"
+    catalog.reload_table(sales(spark), run.warehouse.staging_table(SALES))
+    assert restart().run(stop_after="facts") == ["staging", "dimensions", "facts"]
+    assert run.warehouse.model(SALES).read().count() == 4

@@ -12,10 +12,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, files_in, product, products, sale, sales
+from tests.support import assert_rows, files_in, product, products, sale, sales, session_with
 from tillbook.schema import FLAG, PRODUCTS, SALES
-from tillbook.sources import catalog
-from tillbook.sources.published import Batch, PublishedTable, by_hash
+from tillbook.sources import catalog, folders, published
+from tillbook.sources.keyed import KeyedTable, id_block
+from tillbook.sources.published import Batch
 from tillbook.sources.scratch import Scratch, shared_folder
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse, load_entry
@@ -81,22 +82,59 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     assert earlier.count() == 3
 
 
-def test_the_number_of_buckets_may_change(spark, tmp_path):
-    for buckets in (2, 5):
-        filing = by_hash(PRODUCTS.key, buckets)
-        table = PublishedTable(spark, f"{tmp_path}/odd name=1", PRODUCTS.schema, filing)
-        rows = [product(f"P{number}", stock_on_hand=buckets) for number in range(20)]
-        table.upsert(products(spark, *rows), [PRODUCTS.key])
-    assert_rows(table.read(), rows)
+def test_a_correction_leaves_the_files_of_other_days_untouched(spark, tmp_path):
+    small_files = session_with(spark, {"spark.sql.files.maxRecordsPerFile": "2"})
+    table = Warehouse(small_files, f"{tmp_path}/odd name=1").model(SALES)
+    rows = [sale(f"T{number}", txn_date=dt.date(2025, 7, 1 + number % 3)) for number in range(6)]
+    table.replace(sales(small_files, *rows))
+    before = set(table.read().inputFiles())
+    table.upsert(sales(small_files, sale("T0", quantity=9)), [SALES.key])
+    assert len(before) == 3 and len(before - set(table.read().inputFiles())) == 1
+    assert len(table.unused_folders()) == 1
+    assert_rows(table.read(), [sale("T0", quantity=9), *rows[1:]])
+
+
+def test_a_keyed_table_adds_changed_rows_and_merges_small_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "COMPACTION_STEP", 2)
+    table, files = KeyedTable(spark, str(tmp_path), PRODUCTS.schema), []
+    catalogue = [product(f"P{number}") for number in range(20)]
+    for number, rows in enumerate([catalogue, *([product("P0", supplier=s)] for s in "dcba")]):
+        changed = products(spark, *rows).select("*", id_block(PRODUCTS.key))
+        batch = Batch("a", number)
+        table.put(table.draft(changed, batch), batch)
+        files.append(set(table.log.read().inputFiles()))
+    assert [len(live) for live in files] == [1, 2, 2, 3, 2] and files[0] < files[-1]
+    assert_rows(table.read(), [product("P0", supplier="a"), *catalogue[1:]])
+
+
+def test_a_failed_reload_leaves_the_old_staging_rows(spark, warehouse):
+    table, rows = warehouse.staging_table(SALES), sales(spark, sale("T1"))
+    catalog.reload_table(rows, table)
+    failing = spark.table(table).withColumn("channel", F.raise_error("disk on fire"))
+    with pytest.raises(Exception, match="disk on fire"):
+        catalog.reload_table(failing, table)
+    assert_rows(warehouse.staged(SALES), [sale("T1")])
+
+
+def test_a_reload_that_stops_between_its_renames_is_finished_later(spark, warehouse, monkeypatch):
+    table, move = warehouse.staging_table(SALES), folders.move
+
+    def stop_before_the_last(session, source, target):
+        if source.endswith(".ready"):
+            raise ConnectionError
+        move(session, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(folders, "move", stop_before_the_last)
+        catalog.reload_table(sales(spark, sale("T1")), table)
+    assert_rows(Warehouse(spark, warehouse.root, "restarted").staged(SALES), [sale("T1")])
 
 
 def test_a_batch_is_taken_once_per_stream(spark, warehouse):
     table = warehouse.model(SALES)
     for key, batch in [("T1", Batch("a", 0)), ("T2", Batch("a", 0)), ("T3", Batch("b", 0))]:
         table.append(sales(spark, sale(key)), batch)
-    own, others = table.read_by_writer("a")
-    assert_rows(own, [sale("T1")])
-    assert_rows(others, [sale("T3")])
+    assert_rows(table.read(), [sale("T1"), sale("T3")])
 
 
 def test_a_second_writer_fails_instead_of_losing_a_change(spark, warehouse):

@@ -6,6 +6,8 @@ instead, so that it can be quarantined with its text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,33 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is sound up to a last field whose quote is still open."""
+    open_field = r'"[^"]*+(?:""[^"]*+)*+'
+    return line.contains('"') & line.rlike(rf"\A(?:(?:{_FIELD}),)*+{open_field}\z")
+
+
+def split_records(file_text: Column, fields: int) -> Column:
+    """The records after a file's first line, where quoted fields may hold line breaks.
+
+    Lines are joined only into a well-quoted record of exactly ``fields`` fields. Any other line
+    is a record by itself, so a stray quote never swallows the lines behind it.
+    """
+    field = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
+    record = rf"{field}(?:,{field}){{{fields - 1}}}(?![^\r\n])"
+    return F.regexp_extract_all(file_text, F.lit(rf"[\r\n]({record}|[^\r\n]++)"), 1)
+
+
+def header_positions(header: Column, expected: Sequence[str]) -> Column:
+    """Where a header line has each ``expected`` name; null unless it has exactly those names."""
+
+    def positions(names: Column) -> Column:
+        found = F.array(*((F.array_position(names, name) - 1).cast("int") for name in expected))
+        return F.when(F.sort_array(names) == F.lit(sorted(expected)), found)
+
+    return F.transform(F.array(split_fields(header)), positions)[0]
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,10 +1,11 @@
-"""Type the records of clean files for staging, naming the ones that can't load."""
+"""Turn the records of CSV files into columns, naming the ones that can't be read."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.csv_fields import split_fields
 from tillbook.functions.dates import ISO, parse_dates
 from tillbook.functions.missing import blank_to_null
 from tillbook.functions.numbers import coerce_numeric, parse_flag
@@ -12,12 +13,36 @@ from tillbook.operators.frames import evaluate_once
 from tillbook.schema import REASON, Entity, Field
 
 
+def name_fields(records: DataFrame, entity: Entity, pad_short: bool) -> DataFrame:
+    """Split ``line_text`` into the entity's raw columns, which its file has at ``positions``.
+
+    A record is ``malformed`` if a quote is broken or it has the wrong number of fields. With
+    ``pad_short``, one with too few is ``padded`` with nulls instead. ``reason`` is
+    ``invalid_header`` where there are no positions, or ``malformed``; such records get no values.
+    """
+    count, wanted = F.array_size("fields"), len(entity.raw_columns)
+    malformed = F.isnull("fields") | ((count > wanted) if pad_short else (count != wanted))
+    reason = F.when(F.isnull("positions"), "invalid_header").when(malformed, "malformed")
+    split = evaluate_once(records, fields=split_fields(F.col("line_text")))
+    judged = split.withColumns({"malformed": malformed, REASON: reason})
+    values = {
+        name: F.when(F.isnull(REASON), F.get("fields", F.get("positions", index)))
+        for index, name in enumerate(entity.raw_columns)
+    }
+    padded = F.isnull(REASON) & (count < wanted)
+    return judged.withColumns({"padded": padded, **values}).drop("fields", "positions")
+
+
 def type_records(records: DataFrame, entity: Entity) -> DataFrame:
-    """Replace the text array ``fields`` by the entity's typed columns, by position.
+    """Split the ``line_text`` of a clean file into the entity's typed columns, by position.
 
-    An empty field is null and never costs its row. ``reason`` is ``malformed`` where ``fields``
-    is null, and ``bad_value`` where a field is unreadable; ``column_name`` is the leftmost one.
+    An empty field is null and never costs its row. ``reason`` is ``malformed`` for a broken quote
+    or a wrong number of fields, and ``bad_value`` where a field is unreadable; ``column_name`` is
+    the leftmost one.
     """
+    split = evaluate_once(records, fields=split_fields(F.col("line_text")))
+    whole = F.when(F.array_size("fields") == len(entity.fields), F.col("fields"))
+    records = split.withColumn("fields", whole)
     texts = {field: F.get("fields", index) for index, field in enumerate(entity.fields)}
     typed = evaluate_once(
         records, **{field.name: _typed_value(text, field) for field, text in texts.items()}

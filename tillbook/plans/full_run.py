@@ -1,7 +1,8 @@
 """The whole run from the raw exports to the store report, which picks up where it stopped.
 
 Every stage replaces its own output, so a half-finished stage is simply done again. A stage counts
-as finished only once the run's journal says so, and only while its input stays the same.
+as finished only once the run's journal says so, and only while its input stays the same and
+all that it wrote is still there.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ log = logging.getLogger(__name__)
 
 STAGES = ("cleaning", "staging", "dimensions", "facts", "validation", "report")
 _REPORT = "revenue_by_store"
+_BUILDS = {"dimensions": (STORES, PRODUCTS), "facts": (SALES,)}
 
 
 @dataclass(frozen=True)
@@ -51,24 +53,25 @@ class FullRun:
     def run(self, stop_after: str = STAGES[-1], redo_from: str | None = None) -> list[str]:
         """Do what is still to do, up to the stage ``stop_after``; return the stages that ran.
 
-        ``redo_from`` names a stage to do again even if it finished, say because its output is lost.
+        ``redo_from`` names a stage to do again even if it finished.
         """
         ran = []
         for position, name in enumerate(STAGES[: STAGES.index(stop_after) + 1]):
             finished, source = self.finished_stages(), self._describe_input(name)
-            if name != redo_from and name in finished and finished[name]["input"] == source:
+            if name != redo_from and name in finished and self._stands(name, finished[name], source):
                 log.info("%s: already finished", name)
                 continue
             earlier = {stage: finished[stage] for stage in STAGES[:position]}
             if finished != earlier:
                 # Strike this stage and all later ones before their output is touched.
                 self._journal.add(earlier)
-            self._journal.add(earlier | {name: {"input": source, "counts": self._work(name)}})
+            record = {"input": source, "counts": self._work(name)}
+            self._journal.add(earlier | {name: record | {"output": self._describe_output(name)}})
             ran.append(name)
         return ran
 
     def finished_stages(self) -> dict[str, dict[str, Any]]:
-        """The journal's record of each finished stage: its ``input`` and its ``counts``."""
+        """The journal's record of each finished stage: its ``input``, ``output`` and ``counts``."""
         return self._journal.latest()[1]
 
     def store_revenue(self) -> DataFrame:
@@ -90,7 +93,7 @@ class FullRun:
         staged = self.warehouse.staging_path
 
         def files(*paths: str) -> str:
-            return folders.fingerprint(spark, paths)
+            return folders.fingerprint(spark, paths).digest
 
         def versions(*entities: Entity) -> str:
             return str([self.warehouse.model(entity).current().number for entity in entities])
@@ -108,6 +111,32 @@ class FullRun:
             return f"{versions(*ENTITIES)} {self.window}"
         return versions(*ENTITIES)
 
+    def _describe_output(self, stage: str, until: int | None = None) -> list:
+        """The versions that a stage published, or the fingerprint of its files up to ``until``.
+
+        Later jobs may add rows to staging, and publish further versions of the model, without
+        spoiling it. Files that are lost, cut or replaced do.
+        """
+        warehouse = self.warehouse
+        if tables := _BUILDS.get(stage):
+            return [warehouse.model(entity).current().number for entity in tables]
+        paths = {
+            "cleaning": [clean_path(warehouse.clean_dir, entity) for entity in ENTITIES],
+            "staging": [warehouse.staging_path(entity) for entity in ENTITIES],
+            "validation": [f"{warehouse.root}/validation"],
+            "report": [f"{self._reports_dir}/{_REPORT}"],
+        }
+        return list(folders.fingerprint(warehouse.spark, paths[stage], until))
+
+    def _stands(self, stage: str, record: dict[str, Any], source: str) -> bool:
+        """Whether a finished stage has the same input, and its output is whole."""
+        if record["input"] != source or not (output := record.get("output")):
+            return False
+        if stage in _BUILDS:
+            tables = map(self.warehouse.model, _BUILDS[stage])
+            return all(table.holds_version(number) for table, number in zip(tables, output))
+        return self._describe_output(stage, until=output[-1]) == output
+
     def _work(self, stage: str) -> dict[str, Any]:
         """Do one stage and return its counts."""
         warehouse = self.warehouse

@@ -13,7 +13,7 @@ from tillbook.functions.measures import total_count, total_money
 from tillbook.operators.frames import union_all
 from tillbook.plans.validation import validate_model
 from tillbook.reports import revenue, review, stock
-from tillbook.schema import Layer
+from tillbook.schema import MONEY_TOTAL, Layer
 from tillbook.session import run_together
 from tillbook.sources.results import store_table
 
@@ -38,7 +38,8 @@ def publish_client_reports(model: Layer, out_dir: str) -> DataFrame:
     """Validate the model, replace each report's folder in ``out_dir`` and return the manifest.
 
     The manifest's totals come from the reports as stored. Broken keys, or a revenue report that
-    doesn't add up to the usable sales, are logged as warnings; ``validation`` has the details.
+    doesn't add up to the usable sales, are logged as warnings; ``validation`` and
+    ``reconciliation`` have the details.
     """
     spark = model.sales.sparkSession
     _, usable = run_together(
@@ -50,11 +51,21 @@ def publish_client_reports(model: Layer, out_dir: str) -> DataFrame:
     writes = (partial(store_table, rows, out_dir, name) for name, rows in reports.items())
     stored = dict(zip(reports, run_together(spark, *writes)))
     manifest = store_table(_manifest(stored), out_dir, "manifest")
-    for report in manifest.where(F.col("report_name").isin(*_REVENUE_REPORTS)).collect():
-        covered = (report.sales_covered, report.gross_revenue)
-        level = logging.INFO if covered == tuple(usable) else logging.WARNING
-        message = "%s covers %d sales worth %s, of %d usable sales worth %s"
-        log.log(level, message, report.report_name, *covered, *usable)
+    totals = manifest.where(F.col("report_name").isin(*_REVENUE_REPORTS)).select(
+        "report_name",
+        "sales_covered",
+        "gross_revenue",
+        F.lit(usable.transaction_count).cast("bigint").alias("usable_sales"),
+        F.lit(usable.gross_revenue).cast(MONEY_TOTAL).alias("usable_revenue"),
+    )
+    balanced = F.expr("sales_covered = usable_sales AND gross_revenue = usable_revenue")
+    _, short = run_together(
+        spark,
+        lambda: store_table(totals.withColumn("balanced", balanced), out_dir, "reconciliation"),
+        totals.where(~balanced).collect,
+    )
+    for report in short:
+        log.warning("%s covers %d sales worth %s, of %d usable sales worth %s", *report)
     return manifest
 
 

@@ -33,7 +33,7 @@ def settle_negative_quantities(sales: DataFrame, ruling: str) -> DataFrame:
 def apply_negative_quantity_ruling(warehouse: Warehouse, ruling: str) -> int:
     """Settle the flagged sales of the stored fact table and return how many there were.
 
-    Their former values go to the audit table ``negative_quantity_rulings`` first. Only months
+    Their former values go to the audit table ``negative_quantity_rulings`` first. Only files
     with a flagged sale are rewritten, and a second run finds nothing left to do.
     """
     table, settled = warehouse.model(SALES), _is_settled(ruling)

@@ -16,6 +16,10 @@ FLAG = "flag_negative_quantity"
 REASON = "reason"
 
 
+class WrongColumns(ValueError):
+    """An input doesn't have the columns, or the types, that are declared for it."""
+
+
 @dataclass(frozen=True)
 class Field:
     """One column. ``width`` and ``required`` bind the model only; staging takes anything."""
@@ -148,6 +152,8 @@ ENTITIES = (STORES, PRODUCTS, SALES)
 RAW_TABLES = {entity.raw_table: entity for entity in ENTITIES}
 STAGING_TABLES = {entity.staging_table: entity for entity in ENTITIES}
 MODEL_TABLES = {entity.model_table: entity for entity in ENTITIES}
+# A product row that, the client says, a staged id stands for.
+RULING_SCHEMA = f"staged_id string, {PRODUCTS.schema}, price_from {PRICE}"
 
 # The period that the stored model is expected to cover, where a job is given no other.
 EXPORT_WINDOW = Period(dt.date(2025, 6, 1), dt.date(2025, 10, 31))

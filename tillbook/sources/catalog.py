@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from tillbook.operators.frames import named
 from tillbook.operators.joins import lookup
-from tillbook.schema import Entity, Field
+from tillbook.schema import REASON, Entity, Field
 from tillbook.sources import folders
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Scratch, materialize
 
 
 def create_tables(
@@ -28,6 +34,7 @@ def create_tables(
     )
     for name, entity in tables.items():
         columns = ", ".join(_column_definition(field) for field in entity.fields)
+        _finish_reload(spark, f"{location}/{name}")
         folders.make_folder(spark, f"{location}/{name}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
@@ -36,14 +43,51 @@ def create_tables(
         )
 
 
+class Reload(NamedTuple):
+    """New rows for a table that are stored, and the step that puts the accepted ones in place."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    publish: Callable[[], None]
+
+
+@contextmanager
+def drafted_reload(rows: DataFrame, table: str) -> Iterator[Reload]:
+    """Store rows beside a table in one pass, those with a ``reason`` apart, to be checked first.
+
+    Columns go by name, and absent ones take their default. Rejected rows also keep the columns
+    that the table lacks. Publishing leaves the former rows in a folder beside the table.
+    """
+    spark = rows.sparkSession
+    location, schema = _location_of(spark, table), spark.table(table).schema
+    failed = F.isnotnull(REASON) if REASON in rows.columns else F.lit(False)
+    details = {name: F.when(failed, F.col(name)) for name in rows.drop(*schema.names).columns}
+    stored = rows.select(*(_value(rows, column) for column in schema), *named(details))
+    with Scratch(spark, beside=location) as draft:
+        stored.withColumn("failed", failed).write.parquet(draft.folder, partitionBy="failed")
+        sides = [f"{draft.folder}/failed={side}" for side in ("false", "true")]
+        for side in sides:
+            folders.make_folder(spark, side)
+        passed, turned_away = map(spark.read.schema(stored.schema).parquet, sides)
+
+        def publish() -> None:
+            folders.move(spark, sides[0], f"{location}.ready")
+            _finish_reload(spark, location)
+            spark.catalog.refreshTable(table)
+
+        yield Reload(passed.select(*schema.names), turned_away.select(*details), publish)
+
+
 def reload_table(rows: DataFrame, table: str) -> None:
-    """Replace a table's rows and keep its schema. Columns go by name; absent ones default."""
-    _insert(rows, table, "OVERWRITE")
+    """Replace a table's rows once the new ones are complete. A failure leaves the old ones."""
+    with drafted_reload(rows, table) as reload:
+        reload.publish()
 
 
 def append_to_table(rows: DataFrame, table: str) -> None:
     """Add rows to a table as new files. Columns go by name; absent ones take their default."""
-    _insert(rows, table, "INTO")
+    statement = "INSERT INTO TABLE IDENTIFIER(:table) BY NAME SELECT * FROM {rows}"
+    rows.sparkSession.sql(statement, args={"table": table}, rows=rows)
 
 
 def insert_missing_rows(table: str, patch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,6 +108,20 @@ def _column_definition(field: Field) -> str:
     return f"{field.name} {field.dtype}{default}"
 
 
-def _insert(rows: DataFrame, table: str, mode: str) -> None:
-    statement = f"INSERT {mode} TABLE IDENTIFIER(:table) BY NAME SELECT * FROM {{rows}}"
-    rows.sparkSession.sql(statement, args={"table": table}, rows=rows)
+def _value(rows: DataFrame, column: StructField) -> Column:
+    default = F.expr(column.metadata.get("CURRENT_DEFAULT", "NULL"))
+    value = F.col(column.name) if column.name in rows.columns else default
+    return value.cast(column.dataType).alias(column.name)
+
+
+def _location_of(spark: SparkSession, table: str) -> str:
+    facts = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", args={"table": table}).collect()
+    return next(value for name, value, _ in reversed(facts) if name == "Location")
+
+
+def _finish_reload(spark: SparkSession, location: str) -> None:
+    """Put complete new rows in place, also if a stop came between the two renames."""
+    if folders.exists(spark, ready := f"{location}.ready"):
+        if folders.exists(spark, location):
+            folders.move(spark, location, f"{location}.former-{uuid.uuid4().hex}")
+        folders.move(spark, ready, location)

@@ -10,7 +10,7 @@ from tillbook.schema import MODEL_TABLES, STAGING_TABLES
 from tillbook.session import run_together
 from tillbook.sources import catalog
 from tillbook.sources.scratch import fresh_folder
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_tables
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -25,8 +25,7 @@ def copy_into_warehouse(
     """Open a warehouse and store copies of the named staging or model tables in it."""
     warehouse = open_warehouse(spark, root)
     copies = []
-    for name in tables:
-        rows = read_table(spark, data_dir, name)
+    for name, rows in zip(tables, read_tables(spark, data_dir, *tables)):
         if name in MODEL_TABLES:
             copies.append(partial(warehouse.model(MODEL_TABLES[name]).replace, rows))
         else:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from tillbook.functions.csv_fields import header_positions
 from tillbook.functions.dates import format_iso_date
 from tillbook.functions.missing import MISSING_MARKERS
 from tillbook.operators.cleaning import null_missing
-from tillbook.operators.loading import type_records
-from tillbook.schema import Entity, Field
+from tillbook.operators.loading import name_fields, type_records
+from tillbook.schema import ENTITIES, REASON, Entity, Field, WrongColumns
 from tillbook.sources import folders
+from tillbook.sources.records import CsvFiles
+
+log = logging.getLogger(__name__)
 
 # Quotes are doubled rather than escaped, and padding is data.
 _DIALECT = {
@@ -23,18 +28,38 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
-# A written field may hold a line break, so each file is read by one task and must stay small.
-_ROWS_PER_FILE = 1_000_000
-_BROKEN_RECORD = "broken_record"
+# A file in which a field holds a line break is read whole, so written files are kept small.
+_ROWS_PER_FILE = 250_000
+# The suffixes from which Spark knows how to unpack a file.
+COMPRESSIONS = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 
 
 def raw_paths(spark: SparkSession, raw_dir: str, entity: Entity) -> list[str]:
-    """One export's folder, such as ``stores``, or its files, such as ``store_list.csv``."""
-    pattern = f"{raw_dir}/{{{entity.dataset},{entity.dataset.removesuffix('s')}*.csv}}"
-    names = folders.matching_names(spark, pattern)
+    """One export's folder, such as ``stores``, or its files, such as ``Store_list.CSV.gz``."""
+    names = [name for name in folders.matching_names(spark, f"{raw_dir}/*") if _claims(entity, name)]
     if not names:
-        raise FileNotFoundError(f"no {entity.dataset} export matches {pattern}")
-    return [f"{raw_dir}/{name}" for name in names]
+        raise FileNotFoundError(f"{raw_dir} has no {entity.dataset} export")
+    return [f"{raw_dir}/{folders.literal(name)}" for name in names]
+
+
+def unclaimed_files(spark: SparkSession, raw_dir: str) -> list[str]:
+    """What lies in a folder of CSV exports without being read as part of any."""
+    unclaimed = []
+    for path in folders.matching_paths(spark, f"{raw_dir}/*"):
+        if any(_claims(entity, path.rpartition("/")[2]) for entity in ENTITIES):
+            unclaimed += hidden_files(spark, folders.literal(path))
+        else:
+            unclaimed.append(path)
+    return unclaimed
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark passes over under ``folder`` for the first sign of its name, but for markers."""
+    hidden = []
+    while folders.last_matching_name(spark, f"{folder}/*"):
+        hidden += folders.matching_paths(spark, f"{folder}/[_.]*")
+        folder += "/[!_.]*"
+    return [path for path in hidden if not path.endswith("/_SUCCESS")]
 
 
 def clean_path(clean_dir: str, entity: Entity) -> str:
@@ -42,6 +67,24 @@ def clean_path(clean_dir: str, entity: Entity) -> str:
     return f"{clean_dir}/{entity.dataset}_clean"
 
 
+def raw_files(
+    spark: SparkSession, path: str | list[str], entity: Entity, multiline: bool = False
+) -> CsvFiles:
+    """Open an export. ``multiline`` allows line breaks inside quotes."""
+    return CsvFiles(spark, path, entity, len(entity.raw_fields) if multiline else None)
+
+
+def raw_records(files: CsvFiles, entity: Entity) -> DataFrame:
+    """Every record of an export as unchanged text, under the names of its own file's header.
+
+    A short record is ``padded`` with nulls. One that can't be read has a ``reason``, beside its
+    ``file_path`` and ``line_text``: ``invalid_header``, or ``malformed`` for a broken quote or too
+    many fields. That is judged on the whole record, whichever columns are used later.
+    """
+    positions = header_positions(F.col("header"), [field.header for field in entity.raw_fields])
+    return name_fields(files.records(positions=positions), entity, pad_short=True)
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -49,26 +92,26 @@ def read_raw_csv(
     markers: Sequence[str] = MISSING_MARKERS,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read an export as text, with missing values as null. A row of only commas is kept.
+    """The readable :func:`raw_records`, with missing values as null. A row of commas is kept.
 
-    Columns are found by name, and all files must list them in the same order. A wrong header or
-    a wrong number of fields fails the job rather than shifting values into other columns;
-    :mod:`tillbook.sources.lines` reads such files and sets the damage aside. ``multiline`` allows
-    line breaks inside quotes, at the price of one task per file.
+    There is no quarantine here, so a wrong header raises :class:`WrongColumns`, and malformed
+    records are counted in a warning.
     """
-    expected = [field.header for field in entity.raw_fields]
-    found = spark.read.options(**_DIALECT).csv(path).columns
-    in_file_order = found if sorted(found) == sorted(expected) else expected
-    reader = _text_reader(spark, in_file_order, multiline)
-    rows = reader.csv(path, **_STRICT).select(*expected)
-    return null_missing(rows.toDF(*entity.raw_columns), markers)
+    files = raw_files(spark, path, entity, multiline)
+    require_headers(files, entity, in_every_file=True)
+    records = raw_records(files, entity)
+    if malformed := records.where(F.isnotnull(REASON)).count():
+        log.warning("%s: %d malformed records are left out", entity.dataset, malformed)
+    return null_missing(records.where(F.isnull(REASON)).select(*entity.raw_columns), markers)
 
 
-def stream_raw_csv(reader: DataStreamReader, path: str, entity: Entity) -> DataFrame:
-    """Read arriving export files as text; their columns must be in the standard order."""
-    headers = _text_schema([field.header for field in entity.raw_fields])
-    rows = reader.schema(headers).options(**_DIALECT, **_STRICT).csv(path)
-    return rows.toDF(*entity.raw_columns)
+def require_headers(files: CsvFiles, entity: Entity, in_every_file: bool) -> None:
+    """Raise :class:`WrongColumns` unless every file, or at least one, has the entity's columns."""
+    expected = [field.header for field in entity.raw_fields]
+    is_wrong = header_positions(F.col("header"), expected).isNull()
+    wrong = files.files.where(is_wrong).first()
+    if wrong and (in_every_file or not files.files.where(~is_wrong).first()):
+        raise WrongColumns(f"{wrong.file_path} has {wrong.header!r}, not {','.join(expected)!r}")
 
 
 def write_raw_csv(rows: DataFrame, raw_dir: str, entity: Entity) -> None:
@@ -83,27 +126,24 @@ def write_clean_csv(rows: DataFrame, clean_dir: str, entity: Entity) -> None:
 
 def read_clean_csv(spark: SparkSession, clean_dir: str, entity: Entity) -> DataFrame:
     """Read back what :func:`write_clean_csv` wrote, typed as cleaning returns it."""
-    reader = _text_reader(spark, [field.header for field in entity.fields], multiline=True)
+    texts = ", ".join(f"{field.header} string" for field in entity.fields)
+    reader = spark.read.schema(texts).options(**_DIALECT, multiLine=True)
     rows = reader.csv(clean_path(clean_dir, entity), **_STRICT)
     typed = [F.col(field.header).cast(_clean_type(field)) for field in entity.fields]
     return rows.select(*typed).toDF(*entity.columns)
 
 
-def load_staging(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
-    """Read clean CSV files by position into the staging types, losing no record.
+def clean_files(spark: SparkSession, path: str, entity: Entity) -> CsvFiles:
+    """Open clean files, in which a quoted field may hold line breaks."""
+    return CsvFiles(spark, path, entity, len(entity.fields))
+
+
+def load_staging(files: CsvFiles, entity: Entity) -> DataFrame:
+    """Read :func:`clean_files` by position into the staging types, losing no record.
 
     A record that can't load has a ``reason``, and with it its ``file_path`` and ``line_text``.
     """
-    headers = [field.header for field in entity.fields]
-    reader = _text_reader(spark, [*headers, _BROKEN_RECORD], multiline=True)
-    rows = reader.csv(path, columnNameOfCorruptRecord=_BROKEN_RECORD)
-    as_line = F.to_csv(F.struct(*headers), {name: str(value) for name, value in _DIALECT.items()})
-    records = rows.select(
-        F.col("_metadata.file_path"),
-        F.coalesce(_BROKEN_RECORD, as_line).alias("line_text"),
-        F.when(F.isnull(_BROKEN_RECORD), F.array(*headers)).alias("fields"),
-    )
-    return type_records(records, entity)
+    return type_records(files.records(), entity)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -116,12 +156,10 @@ def _clean_type(field: Field) -> str:
     return "int" if field.dtype == "boolean" else field.dtype
 
 
-def _text_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in names)
-
-
-def _text_reader(spark: SparkSession, names: Sequence[str], multiline: bool) -> DataFrameReader:
-    return spark.read.schema(_text_schema(names)).options(**_DIALECT, multiLine=multiline)
+def _claims(entity: Entity, name: str) -> bool:
+    packed = "|".join(map(re.escape, COMPRESSIONS))
+    pattern = rf"(?i:{entity.dataset})|(?i:{entity.dataset.removesuffix('s')}.*\.csv)(?:{packed})?"
+    return bool(re.fullmatch(pattern, name))
 
 
 def _write(rows: DataFrame, fields: Sequence[Field], path: str, mode: str) -> None:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,6 +41,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths of the files and folders that match a glob, in order."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     """The greatest name that matches a glob, without fetching the others."""
     file_system, location = locate(spark, pattern)
@@ -81,8 +89,33 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the names, sizes and times of all files under ``paths``; none is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+def literal(path: str) -> str:
+    """A path as Spark's readers must be given it, since they take every path for a glob."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str], name_filter: str = "*") -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each file that Spark sees there."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_filter)
+    return reader.format("binaryFile").load(list(paths)).drop("content")
+
+
+class Fingerprint(NamedTuple):
+    """A digest of some files, and when the newest of them was written, in microseconds."""
+
+    digest: str
+    newest: int
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str], until: int | None = None) -> Fingerprint:
+    """Digest the names, sizes and times of the files under ``paths``; none is opened.
+
+    Files written after ``until`` are left out, and so are paths that don't exist.
+    """
+    if not (paths := [path for path in paths if matching_names(spark, path)]):
+        return Fingerprint("0", 0)
+    files, written = list_files(spark, paths), F.unix_micros("modificationTime")
+    if until is not None:
+        files = files.where(written <= until)
+    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*files.columns))))
+    return Fingerprint(*files.agg(digest, F.coalesce(F.max(written), F.lit(0))).first())

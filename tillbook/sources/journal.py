@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from tillbook.sources import folders
 
+_LAST_SEEN: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -25,11 +27,10 @@ class Journal:
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The number and content of the newest note, or 0 and nothing before the first."""
-        name = folders.last_matching_name(self.spark, f"{self.path}/*.json")
-        if name is None:
+        number = self._newest_number()
+        if number == 0:
             return 0, {}
-        note = json.loads(folders.read_text(self.spark, f"{self.path}/{name}"))
-        return int(name.removesuffix(".json")), note
+        return number, json.loads(folders.read_text(self.spark, self._note(number)))
 
     def add(self, note: dict[str, Any]) -> None:
         """Make ``note`` the newest."""
@@ -39,4 +40,18 @@ class Journal:
         """Add a note. Raises ``FileExistsError`` if another writer took the number first."""
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         folders.write_text(self.spark, draft, json.dumps(note, indent=1, default=str))
-        folders.move(self.spark, draft, f"{self.path}/{number:010d}.json")
+        folders.move(self.spark, draft, self._note(number))
+
+    def _note(self, number: int) -> str:
+        return f"{self.path}/{number:010d}.json"
+
+    def _newest_number(self) -> int:
+        """List the notes once, and from then on only look for those that follow."""
+        number = _LAST_SEEN.get(self.path, 0)
+        if not (number and folders.exists(self.spark, self._note(number))):
+            name = folders.last_matching_name(self.spark, f"{self.path}/*.json")
+            number = int(name.removesuffix(".json")) if name else 0
+        while folders.exists(self.spark, self._note(number + 1)):
+            number += 1
+        _LAST_SEEN[self.path] = number
+        return number

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_fields import split_fields
+from tillbook.functions.csv_fields import header_positions
 from tillbook.operators.cleaning import null_missing
 from tillbook.operators.frames import evaluate_once, union_all
 from tillbook.operators.joins import lookup
-from tillbook.operators.loading import type_records
+from tillbook.operators.loading import name_fields, type_records
 from tillbook.operators.ordering import number_rows
 from tillbook.operators.screening import accepted, rejected
 from tillbook.schema import ENTITIES, REASON, SALES, Entity
@@ -20,7 +20,7 @@ from tillbook.sources.csv_files import clean_path
 from tillbook.sources.scratch import Scratch, materialize
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], name_filter: str = "*") -> DataFrame:
     """Read text files as ``file_id, file_path, line_no, received_at, line_text``.
 
     Files are numbered in the order of their paths and dated by their modification time. A large
@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     block = ["file_path", "file_block_start"]
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=name_filter).select(
             *(f"_metadata.{name}" for name in block),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
             F.monotonically_increasing_id().alias("place"),
@@ -62,7 +62,10 @@ def is_record() -> Column:
 
 
 def parse_export_lines(
-    lines: DataFrame, entity: Entity = SALES, scratch: Scratch | None = None
+    lines: DataFrame,
+    entity: Entity = SALES,
+    scratch: Scratch | None = None,
+    pad_short: bool = False,
 ) -> DataFrame:
     """Split raw export lines into text fields, assigned by each file's own header.
 
@@ -71,28 +74,15 @@ def parse_export_lines(
     ``header_status``  ``standard``, ``reordered``, or ``invalid`` unless line 1 names exactly
                        the entity's columns
     ``malformed``      a quote is broken or the number of fields is wrong
+    ``padded``         the line is short, and ``pad_short`` let it pass with nulls
     ``reason``         ``invalid_header`` or ``malformed``; such lines have no field values
 
     The headers are stored first, in ``scratch`` if given. Unless there are very many files, the
     lines then need no shuffle to meet them.
     """
     headers = (scratch.save if scratch else materialize)(_valid_headers(lines, entity))
-    split = evaluate_once(
-        lookup(lines, headers, "file_id", "left"), fields=split_fields(F.col("line_text"))
-    )
-    malformed = ~F.array_size("fields").eqNullSafe(len(entity.raw_columns))
-    judged = split.withColumns(
-        {
-            "header_status": F.coalesce("header_status", F.lit("invalid")),
-            "malformed": malformed,
-            REASON: F.when(F.isnull("positions"), "invalid_header").when(malformed, "malformed"),
-        }
-    )
-    by_name = {
-        name: F.when(F.isnull(REASON), F.get("fields", F.get("positions", index)))
-        for index, name in enumerate(entity.raw_columns)
-    }
-    texts = judged.withColumns(by_name).drop("fields", "positions")
+    placed = lookup(lines, headers, "file_id", "left").fillna({"header_status": "invalid"})
+    texts = name_fields(placed, entity, pad_short)
     return null_missing(texts, columns=entity.raw_columns)
 
 
@@ -105,9 +95,7 @@ def screen_export_lines(lines: DataFrame, entity: Entity = SALES) -> DataFrame:
 def parse_load_records(lines: DataFrame, entity: Entity) -> DataFrame:
     """Type, by position, the records whose ``target_table`` is the entity's staging table."""
     records = lines.where(is_record() & (F.col("target_table") == entity.staging_table))
-    split = evaluate_once(records, fields=split_fields(F.col("line_text")))
-    whole = F.when(F.array_size("fields") == len(entity.fields), F.col("fields"))
-    return type_records(split.withColumn("fields", whole), entity)
+    return type_records(records, entity)
 
 
 def loadable_rows(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -125,26 +113,44 @@ def rejected_load_lines(lines: DataFrame) -> DataFrame:
 
     The reason is ``unknown_target``, ``malformed`` or ``bad_value``, the first that applies.
     """
+    by_entity = [unloadable_lines(lines, entity) for entity in ENTITIES]
+    return union_all([lines_astray(lines), *by_entity])
+
+
+def lines_astray(lines: DataFrame) -> DataFrame:
+    """The records that are meant for no staging table, as :func:`rejected_load_lines` lists them."""
     known = F.col("target_table").isin(*(entity.staging_table for entity in ENTITIES))
     astray = lines.where(is_record() & ~known).withColumns(
         {REASON: F.lit("unknown_target"), "column_name": F.lit(None).cast("string")}
     )
-    by_entity = [unloadable_lines(lines, entity) for entity in ENTITIES]
-    return union_all([_with_origin(astray, lines), *by_entity])
+    return _with_origin(astray, lines)
 
 
 def _with_origin(failed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rejected records as a quarantine holds them: where each came from, why, and its text."""
     origin = [name for name in lines.columns if name != "line_text"]
     return failed.select(*origin, REASON, "column_name", "line_text")
 
 
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write numbered lines, unchanged, into one file per ``file_id=`` subfolder of a new folder.
+
+    An absent line number becomes an empty line, so that every other line keeps its own.
+    """
+    previous = F.lag("line_no", 1, 0).over(Window.partitionBy("file_id").orderBy("line_no"))
+    filled = lines.withColumn("previous", previous).withColumn(
+        "place", F.explode(F.sequence(F.col("previous") + 1, "line_no"))
+    )
+    text = F.when(F.col("place") == F.col("line_no"), F.col("line_text")).otherwise("")
+    ordered = filled.sortWithinPartitions("file_id", "place").select("file_id", text.alias("text"))
+    ordered.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(folder)
+
+
 def _valid_headers(lines: DataFrame, entity: Entity) -> DataFrame:
     """For each file with a valid header, the position of each of the entity's columns."""
     expected = [field.header for field in entity.raw_fields]
-    names = split_fields(F.col("line_text"))
-    headers = evaluate_once(lines.where(F.col("line_no") == 1), names=names)
-    status = F.when(F.col("names") == F.lit(expected), "standard").otherwise("reordered")
-    positions = F.array(*((F.array_position("names", name) - 1).cast("int") for name in expected))
-    return headers.where(F.sort_array("names") == F.lit(sorted(expected))).select(
-        "file_id", status.alias("header_status"), positions.alias("positions")
-    )
+    positions = header_positions(F.col("line_text"), expected)
+    headers = evaluate_once(lines.where(F.col("line_no") == 1), positions=positions)
+    in_order = F.col("positions") == F.sort_array("positions")
+    status = F.when(in_order, "standard").otherwise("reordered").alias("header_status")
+    return headers.where(F.isnotnull("positions")).select("file_id", status, "positions")

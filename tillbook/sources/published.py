@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import dataclasses
+import itertools
+import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -19,12 +22,14 @@ from tillbook.sources.journal import Journal
 
 _PART = "part"
 _WHOLE, _REJECTED = 0, -1
+# So many writes of one size are merged into one.
+COMPACTION_STEP = 16
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class Filing(NamedTuple):
-    """How a table is divided into numbered parts, which are the unit of rewriting.
+    """How a table is divided into numbered parts, and in which ``order`` a file holds its rows.
 
     Rows are brought together by ``cluster`` before a write. Otherwise every task would leave a
     small file in every part.
@@ -32,17 +37,13 @@ class Filing(NamedTuple):
 
     part: Column
     cluster: Column
+    order: tuple[str, ...] = ()
 
 
-def by_month(day: str) -> Filing:
-    """File rows under their month, such as ``202506``."""
-    return Filing(F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_WHOLE)), F.col(day))
-
-
-def by_hash(key: str, buckets: int) -> Filing:
-    """Spread rows evenly over ``buckets`` parts by their key."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-    return Filing(bucket, bucket)
+def by_month(day: str, key: str) -> Filing:
+    """File rows under their month, such as ``202506``, by day and then by ``key``."""
+    month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_WHOLE))
+    return Filing(month, F.col(day), (day, key))
 
 
 class Batch(NamedTuple):
@@ -62,11 +63,15 @@ class Draft(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table at one time, and the last batch taken from each stream."""
+    """The folders and single files that make up a table at one time, oldest first.
+
+    It also has the last batch taken from each stream, and the loads merged since the last rebuild.
+    """
 
     number: int
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    loads: list[str] = field(default_factory=list)
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the table already holds the effect of ``batch``."""
@@ -105,32 +110,34 @@ class PublishedTable:
         """The rows as they are now; later writes don't change the returned frame."""
         return self._read(self.current().folders)
 
-    def read_by_writer(self, stream: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that ``stream`` was the last to write, and all the others."""
-        live = self.current().folders
-        own = {folder for folder in live if folder.startswith(f"data/{stream}-")}
-        return self._read(own), self._read(set(live) - own)
+    def holds_version(self, number: int) -> bool:
+        """Whether the table has reached that version, and none of its live folders is gone."""
+        version = self.current()
+        present = (folders.exists(self.spark, f"{self.path}/{each}") for each in version.folders)
+        return version.number >= number and all(present)
 
     def unused_folders(self) -> list[str]:
-        """The folders that the table no longer needs, to be removed while no job is running."""
+        """The folders and files that the table no longer needs, to be removed while no job runs."""
+        live = set(self.current().folders)
         writes = folders.matching_names(self.spark, f"{self.path}/data/*")
-        stored = {part for write in writes for part in self._parts(f"data/{write}")}
-        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self.current().folders))]
+        stored = [part for write in writes for part in self._parts(f"data/{write}")]
+        stored = self._opened(stored, {posixpath.dirname(entry) for entry in live})
+        return [f"{self.path}/{entry}" for entry in sorted(set(stored) - live)]
 
-    def draft(self, rows: DataFrame, batch: Batch | None = None) -> Draft:
+    def draft(self, rows: DataFrame) -> Draft:
         """Store rows in one pass, any that have a ``reason`` apart from the rest."""
         with_reason = StructType([*self.schema, StructField(REASON, StringType())])
         reason = [REASON] if REASON in rows.columns else []
-        written = self._write(rows.select(*self.schema.names, *reason).to(with_reason), batch)
+        written = self._write(rows.select(*self.schema.names, *reason).to(with_reason))
         passed = [folder for folder in written if _part_of(folder) != _REJECTED]
         failed = set(written) - set(passed)
         return Draft(passed, self._read(passed), self._read(failed, with_reason))
 
     def replace(self, rows: DataFrame | Draft, batch: Batch | None = None) -> None:
-        """Make ``rows``, or a draft's accepted rows, the whole table."""
+        """Make ``rows``, or a draft's accepted rows, the whole table, which has had no load yet."""
         version = self.current()
         if not version.has_taken(batch):
-            self._publish(version, self._stored(rows, batch), batch)
+            self._publish(dataclasses.replace(version, loads=[]), self._stored(rows), batch)
 
     def append(
         self, rows: DataFrame | Draft, batch: Batch | None = None, onto: Version | None = None
@@ -142,7 +149,7 @@ class PublishedTable:
         """
         version = onto or self.current()
         if not version.has_taken(batch):
-            self._publish(version, version.folders + self._stored(rows, batch), batch)
+            self._publish(version, version.folders + self._stored(rows), batch)
 
     def upsert(
         self,
@@ -150,11 +157,13 @@ class PublishedTable:
         keys: Sequence[str],
         batch: Batch | None = None,
         replaced: DataFrame | None = None,
+        load: str | None = None,
     ) -> None:
         """Put ``rows``, one per key, in place of the stored rows with those keys, or add them.
 
         ``rows`` is read more than once, so it should come from a stored table. A caller that
         knows which keys are ``replaced`` spares the stored rows a shuffle while those are few.
+        A ``load`` is added to the table's ``loads`` in the same step.
         """
         incoming = (rows if replaced is None else replaced).select(*keys)
 
@@ -165,22 +174,65 @@ class PublishedTable:
             kept = lookup(stored, incoming, keys, "left_anti", match_nulls=True)
             return kept.unionByName(rows.select(*self.schema.names))
 
-        self.rewrite(matched, merged, batch)
+        self.rewrite(matched, merged, batch, load)
 
-    def rewrite(self, affected: Transform, change: Transform, batch: Batch | None = None) -> None:
-        """Pass the parts in which ``affected`` keeps a row through ``change``, and no others."""
+    def rewrite(
+        self,
+        affected: Transform,
+        change: Transform,
+        batch: Batch | None = None,
+        load: str | None = None,
+    ) -> None:
+        """Pass the files in which ``affected`` keeps a row through ``change``, and no others."""
         version = self.current()
         if version.has_taken(batch):
             return
-        touched = {_part_of(folder) for folder in version.folders}
-        if len(touched) > 1:
+        stale = set()
+        if version.folders:
             located = self._read(version.folders).select("*", "_metadata.file_path")
-            folder = F.regexp_replace("file_path", "/[^/]*$", "")
-            found = affected(located).select("file_path").distinct().select(folder).distinct()
-            touched = {_part_of(path) for (path,) in found.collect()}
-        stale = [folder for folder in version.folders if _part_of(folder) in touched]
-        kept = [folder for folder in version.folders if _part_of(folder) not in touched]
-        self._publish(version, kept + self._stored(change(self._read(stale)), batch), batch)
+            found = affected(located).select("file_path").distinct()
+            stale = {"/".join(path.split("/")[-4:]) for (path,) in found.collect()}
+        opened = self._opened(version.folders, {posixpath.dirname(file) for file in stale})
+        kept = [entry for entry in opened if entry not in stale]
+        self._publish(version, kept + self._stored(change(self._read(stale))), batch, load)
+
+    def note_load(self, load: str) -> None:
+        """Add a load that changed no row to the table's ``loads``, unless it is there."""
+        version = self.current()
+        if load not in version.loads:
+            self._publish(version, version.folders, load=load)
+
+    def compact(self) -> None:
+        """Write the whole table anew, into as few files as its size needs."""
+        version = self.current()
+        self._publish(version, self._stored(self._read(version.folders)))
+
+    def compact_recent(self, merge: Transform = lambda rows: rows) -> int:
+        """Merge the newest writes whenever ``COMPACTION_STEP`` of them were merged equally often.
+
+        Called after every append, this keeps both the number of writes and the times that a row is
+        rewritten logarithmic. The table's first write, often a large one, is left alone.
+        Returns the number of versions that this published.
+        """
+        for published in itertools.count():
+            version = self.current()
+            writes = list(dict.fromkeys(map(_write_of, version.folders)))
+            recent = writes[1:][-COMPACTION_STEP:]
+            tiers = {name.count("merged-") for name in recent}
+            if len(recent) < COMPACTION_STEP or len(tiers) > 1:
+                return published
+            stale = [entry for entry in version.folders if _write_of(entry) in recent]
+            merged = self._write(merge(self._read(stale)), tiers.pop() + 1)
+            self._publish(version, version.folders[: -len(stale)] + merged)
+
+    def _opened(self, entries: Iterable[str], parts: Collection[str]) -> list[str]:
+        """``entries``, with the files of each that is among ``parts`` in its place."""
+
+        def files(part: str) -> list[str]:
+            names = folders.matching_names(self.spark, f"{self.path}/{part}/*.parquet")
+            return [f"{part}/{name}" for name in names]
+
+        return [each for entry in entries for each in (files(entry) if entry in parts else [entry])]
 
     def _read(self, live: Iterable[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
@@ -190,29 +242,45 @@ class PublishedTable:
         nulls = {column.name: F.lit(None).cast(column.dataType) for column in schema}
         return one_row(self.spark, **nulls).limit(0)
 
-    def _stored(self, rows: DataFrame | Draft, batch: Batch | None) -> list[str]:
+    def _stored(self, rows: DataFrame | Draft) -> list[str]:
         if isinstance(rows, Draft):
             return rows.folders
-        return self._write(rows.select(*self.schema.names).to(self.schema), batch)
+        return self._write(rows.select(*self.schema.names).to(self.schema))
 
-    def _write(self, rows: DataFrame, batch: Batch | None) -> list[str]:
+    def _write(self, rows: DataFrame, times_merged: int = 0) -> list[str]:
         part = self._filing.part if self._filing else F.lit(_WHOLE)
         if REASON in rows.columns:
             part = F.when(F.isnotnull(REASON), _REJECTED).otherwise(part)
+        rows = rows.withColumn(_PART, part)
         if self._filing:
             clustered = rows.withColumn("_cluster", self._filing.cluster)
             rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
-        write = f"data/{batch.stream if batch else 'job'}-{uuid.uuid4().hex}"
-        rows.withColumn(_PART, part).write.parquet(f"{self.path}/{write}", partitionBy=_PART)
+            rows = rows.sortWithinPartitions(_PART, *self._filing.order)
+        write = f"data/{'merged-' * times_merged}{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=_PART)
         return self._parts(write)
 
     def _parts(self, write: str) -> list[str]:
         names = folders.matching_names(self.spark, f"{self.path}/{write}/{_PART}=*")
         return [f"{write}/{name}" for name in names]
 
-    def _publish(self, previous: Version, live: list[str], batch: Batch | None = None) -> None:
-        batches = previous.batches | ({batch.stream: batch.number} if batch else {})
-        self.journal.write(previous.number + 1, {"folders": live, "batches": batches})
+    def _publish(
+        self,
+        previous: Version,
+        live: list[str],
+        batch: Batch | None = None,
+        load: str | None = None,
+    ) -> None:
+        note = {
+            "folders": live,
+            "batches": previous.batches | ({batch.stream: batch.number} if batch else {}),
+            "loads": previous.loads + ([load] if load else []),
+        }
+        self.journal.write(previous.number + 1, note)
+
+
+def _write_of(entry: str) -> str:
+    return entry.split("/")[1]
 
 
 def _part_of(folder: str) -> int:

@@ -5,12 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_JOB_SCRATCH: ContextVar[Scratch | None] = ContextVar("job_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,24 +35,36 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that stays.
+    """Compute ``rows`` once into a table that stays, or lasts as long as its :func:`job_scratch`.
 
     This serves a result that is read later, and also a join side that is drawn from a large
     table but is usually small. Spark then knows its size in time to broadcast it if it may;
     adaptive execution would find out only after it had shuffled the other side.
     """
-    return Scratch(rows.sparkSession).save(rows)
+    return (_JOB_SCRATCH.get() or Scratch(rows.sparkSession)).save(rows)
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free all that :func:`materialize` stores within a block, which returns no frame built on it."""
+    with Scratch(spark) as scratch:
+        former = _JOB_SCRATCH.set(scratch)
+        try:
+            yield
+        finally:
+            _JOB_SCRATCH.reset(former)
 
 
 class Scratch:
     """A fresh folder for rows that a job reads more than once.
 
-    Used as a context manager, it removes that folder, and nothing else, when the block ends.
+    It lies in the shared folder, or ``beside`` a path to which files are to be moved from it. Used
+    as a context manager, it removes that folder, and nothing else, when the block ends.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, beside: str | None = None) -> None:
         self._spark = spark
-        self.folder = fresh_folder(spark, "scratch")
+        self.folder = f"{beside or shared_folder(spark) + '/scratch'}-{uuid.uuid4().hex}"
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as stored, cut off from their lineage."""

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from functools import partial
 
-from tillbook.schema import MODEL_TABLES, RAW_TABLES, SALES, STAGING_TABLES, Layer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillbook.schema import (
+    MODEL_TABLES,
+    RAW_TABLES,
+    RULING_SCHEMA,
+    SALES,
+    STAGING_TABLES,
+    Entity,
+    Layer,
+    WrongColumns,
+)
+from tillbook.session import run_together
 from tillbook.sources import folders
-from tillbook.sources.csv_files import raw_paths, read_raw_csv
+from tillbook.sources.csv_files import raw_paths, read_raw_csv, unclaimed_files
 from tillbook.sources.lines import read_lines, read_load_lines
 from tillbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 TABLE_SCHEMAS = {
     **{name: entity.raw_schema for name, entity in RAW_TABLES.items()},
     **{name: entity.schema for name, entity in (STAGING_TABLES | MODEL_TABLES).items()},
     "export_lines": "file_id bigint, line_no int, received_at timestamp_ntz, line_text string",
     "load_lines": "file_id bigint, line_no int, target_table string, line_text string",
+    "product_rulings": RULING_SCHEMA,
 }
 
 
@@ -24,18 +41,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema.
+    """Read an input table's declared columns; raise :class:`WrongColumns` if it lacks one.
 
     Without a Parquet table of that name, raw tables and ``export_lines`` come from the CSV exports
     in ``data_dir``, and the other tables from the warehouse there.
     """
     path = table_path(data_dir, name)
     if folders.exists(spark, path):
-        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        return _declared_columns(spark.read.parquet(path), TABLE_SCHEMAS[name], path)
     if entity := RAW_TABLES.get(name):
-        return read_raw_csv(spark, raw_paths(spark, data_dir, entity), entity)
+        return read_raw_csv(spark, _csv_paths(spark, data_dir, entity), entity)
     if name == "export_lines":
-        return read_lines(spark, raw_paths(spark, data_dir, SALES))
+        return read_lines(spark, _csv_paths(spark, data_dir, SALES))
     warehouse = Warehouse(spark, data_dir)
     if name == "load_lines":
         return read_load_lines(spark, warehouse.clean_dir)
@@ -46,7 +63,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of one folder, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> Layer:
@@ -62,3 +79,18 @@ def read_staging(spark: SparkSession, data_dir: str) -> Layer:
 def read_model(spark: SparkSession, data_dir: str) -> Layer:
     """The two dimensions and the fact table of one folder."""
     return Layer(*read_tables(spark, data_dir, *MODEL_TABLES))
+
+
+def _declared_columns(rows: DataFrame, schema: str, path: str) -> DataFrame:
+    declared = StructType.fromDDL(schema)
+    found = {column.simpleString() for column in rows.schema}
+    if absent := [each.simpleString() for each in declared if each.simpleString() not in found]:
+        raise WrongColumns(f"{path} lacks {', '.join(absent)}; it has {', '.join(sorted(found))}")
+    return rows if rows.columns == declared.names else rows.select(*declared.names)
+
+
+def _csv_paths(spark: SparkSession, raw_dir: str, entity: Entity) -> list[str]:
+    paths = raw_paths(spark, raw_dir, entity)
+    for unread in unclaimed_files(spark, raw_dir):
+        log.warning("no export claims %s", unread)
+    return paths

@@ -67,7 +67,7 @@ class Warehouse:
     def model(self, entity: Entity) -> PublishedTable:
         """An entity's dimension or fact table."""
         path = f"{self.root}/model/{entity.model_table}"
-        filing = by_month("txn_date") if entity is SALES else None
+        filing = by_month("txn_date", SALES.key) if entity is SALES else None
         return PublishedTable(self.spark, path, entity.schema, filing)
 
     def read_model(self) -> Layer:
