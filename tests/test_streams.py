@@ -11,7 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import DAY, SALES_HEADER, assert_rows, frame, sale, sales, small_layer
+from tillbook.plans.quantity_ruling import apply_negative_quantity_ruling
 from tillbook.schema import ENTITIES, SALES
+from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.published import Batch, PublishedTable
 from tillbook.streaming.inbox import InboxStream
 from tillbook.streaming.monitors import DailyStoreRevenue, ExportQuality
 from tillbook.streaming.sales import CleanSales, FactLoad
@@ -54,16 +57,32 @@ def test_a_late_copy_is_dropped_and_counted(warehouse):
     assert_rows(ledger, [(3, 1, 1, 1), (3, 0, 2, 1), (1, 0, 1, 0)])
 
 
-def test_a_broken_csv_file_holds_the_stream_until_it_is_mended(warehouse, tmp_path):
+def test_a_stop_before_rows_count_as_seen_doubles_nothing(spark, warehouse, monkeypatch):
+    stream, rows = CleanSales(warehouse), frame(spark, [("T1", *[None] * 8)], SALES.raw_schema)
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "put", lambda *_: None)
+        stream.store(rows, Batch("a", 0))
+    for number in (0, 1):
+        stream.store(rows, Batch("a", number))
+    assert_rows(stream.result().select(SALES.key), [("T1",)])
+    assert_rows(warehouse.audited("arrival_ledger").drop("load"), [(1, 0, 0, 1), (1, 0, 1, 0)])
+
+
+def test_damaged_csv_files_do_not_hold_the_stream(warehouse, tmp_path):
+    # Made-up files with deliberate damage.
     inbox, record = tmp_path / "inbox", "T1,07/01/2025,s1,P1,2,5,cash,online,member"
     inbox.mkdir()
     stream = CleanSales(warehouse, str(inbox))
+    backwards = (",".join(reversed(line.split(","))) for line in (SALES_HEADER, record))
     (inbox / "monday.csv").write_text(f"{SALES_HEADER.replace('date', 'day')}\n{record}\n")
-    with pytest.raises(StreamingQueryException, match="header does not conform"):
-        stream.start(True, state_partitions=2, csv=True).awaitTermination()
-    (inbox / "monday.csv").write_text(f"{SALES_HEADER}\n{record}\n{record}\n")
+    (inbox / "tuesday 2.csv").write_text("\n".join(backwards))
+    (inbox / "friday.csv").write_text(f'{SALES_HEADER}\n"open\n{record}\n{record[:-7]}\n')
     stream.start(True, csv=True).awaitTermination()
-    assert_rows(stream.result(), [sale("T1")])
+    assert_rows(stream.result(), [sale("T1"), sale("T1", customer_type=None)])
+    assert_rows(
+        warehouse.quarantined("rejected_streamed_lines").select("reason", "line_text"),
+        [("invalid_header", record), ("malformed", '"open')],
+    )
     with pytest.raises(ValueError):
         FactLoad(warehouse).start(csv=True)
 
@@ -79,6 +98,28 @@ def test_facts_and_quarantine_agree_after_a_replay(stored):
     )
 
 
+def test_the_ledger_survives_other_jobs_on_the_fact_table(spark, stored):
+    stream, table = FactLoad(stored), stored.model(SALES)
+    deliver(stream, sale("T1", flag=True, quantity=-1), sale("T2"))
+    apply_negative_quantity_ruling(stored, "return")
+    table.append(sales(spark, sale("T3")))
+    table.compact()
+    deliver(stream, sale("T1"), sale("T3"))
+    ledger = [("loaded", 2, 2), ("repeated_id", 1, 1), ("already_in_model", 1, 1)]
+    assert_rows(stream.result(), ledger)
+
+
+def test_a_batch_reads_neither_the_facts_nor_other_blocks_of_ids(stored, monkeypatch, capsys):
+    stream, read, paths = FactLoad(stored), PublishedTable.read, set()
+    deliver(stream, sale("A-001"), sale("B-001"))
+    monkeypatch.setattr(PublishedTable, "read", lambda table: paths.add(table.path) or read(table))
+    deliver(stream, sale("B-001"), sale("B-002"))
+    assert stream.taken_ids.log.path in paths and stored.model(SALES).path not in paths
+    assert_rows(stream.result(), [("loaded", 3, 3), ("repeated_id", 1, 1)])
+    stream.taken_ids.in_blocks([1, 2]).explain("formatted")
+    assert "PushedFilters: [In(id_block" in capsys.readouterr().out
+
+
 def test_a_late_sale_corrects_its_own_day(stored):
     stream, far_off = DailyStoreRevenue(stored), dt.date(2052, 1, 1)
     deliver(stream, sale("T1"), sale("T2", txn_date=far_off, store_id="S9"))

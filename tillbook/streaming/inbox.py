@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from functools import cached_property
 from typing import ClassVar
 
@@ -12,16 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.schema import Entity
-from tillbook.session import SHUFFLE_PARTITIONS, task_slots, temporary_settings
+from tillbook.operators.screening import accepted, rejected
+from tillbook.schema import REASON, Entity
+from tillbook.session import SHUFFLE_PARTITIONS, temporary_settings
 from tillbook.sources import folders
-from tillbook.sources.csv_files import stream_raw_csv
+from tillbook.sources.csv_files import raw_files, raw_records
 from tillbook.sources.journal import Journal
 from tillbook.sources.published import Batch, Filing, PublishedTable
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.warehouse import Warehouse, load_entry
 
 # By default Spark passes over a file that is a week older than the newest it has seen.
 _EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class InboxStream(ABC):
@@ -39,7 +41,6 @@ class InboxStream(ABC):
     schema: ClassVar[str]
     export: ClassVar[Entity | None] = None
     reads: ClassVar[tuple[str, ...]] = ()
-    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, warehouse: Warehouse, inbox: str | None = None) -> None:
         self.spark = warehouse.spark
@@ -84,22 +85,22 @@ class InboxStream(ABC):
         It looks for new files at the interval ``every``, or with ``catch_up_only`` ends once the
         files now in the inbox are done. ``max_files`` bounds a batch. ``state_partitions`` is
         fixed at the first start, and is by default the session's number of shuffle partitions.
-        With ``csv``, a file with a wrong header or a broken line stops the stream until it is
-        mended in place.
+        With ``csv``, each file is read by its own header and short records are padded. Broken
+        lines and files with a wrong header go to the quarantine ``rejected_streamed_lines``.
         """
-        stream_id = self.stream_id
+        stream_id, store = self.stream_id, self._store_csv if csv else self.store
         trigger = {"availableNow": True} if catch_up_only else {"processingTime": every}
         writer = (
-            self.transform(self._read_inbox(max_files, csv))
+            self._read_inbox(max_files, csv)
             .writeStream.queryName(stream_id)
             .outputMode("update")
             .trigger(**trigger)
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(lambda rows, number: self.store(rows, Batch(stream_id, number)))
+            .foreachBatch(lambda rows, number: store(rows, Batch(stream_id, number)))
         )
         sizing = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
         # A stream keeps the settings that the session has at the moment it starts.
-        with temporary_settings(self.spark, {**self.settings, **sizing}):
+        with temporary_settings(self.spark, sizing):
             return writer.start()
 
     def replay(
@@ -117,7 +118,7 @@ class InboxStream(ABC):
         dealt.write.parquet(waiting, partitionBy="delivery")
         due = list(enumerate(folders.matching_names(self.spark, f"{waiting}/delivery=*")))
         for stretch in (due[:-1], due[-1:]):
-            query = self.start(state_partitions=task_slots(self.spark))
+            query = self.start()
             try:
                 for number, name in stretch:
                     arrived = f"{self.inbox}/{replay_id}-{number}"
@@ -139,8 +140,19 @@ class InboxStream(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         if csv:
-            return stream_raw_csv(reader, self.inbox, self.export)
-        return reader.schema(self.schema).parquet(self.inbox)
+            return reader.format("binaryFile").schema(_FILES).load(self.inbox).select("path")
+        return self.transform(reader.schema(self.schema).parquet(self.inbox))
+
+    def _store_csv(self, arrived: DataFrame, batch: Batch) -> None:
+        """Read one batch's files, whose list Spark holds already, as a batch job would."""
+        paths = [folders.literal(path) for (path,) in arrived.collect()]
+        records = raw_records(raw_files(self.spark, paths, self.export), self.export)
+        text = F.when(F.isnotnull(REASON), F.col("line_text"))
+        with Scratch(self.spark) as scratch:
+            records = scratch.save(records.withColumn("line_text", text))
+            failed = rejected(records).select("file_path", REASON, "line_text")
+            self.warehouse.quarantine(batch_entry("rejected_streamed_lines", batch), failed)
+            self.store(self.transform(accepted(records).select(*self.export.raw_columns)), batch)
 
 
 def batch_entry(name: str, batch: Batch) -> str:

@@ -11,7 +11,7 @@ from tillbook.functions.measures import is_usable, total_count, usable_revenue
 from tillbook.operators.joins import lookup
 from tillbook.quality.files import QUALITY_COUNTS, daily_export_quality
 from tillbook.schema import MONEY_TOTAL, SALES, STORES
-from tillbook.sources.published import Batch, PublishedTable
+from tillbook.sources.published import Batch, PublishedTable, by_month
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.tables import TABLE_SCHEMAS
 from tillbook.streaming.inbox import InboxStream
@@ -50,6 +50,7 @@ class DailyStoreRevenue(InboxStream):
             "days",
             "txn_date date, store_id string, store_name string, all_transactions bigint, "
             f"usable_transactions bigint, gross_revenue {MONEY_TOTAL}",
+            by_month("txn_date", "store_id"),
         )
 
 

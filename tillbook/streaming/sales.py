@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import logging
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.missing import all_null
 from tillbook.operators.changes import stored_matches
-from tillbook.operators.cleaning import drop_blank_rows, null_missing, standardize_sales
+from tillbook.operators.cleaning import count_copies, drop_blank_rows, standardize_sales
 from tillbook.operators.counting import measure
 from tillbook.operators.frames import one_row
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, mark_listed
 from tillbook.operators.screening import ALREADY_IN_MODEL, accepted, screen_each_sale
 from tillbook.plans.model import LOADED
+from tillbook.quality.duplicates import ledger_counts
 from tillbook.schema import FLAG, PRODUCTS, REASON, SALES, STORES
+from tillbook.session import run_together
 from tillbook.sources import folders
-from tillbook.sources.published import Batch, PublishedTable
+from tillbook.sources.keyed import KeyedTable, id_block, save_with_blocks
+from tillbook.sources.published import Batch, PublishedTable, Version
 from tillbook.sources.scratch import Scratch
 from tillbook.streaming.inbox import InboxStream, batch_entry
-from tillbook.streaming.sightings import STATE_ON_DISK, first_sightings
+from tillbook.streaming.sightings import Sightings
 
 log = logging.getLogger(__name__)
 
+_FACTS = "fact_version"
+
 
 class CleanSales(InboxStream):
     """Append clean sales to a table, dropping exact copies however much later they come.
@@ -36,29 +40,31 @@ class CleanSales(InboxStream):
     name = "clean_sales"
     schema = SALES.raw_schema
     export = SALES
-    settings = STATE_ON_DISK
-
-    def transform(self, arriving: DataFrame) -> DataFrame:
-        texts = null_missing(arriving)
-        clean = standardize_sales(first_sightings(drop_blank_rows(texts)))
-        # Copies are gone before a batch is stored, so every arrival also sends a mark to count.
-        marks = texts.select(all_null(SALES.raw_columns).alias("arrived_blank"))
-        return clean.unionByName(marks, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        is_clean = F.isnull("arrived_blank")
-        rows, figures = measure(
-            rows,
-            raw_rows=F.count("arrived_blank"),
-            blank_rows=F.count_if("arrived_blank"),
-            duplicate_rows=F.count_if(~F.col("arrived_blank")) - F.count_if(is_clean),
-            clean_rows=F.count_if(is_clean),
-        )
-        draft = self.table.draft(rows.where(is_clean), batch)
-        counts = {name: F.lit(count).cast("bigint") for name, count in figures.get.items()}
-        self.warehouse.audit(batch_entry("arrival_ledger", batch), one_row(self.spark, **counts))
+        sightings = Sightings(self.spark, f"{self.folder}/seen", SALES.raw_columns)
+        if sightings.table.has_taken(batch):
+            return
+        counted, arrived = measure(count_copies(rows), **ledger_counts())
+        with Scratch(self.spark) as scratch:
+            distinct = drop_blank_rows(counted.drop("copies"))
+            distinct, blocks = save_with_blocks(distinct, SALES.key, scratch)
+            sightings.pass_on_new(distinct, blocks, batch, partial(self._append, arrived.get, batch))
+
+    def _append(self, arrived: dict[str, int], batch: Batch, new: DataFrame) -> None:
+        clean, stored = measure(standardize_sales(new), rows=F.count("*"))
+        draft = self.table.draft(clean)
+        counts = {
+            "raw_rows": arrived["raw_rows"],
+            "blank_rows": arrived["blank_rows"],
+            "duplicate_rows": arrived["raw_rows"] - arrived["blank_rows"] - stored.get["rows"],
+            "clean_rows": stored.get["rows"],
+        }
+        figures = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
+        self.warehouse.audit(batch_entry("arrival_ledger", batch), one_row(self.spark, **figures))
         self.table.append(draft, batch)
-        log.info("%s batch %d: %s", self.name, batch.number, figures.get)
+        self.table.compact_recent()
+        log.info("%s batch %d: %s", self.name, batch.number, counts)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -72,8 +78,9 @@ class CleanSales(InboxStream):
 class FactLoad(InboxStream):
     """Admit each staged transaction to the fact table once, and quarantine all other rows.
 
-    The fact table itself says which ids are taken, so no copy of them is kept as state, and ids
-    that batch jobs add between two runs of the stream are respected.
+    A batch looks its ids up in a table of taken ids, and never reads the facts. That table is made
+    anew only if another job has changed them. The audit table ``streamed_ids`` lists what each
+    batch loaded, whatever becomes of those sales later.
     """
 
     name = "fact_load"
@@ -90,29 +97,60 @@ class FactLoad(InboxStream):
         screened = screen_each_sale(rows, stores, products)
         with Scratch(self.spark) as scratch:
             # Once stored, the numbers tell identical rows apart and survive any retry.
-            numbered = scratch.save(screened.withColumn("row_no", F.monotonically_increasing_id()))
-            draft = table.draft(_admit_once(numbered, self._taken_ids(batch.stream)), batch)
-        self.warehouse.quarantine(batch_entry(self.quarantine, batch), draft.rejected)
+            numbered = screened.withColumn("row_no", F.monotonically_increasing_id())
+            (numbered, blocks), _ = run_together(
+                self.spark,
+                lambda: save_with_blocks(numbered, SALES.key, scratch),
+                lambda: self._catch_up(checked_against),
+            )
+            taken = self.taken_ids.in_blocks(blocks).select(SALES.key, "rejected_as")
+            draft = table.draft(_admit_once(numbered, taken))
+        loaded, after = draft.accepted.select(SALES.key), Batch(_FACTS, checked_against.number + 1)
+        ids, *_ = run_together(
+            self.spark,
+            lambda: self.taken_ids.draft(_as_taken(loaded, F.lit(True)), after),
+            lambda: self.warehouse.audit(batch_entry("streamed_ids", batch), loaded),
+            lambda: self.warehouse.quarantine(batch_entry(self.quarantine, batch), draft.rejected),
+        )
         table.append(draft, batch, onto=checked_against)
+        self.taken_ids.put(ids, Batch(_FACTS, after.number + table.compact_recent()))
 
     def result(self) -> DataFrame:
         """The stored rows and their distinct ids by ``outcome``."""
-        loaded, _ = self.warehouse.model(SALES).read_by_writer(self.stream_id)
-        outcomes = loaded.select(SALES.key, F.lit(LOADED).alias(REASON))
-        if folders.exists(self.spark, f"{self.warehouse.root}/quarantine/{self.quarantine}"):
-            failed = self.warehouse.quarantined(self.quarantine)
-            own = failed.where(F.col("load").startswith(f"{self.stream_id}-"))
-            outcomes = outcomes.union(own.select(SALES.key, REASON))
+        loaded = self._own_rows("audit/streamed_ids").withColumn(REASON, F.lit(LOADED))
+        outcomes = loaded.union(self._own_rows(f"quarantine/{self.quarantine}"))
         return outcomes.groupBy(F.col(REASON).alias("outcome")).agg(
             F.count("*").alias("row_count"), F.count_distinct(SALES.key).alias("transaction_ids")
         )
 
-    def _taken_ids(self, stream: str) -> DataFrame:
-        """Each id in the fact table, with what another row with that id is ``rejected_as``."""
-        own, others = self.warehouse.model(SALES).read_by_writer(stream)
-        return own.select(SALES.key, F.lit("repeated_id").alias("rejected_as")).union(
-            others.select(SALES.key, F.lit(ALREADY_IN_MODEL))
-        )
+    @cached_property
+    def taken_ids(self) -> KeyedTable:
+        """Each id in the fact table, with what another row with that id is ``rejected_as``.
+
+        Its batches are numbered by the version of the fact table that they bring it up to.
+        """
+        columns = f"{SALES.key} string, rejected_as string"
+        return KeyedTable(self.spark, f"{self.folder}/taken_ids/{self.stream_id}", columns)
+
+    def _catch_up(self, facts: Version) -> None:
+        """Make the table of taken ids anew, unless it is as new as the facts."""
+        if not self.taken_ids.has_taken(now := Batch(_FACTS, facts.number)):
+            stored = self.warehouse.model(SALES).read().select(SALES.key)
+            own = self._own_rows("audit/streamed_ids").distinct()
+            taken = _as_taken(mark_listed(stored, own, SALES.key, "is_own"), F.col("is_own"))
+            self.taken_ids.replace(self.taken_ids.draft(taken, now), now)
+
+    def _own_rows(self, table: str) -> DataFrame:
+        """The id and ``reason`` of this stream's rows in an audit or quarantine table."""
+        folders.make_folder(self.spark, path := f"{self.warehouse.root}/{table}")
+        reader = self.spark.read.schema(f"{SALES.key} string, {REASON} string, load string")
+        own = F.col("load").startswith(f"{self.stream_id}-")
+        return reader.parquet(path).where(own).drop("load")
+
+
+def _as_taken(ids: DataFrame, by_this_stream: Column) -> DataFrame:
+    rejected_as = F.when(by_this_stream, "repeated_id").otherwise(ALREADY_IN_MODEL)
+    return ids.select(SALES.key, rejected_as.alias("rejected_as"), id_block(SALES.key))
 
 
 def _admit_once(screened: DataFrame, taken: DataFrame) -> DataFrame:

@@ -1,28 +1,48 @@
-"""Drop the exact copies in a stream, however far apart they arrive."""
+"""Drop the exact copies in a stream, however far apart they arrive.
+
+A streaming ``dropDuplicates`` sends all copies of a row to one task, and doesn't tell how many it
+dropped. So each batch merges its own copies in an aggregate, and a table remembers one SHA-256 for
+every row of the earlier batches.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# State that never expires belongs on disk, and each batch should upload only what it changed.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def first_sightings(arriving: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it; for the update output mode.
-
-    A streaming ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregate
-    merges them before the shuffle. The current time stands for the batch, since Spark fixes it
-    per batch and restores it on a replay: a row is new if it was seen at one time only.
-    """
-    stamped = arriving.withColumn("_seen", F.current_timestamp())
-    is_new = F.min("_seen") == F.max("_seen")
-    sightings = stamped.groupBy(*arriving.columns).agg(is_new.alias("_is_new"))
-    return sightings.where("_is_new").drop("_is_new")
+from tillbook.session import run_together
+from tillbook.sources.keyed import BLOCK, KeyedTable
+from tillbook.sources.published import Batch
+
+
+class Sightings:
+    """The rows that a stream has had so far, as judged by ``columns``."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+        self.table = KeyedTable(spark, path, "digest binary")
+        # JSON keeps null, empty text and the borders between fields apart.
+        texts = F.array(*(F.col(name).cast("string") for name in columns))
+        self._digest = F.unhex(F.sha2(F.to_json(texts), 256))
+
+    def pass_on_new(
+        self,
+        distinct: DataFrame,
+        blocks: Collection[int],
+        batch: Batch,
+        store: Callable[[DataFrame], None],
+    ) -> None:
+        """Give ``store`` those of a batch's stored, ``distinct`` rows that were never seen.
+
+        They count as seen only once ``store`` has ended, so a replay after a stop gives it the
+        same rows again.
+        """
+        seen = self.table.in_blocks(blocks).select("digest")
+        new = distinct.withColumn("digest", self._digest).join(seen, "digest", "left_anti")
+        digests, _ = run_together(
+            distinct.sparkSession,
+            lambda: self.table.draft(new.select("digest", BLOCK), batch),
+            lambda: store(new.drop("digest", BLOCK)),
+        )
+        self.table.put(digests, batch)

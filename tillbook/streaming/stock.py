@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import takes_stock
-from tillbook.operators.changes import stored_matches
 from tillbook.operators.cleaning import clean_inventory
 from tillbook.operators.joins import join_dimension
 from tillbook.reports.stock import is_low, units_sold
 from tillbook.schema import PRODUCTS, REASON, SALES
 from tillbook.session import run_together
-from tillbook.sources.published import Batch, by_hash
+from tillbook.sources.keyed import BLOCK, KeyedTable, id_block, save_with_blocks
+from tillbook.sources.published import Batch
 from tillbook.sources.scratch import Scratch
-from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.inbox import InboxStream, batch_entry
-from tillbook.streaming.sightings import STATE_ON_DISK, first_sightings
-
-# A batch rewrites only the buckets that hold one of its products. A large catalogue with small
-# batches wants more of them, and the number may change between runs.
-BUCKETS = 4
+from tillbook.streaming.sightings import Sightings
 
 
 class ProductUpsert(InboxStream):
@@ -35,30 +32,32 @@ class ProductUpsert(InboxStream):
     export = PRODUCTS
     quarantine = "rejected_streamed_products"
 
-    def __init__(
-        self, warehouse: Warehouse, inbox: str | None = None, buckets: int = BUCKETS
-    ) -> None:
-        super().__init__(warehouse, inbox)
+    @cached_property
+    def table(self) -> KeyedTable:
+        """The products, to which each batch adds only those that it changes."""
         columns = f"{PRODUCTS.schema}, source_rows bigint, in_conflict boolean"
-        self.table = self.own_table("products", columns, by_hash(PRODUCTS.key, buckets))
+        return KeyedTable(self.spark, f"{self.folder}/products", columns)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return clean_inventory(arriving)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        has_id = F.isnotnull(PRODUCTS.key)
-        failed = rows.where(~has_id).withColumn(REASON, F.lit("missing_required"))
-        incoming = rows.where(has_id).withColumns(
-            {"source_rows": F.lit(1), "in_conflict": F.lit(False)}
-        )
-        versions = stored_matches(self.table.read(), incoming, PRODUCTS.key).unionByName(incoming)
+        if self.table.has_taken(batch):
+            return
         with Scratch(self.spark) as scratch:
-            changed, _ = run_together(
+            rows, blocks = save_with_blocks(rows, PRODUCTS.key, scratch)
+            rows, has_id = rows.drop(BLOCK), F.isnotnull(PRODUCTS.key)
+            failed = rows.where(~has_id).withColumn(REASON, F.lit("missing_required"))
+            incoming = rows.where(has_id).withColumns(
+                {"source_rows": F.lit(1), "in_conflict": F.lit(False)}
+            )
+            changed = _merge_products(self.table.matching(incoming, blocks).unionByName(incoming))
+            draft, _ = run_together(
                 self.spark,
-                lambda: scratch.save(_merge_products(versions)),
+                lambda: self.table.draft(changed.select("*", id_block(PRODUCTS.key)), batch),
                 lambda: self.warehouse.quarantine(batch_entry(self.quarantine, batch), failed),
             )
-            self.table.upsert(changed, [PRODUCTS.key], batch)
+        self.table.put(draft, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -74,32 +73,37 @@ class LowStockAlerts(InboxStream):
     name = "low_stock_alerts"
     schema = SALES.schema
     reads = (PRODUCTS.model_table,)
-    settings = STATE_ON_DISK
 
-    def __init__(
-        self, warehouse: Warehouse, inbox: str | None = None, buckets: int = BUCKETS
-    ) -> None:
-        super().__init__(warehouse, inbox)
+    @cached_property
+    def table(self) -> KeyedTable:
+        """The stock left of each watched product that has sold."""
         columns = (
             "product_id string, stock_on_hand int, reorder_level int, units_sold bigint, "
             "remaining_stock bigint, is_alert boolean"
         )
-        self.table = self.own_table("stock_levels", columns, by_hash(PRODUCTS.key, buckets))
-
-    def transform(self, arriving: DataFrame) -> DataFrame:
-        return first_sightings(arriving.where(takes_stock()))
+        return KeyedTable(self.spark, f"{self.folder}/stock_levels", columns)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
+        sightings = Sightings(self.spark, f"{self.folder}/seen", SALES.columns)
+        if sightings.table.has_taken(batch):
+            return
+        with Scratch(self.spark) as scratch:
+            sales, blocks = save_with_blocks(rows.where(takes_stock()).distinct(), SALES.key, scratch)
+            sightings.pass_on_new(sales, blocks, batch, partial(self._take_off, scratch, batch))
+
+    def _take_off(self, scratch: Scratch, batch: Batch, sales: DataFrame) -> None:
         watched = self.warehouse.model(PRODUCTS).read().where(~is_low())
+        sold, blocks = save_with_blocks(units_sold(sales), PRODUCTS.key, scratch)
+        so_far = self.table.matching(sold, blocks).unionByName(sold, allowMissingColumns=True)
+        totals = so_far.groupBy(PRODUCTS.key).agg(F.sum("units_sold").alias("units_sold"))
         remaining = F.col("stock_on_hand") - F.col("units_sold")
-        with Scratch(self.spark) as scratch:
-            sold = scratch.save(units_sold(rows))
-            earlier = stored_matches(self.table.read().select(*sold.columns), sold, PRODUCTS.key)
-            totals = earlier.union(sold).groupBy(PRODUCTS.key).sum("units_sold").toDF(*sold.columns)
-            levels = join_dimension(totals, watched, PRODUCTS.key).withColumns(
-                {"remaining_stock": remaining, "is_alert": remaining <= F.col("reorder_level")}
-            )
-            self.table.upsert(scratch.save(levels.to(self.table.schema)), [PRODUCTS.key], batch)
+        levels = join_dimension(totals, watched, PRODUCTS.key).select(
+            "*",
+            remaining.alias("remaining_stock"),
+            (remaining <= F.col("reorder_level")).alias("is_alert"),
+            id_block(PRODUCTS.key),
+        )
+        self.table.put(self.table.draft(levels, batch), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().where("is_alert").drop("is_alert")
