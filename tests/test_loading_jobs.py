@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import (
+    SALES_HEADER,
     STORE,
     assert_rows,
     files_in,
@@ -24,9 +25,9 @@ from tests.support import (
     write_exports,
 )
 from tillbook.operators.counting import CountMismatch
-from tillbook.plans import cleaning, model, publishing, repair, staging, validation
+from tillbook.plans import cleaning, delivery, model, publishing, repair, staging, validation
 from tillbook.schema import ENTITIES, EXPORT_WINDOW, PRODUCTS, SALES, STORES, Layer
-from tillbook.sources import catalog
+from tillbook.sources import catalog, csv_files
 from tillbook.sources.tables import TABLE_SCHEMAS
 
 
@@ -62,12 +63,76 @@ def test_loading_twice_adds_nothing(spark, warehouse):
 
 
 def test_a_load_that_loses_rows_fails(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(catalog, "reload_table", lambda rows, table: None)
+    parse, old = staging.parse_load_records, ("S0", "Old", None, None)
+    catalog.reload_table(stores(spark, old), warehouse.staging_table(STORES))
+    monkeypatch.setattr(staging, "parse_load_records", lambda *given: parse(*given).limit(0))
     lines = load_lines(spark, "stg_store", ",".join(STORE))
     with pytest.raises(CountMismatch):
         staging.load_staging_tables(warehouse, lines)
     with pytest.raises(CountMismatch):
         staging.reload_staging(warehouse, lines, STORES)
+    assert_rows(warehouse.staged(STORES), [old])
+
+
+def test_an_open_quote_costs_only_its_own_record(spark, warehouse, tmp_path):
+    # Made-up products, of which the second is deliberately broken.
+    records = [f"P{number},Tea,,1,4,1,Leaf" for number in range(1000)]
+    records[1], records[500] = 'P1,Tea,,1,4,1,"Leaf', 'P500,"Two\r\n\nlines",,1,4,1,"a, b"'
+    (tmp_path / "inventory.csv").write_text("\n".join(["header", *records]), newline="")
+    counts = staging.load_clean_files(warehouse, f"{tmp_path}/inventory.csv", PRODUCTS)
+    assert counts == {"source_rows": 1000, "loaded_rows": 999, "rejected_rows": 1}
+    assert_rows(warehouse.quarantined("unloadable_inventory").select("line_text"), [(records[1],)])
+    names = warehouse.staged(PRODUCTS).select("product_name").distinct()
+    assert_rows(names, [("Tea",), ("Two\r\n\nlines",)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_damaged_files_do_not_stop_cleaning(spark, tmp_path, multiline):
+    # Made-up sales with deliberate damage.
+    broken = ['T2,"2025-07-01,S1', "T3,Jul 2, 2025,S1,P1,1,1,,,"]
+    raw_dir = write_exports(tmp_path / "raw", "T1,2025-07-01,S1", *broken, "T4,,,,,,,,")
+    reordered = ",".join(reversed(SALES_HEADER.split(",")))
+    Path(raw_dir, "sales_august.csv").write_text(f"{reordered}\n,,,,,,,,T5")
+    Path(raw_dir, "sales_renamed.csv").write_text("id,day\nT6,2025-07-01")
+    Path(raw_dir, "returns.csv").write_text("unclaimed")
+    counts = cleaning.clean_exports(spark, raw_dir, f"{tmp_path}/clean", multiline)
+    clean = csv_files.read_clean_csv(spark, f"{tmp_path}/clean", SALES)
+    assert_rows(clean.select(SALES.key), [("T1",), ("T4",), ("T5",)])
+    assert (counts["sales"]["padded_rows"], counts["sales"]["rejected_lines"]) == (1, 3)
+    assert counts["delivery"] == {"unread_files": 1}
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/clean/rejected_lines").select("reason", "line_text"),
+        [*(("malformed", line) for line in broken), ("invalid_header", "T6,2025-07-01")],
+    )
+
+
+def test_a_delivery_is_accounted_for_file_by_file(spark, warehouse, tmp_path, monkeypatch):
+    # Made-up sales files with deliberate damage.
+    record = "T1,2025-07-01,s1,P1,2,5,cash,online,member"
+    files = {
+        "a.csv": [SALES_HEADER, record, '"open', "", "T2,2025-07-01", ",,", f"{record},"],
+        "b.CSV": [SALES_HEADER, record],
+        "c.csv": ["renamed", record],
+        "d.xlsx": ["not text"],
+        "_e.csv": [SALES_HEADER, record],
+    }
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, lines in files.items():
+        (inbox / name).write_text("\n".join(lines))
+    delivery.stage_sales_delivery(warehouse, str(inbox))
+    ledger = warehouse.audited("delivery_ledger").orderBy("file_path").drop("file_path")
+    assert rows_of(ledger) == [(5, 2, 2, 1, 0, 2), (1, 0, 0, 0, 1, 0), (1, 0, 1, 0, 0, 0)]
+    unread = rows_of(warehouse.quarantined("unread_delivery_files"))
+    assert sorted(Path(path).name for (path,) in unread) == ["_e.csv", "d.xlsx"]
+    assert_rows(
+        warehouse.quarantined("rejected_delivery_lines").select("file_id", "line_no", "reason"),
+        [(1, 3, "malformed"), (1, 7, "malformed"), (3, 1, "bad_header"), (3, 2, "bad_header")],
+    )
+    read = delivery.read_lines
+    monkeypatch.setattr(delivery, "read_lines", lambda *given: read(*given).where("line_no != 5"))
+    with pytest.raises(CountMismatch):
+        delivery.stage_sales_delivery(warehouse, str(inbox))
+    assert_rows(warehouse.staged(SALES).select(SALES.key), [("T1",), ("T2",)])
 
 
 def test_clean_files_are_loaded_and_counted(spark, warehouse, tmp_path):
@@ -154,3 +219,5 @@ def test_publishing_replaces_the_reports_and_warns_of_a_shortfall(spark, tmp_pat
     assert "revenue_by_category covers 1 sales worth 10.00, of 2 usable" in caplog.text
     stored = spark.read.parquet(f"{tmp_path}/revenue_by_channel")
     assert_rows(stored, [("Online", 2, Decimal("20.00"))])
+    reconciled = spark.read.parquet(f"{tmp_path}/reconciliation")
+    assert_rows(reconciled.where("NOT balanced").select("report_name"), [("revenue_by_category",)])

@@ -10,18 +10,24 @@ import pytest
 
 from tests.support import (
     SALES_HEADER,
+    STORE,
     assert_rows,
     frame,
     product,
     products,
+    rows_of,
+    run_sql,
     sale,
     sales,
     small_layer,
+    stores,
 )
-from tillbook.plans import updates
-from tillbook.plans.product_rulings import RULING_SCHEMA, apply_product_rulings, screen_rulings
+from tillbook.operators.screening import accepted
+from tillbook.plans import history, queries, updates
+from tillbook.plans.product_rulings import apply_product_rulings, rule_staging, screen_rulings
 from tillbook.plans.quantity_ruling import apply_negative_quantity_ruling
-from tillbook.schema import ENTITIES, PRODUCTS, SALES
+from tillbook.plans.refresh import RevenueReports
+from tillbook.schema import ENTITIES, PRODUCTS, RULING_SCHEMA, SALES, Layer
 from tillbook.sources.journal import Journal
 from tillbook.sources.tables import TABLE_SCHEMAS
 
@@ -114,6 +120,77 @@ def test_a_merge_takes_the_latest_valid_version(spark, stored, caplog):
     )
 
 
+def export_of(spark, **units: int):
+    records = (f"{key},2025-07-01,S1,P1,{n},5,cash,online,member" for key, n in units.items())
+    lines = enumerate([SALES_HEADER, *records], start=1)
+    rows = [(1, number, dt.datetime(2025, 7, 2), text) for number, text in lines]
+    return frame(spark, rows, TABLE_SCHEMAS["export_lines"])
+
+
+def test_an_old_load_does_not_undo_a_newer_one(spark, stored):
+    for load, units in [("a", 6), ("b", 7), ("a", 6)]:
+        updates.merge_exports(stored, export_of(spark, T1=units), load)
+        counted = products(spark, product("P1", stock_on_hand=units))
+        updates.upsert_dimension(stored, PRODUCTS, counted, load)
+    assert_rows(stored.model(SALES).read(), [sale("T1", quantity=7)])
+    assert_rows(stored.model(PRODUCTS).read(), [product("P1", stock_on_hand=7)])
+
+
+def test_an_update_counts_every_screened_row(spark, stored):
+    staging = Layer(
+        stores(spark, STORE, ("S2", "A", None, None), ("S2", "B", None, None), (None,) * 4),
+        products(spark, product("P1", supplier="New"), product(None), product("P" * 11)),
+        sales(spark, sale("T2"), sale("T3", store_id="S2")),
+    )
+    expected = {
+        "dim_store": {"unchanged": 1, "repeated_id": 2, "missing_required": 1},
+        "dim_product": {"updated": 1, "missing_required": 1, "too_wide": 1},
+        "fact_sales": {"loaded": 1, "no_store": 1},
+    }
+    assert_rows(
+        updates.update_model(stored, staging, "july"),
+        [(table, *outcome) for table, counts in expected.items() for outcome in counts.items()],
+    )
+
+
+@pytest.mark.parametrize("merged", [False, True])
+def test_a_refresh_that_stopped_counts_nothing_twice(spark, stored, monkeypatch, merged):
+    reports, lines, apply = RevenueReports(stored), export_of(spark, T1=3, T2=4), updates.Merge.apply
+
+    def stop(merge):
+        if merged:
+            apply(merge)
+        raise ConnectionError
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(updates.Merge, "apply", stop)
+        reports.refresh(lines, "july")
+    monkeypatch.delattr("tillbook.reports.revenue.revenue_by_channel")
+    statement = reports.refresh(lines, "july").where("breakdown = 'channel'")
+    assert_rows(statement, [("channel", "Online", None, 1, 10, 20, 5, 2, 35)])
+    assert_rows(reports.read("revenue_by_store"), [("Hill Shop", "Hill", 2, 35, 17.5)])
+    assert_rows(reports.read("reconciliation").select("revenue_change", "balanced"), [(25, True)] * 3)
+
+
+def test_the_history_opens_a_version_per_change_and_ignores_an_old_count(spark, warehouse):
+    counts = {
+        1: [product("P1"), product("P2")],
+        2: [product("P1", supplier=None), product("P2", category="C" * 51)],
+        3: [product("P1"), product("P2", stock_on_hand=0)],
+    }
+    taken = [
+        history.take_stock_count(warehouse, products(spark, *counts[number]), number)
+        for number in (1, 2, 3, 2)
+    ]
+    assert taken == [True, True, True, False]
+    assert_rows(
+        history.product_history(warehouse).read().drop(*history.TRACKED),
+        [("P1", 1, 1, 2), ("P1", 2, 2, 3), ("P1", 3, 3, None), ("P2", 1, 1, None)],
+    )
+    failed = warehouse.quarantined("rejected_count_rows").select("reason", "load")
+    assert_rows(failed, [("too_wide", "count-2")])
+
+
 @pytest.mark.parametrize("answer, units, extreme_stays", [("entry_error", 3, 1), ("return", -3, 0)])
 def test_a_quantity_ruling_is_applied_once(spark, warehouse, answer, units, extreme_stays):
     untouched = [sale("T3", None, quantity=-1), sale("T4", False, quantity=-1)]
@@ -166,6 +243,36 @@ def test_product_rulings_correct_one_id_and_split_another(spark, warehouse):
     assert warehouse.quarantined("rejected_rulings").count() == 1
 
 
+def test_a_sale_goes_to_the_highest_price_that_it_reaches(spark):
+    prices = {"0.50": "P1", "1.00": "A", "4.99": "A", "5.00": "P1", "9.00": "C", None: "P1"}
+    staging = small_layer(spark, *(sale(price, unit_price=price) for price in prices))
+    steps = [("P1", "5"), ("A", "1"), ("A", "1"), ("B", "5"), ("C", "9"), ("D", "9"), ("E", None)]
+    rulings = frame(spark, [ruling("P1", *step) for step in steps], RULING_SCHEMA)
+    ruled = rule_staging(staging, accepted(screen_rulings(rulings, staging.products)))
+    assert_rows(ruled.sales.select(SALES.key, PRODUCTS.key), prices.items())
+    assert ruled.products.count() == 6
+
+
+def test_exactly_the_valid_rulings_of_the_sample_are_applied(spark, sample_dir):
+    valid = """
+        WITH judged AS (
+            SELECT *, count(*) OVER (PARTITION BY product_id) = 1 AND length(product_id) <= 10
+                AND (product_id = staged_id) = (product_id IN (FROM stg_product SELECT product_id)
+                    IS TRUE)
+                AND (length(product_name) > 150 OR length(category) > 50 OR length(supplier) > 100)
+                    IS NOT TRUE AS sound
+            FROM (SELECT DISTINCT * FROM product_rulings)
+        )
+        SELECT product_id, staged_id, * EXCLUDE (product_id, staged_id, price_from, sound)
+        FROM judged
+        WINDOW ruling AS (PARTITION BY staged_id)
+        QUALIFY bool_and(sound IS TRUE) OVER ruling AND bool_or(product_id = staged_id) OVER ruling"""
+    ruled = queries.apply_product_rulings(spark, sample_dir)
+    expected = rows_of(run_sql(sample_dir, valid))
+    assert expected
+    assert_rows(ruled.drop("ruling", "all_transactions", "gross_revenue"), expected)
+
+
 def test_the_rulings_of_one_id_stand_or_fall_together(spark):
     expected = [
         (ruling("P1", "P1"), "other_ruling_failed"),

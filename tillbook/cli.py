@@ -15,6 +15,8 @@ from tillbook.catalogue import QUERIES, STREAMS
 from tillbook.operators.counting import CountMismatch
 from tillbook.plans import (
     cleaning,
+    delivery,
+    history,
     model,
     product_rulings,
     publishing,
@@ -25,16 +27,32 @@ from tillbook.plans import (
     validation,
 )
 from tillbook.plans.full_run import STAGES, FullRun
-from tillbook.schema import ENTITIES, MODEL_TABLES, PRODUCTS, STAGING_TABLES, Period
+from tillbook.plans.refresh import RevenueReports
+from tillbook.schema import (
+    ENTITIES,
+    MODEL_TABLES,
+    PRODUCTS,
+    RULING_SCHEMA,
+    STAGING_TABLES,
+    Period,
+    WrongColumns,
+)
 from tillbook.session import build_session
 from tillbook.sources.csv_files import clean_path, read_typed_csv
 from tillbook.sources.lines import read_lines
+from tillbook.sources.scratch import job_scratch
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
-_DATA_FAULTS = (FileNotFoundError, CountMismatch, model.RuleViolation, validation.InvalidModel)
+_DATA_FAULTS = (
+    FileNotFoundError,
+    WrongColumns,
+    CountMismatch,
+    model.RuleViolation,
+    validation.InvalidModel,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -42,19 +60,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = options.command(build_session(), options)
+        with job_scratch(spark):
+            _present(options.command(spark, options), options)
     except _DATA_FAULTS as failure:
         log.error("%s: %s", type(failure).__name__, failure)
         return 1
-    if result is not None:
-        if options.save:
-            result.write.parquet(options.save)
-        else:
-            result.show(options.rows, truncate=False)
     return 0
 
 
+def _present(result: DataFrame | None, options: Namespace) -> None:
+    if result is None:
+        return
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Take CSV exports all the way to the store report, resuming a stopped run."""
     run = FullRun(options.raw_dir, _warehouse(spark, options), options.window, options.multiline)
@@ -75,6 +99,13 @@ def _load(spark: SparkSession, options: Namespace) -> None:
         staging.load_clean_files(warehouse, clean_path(options.clean_dir, entity), entity)
 
 
+def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace the staged sales from a folder of raw sales files, and show each file's counts."""
+    warehouse = _warehouse(spark, options)
+    delivery.stage_sales_delivery(warehouse, options.inbox)
+    return warehouse.audited("delivery_ledger").orderBy("file_path")
+
+
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the model from staging."""
     warehouse = _warehouse(spark, options, STAGING_TABLES)
@@ -93,6 +124,18 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     updates.merge_exports(_warehouse(spark, options, MODEL_TABLES), lines, options.load)
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge raw sales files, adjust the stored revenue reports and show what changed."""
+    reports = RevenueReports(_warehouse(spark, options, MODEL_TABLES))
+    return reports.refresh(read_lines(spark, options.files), options.load)
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Add the staged stock count to the history of product names, categories and suppliers."""
+    warehouse = _warehouse(spark, options, [PRODUCTS.staging_table])
+    history.take_stock_count(warehouse, warehouse.staged(PRODUCTS), options.count_no)
+
+
 def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
     """Restore lost products from clean inventory files and rebuild the model."""
     lines = read_lines(spark, options.files)
@@ -109,7 +152,7 @@ def _rule_quantities(spark: SparkSession, options: Namespace) -> None:
 def _rule_products(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the model under the product rulings in CSV files."""
     warehouse = _warehouse(spark, options, STAGING_TABLES)
-    rulings = read_typed_csv(spark, options.files, product_rulings.RULING_SCHEMA)
+    rulings = read_typed_csv(spark, options.files, RULING_SCHEMA)
     return product_rulings.apply_product_rulings(warehouse, warehouse.read_staging(), rulings)
 
 
@@ -166,6 +209,7 @@ _ARGUMENTS = {
     "inbox": {"help": "folder in which the files arrive"},
     "files": {"help": "a CSV file, a folder of them or a glob"},
     "load": {"help": "name of this load in the quarantine, such as 2025-12"},
+    "count_no": {"type": int, "help": "number of this stock count, higher than all before"},
     "statement": {"help": "a query such as 'SELECT count(*) FROM fact_sales'"},
     "ruling": {"choices": quantity_ruling.RULINGS},
     "stream": {"choices": STREAMS},
@@ -184,9 +228,12 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "run": (_run, "raw_dir warehouse --window --stop-after --redo-from --multiline"),
     "clean": (_clean, "raw_dir clean_dir --multiline"),
     "load": (_load, "clean_dir warehouse"),
+    "stage": (_stage, "inbox warehouse"),
     "build": (_build, "warehouse --strict"),
     "update": (_update, "warehouse load"),
     "merge": (_merge, "files warehouse load"),
+    "refresh": (_refresh, "files warehouse load"),
+    "history": (_history, "warehouse count_no"),
     "repair": (_repair, "files warehouse"),
     "rule-quantities": (_rule_quantities, "ruling warehouse"),
     "rule-products": (_rule_products, "files warehouse"),

@@ -3,10 +3,12 @@
 A ruling is a complete product row with two more columns:
 
 ``staged_id``   the id in staging that it settles
-``price_from``  null on the row that keeps that id
+``price_from``  the lowest price at which a sale of that id is this product, or null
 
-An id that covers two products gets a second ruling with a new ``product_id``. The sales priced at
-its ``price_from`` or more move to it; cheaper and unpriced sales stay with the old id.
+An id that covers several products gets one ruling that keeps the id, and one with a new
+``product_id`` for each other product. A sale goes to the ruling with the highest ``price_from``
+that its price reaches; ties go to the old id, and else to the smallest new one. All other sales,
+unpriced ones included, stay with the old id.
 """
 
 from __future__ import annotations
@@ -23,14 +25,12 @@ from tillbook.operators.screening import accepted, rejected, row_fault
 from tillbook.plans.model import build_model
 from tillbook.plans.validation import validate_warehouse
 from tillbook.reports.revenue import sales_and_revenue_by
-from tillbook.schema import PRICE, PRODUCTS, REASON, Layer
+from tillbook.schema import PRODUCTS, REASON, Layer
 from tillbook.session import run_together
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RULING_SCHEMA = f"staged_id string, {PRODUCTS.schema}, price_from {PRICE}"
-
 
 def apply_product_rulings(warehouse: Warehouse, staging: Layer, rulings: DataFrame) -> DataFrame:
     """Rebuild and validate the model under ``rulings``; staging itself stays as it is.
@@ -58,10 +58,11 @@ def apply_product_rulings(warehouse: Warehouse, staging: Layer, rulings: DataFra
 def screen_rulings(rulings: DataFrame, stg_product: DataFrame) -> DataFrame:
     """Give each ruling a ``reason`` if it can't be applied. An id's rulings stand or fall together.
 
-    Beside the model's own rules, the reasons are ``unknown_product`` (nothing staged to settle),
-    ``id_taken`` (the new id is in use), ``bad_split`` (not one row that keeps the id and at most
-    one with a new id and a price) and ``other_ruling_failed``.
+    Exact copies count once. Beside the model's own rules, the reasons are ``unknown_product``
+    (nothing staged to settle), ``id_taken`` (the new id is in use), ``bad_split`` (no row keeps
+    the id) and ``other_ruling_failed``.
     """
+    rulings = rulings.distinct()
     staged_ids = stg_product.select(PRODUCTS.key).distinct()
     is_split = ~F.col(PRODUCTS.key).eqNullSafe(F.col("staged_id"))
     marked = mark_listed(rulings, staged_ids.toDF("staged_id"), "staged_id", "is_staged")
@@ -70,11 +71,10 @@ def screen_rulings(rulings: DataFrame, stg_product: DataFrame) -> DataFrame:
         F.when(~F.col("is_staged"), "unknown_product")
         .when(F.col("key_repeats"), "repeated_id")
         .when(is_split & F.col("is_in_use"), "id_taken")
-        .when(is_split != F.isnotnull("price_from"), "bad_split")
         .otherwise(row_fault(PRODUCTS))
     )
     judged = mark_repeated(marked, PRODUCTS.key, among=rulings).withColumn(REASON, own_fault)
-    well_split = (F.count_if(~is_split) == 1) & (F.count_if(is_split) <= 1)
+    well_split = F.bool_or(~is_split)
     shared_fault = F.when(F.count(REASON) > 0, "other_ruling_failed").when(~well_split, "bad_split")
     by_id = judged.groupBy("staged_id").agg(shared_fault.alias("shared_fault"))
     return lookup(judged, by_id, "staged_id", "left").select(
@@ -85,25 +85,26 @@ def screen_rulings(rulings: DataFrame, stg_product: DataFrame) -> DataFrame:
 def rule_staging(staging: Layer, rulings: DataFrame) -> Layer:
     """Staging as it would be had the exports agreed with the accepted ``rulings``."""
     undisputed = lookup(staging.products, _ruled_ids(rulings), PRODUCTS.key, "left_anti")
-    splits = rulings.where(F.isnotnull("price_from")).select(
-        F.col("staged_id").alias(PRODUCTS.key), F.col(PRODUCTS.key).alias("new_id"), "price_from"
-    )
-    moves = F.col("unit_price") >= F.col("price_from")
-    ruled_id = F.when(moves, F.col("new_id")).otherwise(F.col(PRODUCTS.key))
+    is_new = F.col(PRODUCTS.key) != F.col("staged_id")
+    step = F.struct(-F.col("price_from"), is_new, PRODUCTS.key, "price_from")
+    priced = rulings.where(F.isnotnull("price_from")).groupBy("staged_id")
+    splits = priced.agg(F.sort_array(F.collect_list(step))).toDF(PRODUCTS.key, "steps")
+    reached = F.filter("steps", lambda each: each["price_from"] <= F.col("unit_price"))
+    ruled_id = F.coalesce(F.get(reached, 0)[PRODUCTS.key], PRODUCTS.key)
     sales = lookup(staging.sales, splits, PRODUCTS.key, "left")
     return Layer(
         staging.stores,
         undisputed.unionByName(rulings.select(*PRODUCTS.columns)),
-        sales.withColumn(PRODUCTS.key, ruled_id).drop("new_id", "price_from"),
+        sales.withColumn(PRODUCTS.key, ruled_id).drop("steps"),
     )
 
 
 def _ruled_ids(rulings: DataFrame) -> DataFrame:
-    return rulings.where(F.isnull("price_from")).select(PRODUCTS.key)
+    return rulings.where(F.col(PRODUCTS.key) == F.col("staged_id")).select(PRODUCTS.key)
 
 
 def _ruled_products(rulings: DataFrame, model: Layer) -> DataFrame:
-    kind = F.when(F.isnull("price_from"), "corrected").otherwise("split_off")
+    kind = F.when(F.col(PRODUCTS.key) == F.col("staged_id"), "corrected").otherwise("split_off")
     ruled = rulings.select(PRODUCTS.key, "staged_id", kind.alias("ruling"))
     sales = lookup(model.sales, ruled.select(PRODUCTS.key), PRODUCTS.key)
     totals = sales_and_revenue_by(sales, PRODUCTS.key, "all_transactions", "gross_revenue")

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators import cleaning as standard
 from tillbook.operators.changes import label_changes
 from tillbook.operators.counting import table_row_counts
 from tillbook.plans import (
     cleaning,
+    delivery,
+    history,
     model,
+    product_rulings,
     publishing,
     quantity_ruling,
     repair,
@@ -21,6 +25,7 @@ from tillbook.plans import (
     validation,
 )
 from tillbook.plans.full_run import FullRun
+from tillbook.plans.refresh import RevenueReports
 from tillbook.schema import (
     ENTITIES,
     EXPORT_WINDOW,
@@ -33,9 +38,10 @@ from tillbook.schema import (
 )
 from tillbook.sources.copies import copy_into_warehouse, open_warehouse
 from tillbook.sources.csv_files import read_clean_csv
-from tillbook.sources.exports import exports_as_csv, read_export
-from tillbook.sources.scratch import fresh_folder
-from tillbook.sources.tables import read_model, read_raw_tables, read_staging, read_table
+from tillbook.sources.exports import csv_exports, read_export
+from tillbook.sources.lines import loadable_rows, write_files
+from tillbook.sources.scratch import Scratch, fresh_folder
+from tillbook.sources.tables import read_model, read_staging, read_table, read_tables
 
 _LOAD = "latest"
 
@@ -64,7 +70,7 @@ def clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def clean_all_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the three exports, check their keys against each other and return the audit log."""
     clean_dir = out_dir or fresh_folder(spark, "clean")
-    with exports_as_csv(read_raw_tables(spark, data_dir)) as raw_dir:
+    with csv_exports(spark, data_dir) as raw_dir:
         cleaning.clean_exports(spark, raw_dir, clean_dir, multiline=True)
     return cleaning.read_audit_log(spark, clean_dir)
 
@@ -75,6 +81,15 @@ def read_sales_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     return updates.receive_exports(open_warehouse(spark, out_dir), lines, _LOAD)
 
 
+def stage_sales_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Take damaged sales files into staging without stopping, and account for every record."""
+    with Scratch(spark) as files:
+        write_files(read_table(spark, data_dir, "export_lines"), files.folder)
+        return delivery.stage_sales_delivery(open_warehouse(spark, out_dir), files.folder)
+
+
 def load_staging_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -178,6 +193,37 @@ def merge_exports_into_facts(
     return label_changes(warehouse.model(SALES).read(), changes, SALES.key)
 
 
+def refresh_revenue_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Adjust the stored revenue reports to merged sales files, and show what was restated."""
+    reports = RevenueReports(copy_into_warehouse(spark, data_dir, out_dir, *MODEL_TABLES))
+    reports.catch_up()
+    return reports.refresh(read_table(spark, data_dir, "export_lines"), _LOAD)
+
+
+def build_product_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep each version of a product's name, category and supplier over four stock counts."""
+    warehouse = open_warehouse(spark, out_dir)
+    names = ("dim_product", "stg_product", "load_lines", "raw_inventory")
+    stored, staged, lines, raw = read_tables(spark, data_dir, *names)
+    counts = (stored, staged, loadable_rows(lines, PRODUCTS), standard.clean_inventory(raw))
+    for count_no, rows in enumerate(counts, start=1):
+        history.take_stock_count(warehouse, rows, count_no)
+    return history.product_history(warehouse).read()
+
+
+def apply_product_rulings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the model under the client's product rulings, and return the ruled products."""
+    rulings = read_table(spark, data_dir, "product_rulings")
+    warehouse = open_warehouse(spark, out_dir)
+    return product_rulings.apply_product_rulings(warehouse, read_staging(spark, data_dir), rulings)
+
+
 def apply_negative_quantity_ruling(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, ruling: str = "entry_error"
 ) -> DataFrame:
@@ -208,7 +254,7 @@ def exports_to_store_revenue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Take the raw exports through cleaning, staging, model and validation to the store report."""
-    with exports_as_csv(read_raw_tables(spark, data_dir)) as raw_dir:
+    with csv_exports(spark, data_dir) as raw_dir:
         run = FullRun(raw_dir, open_warehouse(spark, out_dir), multiline=True)
         run.run()
     return run.store_revenue()

@@ -1,19 +1,23 @@
 """Bring a stored model up to date without rebuilding it.
 
-Each job takes the name of its ``load``, such as ``2025-12``. Running a load again changes no
-row of the model and replaces only that load's part of the quarantine.
+Each job takes the name of its ``load``, such as ``2025-12``. A table remembers the loads that
+it has had, by name and content. Running one again therefore changes no row of the model, even after
+newer loads, and replaces only that load's part of the quarantine.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.changes import CHANGE, compare_with_stored, latest_by_key, stored_matches
 from tillbook.operators.cleaning import standardize_for_staging
-from tillbook.operators.counting import count_outcomes, count_tables
+from tillbook.operators.counting import count_outcomes, measure, require_balance
 from tillbook.operators.frames import counts_as_rows
 from tillbook.operators.joins import mark_listed
 from tillbook.operators.screening import (
@@ -22,13 +26,13 @@ from tillbook.operators.screening import (
     rejected,
     screen_dimension,
     screen_each_sale,
-    screen_sales,
 )
-from tillbook.plans.model import LOADED, Outcomes, settle_draft
+from tillbook.plans.model import LOADED, Outcomes, draft_facts, settle_draft
 from tillbook.schema import PRODUCTS, REASON, SALES, STORES, Entity, Layer
 from tillbook.session import run_together
 from tillbook.sources.lines import is_record, screen_export_lines
-from tillbook.sources.scratch import Scratch, materialize
+from tillbook.sources.published import PublishedTable
+from tillbook.sources.scratch import Scratch, job_scratch, materialize
 from tillbook.sources.warehouse import Warehouse, change_entry, load_entry
 
 log = logging.getLogger(__name__)
@@ -42,10 +46,12 @@ def update_model(warehouse: Warehouse, staging: Layer, load: str) -> DataFrame:
 
     In that order, sales of new stores and products find their dimension rows. Returns the load's
     part of the audit table ``model_updates``: how many rows had which ``outcome`` in which table.
+    The outcomes of a table add up to its screened rows, rejected ones counting under their reason.
     """
 
     def upsert(entity: Entity, staged: DataFrame) -> Outcomes:
-        return count_outcomes(upsert_dimension(warehouse, entity, staged, load), CHANGE)
+        with job_scratch(warehouse.spark):
+            return _merge_dimension(warehouse, entity, staged, load)[1]
 
     stores, products = run_together(
         warehouse.spark,
@@ -69,7 +75,7 @@ def append_new_facts(warehouse: Warehouse, staged: DataFrame, load: str) -> Outc
     """
     table = warehouse.model(SALES)
     checked_against, model = table.current(), warehouse.read_model()
-    draft = table.draft(screen_sales(staged, model.stores, model.products, model.sales))
+    draft = draft_facts(warehouse, staged, *model)
     outcomes = settle_draft(warehouse, draft, load_entry("rejected_new_sales", load), staged)
     appended, skipped = outcomes[LOADED], outcomes[ALREADY_IN_MODEL]
     if appended:
@@ -86,24 +92,38 @@ def upsert_dimension(
 
     An incoming row replaces all columns, nulls included. Nothing is deleted, because old sales
     refer to it. Overwritten rows go to the audit table ``former_<dimension>``. Returns the
-    accepted incoming rows with their ``change_type``.
+    accepted incoming rows with their ``change_type``. If the load was merged before, a row that a
+    newer load has changed since is ``superseded``.
     """
+    return _merge_dimension(warehouse, entity, staged, load)[0]
+
+
+def _merge_dimension(
+    warehouse: Warehouse, entity: Entity, staged: DataFrame, load: str
+) -> tuple[DataFrame, Outcomes]:
     table = warehouse.model(entity)
     screened = screen_dimension(staged, entity)
-    compared = materialize(compare_with_stored(screened, table.read(), entity.key))
-    incoming, failed = accepted(compared), rejected(compared).select(*screened.columns)
-    changes, _ = run_together(
-        warehouse.spark,
-        lambda: count_outcomes(incoming, CHANGE),
-        lambda: warehouse.quarantine(load_entry(f"rejected_new_{entity.dataset}", load), failed),
+    compared, figures = measure(
+        compare_with_stored(screened, table.read(), entity.key),
+        rows=F.count("*"),
+        load_id=_load_id(load, entity.columns),
     )
-    if changes["updated"]:
+    compared, load_id = materialize(compared), figures.get["load_id"]
+    if load_id in table.current().loads:
+        compared = compared.replace(["updated", "inserted"], "superseded", CHANGE)
+    incoming, failed = accepted(compared), rejected(compared).select(*screened.columns)
+    quarantined = warehouse.quarantine(load_entry(f"rejected_new_{entity.dataset}", load), failed)
+    outcomes = count_outcomes(incoming.select(CHANGE).union(quarantined.select(REASON)), CHANGE)
+    require_balance(entity.model_table, figures.get["rows"], **outcomes)
+    if outcomes["updated"]:
         formers = incoming.where(F.col(CHANGE) == "updated").select("former.*")
         warehouse.audit(change_entry(f"former_{entity.model_table}", table), formers)
-    if changes["updated"] or changes["inserted"]:
-        table.upsert(incoming.where(F.col(CHANGE) != "unchanged"), [entity.key])
-    log.info("%s into %s: %s", load, entity.model_table, dict(changes))
-    return incoming.drop("former")
+    if outcomes["updated"] or outcomes["inserted"]:
+        table.upsert(incoming.where(F.col(CHANGE) != "unchanged"), [entity.key], load=load_id)
+    else:
+        table.note_load(load_id)
+    log.info("%s into %s: %s", load, entity.model_table, dict(outcomes))
+    return incoming.drop("former"), outcomes
 
 
 def receive_exports(warehouse: Warehouse, lines: DataFrame, load: str) -> DataFrame:
@@ -112,44 +132,90 @@ def receive_exports(warehouse: Warehouse, lines: DataFrame, load: str) -> DataFr
     Files with an invalid header go to the quarantine ``rejected_export_lines`` whole, and
     malformed lines one by one.
     """
-    screened = screen_export_lines(lines)
+    text = F.when(F.isnotnull(REASON), F.col("line_text"))
+    screened = materialize(screen_export_lines(lines).withColumn("line_text", text))
     _quarantine_lines(warehouse, screened, load)
     return accepted(screened).select("file_id", "line_no", *SALES.raw_columns)
 
 
-def merge_exports(warehouse: Warehouse, lines: DataFrame, load: str) -> DataFrame:
-    """Upsert raw sales files into the fact table; the latest valid version of a sale wins.
+@dataclass(frozen=True)
+class Merge:
+    """The ``winners`` of a load of sales files, and the stored sales that they would replace."""
+
+    table: PublishedTable
+    load_id: str
+    winners: DataFrame
+    replaced: DataFrame
+    counts: dict[str, int]
+
+    @property
+    def is_applied(self) -> bool:
+        """Whether the fact table has had these files under this name."""
+        return self.load_id in self.table.current().loads
+
+    def apply(self) -> None:
+        """Put the winners into the fact table, unless it has had them."""
+        if self.is_applied:
+            log.info("%s was merged before and changes nothing", self.load_id)
+            return
+        self.table.upsert(self.winners, [SALES.key], replaced=self.replaced, load=self.load_id)
+        log.info("%s into %s: %s", self.load_id, SALES.model_table, self.counts)
+
+    def changes(self) -> DataFrame:
+        """The winners with their ``change_type``, ``inserted`` or ``replaced``."""
+        change = F.when(F.col("is_held"), "replaced").otherwise("inserted").alias(CHANGE)
+        marked = mark_listed(self.winners, self.replaced, SALES.key, "is_held")
+        return marked.select(*SALES.columns, change)
+
+
+def prepare_merge(warehouse: Warehouse, lines: DataFrame, load: str) -> Merge:
+    """Pick the latest valid version of each sale in raw sales files, without changing the model.
 
     Bad files, malformed lines and invalid sales go to the quarantine ``rejected_export_lines``.
-    A winner replaces whatever is stored, so loads must be merged in the order in which they came.
-    Returns the winning rows with their ``change_type``, ``inserted`` or ``replaced``.
     """
-    table, model = warehouse.model(SALES), warehouse.read_model()
+    model = warehouse.read_model()
+    screened, figures = measure(
+        _screen_exported_sales(lines, model),
+        valid=F.count_if(F.isnull(REASON)),
+        quarantined=F.count_if(F.isnotnull(REASON) & is_record()),
+        load_id=_load_id(load, ["line_no", *SALES.columns]),
+    )
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.save(_screen_exported_sales(lines, model))
+        screened = scratch.save(screened)
         valid = accepted(screened).select(*SALES.columns, *_ARRIVAL)
-        held, latest, quarantined = run_together(
-            warehouse.spark,
-            lambda: materialize(stored_matches(model.sales.select(SALES.key), valid, SALES.key)),
-            lambda: materialize(latest_by_key(valid, SALES.key, _ARRIVAL)),
-            lambda: _quarantine_lines(warehouse, screened, load),
-        )
-        _, rows = run_together(
+        replaced, held = measure(stored_matches(model.sales, valid, SALES.key), rows=F.count("*"))
+        winners, won = measure(latest_by_key(valid, SALES.key, _ARRIVAL), rows=F.count("*"))
+        replaced, winners, _ = run_together(
             warehouse.spark,
-            lambda: table.upsert(latest, [SALES.key], replaced=held),
-            lambda: count_tables(
-                valid=valid, latest=latest, held=held, quarantined=quarantined.where(is_record())
-            ),
+            partial(materialize, replaced),
+            partial(materialize, winners),
+            partial(_quarantine_lines, warehouse, screened, load),
         )
     counts = {
-        "inserted": rows["latest"] - rows["held"],
-        "replaced": rows["held"],
-        "quarantined": rows["quarantined"],
-        "superseded": rows["valid"] - rows["latest"],
+        "inserted": won.get["rows"] - held.get["rows"],
+        "replaced": held.get["rows"],
+        "quarantined": figures.get["quarantined"],
+        "superseded": figures.get["valid"] - won.get["rows"],
     }
-    log.info("%s into %s: %s", load, SALES.model_table, counts)
-    change = F.when(F.col("is_held"), "replaced").otherwise("inserted").alias(CHANGE)
-    return mark_listed(latest, held, SALES.key, "is_held").select(*SALES.columns, change)
+    return Merge(warehouse.model(SALES), figures.get["load_id"], winners, replaced, counts)
+
+
+def merge_exports(warehouse: Warehouse, lines: DataFrame, load: str) -> DataFrame:
+    """Upsert raw sales files into the fact table; the latest valid version of a sale wins.
+
+    A winner replaces whatever is stored, so new loads must be merged in the order in which they
+    came. Returns the :meth:`Merge.changes`, of which a load that was merged before has none.
+    """
+    merge = prepare_merge(warehouse, lines, load)
+    changes = merge.changes().where(F.lit(not merge.is_applied))
+    merge.apply()
+    return changes
+
+
+def _load_id(load: str, columns: Sequence[str]) -> Column:
+    """A load's name with a digest of its rows that doesn't depend on their order."""
+    digest = F.abs(F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(20,0)")))
+    return F.concat_ws("-", F.lit(load), digest.cast("string"))
 
 
 def _screen_exported_sales(lines: DataFrame, model: Layer) -> DataFrame:
