@@ -41,7 +41,8 @@ def test_overlaps_equal_those_of_all_windows(spark):
         for changed in combinations(range(4, 17), 2)
     ]
     texts += [edited(chance, question, chance.randrange(12)) + prose(chance, 9) for _ in range(60)]
-    texts += [question[:12], question[:13], short, ["so", *short, "on"], short[:7], tiny, ["É"] * 30]
+    texts += [question[:12], question[:13], short, ["so", *short, "on"]]
+    texts += [short[:7], tiny, ["É"] * 30]
     texts = [*map(" ".join, texts), "“, \n".join(question).upper(), None, ""]
     expected = []
     for doc_id, text in enumerate(texts):

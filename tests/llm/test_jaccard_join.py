@@ -41,8 +41,11 @@ def awkward_rows() -> list[tuple]:
     return [*rows, *rows[:9], (30, "zzz"), (None, " ".join(template))]
 
 
-@pytest.mark.parametrize(("length", "percent", "block"), [(5, 80, 1 << 17), (3, 55, 6000)])
-def test_groups_and_link_counts_equal_those_of_all_pairs(spark, length, percent, block):
+@pytest.mark.parametrize(
+    ("length", "percent", "block", "counted"),
+    [(5, 80, 1 << 17, True), (3, 55, 6000, True), (5, 80, 2000, False)],
+)
+def test_groups_and_link_counts_equal_those_of_all_pairs(spark, length, percent, block, counted):
     rows = awkward_rows()
     sets = {doc_id: shingles(text, length) for doc_id, text in greatest_texts(rows).items()}
 
@@ -51,10 +54,11 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, length, percent,
         return common > 0 and 100 * common >= percent * (len(one) + len(other) - common)
 
     expected = [
-        (doc_id, len(sets[doc_id]), group, links)
+        (doc_id, len(sets[doc_id]), group, *[links] * counted)
         for doc_id, (links, group) in all_pairs_groups(sets, linked).items()
     ]
-    assert sorted(jaccard_groups(frame(spark, rows), length, percent, block).collect()) == expected
+    result = jaccard_groups(frame(spark, rows), length, percent, block, counted)
+    assert sorted(result.collect()) == expected
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -32,8 +32,8 @@ def plan(docs):
 
 def test_the_excess_of_full_sources_is_shared_out_until_none_is_above(plan):
     targets = {row.source: row.target for row in plan.collect()}
-    rest = 27_100 - 300 - 9000
-    assert targets == pytest.approx({"B": rest / 3, "a": 300, "c": 9000, "é": 0, None: rest * 2 / 3})
+    share = (27_100 - 300 - 9000) / 3
+    assert targets == pytest.approx({"B": share, "a": 300, "c": 9000, "é": 0, None: 2 * share})
 
 
 def test_each_source_comes_within_a_document_of_its_target(plan):

@@ -25,7 +25,8 @@ BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [
     *" \t\n\r\x0b\x1c\x00\x85\xa0    　​̸́",
     *"aasStT01'’.,!?<>|=_-éßΣİà中😀",
-    *("  ", "'s", "'ll", "the", " the", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("  ", "'s", "'ll", "the", " the", "aaaa"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
@@ -87,7 +88,7 @@ def test_files_give_back_all_rows_in_order_and_any_range(spark, tmp_path):
     rows = list(enumerate(texts, -7))
     rows = [*rows[:50], rows[49], *rows[50:], (None, "last")]
     shuffled = frame(spark, random.Random(11).sample(rows, len(rows)))
-    folder = write_tokens(shuffled, str(tmp_path / "ids"), tokenizer_file(WORDS), 2, shard_tokens=99)
+    folder = write_tokens(shuffled, f"{tmp_path}/ids", tokenizer_file(WORDS), 2, shard_tokens=99)
     expected = [[*ids, 2] for ids in library_ids(WORDS, [text for _, text in rows])]
     stored = folder.documents().orderBy("start").collect()
     assert [row.doc_id for row in stored] == [doc_id for doc_id, _ in rows]

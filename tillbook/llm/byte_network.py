@@ -119,5 +119,6 @@ def _windows(texts: Sequence[bytes], cell_counts: np.ndarray) -> np.ndarray:
     """The bytes under a filter at each place of each cell; no window reaches into another text."""
     edge = _PADDING * (WIDTH - 1)
     sizes = cell_counts * CELL_BYTES
-    stream = b"".join((edge + text).ljust(size, _PADDING) for text, size in zip(texts, sizes)) + edge
-    return sliding_window_view(np.frombuffer(stream, np.uint8), WIDTH).reshape(-1, CELL_BYTES, WIDTH)
+    padded = ((edge + text).ljust(size, _PADDING) for text, size in zip(texts, sizes))
+    stream = np.frombuffer(b"".join([*padded, edge]), np.uint8)
+    return sliding_window_view(stream, WIDTH).reshape(-1, CELL_BYTES, WIDTH)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, mix
-from tillbook.llm.documents import join_ids, texts_of, valid_text
+from tillbook.llm.documents import join_ids, texts_of
 from tillbook.llm.tasks import Columns, map_batches, working_tables
 from tillbook.llm.words import Words, text_bytes
 from tillbook.operators.joins import lookup
@@ -66,7 +66,7 @@ def find_overlaps(
     """
     spark, rule = docs.sparkSession, rule or OverlapRule()
     schema = "seed long, doc_id long, place int, context binary"
-    items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), valid_text().alias("text"))
+    items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     with working_tables(spark) as scratch:
         item_seeds = map_batches(items, partial(_seeds, rule, None), schema)
         contexts = item_seeds.groupBy("seed", F.col("context").alias("item_context"))
@@ -80,9 +80,8 @@ def find_overlaps(
         item = F.min("item_id").alias("item_id")
         distinct = spans.groupBy("doc_id", "first").agg(item, F.max("last").alias("last"))
         covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-        return materialize(
-            distinct.groupBy("doc_id").agg(item, F.size(covered).cast("long").alias("n_overlapping"))
-        )
+        n_overlapping = F.size(covered).cast("long").alias("n_overlapping")
+        return materialize(distinct.groupBy("doc_id").agg(item, n_overlapping))
 
 
 def contamination_report(

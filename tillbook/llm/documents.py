@@ -69,6 +69,9 @@ def sample_texts(texts: DataFrame, candidates: DataFrame, max_rows: int, seed: i
     an id, the greatest text stands for it.
     """
     present = candidates.join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows)
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53
+    # Without this thinning, every partition would send its own best rows to the task that picks.
+    likely = present.where(lot * present.count() < 2 * max_rows + 100)
+    chosen = likely.orderBy(lot, "doc_id").limit(max_rows)
     found = texts.join(F.broadcast(chosen), "doc_id")
     return found.groupBy(*candidates.columns).agg(F.max("text").alias("text"))

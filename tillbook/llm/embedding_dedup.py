@@ -195,7 +195,8 @@ class GridJoin:
             slice(*np.searchsorted(blocks, tile[side][0].as_py() + np.arange(2)))
             for side in ("low", "high")
         )
-        pairs = np.concatenate([np.zeros((0, 2), int), *self._join(units, points[order], low, high)])
+        found = self._join(units, points[order], low, high)
+        pairs = np.concatenate([np.zeros((0, 2), int), *found])
         ids, weights = tile["vec_id"].to_numpy(), tile["weight"].to_numpy()
         return pa.table(summarize_links(ids, weights, *pairs.T))
 

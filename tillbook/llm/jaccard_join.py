@@ -7,6 +7,9 @@
 4. The inverted list of a shingle is at home with its smallest document. A set travels once to each
    home of its prefix. A large home is cut into blocks, and each pair of blocks is one group of
    bounded size, in which :mod:`tillbook.llm.set_skipping` finds the pairs.
+5. Where only the groups are wanted, the sets of a large home first meet one block of pivots. Those
+   that this joins to the largest group needn't meet each other, so a huge group of near copies
+   costs work in proportion to its size and not to its square.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.measures import total_count
 from tillbook.llm import repeats
 from tillbook.llm.arrays import bounds_of, from_lists, mix, owners, ranges, row_sums, to_lists
 from tillbook.llm.documents import join_ids, one_per_id, texts_of
@@ -32,6 +36,7 @@ from tillbook.llm.set_skipping import Sets, similar_pairs
 from tillbook.llm.tasks import Columns, map_batches, working_tables
 from tillbook.llm.words import Words
 from tillbook.operators.joins import lookup
+from tillbook.operators.linking import contract_links
 from tillbook.sources.scratch import Scratch, materialize
 
 # The longer prefix has one more shingle for every so many of the set.
@@ -41,7 +46,11 @@ _LEAST_LOAD = 256
 
 
 def jaccard_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = 1 << 17
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_shingles: int = 1 << 17,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -50,9 +59,9 @@ def jaccard_groups(
     ``block_shingles`` only sizes the work of one task.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
-    links lead to) and ``n_links`` (the documents linked directly). Null texts and texts without
-    words link with nothing. Rows without an id are left out; of rows that share one, the greatest
-    text stands. No rows give no rows.
+    links lead to) and, with ``count_links``, ``n_links`` (the documents linked directly). Null
+    texts and texts without words link with nothing. Rows without an id are left out; of rows that
+    share one, the greatest text stands. No rows give no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
@@ -74,18 +83,18 @@ def jaccard_groups(
             moved.select("doc_id", "size", F.coalesce("successor", "leader").alias("leader"))
         )
         weights = members.groupBy(F.col("leader").alias("doc_id")).agg(F.count("*").alias("weight"))
-        tiles = join.tiles(scratch.save(sets.join(weights, "doc_id")))
-        links = tiles.groupBy("home", "low", "high").applyInArrow(
-            lambda tile: join.links(tile), LINK_SUMMARY
-        )
+        leaders = scratch.save(sets.join(weights, "doc_id"))
+        visits = leaders.withColumn("home", F.explode(F.array_distinct("homes")))
+        links = join.links(visits) if count_links else join.connecting_links(visits, scratch)
         grouped = with_groups(members, links, scratch).withColumnRenamed("size", "n_shingles")
-        return materialize(grouped.select("doc_id", "n_shingles", "component_id", "n_links"))
+        counted = ["n_links"] if count_links else []
+        return materialize(grouped.select("doc_id", "n_shingles", "component_id", *counted))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of ``docs`` for each group of :func:`jaccard_groups`: the smallest id's."""
     unique = one_per_id(docs, "doc_id", "text")
-    groups = jaccard_groups(unique, shingle_words, percent)
+    groups = jaccard_groups(unique, shingle_words, percent, count_links=False)
     return join_ids(unique, groups.where(F.col("doc_id") != F.col("component_id")), "left_anti")
 
 
@@ -141,7 +150,8 @@ class _Join:
 
     def rarest_first(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """The sets with enough shared ``shingles``, and the ``homes`` of those in the prefix."""
-        whole = scratch.save(map_batches(texts, self._whole_sets, "doc_id long, shingles array<long>"))
+        schema = "doc_id long, shingles array<long>"
+        whole = scratch.save(map_batches(texts, self._whole_sets, schema))
         held = whole.select("doc_id", F.explode("shingles").alias("shingle"))
         counts = held.groupBy("shingle").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("home")
@@ -165,25 +175,53 @@ class _Join:
         linked = 100 * common >= self.percent * (2 * F.col("size") - common)
         return F.when(linked, fingerprint("size", "shingles")).alias("key")
 
-    def tiles(self, sets: DataFrame) -> DataFrame:
-        """Send each set to the pairs of blocks, ``low`` and ``high``, that its block is part of."""
-        visits = sets.withColumn("home", F.explode(F.array_distinct("homes")))
-        load = F.sum(F.greatest(F.size("shingles"), F.lit(_LEAST_LOAD)))
-        blocks = F.least(F.ceil(load / self.block_shingles), F.count("*")).alias("blocks")
-        homes = visits.groupBy("home").agg(blocks, F.count("*").alias("visitors"))
-        placed = lookup(visits, homes.where("visitors > 1"), "home").withColumn(
-            "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    def _blocks(self, among: Column) -> Column:
+        """The number of blocks that some of a home's sets fill."""
+        load = total_count(F.when(among, F.greatest(F.size("shingles"), F.lit(_LEAST_LOAD))))
+        return F.least(F.ceil(load / self.block_shingles), F.count_if(among))
+
+    def links(self, visits: DataFrame, passive: Column | None = None) -> DataFrame:
+        """Summarize the links within each home, but for those between two ``passive`` sets.
+
+        Each set is sent to the pairs of blocks, ``low`` and ``high``, that its block is part of.
+        """
+        marked = visits.withColumn("passive", F.lit(False) if passive is None else passive)
+        passive, active_blocks = F.col("passive"), F.col("active_blocks")
+        homes = marked.groupBy("home").agg(
+            self._blocks(~passive).alias("active_blocks"),
+            self._blocks(passive).alias("passive_blocks"),
+            F.count("*").alias("visitors"),
         )
-        block = F.pmod(F.xxhash64("doc_id"), "blocks")
-        return placed.select(
+        placed = lookup(marked, homes.where("visitors > 1 AND active_blocks > 0"), "home")
+        partners = active_blocks + F.when(passive, 0).otherwise(F.col("passive_blocks"))
+        lot = F.xxhash64("doc_id")
+        block = F.when(passive, active_blocks + F.pmod(lot, "passive_blocks"))
+        block = block.otherwise(F.pmod(lot, active_blocks))
+        tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).select(
             *visits.columns,
             F.least(block, "other").alias("low"),
             F.greatest(block, "other").alias("high"),
             block.alias("block"),
             F.array_min("shingles").alias("likeness"),
         )
-
-    def links(self, tile: pa.Table) -> pa.Table:
+        by_tile = tiles.groupBy("home", "low", "high")
+        return by_tile.applyInArrow(lambda tile: self._tile_links(tile), LINK_SUMMARY)
+
+    def connecting_links(self, visits: DataFrame, scratch: Scratch) -> DataFrame:
+        """Enough of the links to give the same groups as all of them."""
+        blocks = visits.groupBy("home").agg(self._blocks(F.lit(True)).alias("blocks"))
+        crowded = scratch.save(blocks.where("blocks > 1"))
+        no_pivot = F.pmod(F.hash("doc_id"), "blocks") > 0
+        first = scratch.save(self.links(lookup(visits, crowded, "home"), no_pivot))
+        roots = contract_links(first.select("high", "low"), scratch).toDF("doc_id", "root")
+        rooted = visits.join(roots, "doc_id", "left")
+        sizes = rooted.where(F.isnotnull("root")).groupBy("home", "root").count()
+        largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root")).alias("largest"))
+        joined = F.coalesce(F.col("root") == F.col("largest.root"), F.lit(False))
+        judged = lookup(rooted, scratch.save(largest), "home", "left")
+        return first.union(self.links(judged, joined))
+
+    def _tile_links(self, tile: pa.Table) -> pa.Table:
         """Probe the index of a tile's low block with the sets of its high block."""
         order = ("block", "likeness", "size", "doc_id")
         tile = tile.sort_by([(name, "ascending") for name in order])

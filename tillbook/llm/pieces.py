@@ -73,12 +73,13 @@ class PieceCache:
         cut[1:-1] = _marks(data, self._spaces)[1:] & ~_marks(data, WHITE_SPACE)[:-1]
         wide = _marks(data, _INSIDE_WIDE_SPACE)[:-2] & (np.frombuffer(data, np.int8)[1:-1] < 0)
         cut[2:-1] &= ~wide
-        cut[1:-1] |= _marks(data, self._signs)[1:] & _marks(data, string.ascii_letters.encode())[:-1]
+        letters = _marks(data, string.ascii_letters.encode())
+        cut[1:-1] |= _marks(data, self._signs)[1:] & letters[:-1]
         cut[bounds] = True
         return np.flatnonzero(cut)
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each piece's start and length in the pool of ids, and the bounds of each text's pieces."""
+        """Each piece's start and length in the pool, and the bounds of each text's pieces."""
         if self._used > _POOL_IDS * 7 // 8:
             self._clear()
         data, bounds = text_bytes(texts)

@@ -109,7 +109,8 @@ def _ipv6(text: str, start: int, end: int, floor: int) -> Reading:
 def _iban(text: str, start: int, end: int, floor: int) -> Reading | None:
     """The anchor is the country's second letter and a check digit. The longest valid one wins."""
     first = start - 1
-    if first < floor or text[first - 1 : first].isalnum() or not (found := _IBAN.match(text, first)):
+    starts_word = first >= floor and not text[first - 1 : first].isalnum()
+    if not (found := starts_word and _IBAN.match(text, first)):
         return None
     for last in range(found.end(), first + 14, -1):
         code = text[first:last].replace(" ", "")

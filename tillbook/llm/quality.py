@@ -6,6 +6,8 @@ to every task, which scores whole texts without a shuffle.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -48,14 +50,18 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     Only the text counts, and all of it. A null text scores like an empty one. Rows are scored one
     by one, whether their id is null or repeated. No rows give no rows.
     """
-    return score_texts(texts_of(docs), lambda texts: network.score(_as_bytes(texts)))
+    return score_texts(texts_of(docs), partial(_scores, network))
 
 
 def keep_good(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`score_quality` scores ``threshold`` or more."""
-    score = text_function(docs.sparkSession, lambda texts: network.score(_as_bytes(texts)), "double")
+    score = text_function(docs.sparkSession, partial(_scores, network), "double")
     return docs.where(score(valid_text()) >= threshold)
 
 
+def _scores(network: ByteNetwork, texts: pa.Array) -> np.ndarray:
+    return network.score(_as_bytes(texts))
+
+
 def _as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

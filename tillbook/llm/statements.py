@@ -11,7 +11,8 @@ WITH split AS (
     SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 48)) AS place,
-        unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)]) AS passage
+        unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)])
+            AS passage
     FROM split
 ), late AS (
     SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)

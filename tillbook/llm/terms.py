@@ -14,7 +14,7 @@ from tillbook.llm.tasks import Columns, map_batches
 from tillbook.llm.words import Words
 
 # A word that is longer than one of these numbers of bytes has that many as a stem.
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 5, 7)
 _SCREEN_BITS = 20
 
 

@@ -13,7 +13,7 @@ from tillbook.llm.terms import Vocabulary, telling_terms
 
 # Everyday English words of abuse, by theme.
 LEXICONS = {
-    "stupidity": "cretin dimwit dumb dumbass fool idiot idiotic idiots imbecile moron morons stupid",
+    "stupidity": "cretin dimwit dumb dumbass fool idiot idiots imbecile moron morons stupid",
     "contempt": "despicable disgusting pathetic repulsive useless vile worthless",
     "name_calling": "clown coward creep freak jerk liar loser losers scumbag",
     "dehumanizing": "filth garbage parasite parasites scum subhuman trash vermin",
