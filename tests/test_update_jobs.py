@@ -155,7 +155,8 @@ def test_an_update_counts_every_screened_row(spark, stored):
 
 @pytest.mark.parametrize("merged", [False, True])
 def test_a_refresh_that_stopped_counts_nothing_twice(spark, stored, monkeypatch, merged):
-    reports, lines, apply = RevenueReports(stored), export_of(spark, T1=3, T2=4), updates.Merge.apply
+    reports, lines = RevenueReports(stored), export_of(spark, T1=3, T2=4)
+    apply = updates.Merge.apply
 
     def stop(merge):
         if merged:
@@ -169,7 +170,8 @@ def test_a_refresh_that_stopped_counts_nothing_twice(spark, stored, monkeypatch,
     statement = reports.refresh(lines, "july").where("breakdown = 'channel'")
     assert_rows(statement, [("channel", "Online", None, 1, 10, 20, 5, 2, 35)])
     assert_rows(reports.read("revenue_by_store"), [("Hill Shop", "Hill", 2, 35, 17.5)])
-    assert_rows(reports.read("reconciliation").select("revenue_change", "balanced"), [(25, True)] * 3)
+    reconciled = reports.read("reconciliation").select("revenue_change", "balanced")
+    assert_rows(reconciled, [(25, True)] * 3)
 
 
 def test_the_history_opens_a_version_per_change_and_ignores_an_old_count(spark, warehouse):
@@ -266,7 +268,8 @@ def test_exactly_the_valid_rulings_of_the_sample_are_applied(spark, sample_dir):
         SELECT product_id, staged_id, * EXCLUDE (product_id, staged_id, price_from, sound)
         FROM judged
         WINDOW ruling AS (PARTITION BY staged_id)
-        QUALIFY bool_and(sound IS TRUE) OVER ruling AND bool_or(product_id = staged_id) OVER ruling"""
+        QUALIFY bool_and(sound IS TRUE) OVER ruling
+            AND bool_or(product_id = staged_id) OVER ruling"""
     ruled = queries.apply_product_rulings(spark, sample_dir)
     expected = rows_of(run_sql(sample_dir, valid))
     assert expected

@@ -84,7 +84,8 @@ def _judged(records: DataFrame) -> DataFrame:
     place, blank = F.struct(*_PLACE), all_null(SALES.raw_columns)
     copies = records.where(~blank).groupBy(*SALES.raw_columns)
     firsts = copies.agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    marked = lookup(records, firsts.where("copies > 1"), SALES.raw_columns, "left", match_nulls=True)
+    repeated = firsts.where("copies > 1")
+    marked = lookup(records, repeated, SALES.raw_columns, "left", match_nulls=True)
     sound = F.when(blank, "blank").when(place > F.col("first"), "duplicate").otherwise("staged")
     judged = standardize_for_staging(marked.withColumn("outcome", F.coalesce(REASON, sound)))
     is_staged = F.col("outcome") == "staged"

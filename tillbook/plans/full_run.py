@@ -58,7 +58,7 @@ class FullRun:
         ran = []
         for position, name in enumerate(STAGES[: STAGES.index(stop_after) + 1]):
             finished, source = self.finished_stages(), self._describe_input(name)
-            if name != redo_from and name in finished and self._stands(name, finished[name], source):
+            if name != redo_from and self._stands(name, finished.get(name, {}), source):
                 log.info("%s: already finished", name)
                 continue
             earlier = {stage: finished[stage] for stage in STAGES[:position]}
@@ -130,7 +130,7 @@ class FullRun:
 
     def _stands(self, stage: str, record: dict[str, Any], source: str) -> bool:
         """Whether a finished stage has the same input, and its output is whole."""
-        if record["input"] != source or not (output := record.get("output")):
+        if record.get("input") != source or not (output := record.get("output")):
             return False
         if stage in _BUILDS:
             tables = map(self.warehouse.model, _BUILDS[stage])

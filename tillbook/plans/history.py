@@ -58,8 +58,8 @@ def take_stock_count(warehouse: Warehouse, staged: DataFrame, count_no: int) ->
 
 def _changed_versions(history: DataFrame, counted: DataFrame, count_no: int) -> DataFrame:
     """The versions that a count opens, and those that it closes."""
-    values = ("version_no", *TRACKED, "from_count", "to_count")
-    current = history.where(F.isnull("to_count")).select(PRODUCTS.key, F.struct(*values).alias("was"))
+    values = F.struct("version_no", *TRACKED, "from_count", "to_count")
+    current = history.where(F.isnull("to_count")).select(PRODUCTS.key, values.alias("was"))
     was, is_new = F.col("was"), F.isnull("was")
     differs = ~F.array(*TRACKED).eqNullSafe(F.array(*(was[name] for name in TRACKED)))
     opened = F.struct(

@@ -76,7 +76,8 @@ class RevenueReports:
                 merge.apply()
         note, (*dimensions, facts) = self._journal.latest()[1], self._model_versions()
         was_last = merge.table.current().loads[-1] == merge.load_id
-        if was_last and note.get("drafted") == edition and note["model"] == [*dimensions, facts - 1]:
+        follows_on = note.get("drafted") == edition and note["model"] == [*dimensions, facts - 1]
+        if was_last and follows_on:
             self._journal.add({"edition": edition, "model": [*dimensions, facts]})
         self.catch_up()
         return self._read(edition, "changes")
@@ -172,5 +173,5 @@ def _reconciliation(changes: DataFrame, effects: DataFrame) -> DataFrame:
         total_count("count_change").alias("usable_count_change"),
         change.alias("usable_revenue_change"),
     )
-    balanced = F.expr("count_change = usable_count_change AND revenue_change = usable_revenue_change")
-    return with_totals(reports, usable).withColumn("balanced", balanced)
+    balanced = "count_change = usable_count_change AND revenue_change = usable_revenue_change"
+    return with_totals(reports, usable).withColumn("balanced", F.expr(balanced))

@@ -36,8 +36,8 @@ COMPRESSIONS = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 
 def raw_paths(spark: SparkSession, raw_dir: str, entity: Entity) -> list[str]:
     """One export's folder, such as ``stores``, or its files, such as ``Store_list.CSV.gz``."""
-    names = [name for name in folders.matching_names(spark, f"{raw_dir}/*") if _claims(entity, name)]
-    if not names:
+    present = folders.matching_names(spark, f"{raw_dir}/*")
+    if not (names := [name for name in present if _claims(entity, name)]):
         raise FileNotFoundError(f"{raw_dir} has no {entity.dataset} export")
     return [f"{raw_dir}/{folders.literal(name)}" for name in names]
 

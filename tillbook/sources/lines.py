@@ -118,7 +118,7 @@ def rejected_load_lines(lines: DataFrame) -> DataFrame:
 
 
 def lines_astray(lines: DataFrame) -> DataFrame:
-    """The records that are meant for no staging table, as :func:`rejected_load_lines` lists them."""
+    """The records meant for no staging table, as :func:`rejected_load_lines` lists them."""
     known = F.col("target_table").isin(*(entity.staging_table for entity in ENTITIES))
     astray = lines.where(is_record() & ~known).withColumns(
         {REASON: F.lit("unknown_target"), "column_name": F.lit(None).cast("string")}

@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def job_scratch(spark: SparkSession) -> Iterator[None]:
-    """Free all that :func:`materialize` stores within a block, which returns no frame built on it."""
+    """Free all that :func:`materialize` stores in a block that returns no frame built on it."""
     with Scratch(spark) as scratch:
         former = _JOB_SCRATCH.set(scratch)
         try:

@@ -49,7 +49,8 @@ class CleanSales(InboxStream):
         with Scratch(self.spark) as scratch:
             distinct = drop_blank_rows(counted.drop("copies"))
             distinct, blocks = save_with_blocks(distinct, SALES.key, scratch)
-            sightings.pass_on_new(distinct, blocks, batch, partial(self._append, arrived.get, batch))
+            append = partial(self._append, arrived.get, batch)
+            sightings.pass_on_new(distinct, blocks, batch, append)
 
     def _append(self, arrived: dict[str, int], batch: Batch, new: DataFrame) -> None:
         clean, stored = measure(standardize_sales(new), rows=F.count("*"))

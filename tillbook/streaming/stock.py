@@ -88,7 +88,8 @@ class LowStockAlerts(InboxStream):
         if sightings.table.has_taken(batch):
             return
         with Scratch(self.spark) as scratch:
-            sales, blocks = save_with_blocks(rows.where(takes_stock()).distinct(), SALES.key, scratch)
+            sales = rows.where(takes_stock()).distinct()
+            sales, blocks = save_with_blocks(sales, SALES.key, scratch)
             sightings.pass_on_new(sales, blocks, batch, partial(self._take_off, scratch, batch))
 
     def _take_off(self, scratch: Scratch, batch: Batch, sales: DataFrame) -> None:
