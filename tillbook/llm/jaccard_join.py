@@ -100,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 def _with_shared_prefix(outlines: DataFrame) -> DataFrame:
     """The documents that share enough of their longer prefix, with anyone, to have a partner."""
-    prefixes = outlines.select("doc_id", "prefix")
+    prefixes = repeats.in_fixed_order(outlines.select("doc_id", "prefix"))
     postings = map_batches(prefixes, _postings, "key long, doc_id long, settled boolean")
     counts = repeats.shared(postings).groupBy("doc_id").count()
     needs = outlines.select("doc_id", "least_shared")

@@ -1,7 +1,8 @@
 """Find the hashes that occur more than once in a corpus, in one shuffle and without hot keys.
 
 Each batch first settles the repeats that it holds itself. Only one occurrence of a hash then
-needs to meet those of other batches; the others are salted, so they spread evenly.
+needs to meet those of other batches; the others are salted, so they spread evenly. Since
+a row's key thus depends on its batch, a task that is run again must see the same batches.
 """
 
 from __future__ import annotations
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import GOLDEN, mix, run_starts
 
 
+def in_fixed_order(docs: DataFrame) -> DataFrame:
+    """Sort each partition, in whatever order a shuffle delivered it, so that its batches repeat."""
+    return docs.sortWithinPartitions("doc_id")
+
+
 def salted(doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A key of its own for each place in a document."""
     return mix(doc_ids.view(np.uint64) * GOLDEN + places.view(np.uint64)).view(np.int64)
@@ -20,7 +26,7 @@ def salted(doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def occurrences(keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
     """One batch's columns for :func:`shared`: ``key``, ``doc_id``, ``place`` and ``settled``."""
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     keys, doc_ids, places = keys[order], doc_ids[order], places[order]
     first = run_starts(keys)
     settled = ~first

@@ -73,13 +73,13 @@ def remove_repeated_passages(
         members = elect_leaders(digests, "doc_id", "digest")
         copies = scratch.save(members.where(F.col("doc_id") != F.col("leader")).select("doc_id"))
         anchors = map_batches(
-            join_ids(texts, copies, "left_anti"),
+            repeats.in_fixed_order(join_ids(texts, copies, "left_anti")),
             finder.anchors,
             "key long, doc_id long, place int, settled boolean",
         )
         anchored = scratch.save(_by_document(repeats.shared(anchors)))
         windows = map_batches(
-            join_ids(texts, anchored, "left_semi").join(anchored, "doc_id"),
+            repeats.in_fixed_order(join_ids(texts, anchored, "left_semi").join(anchored, "doc_id")),
             finder.extensions,
             "key long, check long, doc_id long, place int, settled boolean",
         )
