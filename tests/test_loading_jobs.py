@@ -93,7 +93,7 @@ def test_damaged_files_do_not_stop_cleaning(spark, tmp_path, multiline):
     raw_dir = write_exports(tmp_path / "raw", "T1,2025-07-01,S1", *broken, "T4,,,,,,,,")
     reordered = ",".join(reversed(SALES_HEADER.split(",")))
     Path(raw_dir, "sales_august.csv").write_text(f"{reordered}\n,,,,,,,,T5")
-    Path(raw_dir, "sales_renamed.csv").write_text("id,day\nT6,2025-07-01")
+    Path(raw_dir, "sales_headless.csv").write_text("T6,2025-07-01\n" * 2)
     Path(raw_dir, "returns.csv").write_text("unclaimed")
     counts = cleaning.clean_exports(spark, raw_dir, f"{tmp_path}/clean", multiline)
     clean = csv_files.read_clean_csv(spark, f"{tmp_path}/clean", SALES)

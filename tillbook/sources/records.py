@@ -48,22 +48,26 @@ class CsvFiles:
 
     def records(self, **per_file: Column) -> DataFrame:
         """Each record's ``file_path`` and ``line_text``, and ``per_file`` columns of ``header``."""
-        columns = ("file_path", "line_text", *per_file)
+        columns, text = ("file_path", "line_text", *per_file), F.col("line_text")
         files = self._files.withColumns(per_file)
-        by_line = files.where(~F.col("read_whole"))
-        text = F.col("line_text")
-        records = lookup(self._lines.where(text != ""), by_line, "file_path")
-        records = records.where(text != F.col("header")).select(*columns)
-        if pc.any(pc.greater(self._census["header_copies"], 0)).as_py():
-            copies = F.explode(F.array_repeat("header", F.col("header_copies").cast("int")))
-            records = records.union(by_line.withColumn("line_text", copies).select(*columns))
-        if paths := self._census.filter(self._census["read_whole"])["file_path"].to_pylist():
+        lines = lookup(self._lines.where(text != ""), files.where("NOT read_whole"), "file_path")
+        records = lines.where(text != F.col("header")).select(*columns)
+        if paths := self._paths("header_may_repeat"):
+            # Lines have no numbers, so all that read like the header go, and all but one return.
+            alike = lines.where(F.col("file_path").isin(paths) & (text == F.col("header")))
+            copies = F.explode(F.array_repeat(text, F.col("count").cast("int") - 1))
+            repeats = alike.groupBy(*columns).count().withColumn("line_text", copies)
+            records = records.union(repeats.select(*columns))
+        if paths := self._paths("read_whole"):
             whole = self._texts(wholetext=True).where(F.col("file_path").isin(paths))
             cut = F.explode(split_records(text, self._spanning_fields))
             spanning = lookup(whole.withColumn("line_text", cut), files, "file_path")
             records = records.union(spanning.select(*columns))
         return records
 
+    def _paths(self, flag: str) -> list[str]:
+        return self._census.filter(self._census[flag])["file_path"].to_pylist()
+
     def _texts(self, wholetext: bool) -> DataFrame:
         texts = self._spark.read.options(**self._options).text(self._path, wholetext=wholetext)
         return texts.select("_metadata.file_path", F.col("value").alias("line_text"))
@@ -77,25 +81,14 @@ def lines_spanned() -> Column:
 
 
 def _census(lines: DataFrame, entity: Entity, spanning: bool) -> DataFrame:
-    """One row per file. ``header_copies`` counts the records that read just like its header."""
-    text = F.col("line_text")
-    titles = F.when(text.contains(entity.key), text).alias("titles")
-    kinds = (
-        lines.withColumn("place", F.monotonically_increasing_id())
-        .withColumn("opening", F.when(F.input_file_block_start() == 0, F.col("place")))
-        .groupBy("file_path", titles)
-        .agg(
-            F.min("opening").alias("opening"),
-            F.min_by(text, "opening").alias("first_line"),
-            F.count_if(text != "").alias("lines"),
-            F.bool_or(F.lit(spanning) & ends_inside_quotes(text)).alias("read_whole"),
-        )
-    )
-    header = F.min_by("first_line", "opening")
-    copies = F.when(F.isnotnull("titles"), F.col("lines") - 1).otherwise(0)
-    return kinds.groupBy("file_path").agg(
+    """One row per file. A header can't repeat if it is the only line that names the key column."""
+    text, opening = F.col("line_text"), F.input_file_block_start() == 0
+    placed = lines.withColumn("place", F.when(opening, F.monotonically_increasing_id()))
+    header = F.min_by(text, "place")
+    alone = header.contains(entity.key) & (F.count_if(text.contains(entity.key)) == 1)
+    return placed.groupBy("file_path").agg(
         header.alias("header"),
-        F.min_by(copies, "opening").alias("header_copies"),
-        (F.sum("lines") - (header != "").cast("int")).alias("source_lines"),
-        F.bool_or("read_whole").alias("read_whole"),
+        (F.count_if(text != "") - (header != "").cast("int")).alias("source_lines"),
+        (~alone).alias("header_may_repeat"),
+        F.bool_or(F.lit(spanning) & ends_inside_quotes(text)).alias("read_whole"),
     )
