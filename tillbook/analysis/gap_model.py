@@ -11,12 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,12 +64,15 @@ def score_capture_gaps(fact: DataFrame, score_from: dt.date, model_dir: str) ->
     with Scratch(fact.sparkSession) as scratch:
         cells = scratch.save(value_counts(sales, [*FACTORS, "is_incomplete", "held_out"]))
         training = cells.where(~F.col("held_out"))
-        parts = _fit(training)._asdict().items()
-        storing = (partial(_as_stored, part, f"{path}/{name}") for name, part in parts)
-        model = GapModel(*run_together(fact.sparkSession, *storing))
-        auc = _held_out_auc(predict_gaps(model, cells.where("held_out")), training, scratch)
+        fitted = _fit(training)
+        auc, *stored = run_together(
+            fact.sparkSession,
+            lambda: _held_out_auc(predict_gaps(fitted, cells.where("held_out")), training, scratch),
+            lambda: _as_stored(fitted.levels, f"{path}/levels"),
+            lambda: _as_stored(fitted.regression, f"{path}/regression"),
+        )
     log.info("capture-gap model, held-out area under the ROC curve: %s", auc)
-    scored = predict_gaps(model, sales.where(held_out))
+    scored = predict_gaps(GapModel(*stored), sales.where(held_out))
     return GapScores(
         scored.select("transaction_id", "store_id", "is_incomplete", "gap_probability"), auc
     )
@@ -99,7 +101,7 @@ def _fit(cells: DataFrame) -> GapModel:
     sales = cells.agg(total_count("row_count")).first()[0]
     # Half a sale of each outcome keeps the fit finite when training lacks one outcome or both.
     prior = cells.sparkSession.range(0, 2, numPartitions=1).select(
-        F.array(F.lit("prior")).alias("levels"),
+        F.array().cast("array<string>").alias("levels"),
         (F.col("id") == 1).alias("is_incomplete"),
         F.lit(0.5).alias("row_count"),
     )
@@ -112,7 +114,9 @@ def _fit(cells: DataFrame) -> GapModel:
         tol=_TOLERANCE,
         maxIter=_GIVE_UP_AFTER,
     )
-    levels = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1).fit(rows)
+    # One name per weight of the model. Null is always among each factor's levels.
+    seen = rows.select(F.explode("levels")).distinct().toArrow().column(0).to_pylist()
+    levels = CountVectorizerModel.from_vocabulary(sorted({*FACTORS, *seen}), "levels", "features")
     label = F.col("is_incomplete").cast("double")
     fitted = regression.fit(levels.transform(rows).withColumn("label", label))
     if (iterations := fitted.summary.totalIterations) >= _GIVE_UP_AFTER:

@@ -12,6 +12,7 @@ from tillbook.operators.cleaning import null_missing
 from tillbook.operators.joins import lookup
 from tillbook.reports.revenue import usable_sales
 from tillbook.schema import LINE_VALUE
+from tillbook.sources.scratch import materialize
 
 # The tasks' sketches are merged in this many groups first, so no one task receives them all.
 _MERGE_GROUPS = 256
@@ -82,9 +83,8 @@ def approx_sale_value_quantiles(fact: DataFrame) -> DataFrame:
         *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
     )
     bulk = sales.where(~F.col("quantity").between(-_EXACT_UNITS, _EXACT_UNITS))
-    long_values = bulk.groupBy("store_id", F.col("value").cast("double").alias("estimate")).agg(
-        F.min("value").alias("exact")
-    )
+    by_estimate = bulk.groupBy("store_id", F.col("value").cast("double").alias("estimate"))
+    long_values = materialize(by_estimate.agg(F.min("value").alias("exact")))
     for name in _QUANTILES:
         exact = long_values.withColumnRenamed("estimate", name)
         stores = lookup(stores, exact, ["store_id", name], "left")

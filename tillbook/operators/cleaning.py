@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,7 @@ def null_missing(
     rows: DataFrame, markers: Sequence[str] = MISSING_MARKERS, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Turn empty text and missing markers into null, by default in every column."""
-    literals = [F.lit(marker) for marker in markers]
-    return rows.withColumns(
-        {name: missing_to_null(F.col(name), literals) for name in columns or rows.columns}
-    )
+    return rows.withColumns({name: _present(name, *markers) for name in columns or rows.columns})
 
 
 def drop_blank_rows(rows: DataFrame) -> DataFrame:
@@ -56,8 +54,7 @@ def count_copies(raw: DataFrame) -> DataFrame:
 
 def flag_negative(rows: DataFrame, column: str, flag: str) -> DataFrame:
     """Add ``flag``: 1 where the quantity in ``column`` is below zero before rounding, else 0."""
-    negative = is_negative_number(F.col(column).cast("string"), "int")
-    return rows.withColumn(flag, negative.cast("int"))
+    return rows.withColumn(flag, _negative(column))
 
 
 def standardize(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -105,6 +102,18 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return standardize_sales(drop_exact_duplicates(drop_blank_rows(rows)))
 
 
+# Each of these expressions takes hundreds of calls to the JVM, and every job and batch needs them.
+@cache
+def _present(name: str, *markers: str) -> Column:
+    return missing_to_null(F.col(name), markers)
+
+
+@cache
+def _negative(name: str) -> Column:
+    return is_negative_number(F.col(name).cast("string"), "int").cast("int")
+
+
+@cache
 def _standard_value(field: Field) -> Column:
     text = F.col(field.name)
     if field.dtype == "date":

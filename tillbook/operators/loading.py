@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,9 @@ def name_fields(records: DataFrame, entity: Entity, pad_short: bool) -> DataFram
     ``pad_short``, one with too few is ``padded`` with nulls instead. ``reason`` is
     ``invalid_header`` where there are no positions, or ``malformed``; such records get no values.
     """
-    count, wanted = F.array_size("fields"), len(entity.raw_columns)
-    malformed = F.isnull("fields") | ((count > wanted) if pad_short else (count != wanted))
-    reason = F.when(F.isnull("positions"), "invalid_header").when(malformed, "malformed")
-    split = evaluate_once(records, fields=split_fields(F.col("line_text")))
-    judged = split.withColumns({"malformed": malformed, REASON: reason})
-    values = {
-        name: F.when(F.isnull(REASON), F.get("fields", F.get("positions", index)))
-        for index, name in enumerate(entity.raw_columns)
-    }
-    padded = F.isnull(REASON) & (count < wanted)
-    return judged.withColumns({"padded": padded, **values}).drop("fields", "positions")
+    split = evaluate_once(records, fields=_fields())
+    faults, values = _raw_columns(entity, pad_short)
+    return split.withColumns(faults).withColumns(values).drop("fields", "positions")
 
 
 def type_records(records: DataFrame, entity: Entity) -> DataFrame:
@@ -40,21 +34,44 @@ def type_records(records: DataFrame, entity: Entity) -> DataFrame:
     or a wrong number of fields, and ``bad_value`` where a field is unreadable; ``column_name`` is
     the leftmost one.
     """
-    split = evaluate_once(records, fields=split_fields(F.col("line_text")))
     whole = F.when(F.array_size("fields") == len(entity.fields), F.col("fields"))
-    records = split.withColumn("fields", whole)
+    split = evaluate_once(records, fields=_fields()).withColumn("fields", whole)
+    values, unreadable = _typed_columns(entity)
+    checked = evaluate_once(split, **values).withColumn("column_name", unreadable)
+    reason = F.when(F.isnull("fields"), "malformed").when(F.isnotnull("column_name"), "bad_value")
+    return checked.withColumn(REASON, reason).drop("fields")
+
+
+@cache
+def _fields() -> Column:
+    return split_fields(F.col("line_text"))
+
+
+@cache
+def _raw_columns(entity: Entity, pad_short: bool) -> tuple[dict[str, Column], dict[str, Column]]:
+    """What is wrong with a split raw record, and then its values."""
+    count, wanted = F.array_size("fields"), len(entity.raw_columns)
+    malformed = F.isnull("fields") | ((count > wanted) if pad_short else (count != wanted))
+    reason = F.when(F.isnull("positions"), "invalid_header").when(malformed, "malformed")
+    values = {
+        name: F.when(F.isnull(REASON), F.get("fields", F.get("positions", index)))
+        for index, name in enumerate(entity.raw_columns)
+    }
+    padded = F.isnull(REASON) & (count < wanted)
+    return {"malformed": malformed, REASON: reason}, {"padded": padded, **values}
+
+
+@cache
+def _typed_columns(entity: Entity) -> tuple[dict[str, Column], Column]:
+    """The values of a split clean record, and then the first column that was unreadable."""
     texts = {field: F.get("fields", index) for index, field in enumerate(entity.fields)}
-    typed = evaluate_once(
-        records, **{field.name: _typed_value(text, field) for field, text in texts.items()}
-    )
     unreadable = [
         F.when((text != "") & F.isnull(field.name), field.name)
         for field, text in texts.items()
         if field.dtype != "string"
     ]
-    checked = typed.withColumn("column_name", F.coalesce(*unreadable, F.lit(None).cast("string")))
-    reason = F.when(F.isnull("fields"), "malformed").when(F.isnotnull("column_name"), "bad_value")
-    return checked.withColumn(REASON, reason).drop("fields")
+    values = {field.name: _typed_value(text, field) for field, text in texts.items()}
+    return values, F.coalesce(*unreadable, F.lit(None).cast("string"))
 
 
 def _typed_value(text: Column, field: Field) -> Column:

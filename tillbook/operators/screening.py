@@ -6,6 +6,8 @@ accepted and rejected rows therefore always add up to its input.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,6 +109,7 @@ def screen_staging(staging: Layer) -> Layer:
     return Layer(stores, products, sales)
 
 
+@cache
 def row_fault(entity: Entity) -> Column:
     """``missing_required`` or ``too_wide``: what a row can get wrong all by itself."""
     return F.when(lacks_required(entity), "missing_required").when(is_too_wide(entity), "too_wide")

@@ -86,9 +86,11 @@ def _census(lines: DataFrame, entity: Entity, spanning: bool) -> DataFrame:
     placed = lines.withColumn("place", F.when(opening, F.monotonically_increasing_id()))
     header = F.min_by(text, "place")
     alone = header.contains(entity.key) & (F.count_if(text.contains(entity.key)) == 1)
+    # With a set among its aggregates, Spark keeps the header in a hash table and sorts no lines.
+    quote_states = F.collect_set(F.lit(spanning) & ends_inside_quotes(text))
     return placed.groupBy("file_path").agg(
         header.alias("header"),
         (F.count_if(text != "") - (header != "").cast("int")).alias("source_lines"),
         (~alone).alias("header_may_repeat"),
-        F.bool_or(F.lit(spanning) & ends_inside_quotes(text)).alias("read_whole"),
+        F.array_contains(quote_states, True).alias("read_whole"),
     )

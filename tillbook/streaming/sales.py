@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.operators.changes import stored_matches
@@ -42,19 +42,14 @@ class CleanSales(InboxStream):
     export = SALES
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        sightings = Sightings(self.spark, f"{self.folder}/seen", SALES.raw_columns)
-        if sightings.table.has_taken(batch):
-            return
-        counted, arrived = measure(count_copies(rows), **ledger_counts())
-        with Scratch(self.spark) as scratch:
-            distinct = drop_blank_rows(counted.drop("copies"))
-            distinct, blocks = save_with_blocks(distinct, SALES.key, scratch)
-            append = partial(self._append, arrived.get, batch)
-            sightings.pass_on_new(distinct, blocks, batch, append)
+        counted, arrivals = measure(count_copies(rows), **ledger_counts())
+        distinct = drop_blank_rows(counted.drop("copies"))
+        append = partial(self._append, arrivals, batch)
+        Sightings(self.spark, f"{self.folder}/seen").pass_on_new(distinct, SALES.key, batch, append)
 
-    def _append(self, arrived: dict[str, int], batch: Batch, new: DataFrame) -> None:
+    def _append(self, arrivals: Observation, batch: Batch, new: DataFrame) -> None:
         clean, stored = measure(standardize_sales(new), rows=F.count("*"))
-        draft = self.table.draft(clean)
+        draft, arrived = self.table.draft(clean), arrivals.get
         counts = {
             "raw_rows": arrived["raw_rows"],
             "blank_rows": arrived["blank_rows"],
@@ -104,12 +99,13 @@ class FactLoad(InboxStream):
                 lambda: save_with_blocks(numbered, SALES.key, scratch),
                 lambda: self._catch_up(checked_against),
             )
-            taken = self.taken_ids.in_blocks(blocks).select(SALES.key, "rejected_as")
+            taken = self.taken_ids.in_blocks(blocks).select(SALES.key, "is_own")
             draft = table.draft(_admit_once(numbered, taken))
         loaded, after = draft.accepted.select(SALES.key), Batch(_FACTS, checked_against.number + 1)
+        own = loaded.select(SALES.key, F.lit(True).alias("is_own"), id_block(SALES.key))
         ids, *_ = run_together(
             self.spark,
-            lambda: self.taken_ids.draft(_as_taken(loaded, F.lit(True)), after),
+            lambda: self.taken_ids.draft(own, after),
             lambda: self.warehouse.audit(batch_entry("streamed_ids", batch), loaded),
             lambda: self.warehouse.quarantine(batch_entry(self.quarantine, batch), draft.rejected),
         )
@@ -126,11 +122,11 @@ class FactLoad(InboxStream):
 
     @cached_property
     def taken_ids(self) -> KeyedTable:
-        """Each id in the fact table, with what another row with that id is ``rejected_as``.
+        """Each id in the fact table, and whether it ``is_own``: loaded by this stream.
 
         Its batches are numbered by the version of the fact table that they bring it up to.
         """
-        columns = f"{SALES.key} string, rejected_as string"
+        columns = f"{SALES.key} string, is_own boolean"
         return KeyedTable(self.spark, f"{self.folder}/taken_ids/{self.stream_id}", columns)
 
     def _catch_up(self, facts: Version) -> None:
@@ -138,7 +134,7 @@ class FactLoad(InboxStream):
         if not self.taken_ids.has_taken(now := Batch(_FACTS, facts.number)):
             stored = self.warehouse.model(SALES).read().select(SALES.key)
             own = self._own_rows("audit/streamed_ids").distinct()
-            taken = _as_taken(mark_listed(stored, own, SALES.key, "is_own"), F.col("is_own"))
+            taken = mark_listed(stored, own, SALES.key, "is_own").select("*", id_block(SALES.key))
             self.taken_ids.replace(self.taken_ids.draft(taken, now), now)
 
     def _own_rows(self, table: str) -> DataFrame:
@@ -149,21 +145,21 @@ class FactLoad(InboxStream):
         return reader.parquet(path).where(own).drop("load")
 
 
-def _as_taken(ids: DataFrame, by_this_stream: Column) -> DataFrame:
-    rejected_as = F.when(by_this_stream, "repeated_id").otherwise(ALREADY_IN_MODEL)
-    return ids.select(SALES.key, rejected_as.alias("rejected_as"), id_block(SALES.key))
-
-
 def _admit_once(screened: DataFrame, taken: DataFrame) -> DataFrame:
     """Also reject the rows whose id is taken, and all but the first valid row of a new id."""
-    valid = accepted(screened)
-    firsts = (
-        valid.groupBy(SALES.key)
-        .agg(F.min("row_no").alias("first_row"), F.count("*").alias("rows"))
-        .where(F.col("rows") > 1)
+    valid = accepted(screened).select(SALES.key, "row_no")
+    claims = valid.unionByName(stored_matches(taken, valid, SALES.key), allowMissingColumns=True)
+    contested = (
+        claims.groupBy(SALES.key)
+        .agg(
+            F.min("row_no").alias("first_row"),
+            F.bool_or("is_own").alias("is_own"),
+            F.count("*").alias("claims"),
+        )
+        .where(F.col("claims") > 1)
     )
-    contested = firsts.join(stored_matches(taken, valid, SALES.key), SALES.key, "full")
+    is_taken = F.when(F.col("is_own"), "repeated_id").when(~F.col("is_own"), ALREADY_IN_MODEL)
     is_later = F.when(F.col("row_no") > F.col("first_row"), "repeated_id")
     return lookup(screened, contested, SALES.key, "left").select(
-        *SALES.columns, F.coalesce(REASON, "rejected_as", is_later).alias(REASON)
+        *SALES.columns, F.coalesce(REASON, is_taken, is_later).alias(REASON)
     )

@@ -7,42 +7,42 @@ every row of the earlier batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import run_together
-from tillbook.sources.keyed import BLOCK, KeyedTable
+from tillbook.sources.keyed import BLOCK, KeyedTable, save_with_blocks
 from tillbook.sources.published import Batch
+from tillbook.sources.scratch import Scratch
 
 
 class Sightings:
-    """The rows that a stream has had so far, as judged by ``columns``."""
+    """The rows that a stream has had so far."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, "digest binary")
-        # JSON keeps null, empty text and the borders between fields apart.
-        texts = F.array(*(F.col(name).cast("string") for name in columns))
-        self._digest = F.unhex(F.sha2(F.to_json(texts), 256))
 
     def pass_on_new(
-        self,
-        distinct: DataFrame,
-        blocks: Collection[int],
-        batch: Batch,
-        store: Callable[[DataFrame], None],
+        self, distinct: DataFrame, id_column: str, batch: Batch, store: Callable[[DataFrame], None]
     ) -> None:
-        """Give ``store`` those of a batch's stored, ``distinct`` rows that were never seen.
+        """Read a batch's ``distinct`` rows once, and give ``store`` those that were never seen.
 
         They count as seen only once ``store`` has ended, so a replay after a stop gives it the
-        same rows again.
+        same rows again. A replay after that does nothing.
         """
-        seen = self.table.in_blocks(blocks).select("digest")
-        new = distinct.withColumn("digest", self._digest).join(seen, "digest", "left_anti")
-        digests, _ = run_together(
-            distinct.sparkSession,
-            lambda: self.table.draft(new.select("digest", BLOCK), batch),
-            lambda: store(new.drop("digest", BLOCK)),
-        )
+        if self.table.has_taken(batch):
+            return
+        # JSON keeps null, empty text and the borders between fields apart.
+        texts = F.to_json(F.array(*(F.col(name).cast("string") for name in distinct.columns)))
+        digested = distinct.withColumn("digest", F.unhex(F.sha2(texts, 256)))
+        with Scratch(distinct.sparkSession) as scratch:
+            rows, blocks = save_with_blocks(digested, id_column, scratch)
+            new = rows.join(self.table.in_blocks(blocks).select("digest"), "digest", "left_anti")
+            digests, _ = run_together(
+                distinct.sparkSession,
+                lambda: self.table.draft(new.select("digest", BLOCK), batch),
+                lambda: store(new.drop("digest", BLOCK)),
+            )
         self.table.put(digests, batch)

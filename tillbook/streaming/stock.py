@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import takes_stock
 from tillbook.operators.cleaning import clean_inventory
-from tillbook.operators.joins import join_dimension
 from tillbook.reports.stock import is_low, units_sold
 from tillbook.schema import PRODUCTS, REASON, SALES
 from tillbook.session import run_together
@@ -84,27 +83,23 @@ class LowStockAlerts(InboxStream):
         return KeyedTable(self.spark, f"{self.folder}/stock_levels", columns)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        sightings = Sightings(self.spark, f"{self.folder}/seen", SALES.columns)
-        if sightings.table.has_taken(batch):
-            return
-        with Scratch(self.spark) as scratch:
-            sales = rows.where(takes_stock()).distinct()
-            sales, blocks = save_with_blocks(sales, SALES.key, scratch)
-            sightings.pass_on_new(sales, blocks, batch, partial(self._take_off, scratch, batch))
+        sales, take_off = rows.where(takes_stock()).distinct(), partial(self._take_off, batch)
+        Sightings(self.spark, f"{self.folder}/seen").pass_on_new(sales, SALES.key, batch, take_off)
 
-    def _take_off(self, scratch: Scratch, batch: Batch, sales: DataFrame) -> None:
+    def _take_off(self, batch: Batch, sales: DataFrame) -> None:
         watched = self.warehouse.model(PRODUCTS).read().where(~is_low())
-        sold, blocks = save_with_blocks(units_sold(sales), PRODUCTS.key, scratch)
-        so_far = self.table.matching(sold, blocks).unionByName(sold, allowMissingColumns=True)
-        totals = so_far.groupBy(PRODUCTS.key).agg(F.sum("units_sold").alias("units_sold"))
         remaining = F.col("stock_on_hand") - F.col("units_sold")
-        levels = join_dimension(totals, watched, PRODUCTS.key).select(
-            "*",
-            remaining.alias("remaining_stock"),
-            (remaining <= F.col("reorder_level")).alias("is_alert"),
-            id_block(PRODUCTS.key),
-        )
-        self.table.put(self.table.draft(levels, batch), batch)
+        with Scratch(self.spark) as scratch:
+            sold, blocks = save_with_blocks(units_sold(sales), PRODUCTS.key, scratch)
+            so_far = self.table.matching(sold, blocks).unionByName(sold, allowMissingColumns=True)
+            totals = so_far.groupBy(PRODUCTS.key).agg(F.sum("units_sold").alias("units_sold"))
+            levels = totals.join(watched, PRODUCTS.key).select(
+                "*",
+                remaining.alias("remaining_stock"),
+                (remaining <= F.col("reorder_level")).alias("is_alert"),
+                id_block(PRODUCTS.key),
+            )
+            self.table.put(self.table.draft(levels, batch), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().where("is_alert").drop("is_alert")
