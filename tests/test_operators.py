@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tillbook.operators import changes, cleaning, counting, joins, keys, orderin
 from tillbook.operators.constraints import constraint_violations
 from tillbook.operators.linking import linked_groups
 from tillbook.schema import PRICE, SALES
+from tillbook.sources.scratch import Scratch
 
 
 @pytest.fixture
@@ -144,3 +146,10 @@ def test_a_long_shuffled_chain_becomes_one_group(spark):
     rows += [(500, 900), (501, 900), (502, 901)]
     groups = linked_groups(frame(spark, rows, "item int, key int"), "item", "key")
     assert dict(rows_of(groups)) == dict.fromkeys(chain, 0) | {500: 500, 501: 500}
+
+
+def test_a_running_total_carries_on_from_one_range_to_the_next(spark):
+    many_ranges = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with Scratch(many_ranges) as scratch:
+        totals = ordering.running_total(many_ranges.range(500), ["id"], "id", "total", scratch)
+        assert_rows(totals, enumerate(accumulate(range(500))))
