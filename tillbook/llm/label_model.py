@@ -1,8 +1,10 @@
 """A generative model of how noisy, correlated voters fire, fitted by expectation maximization.
 
-Given the hidden label, the votes form a tree (Chow and Liu, 1968): each voter depends on the one
+Given the hidden label, the votes form a forest (Chow and Liu, 1968): a voter depends on the one
 that it is most correlated with beyond what the label explains. So two voters that say the same
-thing are not counted twice. The model needs only the count of each distinct pattern of votes.
+thing are not counted twice. Unless known labels anchor the model, an edge needs agreement under
+both labels, since more freedom would let them drift away from their meaning. The model needs only
+the count of each distinct pattern of votes.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ _TOLERANCE = 1e-9
 @dataclass(frozen=True)
 class LabelModel:
     """``prior`` is the share of label 1, and ``joint[y, i, j, a, b]`` the probability, given label
-    ``y``, that voter ``i`` says ``a`` and voter ``j`` says ``b``. The root is its own parent.
+    ``y``, that voter ``i`` says ``a`` and voter ``j`` says ``b``. A root is its own parent.
     """
 
     prior: float
@@ -37,8 +39,9 @@ class LabelModel:
         ``guesses`` and are re-estimated until the likelihood stops rising.
         """
         known, best = ~np.isnan(labels), -np.inf
+        anchored = set(labels[known]) == {0, 1}
         while True:
-            model = cls._from_posteriors(votes, counts, np.where(known, labels, guesses))
+            model = cls._from_posteriors(votes, counts, np.where(known, labels, guesses), anchored)
             clean, toxic = model._log_joint(votes)
             fits = np.where(known, np.where(labels == 1, toxic, clean), np.logaddexp(clean, toxic))
             likelihood = counts @ fits / max(counts.sum(), 1)
@@ -48,7 +51,7 @@ class LabelModel:
 
     @classmethod
     def _from_posteriors(
-        cls, votes: np.ndarray, counts: np.ndarray, posteriors: np.ndarray
+        cls, votes: np.ndarray, counts: np.ndarray, posteriors: np.ndarray, anchored: bool
     ) -> LabelModel:
         voters = votes.shape[1]
         said = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * voters).astype(float)
@@ -60,7 +63,8 @@ class LabelModel:
         joint = joint + overall / overall.sum(axis=(2, 3), keepdims=True)
         joint /= joint.sum(axis=(3, 4), keepdims=True)
         prior = (weights[1].sum() + _SMOOTHING) / (counts.sum() + 1)
-        return cls(prior, joint, _strongest_tree(_dependence(joint, prior)))
+        allowed = anchored | (np.linalg.det(joint) > 0).all(axis=0)
+        return cls(prior, joint, _strongest_forest(_dependence(joint, prior) * allowed))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each pattern of votes."""
@@ -100,11 +104,11 @@ def _dependence(joint: np.ndarray, prior: float) -> np.ndarray:
     return (1 - prior) * clean + prior * toxic
 
 
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """The parents in a maximum spanning tree that is rooted at voter 0."""
+def _strongest_forest(strengths: np.ndarray) -> np.ndarray:
+    """The parents in a maximum spanning forest over the positive ``strengths``."""
     parents, placed = np.zeros(len(strengths), int), np.arange(len(strengths)) == 0
     while not placed.all():
         offers = np.where(placed[:, None] & ~placed, strengths, -np.inf)
         parent, child = np.unravel_index(offers.argmax(), offers.shape)
-        parents[child], placed[child] = parent, True
+        parents[child], placed[child] = parent if offers.max() > 0 else child, True
     return parents

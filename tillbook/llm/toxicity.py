@@ -76,7 +76,7 @@ def train_toxicity_model(
         known = scratch.save(known_labels(labels))
         labelled = _without_copies(sample_texts(texts, known, max_rows, seed), scratch)
         mined = mined_lexicons(labelled.withColumnRenamed("label", "target"), max_terms)
-        voters = Voters(given | mined, patterns)
+        voters = Voters(given, mined, patterns)
         label_model = _fit_label_model(texts, known, voters)
         ids = texts.select("doc_id").dropna().distinct()
         posterior = text_function(
@@ -88,8 +88,11 @@ def train_toxicity_model(
         vocabulary = Vocabulary(np.concatenate([telling, listed]))
         schema = "doc_id long, terms array<int>, target double"
         examples = map_batches(sample, partial(_examples, vocabulary), schema).toArrow()
-    expected = _LISTED_WEIGHT * np.isin(vocabulary.terms, listed)
-    fitted = _fit_linear(examples.sort_by("doc_id"), expected, label_model.prior)
+    # The listed words are raised only in a second fit, or they would take the others' credit.
+    examples, is_listed = examples.sort_by("doc_id"), np.isin(vocabulary.terms, listed)
+    learned, _ = _fit_linear(examples, np.zeros(len(is_listed)), label_model.prior)
+    expected = np.where(is_listed, learned.clip(_LISTED_WEIGHT), learned)
+    fitted = _fit_linear(examples, expected, label_model.prior)
     return ToxicityModel(voters, label_model, vocabulary, *fitted)
 
 

@@ -45,27 +45,36 @@ def mined_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, np.ndarray]
 
 
 class Voters:
-    """One voter per lexicon of terms and per pattern, and one for several listed words at once."""
+    """One voter per given and mined lexicon and per pattern, and one for several mined words.
 
-    def __init__(self, lexicons: Mapping[str, np.ndarray], patterns: Mapping[str, str]) -> None:
-        self.names = [*lexicons, "several_words", *patterns]
+    A single mined word may be listed by chance, whereas two in one text hardly are.
+    """
+
+    def __init__(
+        self,
+        given: Mapping[str, np.ndarray],
+        mined: Mapping[str, np.ndarray],
+        patterns: Mapping[str, str],
+    ) -> None:
+        self.names = [*given, *mined, "several_mined_words", *patterns]
         if len(self.names) > 24:
             raise ValueError("more than 24 voters would have too many patterns of votes to fetch")
-        self._patterns = list(patterns.values())
-        self._vocabulary = Vocabulary(np.concatenate(list(lexicons.values())))
+        lexicons, self._patterns = [*given.values(), *mined.values()], list(patterns.values())
+        self._vocabulary = Vocabulary(np.concatenate(lexicons))
         self._listed_by = sum(
             np.isin(self._vocabulary.terms, terms).astype(np.int64) << voter
-            for voter, terms in enumerate(lexicons.values())
+            for voter, terms in enumerate(lexicons)
         )
+        self._mined_word = (self._listed_by >> len(given) > 0) & (self._vocabulary.terms & 1 == 0)
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """For each text, one bit per voter that fires."""
         rows, numbers = self._vocabulary.find(texts)
         votes = np.zeros(len(texts), np.int64)
         np.bitwise_or.at(votes, rows, self._listed_by[numbers])
-        words = np.bincount(rows[self._vocabulary.terms[numbers] & 1 == 0], minlength=len(texts))
+        several = np.bincount(rows[self._mined_word[numbers]], minlength=len(texts)) > 1
         matches = (pc.match_substring_regex(texts.fill_null(""), rule) for rule in self._patterns)
-        for voter, fired in enumerate([words > 1, *matches], self.names.index("several_words")):
+        for voter, fired in enumerate([several, *matches], self.names.index("several_mined_words")):
             votes |= np.asarray(fired).astype(np.int64) << voter
         return votes
 
