@@ -15,12 +15,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import from_lists, owners, ranges, to_lists
 from tillbook.llm.documents import known_labels, sample_texts, texts_of
 from tillbook.llm.fitting import Adam, sigmoid
+from tillbook.llm.groups import elect_leaders
 from tillbook.llm.label_model import LabelModel
 from tillbook.llm.tasks import Columns, map_batches, score_texts, text_function, working_tables
 from tillbook.llm.terms import Vocabulary, telling_terms, word_terms
@@ -108,9 +109,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _without_copies(sample: DataFrame, scratch: Scratch) -> DataFrame:
     """Let near copies in a bounded sample count once, or all words of a toxic one look toxic."""
     sample = scratch.save(sample)
-    sketches = map_batches(sample, _sketches, "doc_id long, shingle long")
-    late = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("shingle"))
-    marked = sketches.select("doc_id", late.cast("int").alias("late"))
+    sketches = scratch.save(map_batches(sample, _sketches, "doc_id long, shingle long"))
+    late = (F.col("doc_id") > F.col("leader")).cast("int")
+    marked = elect_leaders(sketches, "doc_id", "shingle").withColumn("late", late)
     copies = marked.groupBy("doc_id").agg(F.avg("late").alias("share")).where("share > 0.5")
     return sample.join(F.broadcast(scratch.save(copies)), "doc_id", "left_anti")
 
