@@ -145,7 +145,8 @@ class InboxStream(ABC):
 
     def _store_csv(self, arrived: DataFrame, batch: Batch) -> None:
         """Read one batch's files, whose list Spark holds already, as a batch job would."""
-        paths = [folders.literal(path) for (path,) in arrived.collect()]
+        if not (paths := [folders.literal(path) for (path,) in arrived.collect()]):
+            return
         records = raw_records(raw_files(self.spark, paths, self.export), self.export)
         text = F.when(F.isnotnull(REASON), F.col("line_text"))
         with Scratch(self.spark) as scratch:
