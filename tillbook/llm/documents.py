@@ -41,16 +41,18 @@ def one_per_id(rows: DataFrame, key: str, *tiebreak: str) -> DataFrame:
     return first_per_group(rows, [key], [F.desc(name) for name in tiebreak], 1, place).drop(place)
 
 
-def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the documents that the stored ``ids`` list.
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of ids, with a number each at most, for broadcast if it is short enough.
 
-    Up to ``BROADCAST_IDS`` ids are broadcast, which leaves the texts where they are. Beyond that
-    count, both sides are shuffled.
+    A join then leaves the texts where they are. Beyond ``BROADCAST_IDS``, both sides are shuffled.
     """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the documents that the stored ``ids`` list."""
     listed = unused_name()
-    ids = ids.select(F.col("doc_id").alias(listed))
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = broadcast_if_few(ids.select(F.col("doc_id").alias(listed)))
     return docs.join(ids, F.col("doc_id") == F.col(listed), how)
 
 
