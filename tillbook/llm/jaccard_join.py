@@ -68,14 +68,7 @@ def jaccard_groups(
     join = _Join(shingle_words, percent, block_shingles)
     texts = one_per_id(texts_of(docs), "doc_id", "text")
     with working_tables(docs.sparkSession) as scratch:
-        schema = "doc_id long, size long, digest array<long>, prefix array<long>, least_shared long"
-        outlines = scratch.save(map_batches(texts, join.outlines, schema))
-        digest = F.when(F.col("size") > 0, F.col("digest")).alias("digest")
-        members = scratch.save(
-            elect_leaders(outlines.select("doc_id", "size", digest), "doc_id", "digest")
-        )
-        copies = members.where(F.col("doc_id") != F.col("leader"))
-        hopeful = scratch.save(_with_shared_prefix(join_ids(outlines, copies, "left_anti")))
+        members, hopeful = join.screen(texts, scratch)
         sets = scratch.save(join.rarest_first(join_ids(texts, hopeful, "left_semi"), scratch))
         variants = elect_leaders(sets.select("doc_id", join.variant_key()), "doc_id", "key")
         moved = lookup(members, variants.toDF("leader", "successor"), "leader", "left")
@@ -125,7 +118,18 @@ class _Join:
         words.data = words.data.lower()
         return words.shingle_sets(self.shingle_words)
 
-    def outlines(self, batch: pa.RecordBatch) -> Columns:
+    def screen(self, texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Each document's ``size`` and ``leader``, and the leaders that may have a partner."""
+        schema = "doc_id long, size long, digest array<long>, prefix array<long>, least_shared long"
+        digest = F.when(F.col("size") > 0, F.col("digest")).alias("digest")
+        with Scratch(texts.sparkSession) as for_now:
+            outlines = for_now.save(map_batches(texts, self._outlines, schema))
+            members = elect_leaders(outlines.select("doc_id", "size", digest), "doc_id", "digest")
+            members = scratch.save(members)
+            leaders = join_ids(outlines, members.where("doc_id != leader"), "left_anti")
+            return members, scratch.save(_with_shared_prefix(leaders))
+
+    def _outlines(self, batch: pa.RecordBatch) -> Columns:
         """Each set's size, 128-bit digest and longer prefix, and how much of that a partner has.
 
         Prefixes that are k longer than the part a partner may lack have k elements in common. The
@@ -157,7 +161,7 @@ class _Join:
             F.count("*").alias("holders"), F.min("doc_id").alias("home")
         )
         ranked = F.sort_array(F.collect_list(F.struct("holders", "home", "shingle")))
-        lists = lookup(held, counts.where("holders > 1"), "shingle").groupBy("doc_id")
+        lists = lookup(held, scratch.save(counts.where("holders > 1")), "shingle").groupBy("doc_id")
         sizes = whole.select("doc_id", F.size("shingles").cast("long").alias("size"))
         smallest = F.expr(f"(size * {self.percent} + 99) DIV 100")
         prefix = (F.size("ranked") - smallest + 1).cast("int")
