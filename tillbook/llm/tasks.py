@@ -29,11 +29,19 @@ Columns = Mapping[str, object]
 
 # The working arrays of a batch take some twenty times its bytes.
 BATCH_BYTES = 1 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks; its Arrow batches become small unless it sizes them."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(2 * BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed there."""
     if spark.sparkContext in _SHIPPED:
         return
@@ -80,13 +88,14 @@ def map_batches(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The rows that ``kernel`` makes, column by column, of each small batch of ``rows``."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     result = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch, batch_bytes):
                 yield pa.RecordBatch.from_pydict(kernel(part), result)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -95,7 +104,7 @@ def text_function(
     spark: SparkSession, kernel: Callable[[pa.Array], np.ndarray], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function from a ``kernel`` that gives one number for each text of a small batch."""
-    ship_library(spark)
+    prepare_session(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = small_batches(pa.record_batch([texts], ["text"]))

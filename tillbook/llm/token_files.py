@@ -25,7 +25,7 @@ from tillbook.llm.arrays import bounds_of
 from tillbook.llm.documents import texts_of
 from tillbook.llm.grammar import Grammar
 from tillbook.llm.pieces import SharedTokenizer
-from tillbook.llm.tasks import Columns, arrow_schema, map_batches, ship_library, small_batches
+from tillbook.llm.tasks import Columns, arrow_schema, map_batches, prepare_session, small_batches
 from tillbook.sources import folders
 
 SHARD_SCHEMA = (
@@ -53,7 +53,7 @@ def write_tokens(
     spark = docs.sparkSession
     if folders.exists(spark, path):
         raise FileExistsError(path)
-    ship_library(spark)
+    prepare_session(spark)
     tokenizer = SharedTokenizer(spark, tokenizer_path, LibraryEncoder)
     packer = _ShardPacker(tokenizer, end_id, shard_tokens, arrow_schema(SHARD_SCHEMA))
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
