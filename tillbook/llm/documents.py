@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.keys import duplicate_keys
 from tillbook.operators.ordering import first_per_group
 
-# About 64 MB as a hash table of ids.
-BROADCAST_IDS = 2_000_000
+# About 64 MB as a hash table of ids or of masks.
+BROADCAST_ROWS = 2_000_000
 
 
 def unused_name() -> str:
@@ -41,19 +41,24 @@ def one_per_id(rows: DataFrame, key: str, *tiebreak: str) -> DataFrame:
     return first_per_group(rows, [key], [F.desc(name) for name in tiebreak], 1, place).drop(place)
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark a stored table of ids, with a number each at most, for broadcast if it is short enough.
-
-    A join then leaves the texts where they are. Beyond ``BROADCAST_IDS``, both sides are shuffled.
-    """
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def join_ids(docs: DataFrame, ids: DataFrame, how: str, *repeat: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the documents that the stored ``ids`` list.
 
+    With ``inner``, a document comes once for each of its rows, which must differ in ``repeat``.
 
-def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the documents that the stored ``ids`` list."""
-    listed = unused_name()
-    ids = broadcast_if_few(ids.select(F.col("doc_id").alias(listed)))
-    return docs.join(ids, F.col("doc_id") == F.col(listed), how)
+    A short list is broadcast, which leaves the texts where they are. A longer one is packed into
+    masks of 64 neighbouring ids. Only if those exceed ``BROADCAST_ROWS`` too are texts shuffled.
+    """
+    key, mask, doc_id = unused_name(), unused_name(), F.col("doc_id").cast("long")
+    listed, matches = ids.select(doc_id.alias(key)), doc_id == F.col(key)
+    if listed.count() <= BROADCAST_ROWS:
+        return docs.join(F.broadcast(listed), matches, how).drop(key)
+    word, bit = F.shiftright(doc_id, 6), F.expr("shiftleft(1L, int(bigint(doc_id) & 63))")
+    masks = ids.groupBy(word.alias(key), *repeat).agg(F.bit_or(bit).alias(mask)).select(key, mask)
+    if masks.count() <= BROADCAST_ROWS:
+        listed = F.broadcast(masks)
+        matches = (word == F.col(key)) & (F.col(mask).bitwiseAND(bit) != 0)
+    return docs.join(listed, matches, how).drop(key, mask)
 
 
 def known_labels(labels: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import broadcast_if_few, one_per_id, unused_name, valid_text
+from tillbook.llm.documents import join_ids, one_per_id, valid_text
 from tillbook.llm.tasks import text_function, working_tables
 from tillbook.llm.words import Words
 from tillbook.operators.joins import lookup
@@ -80,11 +80,8 @@ def mix_sources(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the ``plan`` of :func:`mix_sources` takes it."""
-    key, times = unused_name(), unused_name()
-    taken = plan.select("doc_id", F.size("offsets")).toDF(key, times).where(F.col(times) > 0)
-    unique = one_per_id(docs, "doc_id", "text", "source")
-    chosen = unique.join(broadcast_if_few(taken), F.col("doc_id") == F.col(key))
-    return chosen.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(key, times)
+    taken = plan.select("doc_id", F.posexplode("offsets").alias("repeat", "offset"))
+    return join_ids(one_per_id(docs, "doc_id", "text", "source"), taken, "inner", "repeat")
 
 
 def _count_words(texts: pa.Array) -> np.ndarray:
