@@ -61,3 +61,19 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_query_equals_its_statement(spark, sample_dir):
     result = queries.embedding_duplicates(spark, sample_dir)
     assert_as_stated(result, statements.EMBEDDING_DUPLICATES, sample_dir)
+
+
+def test_a_block_with_more_links_than_a_task_holds_loses_none(spark):
+    near = 1 + np.random.default_rng(3).normal(size=(1500, 8)) / 100
+    rows = [(at, vector, 1) for at, vector in enumerate(near.tolist())]
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    groups = embedding_groups(frame(spark, rows, **types)).collect()
+    assert sorted(map(tuple, groups)) == [(at, 1499, 0, at == 0) for at in range(1500)]
+
+
+@pytest.mark.parametrize(("margin", "links"), [(-1e-12, 1), (1e-12, 0)])
+def test_single_precision_vectors_are_compared_in_doubles(spark, margin, links):
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    vectors = frame(spark, [(1, [3.0, 1.0], 1), (2, [1.0, 0.0], 1)], **types)
+    groups = embedding_groups(vectors, cosine=3 / 10**0.5 + margin)
+    assert [row.n_links for row in groups.collect()] == [links, links]

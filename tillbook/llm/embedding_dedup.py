@@ -13,7 +13,7 @@ little to skip, and then the work grows with the square of a label's distinct ve
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,6 +39,10 @@ from tillbook.sources.scratch import Scratch, materialize
 # An interval of the upper levels has this many children; one of the lower levels is halved.
 _FAN_OUT = 64
 _LEAF_ROWS = 256
+# A vector travels once for each close block, so blocks are as large as a task easily holds.
+_BLOCK_ROWS, _BLOCK_COMPONENTS = 4096, 1 << 20
+# A task reduces its links whenever it has found this many.
+_HELD_LINKS = 1 << 19
 # The principal axes are sought among this many first components, which bounds their covariance.
 _AXIS_COMPONENTS = 256
 # Added to epsilon when skipping, so that rounding never loses a pair.
@@ -46,7 +50,10 @@ _SLACK = 1e-6
 
 
 def embedding_groups(
-    vectors: DataFrame, cosine: float = 0.93, grid_dimensions: int = 8, block_rows: int = 1024
+    vectors: DataFrame,
+    cosine: float = 0.93,
+    grid_dimensions: int = 8,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Link the vectors of one non-null ``label`` whose cosine, in doubles, is ``cosine`` or more.
 
@@ -60,10 +67,9 @@ def embedding_groups(
     """
     if not -1 <= cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    join = GridJoin(cosine, grid_dimensions, block_rows)
-    typed = vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label"
-    )
+    typed = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
+    if dict(typed.dtypes)["embedding"] != "array<float>":
+        typed = typed.withColumn("embedding", F.col("embedding").cast("array<double>"))
     rows = one_per_id(typed, "vec_id", "embedding", "label")
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
@@ -73,6 +79,7 @@ def embedding_groups(
         members = scratch.save(elect_leaders(digests, "vec_id", "digest"))
         weights = members.groupBy(F.col("leader").alias("vec_id")).agg(F.count("*").alias("weight"))
         leaders = scratch.save(rows.where(usable).join(weights, "vec_id"))
+        join = GridJoin(cosine, grid_dimensions, block_rows or _rows_per_block(leaders))
         tiles = join.tiles(scratch.save(join.in_grid_order(leaders, scratch)), scratch)
         links = tiles.groupBy("space", "low", "high").applyInArrow(
             lambda tile: join.links(tile), LINK_SUMMARY
@@ -82,9 +89,17 @@ def embedding_groups(
         return materialize(grouped.select("vec_id", "n_links", "component_id", kept))
 
 
+def _longest(vectors: DataFrame) -> int:
+    return vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
+
+
+def _rows_per_block(vectors: DataFrame) -> int:
+    return min(max(_BLOCK_COMPONENTS // _longest(vectors), _LEAF_ROWS), _BLOCK_ROWS)
+
+
 def principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
     """The ``count`` directions of the greatest variance of all unit vectors, as columns."""
-    width = min(vectors.agg(F.max(F.size("embedding"))).first()[0] or 1, _AXIS_COMPONENTS)
+    width = min(_longest(vectors), _AXIS_COMPONENTS)
     parts = map_batches(vectors.select("embedding"), partial(_moments, width), "at int, sum double")
     places, sums = parts.groupBy("at").sum("sum").toArrow().columns
     moments = np.zeros((width + 1, width + 1))
@@ -96,10 +111,10 @@ def principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
 
 
 def _unit_vectors(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Scale vectors to length 1, and then cut or pad them to ``width`` components."""
+    """Scale vectors to length 1 in doubles, and then cut or pad them to ``width`` components."""
     values, counts = from_lists(column)
     starts, rows, places = bounds_of(counts)[:-1], owners(counts), ranges(0, counts)
-    values = values / np.maximum.reduceat(np.abs(values), starts)[rows]
+    values = values.astype(np.float64) / np.maximum.reduceat(np.abs(values), starts)[rows]
     values /= np.sqrt(np.add.reduceat(values * values, starts))[rows]
     matrix, inside = np.zeros((len(counts), width)), places < width
     matrix[rows[inside], places[inside]] = values[inside]
@@ -195,10 +210,10 @@ class GridJoin:
             slice(*np.searchsorted(blocks, tile[side][0].as_py() + np.arange(2)))
             for side in ("low", "high")
         )
-        found = self._join(units, points[order], low, high)
-        pairs = np.concatenate([np.zeros((0, 2), int), *found])
+        found = _in_portions(self._join(units, points[order], low, high))
         ids, weights = tile["vec_id"].to_numpy(), tile["weight"].to_numpy()
-        return pa.table(summarize_links(ids, weights, *pairs.T))
+        summaries = (summarize_links(ids, weights, *pairs.T) for pairs in found)
+        return pa.concat_tables(map(pa.table, summaries))
 
     def _join(
         self, units: np.ndarray, points: np.ndarray, low: slice, high: slice
@@ -219,6 +234,18 @@ class GridJoin:
                 yield from self._join(units, points, left, right)
 
 
+def _in_portions(found: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Gather pairs into arrays of about ``_HELD_LINKS``; the last one may be empty."""
+    held, count = [], 0
+    for pairs in found:
+        held.append(pairs)
+        count += len(pairs)
+        if count >= _HELD_LINKS:
+            yield np.concatenate(held)
+            held, count = [], 0
+    yield np.concatenate([np.zeros((0, 2), int), *held])
+
+
 def _halves(interval: slice) -> tuple[slice, slice]:
     middle = (interval.start + interval.stop) // 2
     return slice(interval.start, middle), slice(middle, interval.stop)
