@@ -10,12 +10,15 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import edited, frame, prose
+from tillbook.llm import decontamination
 from tillbook.llm.decontamination import (
     OverlapRule,
     contamination_report,
     drop_contaminated,
     find_overlaps,
+    seed_hits,
 )
+from tillbook.sources.scratch import Scratch
 
 ITEM = {"item_id": pa.int64(), "text": pa.string()}
 
@@ -32,10 +35,15 @@ def overlapping(text: str | None, item: str | None) -> set[int]:
     }
 
 
-def test_overlaps_equal_those_of_all_windows(spark):
+@pytest.mark.parametrize("most_contexts", [128, 1, 0], ids=["none", "some", "all"])
+def test_overlaps_equal_those_of_all_windows_whichever_seeds_are_crowded(
+    spark, monkeypatch, most_contexts
+):
+    monkeypatch.setattr(decontamination, "_MOST_CONTEXTS", most_contexts)
     chance = random.Random(5)
     question, short, tiny = prose(chance, 30), prose(chance, 8), prose(chance, 5)
-    items = [*map(" ".join, (question, short, tiny, question, ["é"] * 20)), None, ""]
+    alike = (question[:9] + ["y"] * 6, question[8:24] + ["y"], short + ["y"] * 9, short + ["on"])
+    items = [*map(" ".join, (*alike, question, short, tiny, question, ["é"] * 20)), None, ""]
     texts = [
         prose(chance, 3) + ["x" if at in changed else question[at] for at in range(4, 17)]
         for changed in combinations(range(4, 17), 2)
@@ -56,6 +64,18 @@ def test_overlaps_equal_those_of_all_windows(spark):
     assert all(row[1] for row in expected[:78])
 
 
+def test_a_document_does_not_meet_every_item_of_a_template(spark):
+    chance, template = random.Random(7), "which of the following statements is true"
+    items = [f"{template} {' '.join(prose(chance, 12))}" for _ in range(1000)]
+    texts = [f"{template} {' '.join(prose(chance, 40))}" for _ in range(200)]
+    docs = frame(spark, enumerate([items[900], *texts]))
+    benchmark = frame(spark, enumerate(items), **ITEM)
+    with Scratch(spark) as scratch:
+        hits = seed_hits(docs, benchmark, OverlapRule(), scratch).count()
+    assert hits < len(items) * len(texts) / 100
+    assert find_overlaps(docs, benchmark).collect() == [(0, 900, 19)]
+
+
 def test_a_passage_at_the_end_of_a_long_text_drops_only_that_document(spark):
     chance = random.Random(6)
     question, long = " ".join(prose(chance, 15)), " ".join(prose(chance, 300_000))

@@ -5,29 +5,39 @@ are chosen so that wherever words of a window were substituted, some mask fits b
 Training seeds pass a bit filter of the benchmark's seeds, are joined with those seeds, and each
 hit is verified on the words around it. The benchmark may be of any size: only the filter, which
 has a fixed largest size, is broadcast.
+
+Items that follow one template share seeds, and each hit would have to meet them all. Around such a
+crowded seed, both sides use masks as long as the window instead, one for each way of substituting
+words. A hit of those is an overlap by itself, so one item can stand for all that have the seed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import GOLDEN, mix
+from tillbook.llm.arrays import GOLDEN, mix, ranges
 from tillbook.llm.documents import join_ids, texts_of
-from tillbook.llm.tasks import Columns, map_batches, working_tables
+from tillbook.llm.tasks import Columns, flat_map_batches, map_batches, working_tables
 from tillbook.llm.words import Words, text_bytes
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Scratch, materialize
 
 # The filter has 64 bits for each of up to this many slots: 16 MB.
 _MOST_FILTER_SLOTS = 1 << 21
+# A seed is crowded if the benchmark has it in more contexts than this.
+_MOST_CONTEXTS = 128
+_SEEDS = "seed long, doc_id long, place int, context binary"
 
 
 @dataclass(frozen=True)
@@ -52,6 +62,13 @@ class OverlapRule:
             if not any(read.isdisjoint(changed) for read in placements):
                 raise ValueError(f"the masks miss a window whose words {changed} are substituted")
 
+    def long_masks(self) -> list[str]:
+        """Masks that prove an overlap: of a whole short item, or of a window with its gaps."""
+        places = range(self.window)
+        whole = ["#" * length for length in places[min(map(len, self.masks)) :]]
+        gaps = combinations(places, self.substitutions)
+        return whole + ["".join("-" if at in gap else "#" for at in places) for gap in gaps]
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None
@@ -64,19 +81,10 @@ def find_overlaps(
     a ``doc_id`` are left out, and all rows that share one are searched and reported together. An
     empty table on either side gives no rows.
     """
-    spark, rule = docs.sparkSession, rule or OverlapRule()
-    schema = "seed long, doc_id long, place int, context binary"
-    items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    with working_tables(spark) as scratch:
-        item_seeds = map_batches(items, partial(_seeds, rule, None), schema)
-        contexts = item_seeds.groupBy("seed", F.col("context").alias("item_context"))
-        wanted = scratch.save(contexts.agg(F.min("doc_id").alias("item_id")))
-        screen = spark.sparkContext.broadcast(_seed_filter(wanted))
-        texts = texts_of(docs).where(F.isnotnull("doc_id"))
-        hits = lookup(map_batches(texts, partial(_seeds, rule, screen), schema), wanted, "seed")
-        spans = map_batches(
-            hits, partial(_verify, rule), "doc_id long, item_id long, first int, last int"
-        )
+    rule, schema = rule or OverlapRule(), "doc_id long, item_id long, first int, last int"
+    with working_tables(docs.sparkSession) as scratch:
+        hits = seed_hits(docs, benchmark, rule, scratch)
+        spans = map_batches(hits, partial(_verify, rule), schema)
         item = F.min("item_id").alias("item_id")
         distinct = spans.groupBy("doc_id", "first").agg(item, F.max("last").alias("last"))
         covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
@@ -105,6 +113,31 @@ def drop_contaminated(
     return join_ids(docs.where(F.isnotnull("doc_id")), found, "left_anti")
 
 
+def seed_hits(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, scratch: Scratch
+) -> DataFrame:
+    """The seeds that documents share with items, not yet verified, with the words around both."""
+    share = docs.sparkSession.sparkContext.broadcast
+    items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    wanted = scratch.save(_by_context(flat_map_batches(items, partial(_item_seeds, rule), _SEEDS)))
+    crowded = wanted.groupBy("seed").count().where(F.col("count") > _MOST_CONTEXTS).select("seed")
+    crowds = None
+    if not crowded.isEmpty():
+        crowds = share(_seed_filter(crowded := scratch.save(crowded)))
+        long = flat_map_batches(items, partial(_long_item_seeds, rule, crowds), _SEEDS)
+        wanted = scratch.save(lookup(wanted, crowded, "seed", "left_anti").union(_by_context(long)))
+    kernel = partial(_document_seeds, rule, share(_seed_filter(wanted)), crowds)
+    seeds = flat_map_batches(texts_of(docs).where(F.isnotnull("doc_id")), kernel, _SEEDS)
+    hits = lookup(seeds, wanted, "seed")
+    return hits.withColumn("context", F.coalesce("context", "item_context"))
+
+
+def _by_context(item_seeds: DataFrame) -> DataFrame:
+    """Let the smallest item stand for all that have a seed in the same context."""
+    contexts = item_seeds.groupBy("seed", F.col("context").alias("item_context"))
+    return contexts.agg(F.min("doc_id").alias("item_id"))
+
+
 def _read_places(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
 
@@ -120,47 +153,120 @@ def _seed_filter(wanted: DataFrame) -> np.ndarray:
     return slots.view(np.uint64)
 
 
-def _passes(slots: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    bits = slots[seeds.view(np.int64) & (len(slots) - 1)]
-    return (bits >> (seeds >> 58)) & (bits >> ((seeds >> 52) & 63)) & 1 == 1
+class _Seeds(NamedTuple):
+    """The words of a batch at which a mask of some ``length`` was laid, and its hash at each."""
+
+    length: int
+    starts: np.ndarray
+    hashes: np.ndarray
 
+    def passing(self, seed_filter: Broadcast) -> _Seeds:
+        """Those that may be among the seeds of a :func:`_seed_filter`."""
+        slots, hashes = seed_filter.value, self.hashes
+        bits = slots[hashes.view(np.int64) & (len(slots) - 1)]
+        kept = np.flatnonzero((bits >> (hashes >> 58)) & (bits >> ((hashes >> 52) & 63)) & 1)
+        return _Seeds(self.length, self.starts[kept], hashes[kept])
 
-def _seeds(rule: OverlapRule, screen: Broadcast | None, batch: pa.RecordBatch) -> Columns:
-    """The seeds that pass ``screen``, each with the words of all windows that hold its start.
 
-    That ``context`` has 32 bits for each word, and zero beyond the ends of the text.
+class _Seeder:
+    """Lay a rule's masks over one batch of texts.
+
+    A seed's context is the words of all windows that hold its start, in 32 bits each, with zero
+    beyond the ends of the text.
     """
-    words = Words.normalized(batch["text"])
-    count = len(words.starts)
-    padded = np.concatenate([words.hashes, np.zeros(rule.window, np.uint64)])
-    remaining = words.counts[words.rows] - words.places
-    seeds, starts = [], []
-    for number, mask in enumerate(rule.masks):
-        hashes = np.full(count, number, np.uint64)
-        for place in _read_places(mask):
-            hashes *= GOLDEN
-            hashes += padded[place : place + count]
-        hashes, wanted = mix(hashes), remaining >= len(mask)
-        if screen is not None:
-            wanted &= _passes(screen.value, hashes)
-        starts.append(np.flatnonzero(wanted))
-        seeds.append(hashes[wanted].view(np.int64))
-    starts = np.concatenate(starts)
-    shifts = np.arange(1 - rule.window, rule.window)
-    context = np.zeros((len(starts), len(shifts)), np.uint32)
-    before, after = words.places[starts], remaining[starts]
-    for column, shift in enumerate(shifts):
-        inside = (shift >= -before) & (shift < after)
-        context[inside, column] = padded[starts[inside] + shift] >> 32 | 1
-    packed = pa.Array.from_buffers(
-        pa.binary(4 * len(shifts)), len(starts), [None, pa.py_buffer(context.ravel())]
-    )
-    return {
-        "seed": np.concatenate(seeds),
-        "doc_id": batch["doc_id"].take(words.rows[starts]),
-        "place": before,
-        "context": packed.cast(pa.binary()),
-    }
+
+    def __init__(self, rule: OverlapRule, batch: pa.RecordBatch) -> None:
+        self._rule, self._doc_ids = rule, batch["doc_id"]
+        self._words = words = Words.normalized(batch["text"])
+        padded = np.concatenate([words.hashes, np.zeros(rule.window, np.uint64)])
+        self._ahead = sliding_window_view(padded, len(words.hashes))
+        self._remaining = words.counts[words.rows] - words.places
+        self._shifts = np.arange(1 - rule.window, rule.window)
+
+    @cached_property
+    def seeds(self) -> list[_Seeds]:
+        """Each of the rule's masks, wherever it fits."""
+        laid = []
+        for salt, mask in enumerate(self._rule.masks):
+            starts = np.flatnonzero(self._remaining >= len(mask))
+            laid.append(_Seeds(len(mask), starts, _hash_under(mask, salt, self._ahead)[starts]))
+        return laid
+
+    def long_seeds(self, crowds: Broadcast, of_items: bool) -> Iterator[_Seeds]:
+        """Each long mask, at the windows that hold a crowded seed; items count only as a whole."""
+        words, rule = self._words, self._rule
+        crowded = np.concatenate([seeds.passing(crowds).starts for seeds in self.seeds])
+        reach = np.minimum(words.places[crowded], rule.window - 1)
+        starts = np.unique(ranges(crowded - reach, reach + 1))
+        ahead, sizes = self._ahead[:, starts], words.counts[words.rows[starts]]
+        for salt, mask in enumerate(rule.long_masks(), len(rule.masks)):
+            fits = self._remaining[starts] >= len(mask)
+            if of_items and len(mask) < rule.window:
+                fits &= sizes == len(mask)
+            yield _Seeds(len(mask), starts[fits], _hash_under(mask, salt, ahead)[fits])
+
+    def contexts(self, seeds: _Seeds) -> pa.Array:
+        """The words around each seed."""
+        contexts = np.zeros((len(seeds.starts), len(self._shifts)), np.uint32)
+        before, after = self._words.places[seeds.starts], self._remaining[seeds.starts]
+        for column, shift in enumerate(self._shifts):
+            inside = (shift >= -before) & (shift < after)
+            contexts[inside, column] = self._words.hashes[seeds.starts[inside] + shift] >> 32 | 1
+        return _packed(contexts)
+
+    def extents(self, seeds: _Seeds) -> pa.Array:
+        """Contexts that say only how far a long seed reaches; its words need no check."""
+        covered = (self._shifts >= 0) & (self._shifts < seeds.length)
+        return _packed(np.tile(covered.astype(np.uint32), (len(seeds.starts), 1)))
+
+    def rows(self, seeds: _Seeds, contexts: pa.Array | None = None) -> Columns:
+        """One row of ``_SEEDS`` for each seed."""
+        return {
+            "seed": seeds.hashes.view(np.int64),
+            "doc_id": self._doc_ids.take(self._words.rows[seeds.starts]),
+            "place": self._words.places[seeds.starts],
+            "context": pa.nulls(len(seeds.starts), pa.binary()) if contexts is None else contexts,
+        }
+
+
+def _hash_under(mask: str, salt: int, ahead: np.ndarray) -> np.ndarray:
+    """Hash the words that a mask reads; row ``k`` of ``ahead`` has the words ``k`` places on."""
+    hashes = np.full(ahead.shape[1], salt, np.uint64)
+    for place in _read_places(mask):
+        hashes *= GOLDEN
+        hashes += ahead[place]
+    return mix(hashes)
+
+
+def _packed(contexts: np.ndarray) -> pa.Array:
+    kind, buffers = pa.binary(4 * contexts.shape[1]), [None, pa.py_buffer(contexts.ravel())]
+    return pa.Array.from_buffers(kind, len(contexts), buffers).cast(pa.binary())
+
+
+def _item_seeds(rule: OverlapRule, batch: pa.RecordBatch) -> Iterator[Columns]:
+    seeder = _Seeder(rule, batch)
+    for seeds in seeder.seeds:
+        yield seeder.rows(seeds, seeder.contexts(seeds))
+
+
+def _long_item_seeds(
+    rule: OverlapRule, crowds: Broadcast, batch: pa.RecordBatch
+) -> Iterator[Columns]:
+    seeder = _Seeder(rule, batch)
+    for seeds in seeder.long_seeds(crowds, of_items=True):
+        yield seeder.rows(seeds, seeder.extents(seeds))
+
+
+def _document_seeds(
+    rule: OverlapRule, wanted: Broadcast, crowds: Broadcast | None, batch: pa.RecordBatch
+) -> Iterator[Columns]:
+    seeder = _Seeder(rule, batch)
+    for seeds in seeder.seeds:
+        likely = seeds.passing(wanted)
+        yield seeder.rows(likely, seeder.contexts(likely))
+    if crowds is not None:
+        for seeds in seeder.long_seeds(crowds, of_items=False):
+            yield seeder.rows(seeds.passing(wanted))
 
 
 def _verify(rule: OverlapRule, hits: pa.RecordBatch) -> Columns:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
@@ -88,13 +88,23 @@ def map_batches(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The rows that ``kernel`` makes, column by column, of each small batch of ``rows``."""
+    return flat_map_batches(rows, lambda batch: [kernel(batch)], schema, batch_bytes)
+
+
+def flat_map_batches(
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """:func:`map_batches` for a ``kernel`` that hands over its rows in several portions."""
     prepare_session(rows.sparkSession)
     result = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch, batch_bytes):
-                yield pa.RecordBatch.from_pydict(kernel(part), result)
+                yield from (pa.RecordBatch.from_pydict(made, result) for made in kernel(part))
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
