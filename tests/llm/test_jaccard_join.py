@@ -41,26 +41,36 @@ def awkward_rows() -> list[tuple]:
     return [*rows, *rows[:9], (30, "zzz"), (None, " ".join(template))]
 
 
-@pytest.mark.parametrize(
-    ("length", "percent", "block", "counted"),
-    [(5, 80, 1 << 17, True), (3, 55, 6000, True), (5, 80, 2000, False)],
-)
-def test_groups_and_link_counts_equal_those_of_all_pairs(spark, length, percent, block, counted):
-    rows = awkward_rows()
+def compared_in_pairs(rows: list[tuple], length: int, percent: int) -> list[tuple]:
+    """Each document's id, number of shingles, group and number of links."""
     sets = {doc_id: shingles(text, length) for doc_id, text in greatest_texts(rows).items()}
 
     def linked(one: set, other: set) -> bool:
         common = len(one & other)
         return common > 0 and 100 * common >= percent * (len(one) + len(other) - common)
 
-    expected = [
-        (doc_id, len(sets[doc_id]), group, *[links] * counted)
-        for doc_id, (links, group) in all_pairs_groups(sets, linked).items()
-    ]
+    groups = all_pairs_groups(sets, linked)
+    return [(doc_id, len(sets[doc_id]), group, links) for doc_id, (links, group) in groups.items()]
+
+
+@pytest.mark.parametrize(
+    ("length", "percent", "block", "counted"),
+    [(5, 80, 1 << 17, True), (3, 55, 6000, True), (5, 80, 2000, False)],
+)
+def test_groups_and_link_counts_equal_those_of_all_pairs(spark, length, percent, block, counted):
+    rows = awkward_rows()
+    expected = [row[: 3 + counted] for row in compared_in_pairs(rows, length, percent)]
     result = jaccard_groups(frame(spark, rows), length, percent, block, counted)
     assert sorted(result.collect()) == expected
 
 
+def test_the_smallest_id_of_each_group_of_all_pairs_stays(spark):
+    rows = awkward_rows()
+    smallest = {group for _, _, group, _ in compared_in_pairs(rows, 5, 80)}
+    kept = drop_near_duplicates(frame(spark, rows), block_shingles=2000)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(smallest)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = frame(spark, [(2, "a b"), (1, "A b"), (1, "A b"), (3, None), (4, None), (None, "c")])
     kept = drop_near_duplicates(docs)

@@ -43,13 +43,14 @@ from tillbook.sources.scratch import Scratch, materialize
 _EXTENSION_STEP = 20
 # A set fills at least this much of a block, which bounds the sets in a block as well.
 _LEAST_LOAD = 256
+_BLOCK_SHINGLES = 1 << 17
 
 
 def jaccard_groups(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
-    block_shingles: int = 1 << 17,
+    block_shingles: int = _BLOCK_SHINGLES,
     count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of ``percent`` or more.
@@ -63,32 +64,54 @@ def jaccard_groups(
     texts and texts without words link with nothing. Rows without an id are left out; of rows that
     share one, the greatest text stands. No rows give no rows.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("the similarity must be above 0 and at most 100 percent")
     join = _Join(shingle_words, percent, block_shingles)
     texts = one_per_id(texts_of(docs), "doc_id", "text")
     with working_tables(docs.sparkSession) as scratch:
-        members, hopeful = join.screen(texts, scratch)
-        sets = scratch.save(join.rarest_first(join_ids(texts, hopeful, "left_semi"), scratch))
-        variants = elect_leaders(sets.select("doc_id", join.variant_key()), "doc_id", "key")
-        moved = lookup(members, variants.toDF("leader", "successor"), "leader", "left")
+        members, sets = join.screen(texts, scratch)
+        moved = lookup(members, join.variants(sets).toDF("leader", "successor"), "leader", "left")
         members = scratch.save(
             moved.select("doc_id", "size", F.coalesce("successor", "leader").alias("leader"))
         )
         weights = members.groupBy(F.col("leader").alias("doc_id")).agg(F.count("*").alias("weight"))
         leaders = scratch.save(sets.join(weights, "doc_id"))
-        visits = leaders.withColumn("home", F.explode(F.array_distinct("homes")))
-        links = join.links(visits) if count_links else join.connecting_links(visits, scratch)
+        if count_links:
+            links = join.links(_visits(leaders))
+        else:
+            links = join.connecting_links(leaders, scratch).withColumn("linked", F.lit(0))
         grouped = with_groups(members, links, scratch).withColumnRenamed("size", "n_shingles")
         counted = ["n_links"] if count_links else []
         return materialize(grouped.select("doc_id", "n_shingles", "component_id", *counted))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one row of ``docs`` for each group of :func:`jaccard_groups`: the smallest id's."""
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_shingles: int = _BLOCK_SHINGLES,
+) -> DataFrame:
+    """Keep one row of ``docs`` for each group of :func:`jaccard_groups`: the smallest id's.
+
+    A document goes as soon as it is linked to a smaller id, so no group needs a list of members.
+    """
+    join = _Join(shingle_words, percent, block_shingles)
     unique = one_per_id(docs, "doc_id", "text")
-    groups = jaccard_groups(unique, shingle_words, percent, count_links=False)
-    return join_ids(unique, groups.where(F.col("doc_id") != F.col("component_id")), "left_anti")
+    with working_tables(docs.sparkSession) as scratch:
+        members, sets = join.screen(texts_of(unique), scratch)
+        variants = scratch.save(_followers(join.variants(sets)))
+        leaders = join_ids(sets, variants, "left_anti").withColumn("weight", F.lit(1))
+        linked = contract_links(join.connecting_links(leaders, scratch), scratch)
+        surplus = materialize(_followers(members).union(variants).union(linked.select("high")))
+    return join_ids(unique, surplus, "left_anti")
+
+
+def _followers(members: DataFrame) -> DataFrame:
+    """The ids of the members that another one leads."""
+    return members.where("doc_id != leader").select("doc_id")
+
+
+def _visits(sets: DataFrame) -> DataFrame:
+    """Each set once for every ``home`` of its prefix."""
+    return sets.withColumn("home", F.explode(F.array_distinct("homes")))
 
 
 def _with_shared_prefix(outlines: DataFrame) -> DataFrame:
@@ -113,21 +136,27 @@ class _Join:
     percent: int
     block_shingles: int
 
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100:
+            raise ValueError("the similarity must be above 0 and at most 100 percent")
+
     def _shingles(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = Words.between_spaces(batch["text"])
         words.data = words.data.lower()
         return words.shingle_sets(self.shingle_words)
 
     def screen(self, texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """Each document's ``size`` and ``leader``, and the leaders that may have a partner."""
+        """Each document's ``size`` and ``leader``, and the sets that may have a partner."""
         schema = "doc_id long, size long, digest array<long>, prefix array<long>, least_shared long"
         digest = F.when(F.col("size") > 0, F.col("digest")).alias("digest")
         with Scratch(texts.sparkSession) as for_now:
             outlines = for_now.save(map_batches(texts, self._outlines, schema))
             members = elect_leaders(outlines.select("doc_id", "size", digest), "doc_id", "digest")
             members = scratch.save(members)
-            leaders = join_ids(outlines, members.where("doc_id != leader"), "left_anti")
-            return members, scratch.save(_with_shared_prefix(leaders))
+            leaders = join_ids(outlines, _followers(members), "left_anti")
+            hopeful = join_ids(texts, scratch.save(_with_shared_prefix(leaders)), "left_semi")
+        with Scratch(texts.sparkSession) as for_now:
+            return members, scratch.save(self._rarest_first(hopeful, for_now))
 
     def _outlines(self, batch: pa.RecordBatch) -> Columns:
         """Each set's size, 128-bit digest and longer prefix, and how much of that a partner has.
@@ -152,7 +181,7 @@ class _Join:
     def _whole_sets(self, batch: pa.RecordBatch) -> Columns:
         return {"doc_id": batch["doc_id"], "shingles": to_lists(*self._shingles(batch))}
 
-    def rarest_first(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    def _rarest_first(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """The sets with enough shared ``shingles``, and the ``homes`` of those in the prefix."""
         schema = "doc_id long, shingles array<long>"
         whole = scratch.save(map_batches(texts, self._whole_sets, schema))
@@ -173,11 +202,12 @@ class _Join:
             F.slice("ranked.home", 1, prefix).alias("homes"),
         )
 
-    def variant_key(self) -> Column:
-        """Equal for sets that link and have the same overlap with every other set."""
+    def variants(self, sets: DataFrame) -> DataFrame:
+        """Give one ``leader`` to sets that link and have the same overlap with every other set."""
         common = F.size("shingles").cast("long")
         linked = 100 * common >= self.percent * (2 * F.col("size") - common)
-        return F.when(linked, fingerprint("size", "shingles")).alias("key")
+        key = F.when(linked, fingerprint("size", "shingles")).alias("key")
+        return elect_leaders(sets.select("doc_id", key), "doc_id", "key")
 
     def _blocks(self, among: Column) -> Column:
         """The number of blocks that some of a home's sets fill."""
@@ -211,19 +241,20 @@ class _Join:
         by_tile = tiles.groupBy("home", "low", "high")
         return by_tile.applyInArrow(lambda tile: self._tile_links(tile), LINK_SUMMARY)
 
-    def connecting_links(self, visits: DataFrame, scratch: Scratch) -> DataFrame:
-        """Enough of the links to give the same groups as all of them."""
+    def connecting_links(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
+        """Enough links from ``high`` to ``low`` to give the same groups as all of them."""
+        visits = _visits(sets)
         blocks = visits.groupBy("home").agg(self._blocks(F.lit(True)).alias("blocks"))
         crowded = scratch.save(blocks.where("blocks > 1"))
         no_pivot = F.pmod(F.hash("doc_id"), "blocks") > 0
-        first = scratch.save(self.links(lookup(visits, crowded, "home"), no_pivot))
-        roots = contract_links(first.select("high", "low"), scratch).toDF("doc_id", "root")
-        rooted = visits.join(roots, "doc_id", "left")
+        first = self.links(lookup(visits, crowded, "home"), no_pivot)
+        roots = contract_links(first.select("high", "low"), scratch)
+        rooted = _visits(scratch.save(sets.join(roots.toDF("doc_id", "root"), "doc_id", "left")))
         sizes = rooted.where(F.isnotnull("root")).groupBy("home", "root").count()
         largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root")).alias("largest"))
         joined = F.coalesce(F.col("root") == F.col("largest.root"), F.lit(False))
         judged = lookup(rooted, scratch.save(largest), "home", "left")
-        return first.union(self.links(judged, joined))
+        return roots.union(self.links(judged, joined).select("high", "low"))
 
     def _tile_links(self, tile: pa.Table) -> pa.Table:
         """Probe the index of a tile's low block with the sets of its high block."""
