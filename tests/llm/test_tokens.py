@@ -41,7 +41,9 @@ def odd_texts(count: int) -> list[str | None]:
     return [None, "", "a" * 20_001, " " * 5000, "".join(prose(chance, 900)), *mixed]
 
 
-@pytest.mark.parametrize(("name", "encoder"), [(BYTES, RankMerger), (WORDS, LibraryEncoder)])
+@pytest.mark.parametrize(
+    ("name", "encoder"), [(BYTES, RankMerger), (BYTES, LibraryEncoder), (WORDS, LibraryEncoder)]
+)
 def test_pieces_give_the_ids_of_whole_texts_even_with_a_crowded_cache(monkeypatch, name, encoder):
     monkeypatch.setattr(pieces, "_SLOT_BITS", 8)
     monkeypatch.setattr(pieces, "_POOL_IDS", 30_000)
@@ -53,6 +55,19 @@ def test_pieces_give_the_ids_of_whole_texts_even_with_a_crowded_cache(monkeypatc
     assert found == library_ids(name, texts)
 
 
+@pytest.mark.parametrize(("name", "added"), [(BYTES, []), (WORDS, []), (WORDS, ["pra"])])
+def test_words_that_skip_the_normalizer_keep_their_ids(name, added):
+    chance, signs = random.Random(12), [*map(chr, range(0x600))]
+    words = [f"{sign}a{sign}" for sign in signs] + prose(chance, 300)
+    words += ["".join(chance.choices(signs, k=3)) for _ in range(3000)]
+    words = [chance.choice(["", " ", "\n", "  "]) + word for word in words]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer.add_tokens(added)
+    ids, counts = LibraryEncoder(tokenizer)(words)
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+
+
 def test_every_row_is_counted(spark):
     texts = [*odd_texts(40), " ".join(prose(random.Random(8), 200_000))]
     ids = [None, 1, 1, *range(3, len(texts))]

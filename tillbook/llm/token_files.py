@@ -9,10 +9,11 @@ fields of its :class:`~tillbook.llm.grammar.Grammar`, its documents' ids and len
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
+# The Latin, Greek and Cyrillic letters, of which no two combine under Unicode normalization.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 def write_tokens(
@@ -101,16 +104,48 @@ class TokenFolder:
 
 
 class LibraryEncoder:
-    """Encode pieces of text with the tokenizers library, each by itself."""
+    """Encode pieces of text with the tokenizers library, each by itself.
+
+    Most of the library's time goes into normalizing and splitting. So it is asked once how it
+    spells each letter, and a piece that is one word of such letters goes straight to its model.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        letters = {letter: self._spelled(letter) for letter in _LETTERS}
+        letters = {letter: spelled for letter, spelled in letters.items() if spelled}
+        opened = {space: self._pre_tokens(f"{space}a") for space in " \n"}
+        spaces = {space: words[0][:-1] for space, words in opened.items() if len(words) == 1}
+        self._spelling = str.maketrans(letters | spaces)
+        added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+        usable = letters and not any(token.isalpha() or not token for token in added)
+        word = f"(?:{'|'.join(spaces)})?[{''.join(letters)}]+" if usable else "(?!)"
+        self._is_word = re.compile(word).fullmatch
 
     def __call__(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, back to back, and how many each piece has."""
-        encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        sources = np.array(encoded.word_ids, np.int64)
-        return np.array(encoded.ids, np.int32), np.bincount(sources, minlength=len(pieces))
+        encoded = [self._encode(piece) for piece in pieces]
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return ids, np.fromiter(map(len, encoded), np.int64)
+
+    def _encode(self, piece: str) -> list[int]:
+        if self._is_word(piece):
+            return [token.id for token in self._merge(piece.translate(self._spelling))]
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
+    def _spelled(self, letter: str) -> str | None:
+        """What the model gets for a letter, unless that depends on its place in the word."""
+        spelled = "".join(self._pre_tokens(letter))
+        for word in ("_", "_a", "a_", "a__a"):
+            if self._pre_tokens(word.replace("_", letter)) != [word.replace("_", spelled)]:
+                return None
+        return spelled
 
 
 @dataclass(frozen=True)
