@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import DAY, SALES_HEADER, assert_rows, frame, sale, sales, small_layer
 from tillbook.plans.quantity_ruling import apply_negative_quantity_ruling
 from tillbook.schema import ENTITIES, SALES
-from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.keyed import KeyedTable, id_block
 from tillbook.sources.published import Batch, PublishedTable
 from tillbook.streaming.inbox import InboxStream
 from tillbook.streaming.monitors import DailyStoreRevenue, ExportQuality
 from tillbook.streaming.sales import CleanSales, FactLoad
+from tillbook.streaming.sightings import Sightings
 from tillbook.streaming.stock import LowStockAlerts, ProductUpsert
 
 
@@ -68,6 +71,30 @@ def test_a_stop_before_rows_count_as_seen_doubles_nothing(spark, warehouse, monk
     assert_rows(warehouse.audited("arrival_ledger").drop("load"), [(1, 0, 0, 1), (1, 0, 1, 0)])
 
 
+def test_new_rows_are_found_in_one_shuffle_and_remembered_in_little_room(spark, tmp_path, capsys):
+    sightings, found = Sightings(spark, str(tmp_path), "id string"), []
+
+    def store(new):
+        new.explain()
+        found.append((new.count(), capsys.readouterr().out.count("Exchange")))
+
+    for number, last in enumerate([20_000, 30_000]):
+        rows = spark.range(last, numPartitions=1).select(F.col("id").cast("string"))
+        sightings.pass_on_new(rows, "id", Batch("a", number), store)
+    assert found == [(20_000, 1), (10_000, 1)]
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 16 * 30_000
+
+
+def test_rows_that_are_known_only_by_their_digest_stay_seen(spark, warehouse):
+    stream, digest = CleanSales(warehouse), hashlib.sha256(b'["T1"' + b",null" * 8 + b"]").digest()
+    rows = frame(spark, [(key, *[None] * 8) for key in ("T1", "T2")], SALES.raw_schema)
+    digests, first = KeyedTable(spark, f"{stream.folder}/seen", "digest binary"), Batch("a", 0)
+    known = rows.limit(1).select(F.lit(digest).alias("digest"), id_block(SALES.key))
+    digests.put(digests.draft(known, first), first)
+    stream.store(rows, Batch("a", 1))
+    assert_rows(stream.result().select(SALES.key), [("T2",)])
+
+
 def test_damaged_csv_files_do_not_hold_the_stream(warehouse, tmp_path):
     # Made-up files with deliberate damage.
     inbox, record = tmp_path / "inbox", "T1,07/01/2025,s1,P1,2,5,cash,online,member"

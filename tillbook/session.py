@@ -6,8 +6,9 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,7 +32,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCKS: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
+_INNER_LOCKS: ContextVar[Mapping[SparkSession, threading.RLock]] = ContextVar("inner_locks")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,14 +44,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings within a block, and leave the session as it was afterwards."""
-    with _SETTINGS_LOCK:
+    """Apply SQL settings within a block, and leave the session as it was afterwards.
+
+    A session's blocks take turns. Those that :func:`run_together` opens inside another take turns
+    only among themselves, since the outer one is waiting for them.
+    """
+    locks = _INNER_LOCKS.get({})
+    with locks.get(spark) or _SETTINGS_LOCKS.setdefault(spark, threading.RLock()):
         former = {key: spark.conf.get(key, None) for key in settings}
+        outer = _INNER_LOCKS.set({**locks, spark: threading.RLock()})
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
+            _INNER_LOCKS.reset(outer)
             for key, value in former.items():
                 if value is None:
                     spark.conf.unset(key)

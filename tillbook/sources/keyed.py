@@ -57,9 +57,9 @@ class KeyedTable:
         """The current rows of the keys of ``incoming``, all of which lie in ``blocks``."""
         return self._current(stored_matches(self.in_blocks(blocks), incoming, self.key))
 
-    def draft(self, rows: DataFrame, batch: Batch) -> Draft:
-        """Store a batch's rows, one per key, for :meth:`put` or :meth:`replace`."""
-        return self.log.draft(rows.withColumn(_BATCH, F.lit(batch.number)))
+    def draft(self, rows: DataFrame, batch: Batch, cluster: bool = True) -> Draft:
+        """Store a batch's rows, one per key but for copies, for :meth:`put` or :meth:`replace`."""
+        return self.log.draft(rows.withColumn(_BATCH, F.lit(batch.number)), cluster)
 
     def put(self, draft: Draft, batch: Batch) -> None:
         """Let the drafted rows count in place of earlier ones with their keys."""

@@ -124,11 +124,15 @@ class PublishedTable:
         stored = self._opened(stored, {posixpath.dirname(entry) for entry in live})
         return [f"{self.path}/{entry}" for entry in sorted(set(stored) - live)]
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Store rows in one pass, any that have a ``reason`` apart from the rest."""
+    def draft(self, rows: DataFrame, cluster: bool = True) -> Draft:
+        """Store rows in one pass, any that have a ``reason`` apart from the rest.
+
+        Without ``cluster``, each task files the rows that it has, and none is shuffled.
+        """
         with_reason = StructType([*self.schema, StructField(REASON, StringType())])
         reason = [REASON] if REASON in rows.columns else []
-        written = self._write(rows.select(*self.schema.names, *reason).to(with_reason))
+        typed = rows.select(*self.schema.names, *reason).to(with_reason)
+        written = self._write(typed, cluster=cluster)
         passed = [folder for folder in written if _part_of(folder) != _REJECTED]
         failed = set(written) - set(passed)
         return Draft(passed, self._read(passed), self._read(failed, with_reason))
@@ -247,14 +251,15 @@ class PublishedTable:
             return rows.folders
         return self._write(rows.select(*self.schema.names).to(self.schema))
 
-    def _write(self, rows: DataFrame, times_merged: int = 0) -> list[str]:
+    def _write(self, rows: DataFrame, times_merged: int = 0, cluster: bool = True) -> list[str]:
         part = self._filing.part if self._filing else F.lit(_WHOLE)
         if REASON in rows.columns:
             part = F.when(F.isnotnull(REASON), _REJECTED).otherwise(part)
         rows = rows.withColumn(_PART, part)
-        if self._filing:
+        if self._filing and cluster:
             clustered = rows.withColumn("_cluster", self._filing.cluster)
             rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
+        if self._filing:
             rows = rows.sortWithinPartitions(_PART, *self._filing.order)
         write = f"data/{'merged-' * times_merged}{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=_PART)

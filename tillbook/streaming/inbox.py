@@ -19,6 +19,7 @@ from tillbook.sources.csv_files import raw_files, raw_records
 from tillbook.sources.journal import Journal
 from tillbook.sources.published import Batch, Filing, PublishedTable
 from tillbook.sources.scratch import Scratch
+from tillbook.sources.sizing import small_splits
 from tillbook.sources.warehouse import Warehouse, load_entry
 
 # By default Spark passes over a file that is a week older than the newest it has seen.
@@ -100,7 +101,7 @@ class InboxStream(ABC):
         )
         sizing = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
         # A stream keeps the settings that the session has at the moment it starts.
-        with temporary_settings(self.spark, sizing):
+        with temporary_settings(self.spark, sizing | small_splits(self.spark)):
             return writer.start()
 
     def replay(
@@ -115,7 +116,8 @@ class InboxStream(ABC):
         waiting = f"{self.folder}/waiting/{replay_id}"
         lot = F.xxhash64(together) if together else F.monotonically_increasing_id()
         dealt = rows.withColumn("delivery", F.pmod(lot, F.lit(deliveries)))
-        dealt.write.parquet(waiting, partitionBy="delivery")
+        with temporary_settings(rows.sparkSession, small_splits(rows.sparkSession)):
+            dealt.write.parquet(waiting, partitionBy="delivery")
         due = list(enumerate(folders.matching_names(self.spark, f"{waiting}/delivery=*")))
         for stretch in (due[:-1], due[-1:]):
             query = self.start()

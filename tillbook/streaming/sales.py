@@ -8,14 +8,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillbook.functions.missing import all_null
 from tillbook.operators.changes import stored_matches
-from tillbook.operators.cleaning import count_copies, drop_blank_rows, standardize_sales
+from tillbook.operators.cleaning import drop_blank_rows, null_missing, standardize_sales
 from tillbook.operators.counting import measure
 from tillbook.operators.frames import one_row
 from tillbook.operators.joins import lookup, mark_listed
 from tillbook.operators.screening import ALREADY_IN_MODEL, accepted, screen_each_sale
 from tillbook.plans.model import LOADED
-from tillbook.quality.duplicates import ledger_counts
 from tillbook.schema import FLAG, PRODUCTS, REASON, SALES, STORES
 from tillbook.session import run_together
 from tillbook.sources import folders
@@ -42,10 +42,12 @@ class CleanSales(InboxStream):
     export = SALES
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        counted, arrivals = measure(count_copies(rows), **ledger_counts())
-        distinct = drop_blank_rows(counted.drop("copies"))
+        sightings = Sightings(rows.sparkSession, self.folder, self.schema)
+        rows, arrivals = measure(
+            null_missing(rows), raw_rows=F.count("*"), blank_rows=F.count_if(all_null(rows.columns))
+        )
         append = partial(self._append, arrivals, batch)
-        Sightings(self.spark, f"{self.folder}/seen").pass_on_new(distinct, SALES.key, batch, append)
+        sightings.pass_on_new(drop_blank_rows(rows), SALES.key, batch, append)
 
     def _append(self, arrivals: Observation, batch: Batch, new: DataFrame) -> None:
         clean, stored = measure(standardize_sales(new), rows=F.count("*"))

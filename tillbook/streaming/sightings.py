@@ -1,48 +1,57 @@
 """Drop the exact copies in a stream, however far apart they arrive.
 
 A streaming ``dropDuplicates`` sends all copies of a row to one task, and doesn't tell how many it
-dropped. So each batch merges its own copies in an aggregate, and a table remembers one SHA-256 for
-every row of the earlier batches.
+dropped. So a table remembers the rows of every batch, and one aggregate merges a batch's own copies
+and finds the earlier ones. In Parquet the rows take less room than their digests would.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.session import run_together
-from tillbook.sources.keyed import BLOCK, KeyedTable, save_with_blocks
+from tillbook.operators.counting import measure
+from tillbook.sources.keyed import BLOCK, KeyedTable, id_block
 from tillbook.sources.published import Batch
-from tillbook.sources.scratch import Scratch
+from tillbook.sources.sizing import bounded_tasks
 
 
 class Sightings:
-    """The rows that a stream has had so far."""
+    """The rows of ``schema`` that the stream in ``folder`` has had so far."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, "digest binary")
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self.table = KeyedTable(spark, f"{folder}/seen_rows", f"row struct<{schema}>")
+        # A stream that was begun by an earlier version knows its first rows only by their SHA-256.
+        self._digests = KeyedTable(spark, f"{folder}/seen", "digest binary")
 
     def pass_on_new(
-        self, distinct: DataFrame, id_column: str, batch: Batch, store: Callable[[DataFrame], None]
+        self, rows: DataFrame, id_column: str, batch: Batch, store: Callable[[DataFrame], None]
     ) -> None:
-        """Read a batch's ``distinct`` rows once, and give ``store`` those that were never seen.
+        """Read a batch's ``rows`` once, and give ``store`` one of each that was never seen.
 
         They count as seen only once ``store`` has ended, so a replay after a stop gives it the
         same rows again. A replay after that does nothing.
         """
-        if self.table.has_taken(batch):
+        if self.table.has_taken(batch) or self._digests.has_taken(batch):
             return
+        keyed = rows.select(F.struct(*rows.columns).alias("row"), id_block(id_column))
+        keyed, found = measure(keyed, blocks=F.collect_set(BLOCK))
+        # Ids that arrive in sequence leave few blocks in each file without being shuffled.
+        arrived, blocks = self.table.draft(keyed, batch, cluster=False), list(found.get["blocks"])
+        earlier = self.table.in_blocks(blocks).select("row.*", F.lit(True).alias("seen"))
+        both = arrived.accepted.select("row.*", F.lit(False).alias("seen")).union(earlier)
+        merged = both.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen"))
+        with bounded_tasks(both):
+            store(self._without_digested(merged.where("NOT seen").drop("seen"), blocks))
+        self.table.put(arrived, batch)
+
+    def _without_digested(self, rows: DataFrame, blocks: Collection[int]) -> DataFrame:
+        if not self._digests.log.current().folders:
+            return rows
         # JSON keeps null, empty text and the borders between fields apart.
-        texts = F.to_json(F.array(*(F.col(name).cast("string") for name in distinct.columns)))
-        digested = distinct.withColumn("digest", F.unhex(F.sha2(texts, 256)))
-        with Scratch(distinct.sparkSession) as scratch:
-            rows, blocks = save_with_blocks(digested, id_column, scratch)
-            new = rows.join(self.table.in_blocks(blocks).select("digest"), "digest", "left_anti")
-            digests, _ = run_together(
-                distinct.sparkSession,
-                lambda: self.table.draft(new.select("digest", BLOCK), batch),
-                lambda: store(new.drop("digest", BLOCK)),
-            )
-        self.table.put(digests, batch)
+        texts = F.to_json(F.array(*(F.col(name).cast("string") for name in rows.columns)))
+        digested = rows.withColumn("digest", F.unhex(F.sha2(texts, 256)))
+        known = self._digests.in_blocks(blocks).select("digest")
+        return digested.join(known, "digest", "left_anti").drop("digest")

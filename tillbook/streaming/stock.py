@@ -83,8 +83,9 @@ class LowStockAlerts(InboxStream):
         return KeyedTable(self.spark, f"{self.folder}/stock_levels", columns)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        sales, take_off = rows.where(takes_stock()).distinct(), partial(self._take_off, batch)
-        Sightings(self.spark, f"{self.folder}/seen").pass_on_new(sales, SALES.key, batch, take_off)
+        sales, take_off = rows.where(takes_stock()), partial(self._take_off, batch)
+        sightings = Sightings(rows.sparkSession, self.folder, self.schema)
+        sightings.pass_on_new(sales, SALES.key, batch, take_off)
 
     def _take_off(self, batch: Batch, sales: DataFrame) -> None:
         watched = self.warehouse.model(PRODUCTS).read().where(~is_low())
