@@ -30,6 +30,19 @@ def plan_of(capsys) -> Callable[[DataFrame], str]:
     return explain
 
 
+@pytest.fixture
+def stored_plans(plan_of, monkeypatch) -> list[str]:
+    """The plans of the steps that a query stores before it returns."""
+    plans, save = [], Scratch.save
+
+    def save_and_explain(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", save_and_explain)
+    return plans
+
+
 @pytest.fixture(scope="module")
 def cluster(spark):
     """A session in which nothing is small enough to broadcast and a few kilobytes are skew."""
@@ -55,9 +68,9 @@ def skewed_sales(spark, hot_column: str) -> DataFrame:
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_query_forces_a_broadcast_pairs_all_rows_or_calls_python(
-    cluster, sample_dir, plan_of, name
+    cluster, sample_dir, plan_of, stored_plans, name
 ):
-    plan = plan_of(QUERIES[name](cluster, sample_dir))
+    plan = plan_of(QUERIES[name](cluster, sample_dir)) + "".join(stored_plans)
     assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas|InArrow", plan)
 
 

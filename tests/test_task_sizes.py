@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tests.support import session_with
+from tests.support import assert_rows, session_with
 from tillbook.plans.cleaning import write_clean_sales
+from tillbook.quality.duplicates import cleaning_ledger, dropped_duplicate_sales
 from tillbook.schema import SALES
 from tillbook.session import SHUFFLE_PARTITIONS
 from tillbook.sources import sizing
@@ -60,3 +61,9 @@ def test_a_session_keeps_its_own_smaller_tasks(raw):
         conf.set(key, value)
     with sizing.bounded_tasks(raw):
         assert [conf.get(key) for key in own] == ["2048", "50"]
+
+
+def test_copies_are_listed_and_counted_in_small_tasks(raw, tasks):
+    assert_rows(dropped_duplicate_sales(raw).select("dropped_copies"), [(1,)] * 100)
+    assert_rows(cleaning_ledger(raw), [("1", 20_100, 0, 100, 20_000, 0)])
+    assert tasks == [(10, 10)] * 2
