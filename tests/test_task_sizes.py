@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tests.support import assert_rows, session_with
+from tests.support import assert_rows, frame, session_with
 from tillbook.plans.cleaning import write_clean_sales
 from tillbook.quality.duplicates import cleaning_ledger, dropped_duplicate_sales
-from tillbook.schema import SALES
+from tillbook.quality.funnel import sales_funnel
+from tillbook.quality.profiles import missing_value_profile
+from tillbook.schema import PRODUCTS, SALES, STORES, Layer
 from tillbook.session import SHUFFLE_PARTITIONS
 from tillbook.sources import sizing
 
@@ -67,3 +69,12 @@ def test_copies_are_listed_and_counted_in_small_tasks(raw, tasks):
     assert_rows(dropped_duplicate_sales(raw).select("dropped_copies"), [(1,)] * 100)
     assert_rows(cleaning_ledger(raw), [("1", 20_100, 0, 100, 20_000, 0)])
     assert tasks == [(10, 10)] * 2
+
+
+def test_the_profile_and_the_funnel_merge_copies_in_small_tasks(raw, tasks):
+    others = [frame(raw.sparkSession, [], entity.raw_schema) for entity in (STORES, PRODUCTS)]
+    dates = missing_value_profile(*others, raw).where("column_name = 'txn_date'")
+    assert_rows(dates, [("raw_sales", "txn_date", 20_100, 0, 20_000, 20_000, 1.0)])
+    copies = sales_funnel(Layer(*others, raw)).where("outcome = 'duplicate'")
+    assert_rows(copies.select("row_count"), [(100,)])
+    assert tasks[:2] == [(10, 10)] * 2

@@ -17,6 +17,7 @@ from tillbook.operators.screening import SALE_REASONS, screen_staging
 from tillbook.quality.duplicates import ledger_counts
 from tillbook.schema import REASON, SALES, Layer
 from tillbook.sources.scratch import Scratch, materialize
+from tillbook.sources.sizing import bounded_tasks
 
 _AFTER_CLEANING = (*SALE_REASONS, "flagged", "incomplete", "usable")
 
@@ -38,7 +39,8 @@ def sales_funnel(raw: Layer) -> DataFrame:
         for step, (name, rows) in enumerate(counts.items(), start=1)
     ]
     with Scratch(raw.sales.sparkSession) as scratch:
-        sales = scratch.save(standardize_for_staging(counted))
+        with bounded_tasks(raw.sales):
+            sales = scratch.save(standardize_for_staging(counted))
         staging = Layer(clean_stores(raw.stores), clean_inventory(raw.products), sales)
         followed = screen_staging(staging).sales.withColumn("outcome", outcome)
         funnel = followed.agg(F.array(*steps).alias("steps"))
