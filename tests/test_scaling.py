@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import STORE, sale, sales, session_with, stores
+from tests.support import STORE, sale, sales, session_with, stores, write_exports
 from tillbook.catalogue import QUERIES
 from tillbook.operators import joins, keys, screening
+from tillbook.plans import cleaning
+from tillbook.plans.full_run import FullRun
 from tillbook.sources.scratch import Scratch
+from tillbook.sources.warehouse import Warehouse
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 READ_ONLY = sorted(
@@ -120,3 +123,22 @@ def test_screening_splits_a_hot_id_or_product(cluster, plan_of, hot_column):
     screened.toArrow()
     split_keys = re.findall(r"skew=true.*\nLeft keys.*?coalesce\((\w+)#", plan_of(screened))
     assert hot_column in split_keys
+
+
+def test_a_run_joins_without_sorting_and_lists_its_drops_without_reading_all_sales(
+    cluster, plan_of, monkeypatch, tmp_path
+):
+    plans, store = {}, cleaning.store_table
+
+    def store_and_explain(rows: DataFrame, folder: str, name: str) -> DataFrame:
+        if name == "dropped_sales":
+            joined = joins.lookup(sales(cluster, sale("T")), stores(cluster, STORE), "store_id")
+            joined.toArrow()
+            plans.update(drops=plan_of(rows), join=plan_of(joined))
+        return store(rows, folder, name)
+
+    monkeypatch.setattr(cleaning, "store_table", store_and_explain)
+    warehouse = Warehouse(cluster, str(tmp_path / "warehouse"))
+    FullRun(write_exports(tmp_path / "raw"), warehouse).run(stop_after="cleaning")
+    assert re.search(r"PartitionFilters: .*has_drops", plans["drops"])
+    assert "ShuffledHashJoin" in plans["join"]
